@@ -1,0 +1,59 @@
+"""Batch updates of stored tables. Each batch has a name, and applying it again changes nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gridstats.functions.geometry import BOUNDS
+from gridstats.functions.times import month_number
+from gridstats.operators.grid import Grid
+from gridstats.operators.incidents import single_locations
+from gridstats.operators.relational import summarise
+from gridstats.sources.csv_files import parse_address_lines
+from gridstats.sources.stored_table import StoredTable, key_range_part
+
+
+def _newest_locations(rows: DataFrame) -> DataFrame:
+    newest = summarise(rows, ["id"], "max(struct(file_id, line_no, x, y)) AS newest")
+    return newest.select("id", "newest.*")
+
+
+def store_first_locations(locations: StoredTable, geocodes: DataFrame) -> None:
+    """Fill the location table with one geocode per id, which any delivery takes precedence over."""
+    first = single_locations(geocodes).selectExpr(
+        "*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"
+    )
+    locations.merge("first locations", first, _newest_locations, key_range_part("id"))
+
+
+def merge_deliveries(
+    locations: StoredTable, quarantine: StoredTable, batch: str, lines: DataFrame
+) -> None:
+    """Upsert the usable lines of the geocoder's deliveries, and set the others aside with a reason.
+
+    The greatest `file_id`, then `line_no`, wins, so batches may be cut and ordered in any way.
+    """
+    parsed = parse_address_lines(lines.where("line_no > 0"))
+    quarantine.append(batch, parsed.where("problem IS NOT NULL").drop("id", "x", "y"))
+    usable = parsed.where("problem IS NULL").select("id", "file_id", "line_no", "x", "y")
+    locations.merge(batch, usable, _newest_locations, key_range_part("id"))
+
+
+def add_day_counts(
+    table: StoredTable, batch: str, cards: DataFrame, card_outlines: DataFrame, grid: Grid
+) -> None:
+    """Add a batch of cards to `cell_id, incident_day, point_count`, however far back their days lie.
+
+    `card_outlines` gives the `weight` that an `id` has in each rectangle.
+    """
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return summarise(rows, ["cell_id", "incident_day"], "sum(point_count) AS point_count")
+
+    per_outline = summarise(
+        card_outlines.join(cards.where("datetime IS NOT NULL"), "id"),
+        [*BOUNDS, "date(datetime) AS incident_day"],
+        "sum(weight) AS point_count",
+    )
+    changes = per_outline.join(grid.cells, list(BOUNDS)).drop(*BOUNDS)
+    table.merge(batch, changes, added_up, month_number("incident_day"))
