@@ -106,7 +106,7 @@ def _core_squares(cores: DataFrame) -> DataFrame:
         cores,
         ["square"],
         "min(struct(x, y)) AS smallest",
-        *enclosing(),
+        *enclosing(Box.at(POINT)),
         f"{outermost('max')} AS front",
         f"{outermost('min')} AS rear",
     )

@@ -69,7 +69,7 @@ def search_discs(
     points = points.selectExpr(*keys, "'' AS path", "point", "point.x", "point.y")
     pairs, whole_boxes, box_points = [], [], []
     while True:
-        boxes = summarise(points, place, "count(*) AS size", *enclosing())
+        boxes = summarise(points, place, "count(*) AS size", *enclosing(Box.at(POINT)))
         crowded, box_count = checkpoint_counted(boxes.where(f"size > {max_points_per_box}"))
         if box_count == 0:
             pairs.append(probes.join(points, place).select("probe", "point"))

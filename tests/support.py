@@ -102,7 +102,7 @@ def _sort_key(value) -> tuple:
         return (2, [_sort_key(item) for item in exact_first])
     if value is None or value != value:
         return (0, value is None)
-    return (1, value)
+    return (1, "" if isinstance(value, int | float) else type(value).__name__, value)
 
 
 def _close(actual, expected, tolerance: float) -> bool:
