@@ -19,7 +19,7 @@ from gridstats.operators.relational import no_rows, summarise
 from gridstats.workspace import checkpoint, checkpoint_measured
 
 BINS_PER_BOX_SIDE = 32
-TOLERANCE = 1e-4
+TOLERANCE = 5e-4
 MAX_PASSES = 200
 CENTRE_SCHEMA = "centre_no INT, x DOUBLE, y DOUBLE, point_count BIGINT, squared_sum DOUBLE"
 

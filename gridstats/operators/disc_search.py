@@ -19,7 +19,7 @@ from gridstats.functions.numbers import double
 from gridstats.operators.relational import reshuffled, sized, summarise, union_all
 from gridstats.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
-MAX_POINTS_PER_BOX = 256
+MAX_POINTS_PER_BOX = 32
 CUTS_PER_AXIS = 4
 
 

@@ -12,6 +12,7 @@ from gridstats.functions.geometry import BOUNDS, Box, enclosing
 from gridstats.functions.numbers import as_double, coordinate, double, is_coordinate
 from gridstats.operators.ordering import number_rows
 from gridstats.operators.relational import summarise
+from gridstats.workspace import checkpoint
 
 RAW_BOUNDS = Box("minx", "maxx", "miny", "maxy")
 HAS_AREA = "min_x < max_x AND min_y < max_y"
@@ -56,7 +57,8 @@ class Grid:
 
     @classmethod
     def measure(cls, cells: DataFrame) -> Grid:
-        """Count the cells per size class, of which there are at most 45 × 45."""
+        """Checkpoint the cells, and count them per size class; there are at most 46 × 46 classes."""
+        cells = checkpoint(cells)
         classes = summarise(
             cells,
             [f"{X_POWER} AS x_power", f"{Y_POWER} AS y_power"],

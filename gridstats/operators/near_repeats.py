@@ -34,7 +34,7 @@ def count_forerunners(
     """
     window = seconds * MICROS_PER_SECOND
     reach = radius + DISTANCE_TOLERANCE
-    pad, side, slot = double(reach + SLACK), double(2 * (reach + SLACK)), max(2 * window, 1)
+    pad, side, slot = double(reach + SLACK), double(4 * (reach + SLACK)), max(2 * window, 1)
     events = checkpoint(
         events.where("datetime IS NOT NULL").selectExpr(
             "id", "x", "y", f"{wall_clock_micros('datetime')} AS time"

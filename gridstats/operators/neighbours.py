@@ -94,7 +94,8 @@ def circle_neighbours(cells: DataFrame, min_radius: float = SEARCH_RADIUS) -> Da
         distance = geometry.gap(centre, Box.of(f"{other}.cell"))
         return f"{distance} <= {owner}.radius + {double(CIRCLE_TOLERANCE)}"
 
-    pairs = cell_cell_candidates(Grid.measure(circles), circles, 0.0).where(reaches("a", "b"))
+    boxes = Grid.measure(circles)
+    pairs = cell_cell_candidates(boxes, boxes.cells, 0.0).where(reaches("a", "b"))
     return drop_self_pairs(pairs.selectExpr(*ENDS, "a.radius", f"{reaches('b', 'a')} AS mutual"))
 
 

@@ -188,8 +188,8 @@ def moran_permutation_test(
         f"{statistic('sum(products)', 'sum(ends)')} AS simulated_i",
         f"{statistic(double(observed['products']), double(observed['ends']))} AS moran_i",
     )
-    hits = "count_if(simulated_i >= moran_i) OVER ()"
-    return simulated.selectExpr("*", f"(1 + {hits}) / {draws + 1} AS p_value")
+    simulated, reached = checkpoint_measured(simulated, "count_if(simulated_i >= moran_i) AS hits")
+    return simulated.selectExpr("*", f"{double((1 + reached['hits']) / (draws + 1))} AS p_value")
 
 
 def _conditional_hits_task(

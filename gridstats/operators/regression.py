@@ -12,7 +12,7 @@ from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.grid import Grid
 from gridstats.operators.neighbourhoods import Measures, by_contiguity
 from gridstats.operators.relational import fixed_rows, lookup_join, summarise
-from gridstats.workspace import checkpoint, checkpoint_measured
+from gridstats.workspace import checkpoint_measured
 
 # A share of variance this small is rounding noise.
 NEGLIGIBLE = 1e-12
@@ -95,19 +95,20 @@ def held_out_risks(
     Factors must not be null. Levels without training cases have no effect.
     """
     small, factors = [kind, *common], [kind, *common, *nested]
-    patterns = checkpoint(
+    patterns, seen = checkpoint_measured(
         summarise(
             cases,
             factors,
             "count_if(is_training) AS trials",
             "count_if(is_training AND label) AS positives",
-        )
+        ),
+        "coalesce((sum(positives) + 0.5D) / (sum(trials) + 1), 0.5D) AS rate",
     )
-    overall = "(sum(positives) OVER () + 0.5D) / (sum(trials) OVER () + 1)"
     of_kind = f"OVER (PARTITION BY {kind})"
+    rate = f"(sum(positives) {of_kind} + {double(seen['rate'])}) / (sum(trials) {of_kind} + 1)"
     coarse = (
         summarise(patterns, small, "sum(trials) AS trials", "sum(positives) AS positives")
-        .selectExpr("*", f"(sum(positives) {of_kind} + {overall}) / (sum(trials) {of_kind} + 1) AS rate")
+        .selectExpr("*", f"{rate} AS rate")
         .selectExpr("* EXCEPT (rate)", "ln(rate / (1 - rate)) AS log_odds")
     )
     for factor in common:

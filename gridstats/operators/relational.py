@@ -66,7 +66,7 @@ def reshuffled(rows: DataFrame, key: str) -> DataFrame:
     Adaptive execution splits a hot join key only if both inputs come straight from a shuffle and
     the next step does not rely on the join's partitioning.
     """
-    return rows.withColumn(key, F.expr(f"explode(array({key}))"))
+    return rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
 def lookup_join(

@@ -16,7 +16,7 @@ from gridstats.sources.stored_table import StoredTable
 from gridstats.sources.tables import ParquetTables, schema_of
 from gridstats.streaming import bursts, counts
 from gridstats.streaming.feeds import Feed, replay
-from gridstats.streaming.geocoding import append_located_cards
+from gridstats.streaming.geocoding import append_located_cards, busy_ids
 
 DELIVERIES = 3
 
@@ -131,7 +131,9 @@ def stream_card_geocoding(
     geocodes = _feed(tables, "geocodes", "id", "longitude", "latitude")
     table = output_table(spark, out_dir, "located_cards")
     rows = f"{table.path}/rows"
-    replay([cards, geocodes], append_located_cards(cards.stream, geocodes.stream, rows), _progress(table))
+    busy = busy_ids(tables["geocodes"])
+    job = append_located_cards(cards.stream, geocodes.stream, rows, busy, "_metadata.row_index")
+    replay([cards, geocodes], job, _progress(table))
     return spark.read.parquet(rows)
 
 

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridstats.operators.incidents import geocode_points
+from gridstats.operators.incidents import make_points
+
+BUSY_SHARE = 0.01
+SALTS = 256
+
+
+def busy_ids(geocodes: DataFrame, share: float = BUSY_SHARE) -> list[int]:
+    """At most 1/`share` ids, among them all that have more than that share of past geocodes."""
+    return sorted(geocodes.where("id IS NOT NULL").freqItems(["id"], share).first()[0])
 
 
-def append_located_cards(cards: DataFrame, geocodes: DataFrame, path: str) -> DataStreamWriter:
+def append_located_cards(
+    cards: DataFrame,
+    geocodes: DataFrame,
+    path: str,
+    busy: Sequence[int] = (),
+    spread_by: str = "xxhash64(longitude, latitude)",
+) -> DataStreamWriter:
     """Append each match of a card and a usable geocode to a Parquet table, exactly once.
 
     Either side may come first and the other may take any time, so there is no watermark and both
-    sides stay in the state store.
+    sides stay in the state store. The geocodes of `busy` ids are spread over it by the repeatable
+    integer expression `spread_by`, and their cards are copied to match. Keep `busy` the same for as
+    long as the checkpoint lives.
     """
-    located = geocode_points(geocodes).join(cards, "id")
+    is_busy = f"id IN ({', '.join(map(str, busy))})" if busy else "false"
+    geocodes = geocodes.selectExpr(
+        "id", "longitude", "latitude", f"IF({is_busy}, int(pmod({spread_by}, {SALTS})), 0) AS salt"
+    )
+    cards = cards.selectExpr("*", f"explode(sequence(0, IF({is_busy}, {SALTS - 1}, 0))) AS salt")
+    located = make_points(geocodes).join(cards, ["id", "salt"]).drop("salt")
     return located.writeStream.outputMode("append").format("parquet").option("path", path)
