@@ -273,28 +273,29 @@ def by_hops(
     grid = grid.with_cells(cells)
     alike = [*BOUNDS, *measures.columns]
     merged = neighbours.merge_copies(cells, alike)
+    node = ["cell_id", *measures.by]
     steps, step_count = checkpoint_counted(
         neighbours.nearby_rectangles(grid, merged, radius)
         .where(_agree(measures.by))
-        .selectExpr("a.cell_id", "b.cell_id AS next_id")
+        .selectExpr(*(f"a.{key}" for key in node), "b.cell_id AS next_id")
     )
     starts = number_in_patches(grid, PATCH_SIDE).cells.selectExpr(
         "*",
         f"cell_no DIV {PATCH_CELLS} AS patch",
         f"shiftleft(1L, int(cell_no % {PATCH_CELLS})) AS bit",
     )
-    reached = starts.selectExpr("patch", "cell_id", "bit AS within_0")
+    reached = starts.selectExpr("patch", *node, "bit AS within_0")
     for hops in range(1, max_hops + 1):
         earlier = (
             f"bit_or(IF(cell_id = next_id, within_{k}, 0)) AS within_{k}" for k in range(1, hops)
         )
         reached = summarise(
-            reached.join(sized(steps, step_count), "cell_id"),
-            ["patch", "next_id"],
+            reached.join(sized(steps, step_count), node),
+            ["patch", "next_id", *measures.by],
             *earlier,
             f"bit_or(within_{hops - 1}) AS within_{hops}",
         ).withColumnRenamed("next_id", "cell_id")
-    targets = lookup_join(reached, merged, ["cell_id"])
+    targets = lookup_join(reached, merged, node)
     pairs = targets.alias("b").join(sized(starts, grid.max_cells).alias("a"), "patch")
     pairs = pairs.where(f"(a.bit & b.within_{max_hops}) <> 0")
     masks = ["0L", *(f"b.within_{hops}" for hops in range(1, max_hops + 1))]
