@@ -5,6 +5,7 @@ Geometry is held in plain DOUBLE columns. `Point` and `Box` only name the expres
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from gridstats.functions.numbers import double
@@ -114,6 +115,12 @@ def great_circle_km(a: Point, b: Point) -> str:
     return f"({double(2 * EARTH_RADIUS_KM)} * asin(sqrt(IF({haversine} > 1, 1D, {haversine}))))"
 
 
+def ring_of(km: str, limits_km: Sequence[float] = RING_LIMITS_KM) -> str:
+    """The outer limit of a distance's ring, or null beyond the last. A limit is in its ring."""
+    rings = (f"WHEN {km} <= {double(limit)} THEN {double(limit)}" for limit in sorted(limits_km))
+    return f"CASE {' '.join(rings)} END"
+
+
 def unit_vector(point: Point = POINT) -> tuple[str, str, str]:
     """The position on the unit sphere, where poles and the antimeridian are nothing special."""
     longitude, latitude = f"radians({point.x})", f"radians({point.y})"

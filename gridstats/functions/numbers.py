@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+from collections.abc import Iterable
+
+DECIMAL_CHARACTERS = r"\A[0123456789.eE +-]++\z"
 INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
 COORDINATE_LIMIT = 10000
 ROUNDING_NOISE = 1e-13
@@ -13,6 +15,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array of DOUBLE literals."""
+    return f"array({', '.join(map(double, values))})"
+
+
 def text(value: object) -> str:
     """A string literal."""
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
@@ -22,11 +29,10 @@ def text(value: object) -> str:
 def is_coordinate(raw: str) -> str:
     """Whether `raw` is a dot-decimal number of plausible magnitude.
 
-    A cast alone is too lenient: it also takes `NaN`, `Infinity`, `1d` and hexadecimal numbers.
+    The cast checks the grammar, but alone it would also take `1d`, `0x1p3` and trailing tabs.
     """
-    return (
-        f"({raw} RLIKE r'{DECIMAL_TEXT}' AND abs(try_cast({raw} AS DOUBLE)) < {COORDINATE_LIMIT})"
-    )
+    in_range = f"abs(try_cast({raw} AS DOUBLE)) < {COORDINATE_LIMIT}"
+    return f"({raw} RLIKE r'{DECIMAL_CHARACTERS}' AND {in_range})"
 
 
 def as_double(raw: str) -> str:

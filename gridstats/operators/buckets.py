@@ -4,8 +4,8 @@ A bare range predicate would compare every row with every other. Here each shape
 buckets that it overlaps, and only rows in the same bucket meet. Every pair within reach comes
 exactly once; callers apply the exact test, so bucket sizes affect speed and never results.
 
-The left input is aliased `a` and the right one `b`. The right one is broadcast if the bound on its
-copies allows. Otherwise both are shuffled, and adaptive execution splits crowded buckets.
+The copied side is broadcast if the bound on its copies allows. Otherwise both sides are shuffled:
+buckets where incidents crowd are salted, and adaptive execution splits any other crowded ones.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.functions.geometry import BOUNDS, POINT
-from gridstats.functions.numbers import double
-from gridstats.operators.grid import X_POWER, Y_POWER, Grid, SizeClass
-from gridstats.operators.relational import one_row_each, sized
+from gridstats.functions.numbers import double, doubles
+from gridstats.operators.grid import SIZE_CODE, Grid, SizeClass
+from gridstats.operators.joins import fits_broadcast, salted_join, sized
+from gridstats.operators.relational import one_row_each
 
 # Widens every search by more than the rounding error of a coordinate.
 SLACK = 1e-9
@@ -75,29 +76,20 @@ def _max_copies(layers: Sequence[Layer], margin: float) -> int:
     return sum(layer.max_copies(size, margin) for layer in layers for size in layer.members)
 
 
-def _of_own_layer(layers: Sequence[Layer], choices: Sequence[object]) -> str:
-    """An expression that picks, from one choice per layer, that of the cell's layer."""
-    chosen = str(choices[0])
-    for layer, choice in zip(layers[1:], choices[1:]):
-        classes = ", ".join(f"({size.x_power}, {size.y_power})" for size in layer.members)
-        chosen = f"IF(({X_POWER}, {Y_POWER}) IN ({classes}), {choice}, {chosen})"
-    return chosen
-
-
-def _layer_records(layers: Sequence[Layer]) -> list[dict[str, object]]:
-    return [
-        {"_layer": index, "_side_x": double(layer.side_x), "_side_y": double(layer.side_y)}
-        for index, layer in enumerate(layers)
-    ]
-
-
 def _in_own_layer(cells: DataFrame, layers: Sequence[Layer]) -> DataFrame:
-    records = _layer_records(layers)
-    columns = (
-        f"{_of_own_layer(layers, [record[name] for record in records])} AS {name}"
-        for name in records[0]
+    """Add the number and the bucket sides of the layer that each cell is filed under."""
+    elsewhere = ", ".join(
+        f"{size.code}, {index}"
+        for index, layer in enumerate(layers[1:], start=1)
+        for size in layer.members
+    )
+    own = f"coalesce(map({elsewhere})[{SIZE_CODE}], 0)" if elsewhere else "0"
+    return cells.selectExpr(
+        "*",
+        f"{own} AS _layer",
+        f"{doubles(layer.side_x for layer in layers)}[{own}] AS _side_x",
+        f"{doubles(layer.side_y for layer in layers)}[{own}] AS _side_y",
     )
-    return cells.selectExpr("*", *columns)
 
 
 def _bucket_key(*indices: str) -> str:
@@ -133,16 +125,21 @@ def _margin(reach: float) -> float:
 
 
 def point_cell_candidates(points: DataFrame, grid: Grid, reach: float = 0.0) -> DataFrame:
-    """Pair points `a` with the cells `b` that may lie within `reach` of them."""
+    """Pair points with the cells that may lie within `reach`, giving the columns of both."""
     margin = _margin(reach)
     layers = plan_layers(grid, margin, stretch=1)
-    filed = _cover(_in_own_layer(grid.cells, layers), margin)
-    probes = points.selectExpr("*", one_row_each(_layer_records(layers))).selectExpr(
+    filed = _cover(_in_own_layer(grid.cells, layers), margin).drop("_first")
+    every_layer = one_row_each(
+        {"_layer": index, "_side_x": double(layer.side_x), "_side_y": double(layer.side_y)}
+        for index, layer in enumerate(layers)
+    )
+    probes = points.selectExpr("*", every_layer).selectExpr(
         "* EXCEPT (_layer, _side_x, _side_y)",
         _bucket_key("_layer", "floor(x / _side_x)", "floor(y / _side_y)"),
     )
-    filed = sized(filed, _max_copies(layers, margin))
-    return probes.alias("a").join(filed.alias("b"), "_bucket").drop("_bucket", "_first")
+    if fits_broadcast(filed, _max_copies(layers, margin)):
+        return probes.join(filed.hint("broadcast"), "_bucket").drop("_bucket")
+    return salted_join(probes, filed, "_bucket").drop("_bucket")
 
 
 def cell_cell_candidates(grid: Grid, others: DataFrame, reach: float) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gridstats.functions.geometry import POINT, Box, enclosing
-from gridstats.functions.numbers import double
+from gridstats.functions.numbers import double, doubles
 from gridstats.operators.relational import no_rows, summarise
 from gridstats.workspace import checkpoint, checkpoint_measured
 
@@ -99,11 +99,11 @@ def nearest_centres(locations: DataFrame, count: int, tolerance: float = TOLERAN
             math.dist(centre, mean) <= (tolerance if group.locations > 1 else 0)
             for centre, mean, group in zip(centres, means, groups)
         ):
-            xs, ys = (", ".join(map(double, axis)) for axis in zip(*centres))
+            xs, ys = map(doubles, zip(*centres))
             return assigned.selectExpr(
                 "centre_no",
-                f"array({xs})[centre_no] AS x",
-                f"array({ys})[centre_no] AS y",
+                f"{xs}[centre_no] AS x",
+                f"{ys}[centre_no] AS y",
                 "point_count",
                 "squared_sum",
             )

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridstats.operators.relational import lookup_join, one_row_each, summarise
+from gridstats.operators.joins import lookup_join
+from gridstats.operators.relational import one_row_each, summarise
 from gridstats.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 EDGES_PER_TASK = 2_000_000

@@ -11,7 +11,8 @@ from gridstats.functions.geometry import BOUNDS, DISTANCE_TOLERANCE, POINT, Box,
 from gridstats.functions.numbers import double
 from gridstats.operators.buckets import point_cell_candidates
 from gridstats.operators.grid import Grid
-from gridstats.operators.relational import reshuffled, sized, summarise
+from gridstats.operators.joins import reshuffled, sized
+from gridstats.operators.relational import summarise
 from gridstats.workspace import checkpoint, checkpoint_measured
 
 BOUNDARY_RULES = ("interior", "half_open", "tiling", "closed")
@@ -98,7 +99,7 @@ def counted_grid(
 def counted_grid_per_period(
     points: DataFrame, grid: Grid, period: str, measures: Mapping[str, str] = POINT_COUNT
 ) -> Grid:
-    """A `counted_grid` for each value of the integer column `period`, such as a year, that has points."""
+    """A `counted_grid` for each `period` with points; that is an integer column such as a year."""
     totals, seen = checkpoint_measured(
         outline_totals(points, grid, measures, by=[period]), f"collect_set({period}) AS periods"
     )

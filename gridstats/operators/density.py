@@ -17,8 +17,9 @@ from gridstats.functions.geometry import BOUNDS, DISTANCE_TOLERANCE, POINT, Box,
 from gridstats.functions.numbers import COORDINATE_LIMIT, double
 from gridstats.operators.buckets import point_point_candidates
 from gridstats.operators.components import with_component_totals
-from gridstats.operators.disc_search import MAX_POINTS_PER_BOX, search_discs
-from gridstats.operators.relational import lookup_join, one_row_each, sized, summarise, union_all
+from gridstats.operators.disc_search import CROWD, search_discs
+from gridstats.operators.joins import lookup_join, sized
+from gridstats.operators.relational import one_row_each, summarise, union_all
 from gridstats.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 CLUSTER_RADIUS = 0.001
@@ -34,7 +35,7 @@ def density_clusters(
     locations: DataFrame,
     radius: float = CLUSTER_RADIUS,
     min_points: int = MIN_POINTS,
-    max_points_per_box: int = MAX_POINTS_PER_BOX,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Give distinct locations `x, y, weight` a `role` and a cluster name `cluster_x, cluster_y`.
 
@@ -53,7 +54,7 @@ def density_clusters(
     )
     cores = marked.where("is_core").drop("is_core")
     squares = checkpoint(_core_squares(cores))
-    links = _square_links(squares, cores, reach, max_points_per_box)
+    links = _square_links(squares, cores, reach, crowd)
     names = with_component_totals(
         squares.select("square", "smallest"), "square", links, "min(smallest) AS name"
     )
@@ -75,7 +76,9 @@ def density_clusters(
     )
 
 
-def _close_pairs(anywhere: DataFrame, sparse: DataFrame, max_sparse: int, reach: float) -> DataFrame:
+def _close_pairs(
+    anywhere: DataFrame, sparse: DataFrame, max_sparse: int, reach: float
+) -> DataFrame:
     """Close pairs of locations. `sparse` has only a few per square, which bounds the pairs."""
     pairs = point_point_candidates(anywhere, sparse, max_sparse, reach, stretch=2)
     return pairs.where(f"{geometry.distance(Point.of('a'), Point.of('b'))} <= {double(reach)}")
@@ -113,11 +116,11 @@ def _core_squares(cores: DataFrame) -> DataFrame:
 
 
 def _square_links(
-    squares: DataFrame, cores: DataFrame, reach: float, max_points_per_box: int
+    squares: DataFrame, cores: DataFrame, reach: float, crowd: int
 ) -> DataFrame:
     """Edges between squares that have two close cores, and a loop for every square.
 
-    The two cores that face each other settle nearly all pairs of squares. Only the rest is searched.
+    The two cores that face each other settle most pairs of squares. Only the rest is searched.
     """
     limit = double(reach)
     steps = one_row_each(
@@ -153,7 +156,7 @@ def _square_links(
         targets = cores.selectExpr("square AS dst", "struct(x, y) AS point").join(
             sized(unsure.select("dst"), measured["unsure"]), "dst", "left_semi"
         )
-        matches = search_discs(probes, targets, ["dst"], reach, max_points_per_box)
+        matches = search_discs(probes, targets, ["dst"], reach, crowd)
         found = (part for part in (matches.pairs, matches.whole_boxes) if part is not None)
         links.append(union_all(part.select("probe.src", "probe.dst") for part in found).distinct())
     return union_all(links).repartitionByRange("src")

@@ -1,9 +1,9 @@
 """Exact search for the points within a radius, without listing the pairs where points crowd.
 
 Points arrive filed in boxes. A box with few points is compared with its probes one by one. A
-crowded box is taken whole if it lies inside a probe's disc, skipped if it lies outside, and cut into
-smaller boxes only for probes whose rim runs through it. A stack of points on one spot is therefore
-one row per probe, however high it is.
+crowded box is taken whole if it lies inside a probe's disc, skipped if it lies outside, and cut
+into smaller boxes if the rims of many discs run through it. A stack of points on one spot is
+therefore one row per probe, however high it is.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from gridstats.functions import geometry
 from gridstats.functions.geometry import BOUNDS, POINT, Box, Point, enclosing
 from gridstats.functions.numbers import double
-from gridstats.operators.relational import reshuffled, sized, summarise, union_all
-from gridstats.workspace import checkpoint, checkpoint_counted, checkpoint_measured
+from gridstats.operators.joins import lookup_join, sized
+from gridstats.operators.relational import summarise, union_all
+from gridstats.workspace import checkpoint, checkpoint_counted
 
-MAX_POINTS_PER_BOX = 32
-CUTS_PER_AXIS = 4
+CROWD = 48
+CUTS_PER_AXIS = 6
 
 
 @dataclass(frozen=True)
@@ -38,59 +39,58 @@ class Matches:
 
 
 def _part_of_box() -> str:
-    """One letter for the part of its box that a point lies in. Both ends of an axis always differ."""
+    """A character for the part of its box that a point lies in. Opposite sides always differ."""
     column, row = (
         f"least(int(coalesce(try_divide({axis} - min_{axis}, max_{axis} - min_{axis}), 0)"
         f" * {CUTS_PER_AXIS}), {CUTS_PER_AXIS - 1})"
         for axis in POINT
     )
-    return f"char(ascii('a') + {column} * {CUTS_PER_AXIS} + {row})"
+    return f"char(ascii('0') + {column} * {CUTS_PER_AXIS} + {row})"
 
 
 def search_discs(
-    probes: DataFrame,
-    points: DataFrame,
-    keys: Sequence[str],
-    radius: float,
-    max_points_per_box: int = MAX_POINTS_PER_BOX,
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: float, crowd: int = CROWD
 ) -> Matches:
     """Match each probe with the points of its box that are at most `radius` away.
 
     Both inputs have the whole-number columns `keys`, which name a box. `probes` has a struct
     `probe` and `points` a struct `point`, each with at least `x` and `y`. Both are read repeatedly.
+    Pairs are formed only in boxes with at most `crowd` points or at most `crowd` probes.
     """
     place = [*keys, "path"]
     box_name = f"concat_ws('/', {', '.join(f'string({key})' for key in place)}) AS box"
     centre, limit = Point.of("probe"), double(radius)
     in_reach = f"{geometry.gap(Box.at(centre), BOUNDS)} <= {limit}"
-    inside = f"{geometry.farthest(centre, BOUNDS)} <= {limit}"
+    inside = f"{geometry.farthest(centre, BOUNDS)} <= {limit} AS whole"
+    around_points = enclosing(Box.at(POINT))
+
+    def one_by_one(some_probes: DataFrame, some_points: DataFrame) -> DataFrame:
+        return lookup_join(some_probes, some_points, place).select("probe", "point")
 
     probes = probes.selectExpr(*keys, "'' AS path", "probe")
     points = points.selectExpr(*keys, "'' AS path", "point", "point.x", "point.y")
     pairs, whole_boxes, box_points = [], [], []
     while True:
-        boxes = summarise(points, place, "count(*) AS size", *enclosing(Box.at(POINT)))
-        crowded, box_count = checkpoint_counted(boxes.where(f"size > {max_points_per_box}"))
+        crowded, box_count = _crowded_boxes(points, place, crowd, *around_points)
         if box_count == 0:
-            pairs.append(probes.join(points, place).select("probe", "point"))
+            pairs.append(one_by_one(probes, points))
             break
-        crowded = sized(crowded, box_count)
-        loose = points.join(crowded, place, "left_anti")
-        pairs.append(probes.join(reshuffled(loose, "path"), place).select("probe", "point"))
-
-        probes, measured = checkpoint_measured(
-            probes.join(crowded, place).where(in_reach).selectExpr(*place, "probe", f"{inside} AS whole"),
-            "count_if(NOT whole) AS on_rim",
-        )
+        pairs.append(one_by_one(*(side.join(crowded, place, "anti") for side in (probes, points))))
         points = checkpoint(points.join(crowded, place))
+        probes = probes.join(crowded, place).where(in_reach)
+        probes = checkpoint(probes.selectExpr(*place, "probe", inside))
         whole_boxes.append(probes.where("whole").selectExpr("probe", box_name))
         box_points.append(points.selectExpr(box_name, "point"))
-        if measured["on_rim"] == 0:
-            break
 
-        points = points.selectExpr("*", f"concat(path, {_part_of_box()}) AS deeper")
-        parts = sized(points.select(*place, "deeper").distinct(), box_count * CUTS_PER_AXIS**2)
-        probes = probes.where("NOT whole").join(parts, place)
+        on_rim = probes.where("NOT whole")
+        contested, box_count = _crowded_boxes(on_rim, place, crowd)
+        pairs.append(one_by_one(on_rim.join(contested, place, "anti"), points))
+        if box_count == 0:
+            break
+        deeper = f"concat(path, {_part_of_box()}) AS deeper"
+        points = points.join(contested, place, "semi").selectExpr("*", deeper)
+        parts = summarise(points, [*place, "deeper"], *around_points)
+        probes = on_rim.join(sized(parts, box_count * CUTS_PER_AXIS**2), place).where(in_reach)
         probes = probes.selectExpr(*keys, "deeper AS path", "probe")
         points = points.selectExpr(*keys, "deeper AS path", "point", "x", "y")
 
@@ -100,3 +100,12 @@ def search_discs(
         union_all(whole_boxes) if whole_boxes else None,
         union_all(box_points) if box_points else None,
     )
+
+
+def _crowded_boxes(
+    rows: DataFrame, place: Sequence[str], crowd: int, *aggregates: str
+) -> tuple[DataFrame, int]:
+    """The boxes with more than `crowd` rows, ready to be joined, and how many there are."""
+    boxes = summarise(rows, place, "count(*) AS size", *aggregates)
+    crowded, count = checkpoint_counted(boxes.where(f"size > {crowd}").drop("size"))
+    return sized(crowded, count), count

@@ -8,19 +8,26 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gridstats.functions.geometry import BOUNDS, Box, enclosing
+from gridstats.functions.geometry import BOUNDS, Box, enclosing, legacy_centre, midpoint
 from gridstats.functions.numbers import as_double, coordinate, double, is_coordinate
 from gridstats.operators.ordering import number_rows
 from gridstats.operators.relational import summarise
-from gridstats.workspace import checkpoint
+from gridstats.workspace import checkpoint_measured
 
+CELL_SCHEMA = "cell_id BIGINT, min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE"
 RAW_BOUNDS = Box("minx", "maxx", "miny", "maxy")
 HAS_AREA = "min_x < max_x AND min_y < max_y"
 
-# A cell's size class is the pair of powers of two just above its width and its height.
-SMALLEST_POWER = -30
-X_POWER = f"greatest(int(ceil(log2(max_x - min_x))), {SMALLEST_POWER})"
-Y_POWER = f"greatest(int(ceil(log2(max_y - min_y))), {SMALLEST_POWER})"
+# A cell's size class is the pair of powers of two just above its width and its height, packed
+# into one number.
+POWERS = range(-30, 30)
+
+
+def _power_index(length: str) -> str:
+    return f"greatest(int(ceil(log2({length}))) + {-POWERS[0]}, 0)"
+
+
+SIZE_CODE = f"({_power_index('max_x - min_x')} * {len(POWERS)} + {_power_index('max_y - min_y')})"
 
 
 class Extent(NamedTuple):
@@ -35,6 +42,14 @@ class SizeClass(NamedTuple):
     y_power: int
     cells: int
 
+    @classmethod
+    def decode(cls, code: int, cells: int) -> SizeClass:
+        return cls(*(POWERS[index] for index in divmod(code, len(POWERS))), cells)
+
+    @property
+    def code(self) -> int:
+        return POWERS.index(self.x_power) * len(POWERS) + POWERS.index(self.y_power)
+
     @property
     def width(self) -> float:
         return 2.0**self.x_power
@@ -57,24 +72,18 @@ class Grid:
 
     @classmethod
     def measure(cls, cells: DataFrame) -> Grid:
-        """Checkpoint the cells, and count them per size class; there are at most 46 × 46 classes."""
-        cells = checkpoint(cells)
-        classes = summarise(
-            cells,
-            [f"{X_POWER} AS x_power", f"{Y_POWER} AS y_power"],
-            "count(*) AS cells",
-            *enclosing(),
-        ).collect()
-        if not classes:
-            return cls(cells, (), None)
-        classes.sort(key=lambda row: (-row.cells, row.x_power, row.y_power))
-        extent = Extent(
-            min(row.min_x for row in classes),
-            max(row.max_x for row in classes),
-            min(row.min_y for row in classes),
-            max(row.max_y for row in classes),
+        """Checkpoint proper rectangles, and find their extent and size classes on the way."""
+        # The sketch has room for every class, so its counts are exact.
+        cells, seen = checkpoint_measured(
+            cells, f"approx_top_k({SIZE_CODE}, {len(POWERS) ** 2}) AS classes", *enclosing()
         )
-        return cls(cells, tuple(SizeClass(*row[:3]) for row in classes), extent)
+        if not seen["classes"]:
+            return cls(cells, (), None)
+        extent = Extent(*(seen[bound] for bound in BOUNDS))
+        if not all(abs(bound) <= 2 ** POWERS[-2] for bound in extent):
+            raise ValueError(f"the cells span an impossible extent, {extent}")
+        commonest_first = sorted(seen["classes"], key=lambda entry: (-entry[1], entry[0]))
+        return cls(cells, tuple(SizeClass.decode(*entry) for entry in commonest_first), extent)
 
     @property
     def max_cells(self) -> int:
@@ -86,7 +95,10 @@ class Grid:
         return self.size_classes[0] if self.size_classes else SizeClass(0, 0, 0)
 
     def with_cells(self, cells: DataFrame) -> Grid:
-        """The same cells or some of them, with other columns, without measuring again."""
+        """The same cells or some of them, with other columns, without measuring again.
+
+        Spatial joins read `cells` more than once, so checkpoint what is costly or not repeatable.
+        """
         return replace(self, cells=cells)
 
     def repeated(self, column: str, values: Sequence[int]) -> Grid:
@@ -118,6 +130,16 @@ def check_rectangles(rows: DataFrame, raw: Box = RAW_BOUNDS) -> DataFrame:
     )
 
 
+def cell_centres(cells: DataFrame) -> DataFrame:
+    """Add the midpoint `centre_x, centre_y` and the legacy centre `written_x, written_y`."""
+    middle, legacy = midpoint(), legacy_centre()
+    return cells.selectExpr(
+        "*",
+        *(f"{middle.x} AS centre_x", f"{middle.y} AS centre_y"),
+        *(f"{legacy.x} AS written_x", f"{legacy.y} AS written_y"),
+    )
+
+
 def assign_cell_ids(
     cells: DataFrame, name: str = "cell_id", tie_break: Sequence[str] = ()
 ) -> DataFrame:

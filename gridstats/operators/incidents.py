@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import POINT
 from gridstats.functions.numbers import as_double, coordinate, is_coordinate
 from gridstats.functions.times import midnight
-from gridstats.operators.relational import lookup_join, reshuffled, summarise, union_all
+from gridstats.operators.joins import lookup_join, reshuffled
+from gridstats.operators.relational import summarise, union_all
 
 
 def with_coordinates(rows: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:

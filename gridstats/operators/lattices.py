@@ -6,18 +6,24 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridstats.functions.geometry import KM_PER_DEGREE
 from gridstats.functions.numbers import double, remainder
 from gridstats.operators.grid import Extent
 from gridstats.operators.relational import fixed_rows, one_row_each, summarise, union_all
 from gridstats.operators.tiling import square_counts
+from gridstats.workspace import checkpoint
 
 # With their opposites, these steps lead to all eight neighbours of a square.
 FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
+def _block(extent: Extent, depth: int) -> dict[str, str]:
+    """SQL constants for a depth and for the outermost squares that `extent` reaches at it."""
+    squares = (f"{math.floor(bound * 2.0**depth)}L" for bound in extent)
+    return {"depth": str(depth), **dict(zip(extent._fields, squares))}
+
+
 def lattice_moran(points: DataFrame, extent: Extent, depths: Sequence[int]) -> DataFrame:
     """Moran's I of weighted points on squares of 2^-depth degrees, for each of the `depths`.
 
@@ -25,13 +31,7 @@ def lattice_moran(points: DataFrame, extent: Extent, depths: Sequence[int]) -> D
     or a corner are neighbours. Empty squares are accounted for by arithmetic and never made.
     """
     finest = max(depths)
-    blocks = [
-        {
-            "depth": depth,
-            **{name: f"{math.floor(bound * 2.0**depth)}L" for name, bound in extent._asdict().items()},
-        }
-        for depth in depths
-    ]
+    blocks = [_block(extent, depth) for depth in depths]
     block = list(blocks[0])
     squares = summarise(
         square_counts(points, finest).selectExpr("*", one_row_each(blocks)),
@@ -93,6 +93,7 @@ def close_pair_counts(points: DataFrame, radii_km: Sequence[int], blur: float =
         ["radius_km", "floor(x / side) AS ix", "floor(y / side) AS iy"],
         "sum(weight) AS weight",
     ).selectExpr("*", f"floor(ix / {steps}) AS block_x", f"floor(iy / {steps}) AS block_y")
+    squares = checkpoint(squares)
     visits = one_row_each(
         {"block_x": f"block_x + {dx}", "block_y": f"block_y + {dy}", "at_home": (dx, dy) == (0, 0)}
         for dx, dy in ((0, 0), *FORWARD_STEPS)
@@ -103,7 +104,7 @@ def close_pair_counts(points: DataFrame, radii_km: Sequence[int], blur: float =
     pairs = (
         squares.alias("a")
         .join(visitors.hint("merge").alias("b"), ["radius_km", "block_x", "block_y"])
-        .where(F.expr(f"{dx} * {dx} + {dy} * {dy} <= {steps * steps}"))
+        .where(f"{dx} * {dx} + {dy} * {dy} <= {steps * steps}")
         .selectExpr(
             "radius_km",
             f"IF({same}, a.weight, 0) AS points",

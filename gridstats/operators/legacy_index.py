@@ -19,7 +19,7 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.operators.global_statistics import EXPECTED_I
 from gridstats.operators.grid import Grid
-from gridstats.operators.neighbours import LEGACY_KM, nearby_rectangles
+from gridstats.operators.neighbours import LEGACY_KM, agree_in, nearby_rectangles, other_copies
 from gridstats.operators.relational import one_row_each, summarise
 
 MAX_KM = 5.0
@@ -36,11 +36,11 @@ def legacy_moran(
     Cells need no ids. All ranges come from one aggregation of exact integer sums, which the mean is
     taken out of afterwards.
     """
-    merged = summarise(counted.cells, [*BOUNDS, "value"], "count(*) AS copies")
-    same = " AND ".join(f"a.{column} = b.{column}" for column in (*BOUNDS, "value"))
+    alike = [*BOUNDS, "value"]
+    merged = summarise(counted.cells, alike, "count(*) AS copies")
     pairs = nearby_rectangles(counted, merged, radius).selectExpr(
-        f"{same} AS is_own",
-        f"b.copies - IF({same}, 1, 0) AS pairs",
+        f"{agree_in(alike)} AS is_own",
+        f"{other_copies(alike)} AS pairs",
         "CAST(a.value AS DECIMAL(18, 0)) AS here",
         "CAST(b.value AS DECIMAL(18, 0)) AS there",
         f"IF(a.value > 0 AND b.value > 0, {LEGACY_KM}, NULL) AS km",
@@ -80,7 +80,7 @@ def legacy_moran(
 
 def _centred(raw_sum: str) -> str:
     """`raw_sum - total² / kept`, with the whole part of the mean removed in exact arithmetic."""
-    whole_mean = "(total DIV nullif(kept, 0))"
+    whole_mean = "CAST(total DIV nullif(kept, 0) AS DECIMAL(18, 0))"
     left_over = f"(total - kept * {whole_mean})"
     return (
         f"(double({raw_sum} - {whole_mean} * (total + {left_over}))"

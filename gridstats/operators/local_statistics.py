@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridstats.functions.numbers import double, remainder, variance
+from gridstats.operators.joins import lookup_join
 from gridstats.operators.neighbourhoods import Neighbourhoods
-from gridstats.operators.relational import lookup_join, summarise
+from gridstats.operators.relational import summarise
 
 # The two-sided 5% point of the normal distribution.
 HOT_Z = 1.96
@@ -51,10 +52,11 @@ def local_g(hoods: Neighbourhoods) -> DataFrame:
     """
     own_part = "try_divide(pow(value - mean, 2), n - 1)"
     dominates = f"coalesce({own_part} > 0.9 * variance, false)"
-    moments = hoods.moments()
+    moments, keys = hoods.moments(), [*hoods.measures.by, "measure"]
     moments = summarise(
         _attach(hoods.values(), moments, hoods),
-        moments.columns,
+        keys,
+        *(f"max({name}) AS {name}" for name in moments.columns[len(keys) :]),
         f"{variance(f'IF({dominates}, NULL, value)')} AS calm_variance",
     )
     others = f"IF({dominates}, calm_variance, try_divide(n * (variance - {own_part}), n - 1))"
@@ -68,7 +70,7 @@ def local_g(hoods: Neighbourhoods) -> DataFrame:
 def local_moran(hoods: Neighbourhoods) -> DataFrame:
     """Anselin's `local_i` (1995) against the `neighbour_mean`, and the cell's `quadrant`.
 
-    'HH' and 'LL' mark clusters of high and low values; 'HL' and 'LH' mark cells unlike those around.
+    'HH' and 'LL' mark clusters of high and low values; 'HL' and 'LH' mark outliers.
     """
     around = "try_divide(lag, weight_sum)"
     letters = f"concat(IF(value > mean, 'H', 'L'), IF({around} > mean, 'H', 'L'))"

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridstats.functions.numbers import is_link_weight
-from gridstats.operators.relational import lookup_join, summarise
+from gridstats.operators.joins import lookup_join
+from gridstats.operators.relational import summarise
 
-VALUES_PER_BLOCK = 1 << 14
+VALUES_PER_BLOCK = 1 << 16
 
 
 def matrix_rows(columns: DataFrame, values_per_block: int = VALUES_PER_BLOCK) -> DataFrame:
@@ -37,21 +38,17 @@ def matrix_rows(columns: DataFrame, values_per_block: int = VALUES_PER_BLOCK) ->
         ["matrix_id", "first_row", "row_count"],
         "sort_array(collect_list(piece)).entries AS pieces",
     )
-    return blocks.selectExpr("*", "explode(sequence(0, row_count - 1)) AS place").selectExpr(
-        "matrix_id",
-        "first_row + place AS row_no",
-        "transform(pieces, piece -> get(piece, place)) AS entries",
+    turned = "transform(sequence(0, row_count - 1), k -> transform(pieces, piece -> get(piece, k)))"
+    return blocks.selectExpr("*", f"posexplode({turned}) AS (place, entries)").selectExpr(
+        "matrix_id", "first_row + place AS row_no", "entries"
     )
 
 
 def adjacency_to_edges(rows: DataFrame) -> DataFrame:
     """One edge `v1, v2, weight` per positive entry, with the other columns of its row."""
-    return (
-        rows.selectExpr(
-            "* EXCEPT (row_no, entries)", "int(row_no) AS v1", "posexplode(entries) AS (v2, weight)"
-        )
-        .where("weight > 0 AND NOT isnan(weight)")
-    )
+    return rows.selectExpr(
+        "* EXCEPT (row_no, entries)", "int(row_no) AS v1", "posexplode(entries) AS (v2, weight)"
+    ).where("weight > 0 AND NOT isnan(weight)")
 
 
 def matrix_links(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from gridstats.functions.geometry import DISTANCE_TOLERANCE, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.functions.times import MICROS_PER_SECOND, slot_start, wall_clock_micros
 from gridstats.operators.buckets import SLACK
-from gridstats.operators.disc_search import MAX_POINTS_PER_BOX, Matches, search_discs
+from gridstats.operators.disc_search import CROWD, Matches, search_discs
 from gridstats.operators.ordering import running_totals
 from gridstats.operators.relational import one_row_each, summarise, union_all
 from gridstats.workspace import checkpoint
@@ -25,7 +25,7 @@ def count_forerunners(
     events: DataFrame,
     radius: float = SEARCH_RADIUS,
     seconds: int = WINDOW_SECONDS,
-    max_points_per_box: int = MAX_POINTS_PER_BOX,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Per event `id, x, y, datetime`, the earlier ones within `radius` degrees and `seconds`.
 
@@ -54,7 +54,7 @@ def count_forerunners(
     probes = events.selectExpr("*", "struct(*) AS probe")
     for key, span in spans.items():
         probes = probes.selectExpr("*", f"explode(sequence({span})) AS {key}")
-    matches = search_discs(probes, filed, list(spans), reach, max_points_per_box)
+    matches = search_discs(probes, filed, list(spans), reach, crowd)
 
     # Every event matches itself, so those without forerunners get a row too.
     earlier = "point.id <> probe.id"
@@ -63,7 +63,9 @@ def count_forerunners(
             f"point.time >= probe.time - {window}L AND (point.time < probe.time"
             " OR (point.time = probe.time AND point.id <= probe.id))"
         ).selectExpr(
-            "probe.id", f"bigint({earlier}) AS found", f"IF({earlier}, {_turn('point')}, NULL) AS first"
+            "probe.id",
+            f"bigint({earlier}) AS found",
+            f"IF({earlier}, {_turn('point')}, NULL) AS first",
         )
     ]
     if matches.whole_boxes is not None:

@@ -7,24 +7,19 @@ finds them. Every cell is also paired with itself at no weight, which keeps isol
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 
-from gridstats.functions.geometry import BOUNDS, POINT, RING_LIMITS_KM, SEARCH_RADIUS
+from gridstats.functions.geometry import BOUNDS, POINT, RING_LIMITS_KM, SEARCH_RADIUS, ring_of
 from gridstats.functions.numbers import double, text, variance
 from gridstats.operators import neighbours
 from gridstats.operators.grid import Grid, number_in_patches
-from gridstats.operators.relational import (
-    fixed_rows,
-    lookup_join,
-    one_row_each,
-    sized,
-    summarise,
-    union_all,
-)
+from gridstats.operators.joins import lookup_join, sized
+from gridstats.operators.neighbours import agree_in, merge_copies, other_copies
+from gridstats.operators.relational import fixed_rows, one_row_each, summarise, union_all
 from gridstats.workspace import checkpoint, checkpoint_counted
 
 # Searches start from patches of about 8 × 8 cells, one bit of a BIGINT for each.
@@ -70,7 +65,7 @@ class Neighbourhoods:
         return [*self.measures.by, "measure", "weighting"]
 
     def rows(self) -> DataFrame:
-        """One row per cell i, `measure` and `weighting`, with its `value` and sums over neighbours j.
+        """One row per cell i, `measure` and `weighting`: its `value` and sums over neighbours j.
 
         `lag` is Σ wij·vj and `squared_gaps` is Σ wij·(vi − vj)². `weight_sum` and `weight_squares`
         add up wij and its square; `mutual_sum` and `mutual_squares` do so for (wij + wji) / 2.
@@ -83,37 +78,52 @@ class Neighbourhoods:
             "mutual_squares",
         )
         return self._unpivot(
-            {
-                "measure": text(measure),
-                "weighting": text(weighting),
-                "value": f"value_{m}",
-                "lag": f"lag_{w}_{m}",
-                "squared_gaps": f"squared_gaps_{w}_{m}",
-                **{name: f"{name}_{w}" for name in of_weights},
-            }
+            (
+                {"measure": measure, "weighting": weighting},
+                {
+                    "value": f"value_{m}",
+                    "lag": f"lag_{w}_{m}",
+                    "squared_gaps": f"squared_gaps_{w}_{m}",
+                    **{name: f"{name}_{w}" for name in of_weights},
+                },
+            )
             for m, measure in enumerate(self.measures.names)
             for w, weighting in enumerate(self.weightings)
         )
 
     def measure_pairs(self) -> DataFrame:
-        """One row per cell, weighting and pair of measures, with both values and the second's lag."""
+        """One row per cell, weighting and pair of measures: both values and the second's lag."""
         return self._unpivot(
-            {
-                "measure_a": text(first),
-                "measure_b": text(second),
-                "weighting": text(weighting),
-                "value_a": f"value_{a}",
-                "value_b": f"value_{b}",
-                "lag_b": f"lag_{w}_{b}",
-                "weight_sum": f"weight_sum_{w}",
-            }
+            (
+                {"measure_a": first, "measure_b": second, "weighting": weighting},
+                {
+                    "value_a": f"value_{a}",
+                    "value_b": f"value_{b}",
+                    "lag_b": f"lag_{w}_{b}",
+                    "weight_sum": f"weight_sum_{w}",
+                },
+            )
             for (a, first), (b, second) in combinations(enumerate(self.measures.names), 2)
             for w, weighting in enumerate(self.weightings)
         )
 
-    def _unpivot(self, records) -> DataFrame:
-        kept = (*self.measures.by, "cell_id", *self.measures.carry)
-        return self.sums.selectExpr(*kept, one_row_each(records))
+    def _unpivot(self, slots: Iterable[tuple[dict[str, str], dict[str, str]]]) -> DataFrame:
+        """One row per cell and slot, given as its labels and the columns of `sums` that it takes.
+
+        Each column is picked by its own CASE, so that Catalyst can drop the sums nobody reads.
+        """
+        labels, picks = zip(*slots)
+        numbered = one_row_each(
+            {"_slot": slot, **{name: text(value) for name, value in label.items()}}
+            for slot, label in enumerate(labels)
+        )
+
+        def picked(name: str) -> str:
+            branches = (f"WHEN {slot} THEN {pick[name]}" for slot, pick in enumerate(picks))
+            return f"CASE _slot {' '.join(branches)} END AS {name}"
+
+        kept = (*self.measures.by, "cell_id", *self.measures.carry, *labels[0])
+        return self.sums.selectExpr("*", numbered).selectExpr(*kept, *map(picked, picks[0]))
 
     def values(self) -> DataFrame:
         """One `value` per cell and `measure`, read without repeating the spatial join."""
@@ -172,15 +182,6 @@ class Neighbourhoods:
         return replace(self, sums=sums, weightings=(*self.weightings, name))
 
 
-def _agree(columns: Sequence[str]) -> str:
-    return " AND ".join(f"a.{column} = b.{column}" for column in columns) or "true"
-
-
-def _other_copies(alike: Sequence[str]) -> str:
-    """How many cells other than `a` the merged row `b` stands for."""
-    return f"(b.copies - IF({_agree(alike)}, 1, 0))"
-
-
 def _gather(
     pairs: DataFrame,
     cells: DataFrame,
@@ -200,7 +201,7 @@ def _gather(
     sums = []
     for m, name in enumerate(measures.names):
         terms += [f"double(a.`{name}`) AS own_{m}", f"double(b.`{name}`) AS near_{m}"]
-        sums.append(f"any_value(own_{m}) AS value_{m}")
+        sums.append(f"max(own_{m}) AS value_{m}")
     for w, weight in enumerate(weights.values()):
         terms += [f"double({weight}) AS weight_{w}", f"{mutual or 'NULL'} AS mutual_{w}"]
         both_ways = f"mutual_{w}" if mutual else f"weight_{w}"
@@ -228,9 +229,9 @@ def by_contiguity(
     cells = measures.known(grid.cells)
     alike = [*BOUNDS, *measures.columns]
     pairs = neighbours.nearby_rectangles(
-        grid.with_cells(cells), neighbours.merge_copies(cells, alike), radius
-    ).where(_agree(measures.by))
-    return _gather(pairs, cells, measures, {"binary": "1"}, _other_copies(alike))
+        grid.with_cells(cells), merge_copies(cells, alike), radius
+    ).where(agree_in(measures.by))
+    return _gather(pairs, cells, measures, {"binary": "1"}, other_copies(alike))
 
 
 def by_distance(
@@ -243,21 +244,19 @@ def by_distance(
     cells = neighbours.with_midpoints(measures.known(grid.cells))
     alike = [*POINT, *measures.columns]
     pairs = neighbours.nearby_midpoints(
-        cells, neighbours.merge_copies(cells, alike), grid.max_cells, max_km
-    ).where(_agree(measures.by))
+        cells, merge_copies(cells, alike), grid.max_cells, max_km
+    ).where(agree_in(measures.by))
     pairs = pairs.selectExpr("*", f"{neighbours.MIDPOINT_KM} AS _km")
     weights = {name: weight.format(km="_km") for name, weight in weights.items()}
-    return _gather(pairs, cells, measures, weights, _other_copies(alike))
+    return _gather(pairs, cells, measures, weights, other_copies(alike))
 
 
 def by_rings(
     grid: Grid, limits_km: Sequence[float] = RING_LIMITS_KM, measures: Measures = VALUE
 ) -> Neighbourhoods:
     """One weighting per distance ring, named by its outer limit, which belongs to the ring."""
-    rings = {
-        str(outer): f"IF({{km}} > {double(inner)} AND {{km}} <= {double(outer)}, 1, 0)"
-        for inner, outer in pairwise([-1, *sorted(limits_km)])
-    }
+    ring = ring_of("{km}", limits_km)
+    rings = {str(limit): f"IF({ring} = {double(limit)}, 1, 0)" for limit in limits_km}
     return by_distance(grid, max(limits_km), rings, measures)
 
 
@@ -272,11 +271,11 @@ def by_hops(
     cells = measures.known(grid.cells)
     grid = grid.with_cells(cells)
     alike = [*BOUNDS, *measures.columns]
-    merged = neighbours.merge_copies(cells, alike)
+    merged = merge_copies(cells, alike)
     node = ["cell_id", *measures.by]
     steps, step_count = checkpoint_counted(
         neighbours.nearby_rectangles(grid, merged, radius)
-        .where(_agree(measures.by))
+        .where(agree_in(measures.by))
         .selectExpr(*(f"a.{key}" for key in node), "b.cell_id AS next_id")
     )
     starts = number_in_patches(grid, PATCH_SIDE).cells.selectExpr(
@@ -303,14 +302,14 @@ def by_hops(
         str(hops): f"IF((a.bit & {within} & ~{closer}) <> 0, 1, 0)"
         for hops, (closer, within) in enumerate(pairwise(masks), start=1)
     }
-    return _gather(pairs, cells, measures, weights, _other_copies(alike))
+    return _gather(pairs, cells, measures, weights, other_copies(alike))
 
 
 def along_edges(values: DataFrame, edges: DataFrame, measures: Measures = VALUE) -> Neighbourhoods:
-    """Weighting 'supplied': any directed edges `src, dst, weight` between the `cell_id`s of `values`.
+    """Weighting 'supplied': directed edges `src, dst, weight` between `cell_id`s of `values`.
 
-    No geometry is involved, so the cells may be areas of any shape. Parallel edges add up; loops and
-    edges to unknown cells are ignored.
+    No geometry is involved, so the cells may be areas of any shape. Parallel edges add up; loops
+    and edges to unknown cells are ignored.
     """
     cells = measures.known(values)
     both_ways = neighbours.drop_self_pairs(edges).selectExpr(

@@ -11,7 +11,8 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS, Box, Point
 from gridstats.functions.numbers import double
 from gridstats.operators.buckets import cell_cell_candidates, point_point_candidates
 from gridstats.operators.grid import Grid
-from gridstats.operators.relational import lookup_join, summarise
+from gridstats.operators.joins import lookup_join
+from gridstats.operators.relational import summarise
 
 A, B = Box.of("a"), Box.of("b")
 ENDS = ("a.cell_id AS src", "b.cell_id AS dst")
@@ -27,6 +28,16 @@ def merge_copies(cells: DataFrame, alike: Sequence[str]) -> DataFrame:
     return summarise(cells, alike, "min(cell_id) AS cell_id", "count(*) AS copies")
 
 
+def agree_in(columns: Sequence[str]) -> str:
+    """Whether the rows `a` and `b` of a pair are equal in `columns`."""
+    return " AND ".join(f"a.{column} = b.{column}" for column in columns) or "true"
+
+
+def other_copies(alike: Sequence[str]) -> str:
+    """How many cells other than `a` the merged row `b` stands for."""
+    return f"(b.copies - IF({agree_in(alike)}, 1, 0))"
+
+
 def nearby_rectangles(grid: Grid, others: DataFrame, radius: float) -> DataFrame:
     """Cells `a` with the rectangles `b` at most `radius` away, their own among them."""
     candidates = cell_cell_candidates(grid, others, radius)
@@ -74,9 +85,8 @@ def neighbour_links(grid: Grid, radius: float = SEARCH_RADIUS) -> DataFrame:
     Each cell links to one cell of every nearby rectangle, its own included. `neighbours` tells how
     many other cells the link stands for.
     """
-    same = " AND ".join(f"{a} = {b}" for a, b in zip(A, B))
     pairs = nearby_rectangles(grid, merge_copies(grid.cells, BOUNDS), radius)
-    return pairs.selectExpr(*ENDS, f"b.copies - IF({same}, 1, 0) AS neighbours")
+    return pairs.selectExpr(*ENDS, f"{other_copies(BOUNDS)} AS neighbours")
 
 
 def circle_neighbours(cells: DataFrame, min_radius: float = SEARCH_RADIUS) -> DataFrame:
@@ -128,7 +138,8 @@ def distance_band_weights(grid: Grid, max_km: float, min_km: float | None = None
     """Pairs of `weight` 1 whose midpoints are at most `max_km`, and more than `min_km`, apart."""
     midpoints = with_midpoints(grid.cells).select("cell_id", "x", "y")
     pairs = nearby_midpoints(midpoints, midpoints, grid.max_cells, max_km)
-    edges = drop_self_pairs(pairs.selectExpr(*ENDS, f"{MIDPOINT_KM} AS distance_km", "1D AS weight"))
+    edges = pairs.selectExpr(*ENDS, f"{MIDPOINT_KM} AS distance_km", "1D AS weight")
+    edges = drop_self_pairs(edges)
     return edges if min_km is None else edges.where(f"distance_km > {double(min_km)}")
 
 
@@ -138,9 +149,8 @@ def great_circle_band(grid: Grid, max_km: float) -> DataFrame:
     Buckets are cubes around the globe, so pairs across a pole or the antimeridian are found too.
     Cells whose midpoint is not on the globe are left out.
     """
-    midpoints = (
-        with_midpoints(grid.cells).where("abs(x) <= 180 AND abs(y) <= 90").select("cell_id", "x", "y")
-    )
+    midpoints = with_midpoints(grid.cells).select("cell_id", "x", "y")
+    midpoints = midpoints.where("abs(x) <= 180 AND abs(y) <= 90")
     arc = max_km / geometry.EARTH_RADIUS_KM
     pairs = point_point_candidates(
         midpoints, midpoints, grid.max_cells, arc, axes=geometry.unit_vector(), stretch=2

@@ -18,7 +18,7 @@ CARRY = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "grea
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position from 0 in the ascending order of the SQL expressions `order`.
 
-    The order is cut into slices that are numbered in parallel. Only one size per slice is collected.
+    The order is cut into slices that are numbered in parallel. Only their sizes are collected.
     """
     keys = [F.expr(key) for key in order]
     sliced = checkpoint(
@@ -49,10 +49,8 @@ def running_totals(
         rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
     )
     slice_keys = [*keys, "_slice"]
-    earlier_slices = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    in_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier_slices = f"{in_group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     this_slice = (
         f"PARTITION BY {', '.join(slice_keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     )
@@ -67,6 +65,6 @@ def running_totals(
 
 
 def preview(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """The first `count` rows in the ascending order of SQL expressions, with their `place` from 1."""
+    """The first `count` rows in ascending order of SQL expressions, with their `place` from 1."""
     first = rows.orderBy(*map(F.expr, order)).limit(count)
     return first.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS place", "*")

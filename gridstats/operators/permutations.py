@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.operators.grid import Grid, number_in_patches
+from gridstats.operators.joins import shuffle_partitions
 from gridstats.operators.neighbourhoods import by_contiguity
 from gridstats.operators.neighbours import nearby_rectangles
 from gridstats.operators.relational import no_rows, summarise
@@ -33,6 +35,7 @@ SEED = 1950
 MAX_DISTINCT_COUNTS = 5_000_000
 FEISTEL_STEPS = 6
 MIN_FEISTEL_SIDE = 16
+KEY_SPACE = 1 << 16
 VALUES_AT_ONCE = 1 << 16
 PATCH_SIDE = 16
 
@@ -51,7 +54,7 @@ class Histogram(NamedTuple):
         tally = summarise(counted, ["value"], "count(*) AS cells")
         rows = sorted(tally.take(MAX_DISTINCT_COUNTS + 1))
         if len(rows) > MAX_DISTINCT_COUNTS:
-            raise ValueError(f"more than {MAX_DISTINCT_COUNTS} different values; these are no counts")
+            raise ValueError(f"expected counts, but found over {MAX_DISTINCT_COUNTS} values")
         counts = np.array([row.value for row in rows], dtype=np.float64)
         return cls(counts, np.array([row.cells for row in rows], dtype=np.int64))
 
@@ -66,27 +69,29 @@ def keyed_permutations(size: int, draws: int, seed: int) -> Permute:
     The function returns a draws × positions array. It is a Feistel network on a square of at least
     `size` numbers, applied again until the result is in range (Black and Rogaway, 2002).
     """
-    side = np.uint64(max(math.isqrt(max(size - 1, 0)) + 1, MIN_FEISTEL_SIDE))
-    keys = np.random.default_rng(seed).integers(2**64, size=(FEISTEL_STEPS, draws), dtype=np.uint64)
+    side = max(math.isqrt(max(size - 1, 0)) + 1, MIN_FEISTEL_SIDE)
+    rng = np.random.default_rng(seed)
+    # A key picks a stretch of the noise as the random function of one step.
+    noise = rng.integers(side, size=KEY_SPACE + side)
+    keys = rng.integers(KEY_SPACE, size=(FEISTEL_STEPS, draws))
 
     def scramble(numbers: np.ndarray, step_keys: np.ndarray) -> np.ndarray:
         high, low = np.divmod(numbers, side)
         for key in step_keys:
-            # The two multipliers of the SplitMix64 generator.
-            noise = (low + key) * np.uint64(0xBF58476D1CE4E5B9)
-            noise = (noise ^ (noise >> 31)) * np.uint64(0x94D049BB133111EB)
-            moved = high + (((noise >> 32) * side) >> 32)
-            high, low = low, np.minimum(moved, moved - side)
+            moved = noise.take(low + key)
+            moved += high
+            moved -= (moved >= side) * side
+            high, low = low, moved
         return high * side + low
 
     def permute(draw_numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        result = scramble(positions.astype(np.uint64)[None, :], keys[:, draw_numbers, None])
+        result = scramble(positions[None, :], keys[:, draw_numbers, None])
         rows, columns = np.nonzero(result >= size)
         while len(rows):
             result[rows, columns] = scramble(result[rows, columns], keys[:, draw_numbers[rows]])
             outside = result[rows, columns] >= size
             rows, columns = rows[outside], columns[outside]
-        return result.astype(np.int64)
+        return result
 
     return permute
 
@@ -175,12 +180,13 @@ def moran_permutation_test(
         return f"(({varying} + {fixed}) / {double(observed['pairs'] * squares)})"
 
     patches = math.ceil(size / PATCH_SIDE**2)
-    tasks = min(patches, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(patches, shuffle_partitions(spark))
+    pair_sums = _pair_sums_task(histogram, draws, seed)
     partial = (
         pairs.select("first_a", "size_a", "first_b", "size_b")
         .repartitionById(tasks, F.expr(f"int(first_a * {tasks}L DIV {size}L)"))
         .sortWithinPartitions("first_a")
-        .mapInArrow(_pair_sums_task(histogram, draws, seed), "draw INT, products DOUBLE, ends DOUBLE")
+        .mapInArrow(pair_sums, "draw INT, products DOUBLE, ends DOUBLE")
     )
     simulated = summarise(
         partial,
@@ -202,19 +208,15 @@ def _conditional_hits_task(
     """
     permute = keyed_permutations(histogram.size - 1, draws, seed)
     counts, run_ends = histogram.counts, np.cumsum(histogram.cells)
-    run_starts = run_ends - histogram.cells
     step = max(1, VALUES_AT_ONCE // draws)
 
-    def simulated_sums(width: int, own_counts: np.ndarray) -> np.ndarray:
-        left_out = run_starts[np.searchsorted(counts, own_counts)]
-        sums = np.zeros((len(own_counts), draws))
-        for start in range(0, width, step):
-            drawn = permute(np.arange(draws), np.arange(start, min(start + step, width)))
-            before = counts[np.searchsorted(run_ends, drawn, "right")]
-            after = counts[np.searchsorted(run_ends, drawn + 1, "right")]
-            for row, position in zip(sums, left_out):
-                row += np.where(drawn < position, before, after).sum(axis=1)
-        return np.sort(sums, axis=1)
+    def add_drawn_counts(sums: dict[float, np.ndarray], places: np.ndarray) -> None:
+        """Add the counts at some places of every draw, with each own count of `sums` left out."""
+        drawn = permute(np.arange(draws), places)
+        before = counts[np.searchsorted(run_ends, drawn, "right")]
+        after = counts[np.searchsorted(run_ends, drawn + 1, "right")]
+        for own_count, total in sums.items():
+            total += np.where(before < own_count, before, after).sum(axis=1)
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
@@ -222,12 +224,15 @@ def _conditional_hits_task(
                 batch[name].to_numpy() for name in ("neighbour_count", "value", "neighbour_sum")
             )
             hits = np.zeros(batch.num_rows, dtype=np.int64)
-            for width in np.unique(widths):
+            sums = {count: np.zeros(draws) for count in np.unique(own)}
+            for taken, width in pairwise([0, *np.unique(widths)]):
+                sums = {count: sums[count] for count in np.unique(own[widths >= width])}
+                for start in range(taken, width, step):
+                    add_drawn_counts(sums, np.arange(start, min(start + step, width)))
                 alike = np.flatnonzero(widths == width)
-                own_counts = np.unique(own[alike])
-                for count, sums in zip(own_counts, simulated_sums(int(width), own_counts)):
+                for count in np.unique(own[alike]):
                     cells = alike[own[alike] == count]
-                    hits[cells] = draws - np.searchsorted(sums, actual[cells])
+                    hits[cells] = draws - np.searchsorted(np.sort(sums[count]), actual[cells])
             yield batch.append_column("hits", pa.array(hits))
 
     return task

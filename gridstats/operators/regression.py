@@ -10,8 +10,9 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double, variance
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.grid import Grid
+from gridstats.operators.joins import lookup_join
 from gridstats.operators.neighbourhoods import Measures, by_contiguity
-from gridstats.operators.relational import fixed_rows, lookup_join, summarise
+from gridstats.operators.relational import fixed_rows, summarise
 from gridstats.workspace import checkpoint_measured
 
 # A share of variance this small is rounding noise.

@@ -1,17 +1,13 @@
-"""Small relational building blocks, among them the two join policies used everywhere."""
+"""Small relational building blocks that take their expressions as SQL text."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTES_PER_FIELD = 8
-BYTES_PER_ROW_HEADER = 16
-
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """`GROUP BY` with keys and aggregates given as SQL text."""
@@ -40,37 +36,3 @@ def fixed_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) ->
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the columns of a DDL `schema`."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
-
-
-def sized(side: DataFrame, max_rows: int) -> DataFrame:
-    """Choose the join strategy for a side of fixed-width columns with at most `max_rows` rows.
-
-    It is broadcast if it fits the session's limit, and sort-merge joined otherwise. Spark's own
-    estimate would ignore the rows that `explode` adds.
-    """
-    row_bytes = BYTES_PER_ROW_HEADER + BYTES_PER_FIELD * len(side.columns)
-    fits = max_rows * row_bytes <= broadcast_limit(side.sparkSession)
-    return side.hint("broadcast" if fits else "merge")
-
-
-def reshuffled(rows: DataFrame, key: str) -> DataFrame:
-    """The same rows, but with Spark made to forget that they are already partitioned by `key`.
-
-    Adaptive execution splits a hot join key only if both inputs come straight from a shuffle and
-    the next step does not rely on the join's partitioning.
-    """
-    return rows.withColumn(key, F.expr(f"greatest({key}, {key})"))
-
-
-def lookup_join(
-    many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A many-to-one equi-join in which a key that dominates `many` is split among tasks."""
-    return reshuffled(many, on[0]).join(reshuffled(one, on[0]), list(on), how)

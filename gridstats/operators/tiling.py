@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.functions.numbers import double
+from gridstats.functions.numbers import double, doubles
 from gridstats.operators.grid import Extent
 from gridstats.operators.relational import no_rows, one_row_each, summarise
 from gridstats.workspace import checkpoint_measured
@@ -52,7 +51,7 @@ def square_counts(points: DataFrame, depth: int) -> DataFrame:
 
 
 def adaptive_squares(points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
-    """Quarter whole-degree squares until each holds at most `capacity` points or is `max_depth` deep.
+    """Quarter whole-degree squares that hold over `capacity` points, down to `max_depth`.
 
     A square exists exactly if its parent is over capacity, so no iteration is needed: one
     aggregation counts the four quarters of all possible parents.
@@ -122,10 +121,6 @@ def _weighted_cuts(points: DataFrame, group: str, axis: str, parts: int) -> dict
     return dict(summarise(merged, ["slab"], f"array({cuts}) AS cuts").collect())
 
 
-def _array(values: Sequence[float]) -> str:
-    return f"array({', '.join(map(double, values))})"
-
-
 def _interval(value: str, edges: str, parts: int) -> str:
     """The index of the interval between `edges` that holds `value`; only the last one is closed."""
     return " + ".join(["0", *(f"int({value} >= {edges}[{k}])" for k in range(1, parts))])
@@ -143,13 +138,13 @@ def balanced_tiles(points: DataFrame, columns: int, rows: int) -> DataFrame:
     )
     if box["min_x"] is None:
         return no_rows(points.sparkSession, TILE_SCHEMA)
-    x_edges = _array([box["min_x"], *_weighted_cuts(points, "0", "x", columns)[0], box["max_x"]])
+    x_edges = doubles([box["min_x"], *_weighted_cuts(points, "0", "x", columns)[0], box["max_x"]])
     points = points.selectExpr("*", f"{x_edges} AS edges").selectExpr(
         f"{_interval('x', 'edges', columns)} AS ix", "y", "weight"
     )
     y_cuts = _weighted_cuts(points, "ix", "y", rows)
-    per_slab = (_array([box["min_y"], *y_cuts.get(ix, []), box["max_y"]]) for ix in range(columns))
-    y_edges = f"array({', '.join(per_slab)})[ix]"
+    per_slab = ([box["min_y"], *y_cuts.get(ix, []), box["max_y"]] for ix in range(columns))
+    y_edges = f"array({', '.join(map(doubles, per_slab))})[ix]"
     tiles = summarise(
         points.selectExpr("*", f"{y_edges} AS edges"),
         ["ix", f"{_interval('y', 'edges', rows)} AS iy"],

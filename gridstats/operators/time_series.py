@@ -24,12 +24,13 @@ def surges(
     factor: int = 3,
     min_count: int = 3,
 ) -> DataFrame:
-    """The rows whose `point_count` is over `factor` times the mean of the `days` before their `day`.
+    """The rows whose `point_count` is over `factor` times the mean of the `days` before `day`.
 
     Adds `prior_count`, the total of those days; days without a row count as 0.
     """
     before = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY day RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
+        f"PARTITION BY {', '.join(keys)} ORDER BY day"
+        f" RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
     )
     return daily.selectExpr(
         "*", f"coalesce(sum(point_count) OVER ({before}), 0) AS prior_count"
@@ -56,6 +57,27 @@ def run_lengths(rows: DataFrame, key: str, period: str) -> DataFrame:
     )
 
 
+def mann_kendall(rows: DataFrame, key: str, period: str, value: str) -> DataFrame:
+    """Per `key`, whether the non-null `value` rises or falls along `period` (Mann, 1945).
+
+    `trend_score` counts rising pairs of periods minus falling ones. `trend_z` allows for ties, and
+    is null if all values are equal.
+    """
+    in_order = f"sort_array(collect_list(struct({period}, {value}))).{value} AS v"
+    net_rises = "aggregate(slice(v, 1, i), 0L, (net, earlier) -> net + int(signum(now - earlier)))"
+    # Each of t tied values carries its share of the usual correction t(t − 1)(2t + 5).
+    ties = "(size(v) - size(array_remove(v, now)))"
+    scored = summarise(rows, [key], in_order).selectExpr(
+        key,
+        "size(v) AS periods",
+        f"aggregate(transform(v, (now, i) -> {net_rises}), 0L, (a, b) -> a + b) AS trend_score",
+        f"aggregate(v, 0D, (tied, now) -> tied + ({ties} - 1D) * (2 * {ties} + 5)) AS tied",
+    )
+    spread = "sqrt((periods * (periods - 1D) * (2 * periods + 5) - tied) / 18)"
+    z = f"try_divide(trend_score - signum(trend_score), {spread})"
+    return scored.selectExpr("* EXCEPT (tied)", f"{z} AS trend_z")
+
+
 def poisson_median(rate: str) -> str:
     """The count that is off by least on average, given its expected value (Choi, 1994)."""
     return f"IF({rate} > ln(2), double(floor({rate} + 1D / 3 + 0.02D / ({rate}))), 0D)"

@@ -10,15 +10,16 @@ from gridstats.operators import incidents, legacy_index
 from gridstats.operators.components import with_component_totals
 from gridstats.operators.containment import covering_cells
 from gridstats.operators.grid import make_rectangles, spatial_extent
+from gridstats.operators.joins import lookup_join
 from gridstats.operators.neighbours import neighbour_links, overlapping_cells
-from gridstats.operators.relational import lookup_join, one_row_each, summarise, union_all
+from gridstats.operators.relational import one_row_each, summarise, union_all
 from gridstats.plans.common import AREA_GRID, CITY_GRID, all_categories, incident_points, load_grid
 from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables
 from gridstats.workspace import checkpoint
 
 
 def spatial_extents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and bounding box of the accident points and of both grids, to see whether they fit."""
+    """The size and bounding box of the accident points and of both grids, to see if they fit."""
     tables = ParquetTables(spark, data_dir)
     extents = {
         "accident_points": spatial_extent(incident_points(tables), Box.at(POINT), "weight"),
@@ -36,7 +37,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = ParquetTables(spark, data_dir)
     categories = all_categories(tables)
-    listed = checkpoint(tables["cards"].select("id").join(incidents.listing_counts(categories), "id"))
+    listings = incidents.listing_counts(categories)
+    listed = checkpoint(tables["cards"].select("id").join(listings, "id"))
     joined = incidents.join_geocodes(incidents.with_coordinates(tables["geocodes"]), listed)
     spots = checkpoint(incidents.distinct_locations(joined, list(categories)))
     points = spots.where("x IS NOT NULL AND y IS NOT NULL")
@@ -57,7 +59,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 for name, members in categories.items()
             ),
             per_category(listed, "weight AS card_rows"),
-            per_category(spots, "weight AS geocoded_rows", "IF(x + y IS NULL, 0, weight) AS point_rows"),
+            per_category(spots, "weight AS geocoded_rows"),
+            per_category(points, "weight AS point_rows"),
             per_category(matched, "weight * cells AS cell_matches", "weight AS matched_points"),
         ]
     )
@@ -106,7 +109,7 @@ def card_location_audit(spark: SparkSession, data_dir: str, *, grid: str = AREA_
 
 
 def stacked_locations(spark: SparkSession, data_dir: str, *, min_cards: int = 5) -> DataFrame:
-    """Spots where many cards pile up, such as a geocoder's fallback, which would pass for hot spots."""
+    """Spots where many cards pile up, like a geocoder's fallback, and could pass for hot spots."""
     tables = ParquetTables(spark, data_dir)
     spots = incidents.geocode_points(tables["geocodes"]).distinct()
     per_address = summarise(

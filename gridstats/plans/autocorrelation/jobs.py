@@ -1,7 +1,7 @@
 """Whether incidents cluster.
 
-Unless a job says otherwise, every proper cell takes part, a cell holds the points on its lower edges
-but not on its upper ones, and cells at most `radius` degrees apart are neighbours of weight 1.
+Unless a job says otherwise, every proper cell takes part, a cell holds the points on its lower
+edges but not on its upper ones, and cells at most `radius` degrees apart are neighbours.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from gridstats.functions.times import month_start
 from gridstats.operators import global_statistics as statistics
 from gridstats.operators import permutations
 from gridstats.operators.containment import counted_grid
-from gridstats.operators.incidents import weighted_points
+from gridstats.operators.grid import Grid
 from gridstats.operators.lattices import lattice_moran
 from gridstats.operators.local_statistics import IS_HOT, local_g_star
 from gridstats.operators.matrices import cell_edges
@@ -28,10 +28,11 @@ from gridstats.operators.neighbourhoods import (
     by_rings,
 )
 from gridstats.operators.relational import no_rows, summarise, union_all
+from gridstats.operators.tiling import make_grid
 from gridstats.plans.common import (
     AREA_GRID,
     MONTH_OF_ROW,
-    all_categories,
+    category_points,
     incident_counts,
     incident_points,
     load_grid,
@@ -172,6 +173,23 @@ def moran_by_resolution(
     )
 
 
+def regular_grid_moran(
+    spark: SparkSession, data_dir: str, *, category: str = "accident", side: int = 100
+) -> DataFrame:
+    """Moran's I on `side` × `side` equal cells over the grid's area, each point counted once.
+
+    Beside `moran_significance`, it shows whether a result is due to the grid's holes and overlaps.
+    """
+    tables = ParquetTables(spark, data_dir)
+    grid = load_grid(tables)
+    if grid.extent:
+        grid = Grid.measure(make_grid(spark, grid.extent, side, side))
+    counted = counted_grid(incident_points(tables, category), grid, boundary="tiling")
+    return statistics.moran(by_contiguity(counted, radius=0)).selectExpr(
+        "n", "pair_count AS s0", "moran_i", "expected_i", "z"
+    )
+
+
 def monthly_moran(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
     """Moran's I for each calendar month that has incidents on the grid."""
     hoods = monthly_neighbourhoods(spark, data_dir, category)
@@ -187,7 +205,7 @@ def monthly_moran(spark: SparkSession, data_dir: str, *, category: str = "accide
 def _category_neighbourhoods(spark: SparkSession, data_dir: str) -> Neighbourhoods:
     """All categories as measures, from one pass over the cards and one over the pairs of cells."""
     tables = ParquetTables(spark, data_dir)
-    points = weighted_points(tables["cards"].select("id"), tables["geocodes"], all_categories(tables))
+    points = category_points(tables, CATEGORY_TABLES)
     names = sorted(CATEGORY_TABLES)
     counted = counted_grid(points, load_grid(tables), {name: name for name in names})
     return by_contiguity(counted, Measures(names))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +44,16 @@ def incident_points(
 ) -> DataFrame:
     """A category's points `id, x, y`, whose `weight` is the number of times the card is listed."""
     cards = tables["cards"].selectExpr("id", *card_columns)
-    return weighted_points(cards, tables["geocodes"], {"weight": category_members(tables, category)})
+    members = category_members(tables, category)
+    return weighted_points(cards, tables["geocodes"], {"weight": members})
+
+
+def category_points(
+    tables: TableSource, categories: Iterable[str], keep_unlisted: bool = False
+) -> DataFrame:
+    """Points `id, x, y` with one weight column per category, named after it."""
+    members = {category: category_members(tables, category) for category in categories}
+    return weighted_points(tables["cards"].select("id"), tables["geocodes"], members, keep_unlisted)
 
 
 def incident_counts(
@@ -61,7 +70,8 @@ def monthly_neighbourhoods(spark: SparkSession, data_dir: str, category: str) ->
     The months of a year are twelve measures, so they share one pass over the pairs of cells.
     """
     tables = ParquetTables(spark, data_dir)
-    points = incident_points(tables, category, ["year(datetime) AS year", "month(datetime) AS month"])
+    calendar = ["year(datetime) AS year", "month(datetime) AS month"]
+    points = incident_points(tables, category, calendar)
     months = {str(month): f"IF(month = {month}, weight, 0)" for month in range(1, 13)}
     counted = counted_grid_per_period(points, load_grid(tables), "year", months)
     return by_contiguity(counted, Measures(list(months), by=["year"]))

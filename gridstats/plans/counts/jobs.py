@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS, legacy_centre
 from gridstats.functions.times import day_number
 from gridstats.operators import containment, legacy_index
-from gridstats.operators.incidents import geocode_points, join_category, join_geocodes, weighted_points
+from gridstats.operators.incidents import geocode_points, join_category, join_geocodes
+from gridstats.operators.joins import lookup_join
 from gridstats.operators.local_statistics import smoothed_counts
 from gridstats.operators.neighbourhoods import by_contiguity
 from gridstats.operators.ordering import preview
-from gridstats.operators.relational import lookup_join, summarise
+from gridstats.operators.relational import summarise
 from gridstats.operators.time_series import HORIZON_DAYS, surges
 from gridstats.plans.common import (
     CARD_DETAILS,
-    all_categories,
     category_members,
+    category_points,
     incident_counts,
     incident_points,
     load_grid,
@@ -30,7 +31,9 @@ from gridstats.workspace import checkpoint
 SKETCH_BITS = 12
 
 
-def cell_point_pairs(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+def cell_point_pairs(
+    spark: SparkSession, data_dir: str, *, category: str = "accident"
+) -> DataFrame:
     """Each cell, with its legacy centre, beside every incident strictly inside it."""
     tables = ParquetTables(spark, data_dir)
     points = join_category(geocode_points(tables["geocodes"]), category_members(tables, category))
@@ -47,9 +50,7 @@ def cell_category_counts(
 ) -> DataFrame:
     """Every cell's count of all calls and of each category, stored as `cell_counts`."""
     tables = ParquetTables(spark, data_dir)
-    points = weighted_points(
-        tables["cards"].select("id"), tables["geocodes"], all_categories(tables), keep_unlisted=True
-    )
+    points = category_points(tables, CATEGORY_TABLES, keep_unlisted=True)
     measures = {"location_count": "1", **{f"{name}_count": name for name in CATEGORY_TABLES}}
     counts = containment.cell_counts(points, load_grid(tables), measures)
     return output_table(spark, out_dir, "cell_counts").replace(counts.select("cell_id", *measures))
@@ -97,7 +98,7 @@ def busiest_cells(
 def smoothed_cell_counts(
     spark: SparkSession, data_dir: str, *, category: str = "accident"
 ) -> DataFrame:
-    """Every cell's count beside an estimate with the chance variation among neighbours taken out."""
+    """Every cell's count beside an estimate without the chance variation among neighbours."""
     hoods = by_contiguity(incident_counts(spark, data_dir, category))
     return smoothed_counts(hoods).selectExpr(
         "cell_id", "bigint(value) AS point_count", "smoothed AS smoothed_count"

@@ -14,24 +14,27 @@ from gridstats.operators.containment import (
     points_in_cells,
     spread_to_cells,
 )
+from gridstats.operators.false_discovery import with_p_values, with_q_values
 from gridstats.operators.grid import Grid
-from gridstats.operators.incidents import listing_counts, weighted_points
+from gridstats.operators.incidents import listing_counts
+from gridstats.operators.joins import lookup_join, sized
 from gridstats.operators.local_statistics import IS_HOT, SPOT, local_g, local_g_star
 from gridstats.operators.neighbourhoods import Measures, by_contiguity
 from gridstats.operators.neighbours import neighbour_links
-from gridstats.operators.relational import lookup_join, sized, summarise
-from gridstats.operators.time_series import run_lengths
+from gridstats.operators.relational import summarise
+from gridstats.operators.time_series import mann_kendall, run_lengths
 from gridstats.plans.common import (
     AREA_GRID,
     CITY_GRID,
     MONTH_OF_ROW,
+    category_points,
     incident_counts,
     incident_points,
     load_grid,
     monthly_neighbourhoods,
 )
 from gridstats.sources.tables import ParquetTables
-from gridstats.workspace import checkpoint
+from gridstats.workspace import checkpoint, checkpoint_counted
 
 POINT_COUNT = "bigint(value) AS point_count"
 
@@ -70,7 +73,7 @@ def local_moran(
     grid: str = AREA_GRID,
     radius: float = SEARCH_RADIUS,
 ) -> DataFrame:
-    """Moran's I per cell, which tells clusters from cells that stand out from their surroundings."""
+    """Moran's I per cell, which tells clusters from cells unlike their surroundings."""
     hoods = by_contiguity(incident_counts(spark, data_dir, category, grid), radius=radius)
     return local_statistics.local_moran(hoods).selectExpr(
         "cell_id", POINT_COUNT, "neighbour_mean", "local_i", "quadrant"
@@ -105,6 +108,15 @@ def hot_spot_permutation_test(
     return permutations.local_permutation_test(counted, draws, seed)
 
 
+def hot_spot_false_discovery(
+    spark: SparkSession, data_dir: str, *, category: str = "accident", grid: str = AREA_GRID
+) -> DataFrame:
+    """The p-value and q-value of each defined Gi*, since a large map has hot cells by chance."""
+    scores = local_g_star(by_contiguity(incident_counts(spark, data_dir, category, grid)))
+    tests = with_p_values(scores.where("z IS NOT NULL").select("cell_id", "z"))
+    return with_q_values(tests, "cell_id")
+
+
 def sufferer_share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where unusually many or few calls involve injured people: Gi* of a share of cards.
 
@@ -112,18 +124,13 @@ def sufferer_share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = ParquetTables(spark, data_dir)
     grid = load_grid(tables)
-    points = weighted_points(
-        tables["cards"].select("id"),
-        tables["geocodes"],
-        {"injured": tables["card_sufferers"]},
-        keep_unlisted=True,
-    )
+    points = category_points(tables, ["sufferer"], keep_unlisted=True)
     matches = points_in_cells(points, grid.outlines())
     shares = summarise(
-        matches.select(*BOUNDS, "id", "injured").distinct(),
+        matches.select(*BOUNDS, "id", "sufferer").distinct(),
         BOUNDS,
         "count(*) AS card_count",
-        "count(injured) / count(*) AS value",
+        "count(sufferer) / count(*) AS value",
     )
     called = grid.with_cells(checkpoint(lookup_join(grid.cells, shares, BOUNDS)))
     return local_g_star(by_contiguity(called, Measures(carry=["card_count"]))).selectExpr(
@@ -164,6 +171,16 @@ def hot_spot_persistence(
     )
 
 
+def hot_spot_trends(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+    """For each cell that was ever hot in a month, whether its monthly z is rising or falling."""
+    scores = local_g_star(monthly_neighbourhoods(spark, data_dir, category)).where("z IS NOT NULL")
+    ever_hot = f"bool_or({IS_HOT}) OVER (PARTITION BY cell_id) AS ever_hot"
+    months = scores.selectExpr("cell_id", f"{MONTH_OF_ROW} AS month", "z", ever_hot)
+    return mann_kendall(months.where("ever_hot"), "cell_id", "month", "z").selectExpr(
+        "cell_id", "periods AS months", "trend_score", "trend_z"
+    )
+
+
 def _hot_cells(counted: Grid) -> DataFrame:
     hot = local_g_star(by_contiguity(counted, Measures(carry=BOUNDS))).where(IS_HOT)
     return hot.selectExpr("cell_id", *BOUNDS, POINT_COUNT, "z")
@@ -191,9 +208,10 @@ def hot_spot_cards(spark: SparkSession, data_dir: str, *, category: str = "accid
     grid = load_grid(tables)
     per_card = checkpoint(outline_totals(incident_points(tables, category), grid, by=["id"]))
     counts = spread_to_cells(grid, summarise(per_card, BOUNDS, "sum(value) AS value"), ["value"])
-    hot = sized(_hot_cells(grid.with_cells(checkpoint(counts))), grid.max_cells)
+    hot = sized(*checkpoint_counted(_hot_cells(grid.with_cells(checkpoint(counts)))))
     injured = listing_counts({"sufferer_count": tables["card_sufferers"]})
     details = tables["cards"].join(injured, "id", "left")
     return lookup_join(per_card.join(hot, list(BOUNDS)), details, ["id"]).selectExpr(
-        "cell_id", "id", "z", "datetime", "addresstext", "coalesce(sufferer_count, 0) AS sufferer_count"
+        *("cell_id", "id", "z", "datetime", "addresstext"),
+        "coalesce(sufferer_count, 0) AS sufferer_count",
     )

@@ -62,7 +62,7 @@ def near_repeat_accidents(
     radius: float = SEARCH_RADIUS,
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """For each card, the cards shortly before it and nearby: likely calls about the same incident."""
+    """For each card, the cards shortly before it and nearby: likely calls about one incident."""
     tables = ParquetTables(spark, data_dir)
     cards = tables["cards"].select("id", "datetime")
     listed = incidents.semi_join_category(cards, category_members(tables, category))

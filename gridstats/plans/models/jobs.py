@@ -13,7 +13,7 @@ from gridstats.operators.neighbourhoods import Measures, by_contiguity
 from gridstats.operators.regression import held_out_risks, spatial_lag_regression
 from gridstats.operators.relational import no_rows
 from gridstats.operators.time_series import HORIZON_DAYS, poisson_median, weekly_pattern_forecast
-from gridstats.plans.common import CITY, all_categories, incident_points, load_grid
+from gridstats.plans.common import CITY, all_categories, category_points, incident_points, load_grid
 from gridstats.sources.tables import ParquetTables
 from gridstats.workspace import checkpoint_measured
 
@@ -55,9 +55,10 @@ def cell_accident_forecast(
         "actual": f"IF(day > {last - horizon}, weight, 0)",
     }
     points = incident_points(tables, category, [f"{day} AS day"])
-    hoods = by_contiguity(counted_grid(points, load_grid(tables), periods), Measures(carry=["actual"]))
+    counted = counted_grid(points, load_grid(tables), periods)
+    smoothed = smoothed_counts(by_contiguity(counted, Measures(carry=["actual"])))
     rate = f"smoothed * {horizon} / {known_days}"
-    return smoothed_counts(hoods).selectExpr("cell_id", "actual", f"{poisson_median(rate)} AS forecast")
+    return smoothed.selectExpr("cell_id", "actual", f"{poisson_median(rate)} AS forecast")
 
 
 def _square(per_degree: int) -> str:
@@ -103,8 +104,8 @@ def neighbour_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     `residual_i` tells whether what is left unexplained still clusters.
     """
     tables = ParquetTables(spark, data_dir)
-    categories = {"accident": tables["card_accidents"], "sufferer": tables["card_sufferers"]}
-    points = incidents.weighted_points(tables["cards"].select("id"), tables["geocodes"], categories)
+    categories = ("accident", "sufferer")
+    points = category_points(tables, categories)
     counted = counted_grid(points, load_grid(tables), {name: name for name in categories})
     logarithms = counted.cells.selectExpr(
         "cell_id", *BOUNDS, "ln(1 + accident) AS own", "ln(1 + sufferer) AS response"

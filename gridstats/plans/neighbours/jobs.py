@@ -32,7 +32,7 @@ def cell_neighbours(
     radius: float = SEARCH_RADIUS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Pairs of cells at most `radius` degrees apart, with distances, stored as `cell_neighbours`."""
+    """Cells at most `radius` degrees apart, with their distances, stored as `cell_neighbours`."""
     edges = neighbours.cell_neighbours(load_grid(ParquetTables(spark, data_dir), grid), radius)
     stored = output_table(spark, out_dir, "cell_neighbours").replace(
         edges.select("src", "dst", "gap", "distance_km", "written_km")
@@ -71,15 +71,16 @@ def circle_neighbours(
     spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """Cells that meet the circle drawn through a cell's corners, or one of `radius` if larger."""
-    return neighbours.circle_neighbours(make_rectangles(ParquetTables(spark, data_dir)[grid]), radius)
+    cells = make_rectangles(ParquetTables(spark, data_dir)[grid])
+    return neighbours.circle_neighbours(cells, radius)
 
 
 def distance_band_weights(
     spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, max_km: float = 5.0
 ) -> DataFrame:
     """Binary and row-standardised weights between all cells whose midpoints are within `max_km`."""
-    edges = neighbours.distance_band_weights(load_grid(ParquetTables(spark, data_dir), grid), max_km)
-    return neighbours.with_row_weights(edges)
+    cells = load_grid(ParquetTables(spark, data_dir), grid)
+    return neighbours.with_row_weights(neighbours.distance_band_weights(cells, max_km))
 
 
 def great_circle_band_weights(

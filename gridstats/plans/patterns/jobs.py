@@ -22,7 +22,7 @@ def accident_density_clusters(
     radius: float = density.CLUSTER_RADIUS,
     min_points: int = density.MIN_POINTS,
 ) -> DataFrame:
-    """Black spots of any shape: each location as the core or border of a dense cluster, or noise."""
+    """Black spots of any shape: each location as core or border of a dense cluster, or noise."""
     locations = distinct_locations(incident_points(ParquetTables(spark, data_dir), category))
     return density.density_clusters(locations, radius, min_points)
 

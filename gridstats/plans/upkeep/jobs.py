@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.operators import incidents, upkeep
+from gridstats.operators import incidents
 from gridstats.operators.containment import outline_totals
 from gridstats.operators.grid import Grid
 from gridstats.plans.common import CITY, category_members, load_grid, output_table
 from gridstats.sources.stored_table import StoredTable
 from gridstats.sources.tables import ParquetTables, schema_of
-from gridstats.streaming import bursts, counts
+from gridstats.streaming import batches, bursts, counts
 from gridstats.streaming.feeds import Feed, replay
 from gridstats.streaming.geocoding import append_located_cards, busy_ids
 
@@ -22,9 +22,7 @@ DELIVERIES = 3
 
 
 def _feed(tables: ParquetTables, table: str, *columns: str) -> Feed:
-    """Deal all rows out over the deliveries in no order of time, so that many arrive late."""
-    delivery = f"pmod(xxhash64({', '.join(columns)}, monotonically_increasing_id()), {DELIVERIES})"
-    return Feed(tables[table], schema_of(table, columns), delivery)
+    return Feed.of(tables[table], schema_of(table, columns), DELIVERIES)
 
 
 def _progress(table: StoredTable) -> str:
@@ -49,13 +47,13 @@ def geocode_corrections_merge(
     tables = ParquetTables(spark, data_dir)
     locations = output_table(spark, out_dir, "card_locations")
     quarantine = output_table(spark, out_dir, "card_locations_quarantine")
-    upkeep.store_first_locations(locations, tables["geocodes"])
+    batches.store_first_locations(locations, tables["geocodes"])
     lines = tables["geocode_lines"]
     first, last = lines.selectExpr("coalesce(min(file_id), 0)", "coalesce(max(file_id), 0)").first()
     middle = (first + last) // 2
     for low, high in ((first, middle), (middle + 1, last)):
         batch = lines.where(f"file_id BETWEEN {low} AND {high}")
-        upkeep.merge_deliveries(locations, quarantine, f"files {low} to {high}", batch)
+        batches.merge_deliveries(locations, quarantine, f"files {low} to {high}", batch)
     return locations.read().select("id", "x", "y", "file_id")
 
 
@@ -72,12 +70,13 @@ def cell_day_counts_upsert(
     card_outlines = _card_outlines(tables, category, grid)
     quarter = "coalesce(string(trunc(date(createddatetime), 'quarter')), 'undated') AS batch"
     cards = tables["cards"].selectExpr("id", "datetime", quarter)
-    batches = sorted({"undated", *cards.selectExpr("collect_set(batch)").first()[0]})
+    quarters = sorted({"undated", *cards.selectExpr("collect_set(batch)").first()[0]})
     path = output_table(spark, out_dir, "cell_day_counts").path
-    for arrived in (batches[: len(batches) // 2], batches):
+    for arrived in (quarters[: len(quarters) // 2], quarters):
         table = StoredTable(spark, path)
         for batch in arrived:
-            upkeep.add_day_counts(table, batch, cards.where(cards.batch == batch), card_outlines, grid)
+            new_cards = cards.where(cards.batch == batch)
+            batches.add_day_counts(table, batch, new_cards, card_outlines, grid)
     return table.read()
 
 
@@ -118,7 +117,8 @@ def stream_daily_sufferer_counts(
     )
     records = _feed(tables, "card_sufferers", "cardid")
     table = output_table(spark, out_dir, "live_daily_counts")
-    replay([records], counts.keep_daily_counts(records.stream, card_days, table), _progress(table))
+    job = counts.keep_daily_counts(records.stream, card_days, table)
+    replay([records], job, _progress(table))
     return table.read()
 
 
@@ -140,7 +140,7 @@ def stream_card_geocoding(
 def stream_address_bursts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Runs of three or more calls about one street at most 30 minutes apart, kept in `call_runs`."""
+    """Three or more calls about one street at most 30 minutes apart, kept in `call_runs`."""
     cards = _feed(ParquetTables(spark, data_dir), "cards", "id", "addresscode", "createddatetime")
     table = output_table(spark, out_dir, "call_runs")
     replay([cards], bursts.keep_call_runs(cards.stream, table), _progress(table))

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 _MEMBERS = {"cardid": "BIGINT"}
-_CELLS = {"cell_id": "BIGINT", "minx": "STRING", "maxx": "STRING", "miny": "STRING", "maxy": "STRING"}
+_CELLS = {"cell_id": "BIGINT", **dict.fromkeys(("minx", "maxx", "miny", "maxy"), "STRING")}
 
 COLUMN_TYPES = {
     "cards": {

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current."""
+"""Incremental jobs that keep stored tables current, from streams or from named batches."""

@@ -19,11 +19,13 @@ def _newest_locations(rows: DataFrame) -> DataFrame:
 
 
 def store_first_locations(locations: StoredTable, geocodes: DataFrame) -> None:
-    """Fill the location table with one geocode per id, which any delivery takes precedence over."""
+    """Start a new location table with one geocode per id. An existing table is left as it is."""
+    if locations.version:
+        return
     first = single_locations(geocodes).selectExpr(
         "*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"
     )
-    locations.merge("first locations", first, _newest_locations, key_range_part("id"))
+    locations.replace(first, key_range_part("id"))
 
 
 def merge_deliveries(
@@ -42,7 +44,7 @@ def merge_deliveries(
 def add_day_counts(
     table: StoredTable, batch: str, cards: DataFrame, card_outlines: DataFrame, grid: Grid
 ) -> None:
-    """Add a batch of cards to `cell_id, incident_day, point_count`, however far back their days lie.
+    """Add a batch of cards to `cell_id, incident_day, point_count`, however late they are.
 
     `card_outlines` gives the `weight` that an `id` has in each rectangle.
     """

@@ -36,7 +36,8 @@ def slot_spans(cards: DataFrame, max_gap_seconds: int) -> DataFrame:
 def merge_spans(spans: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Join the spans of each street that overlap or lie at most the gap apart."""
     in_order = "PARTITION BY addresscode ORDER BY first_created, first_id"
-    reached = f"max(last_created) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = f"max(last_created) OVER ({earlier})"
     numbered = spans.selectExpr(
         "*", f"first_created > {reached} + INTERVAL {max_gap_seconds} SECONDS AS opens"
     ).selectExpr("*", f"count_if(opens) OVER ({in_order}) AS run")
@@ -55,8 +56,8 @@ def keep_call_runs(
 ) -> DataStreamWriter:
     """Keep all runs current from a stream of `id, addresscode, createddatetime`.
 
-    Short runs are stored too, since a late card can make bursts of them. Runs are filed by the month
-    in which they end, and a batch rewrites only the months that it can reach.
+    Short runs are stored too, since a late card can make bursts of them. Runs are filed by the
+    month in which they end, and a batch rewrites only the months that it can reach.
     """
     earliest_end = f"first_created - INTERVAL {max_gap_seconds} SECONDS"
 

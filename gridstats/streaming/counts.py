@@ -31,9 +31,8 @@ def keep_cell_counts(
     """
 
     def latest(rows: DataFrame) -> DataFrame:
-        return summarise(
-            rows, ["cell_id"], "max(point_count) AS point_count", "max(last_created) AS last_created"
-        )
+        newest = ("max(point_count) AS point_count", "max(last_created) AS last_created")
+        return summarise(rows, ["cell_id"], *newest)
 
     def store(changed: DataFrame, batch: int) -> None:
         changes = grid.cells.join(changed, list(BOUNDS)).drop(*BOUNDS)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gridstats.operators.joins import shuffle_partitions
+from gridstats.operators.relational import no_rows
+from gridstats.session import STATE_ON_DISK, changed_settings
 from gridstats.sources.paths import SharedPath
 from gridstats.workspace import scratch_folder
 
+MIN_ROWS_PER_PARTITION = 50_000
+MAX_ROWS_PER_PARTITION_ON_HEAP = 500_000
+
 
 def read_inbox(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under `path`."""
@@ -25,31 +34,45 @@ def catch_up(job: DataStreamWriter, progress_path: str) -> None:
         query.stop()
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A table cut into deliveries, which reach its `stream` one by one.
-
-    `delivery` is a SQL expression that gives each row the number of its delivery, from 0.
-    """
-
-    def __init__(self, rows: DataFrame, schema: str, delivery: str):
-        spark = rows.sparkSession
-        folder = SharedPath(spark, scratch_folder(spark, "feed"))
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        self._inbox.make_folder()
-        self.stream = read_inbox(spark, str(self._inbox), schema)
-        self._rows = rows.select(*self.stream.columns)
-        numbered = self._rows.selectExpr("*", f"{delivery} AS delivery")
-        numbered.write.partitionBy("delivery").parquet(str(self._waiting))
-        names = (name.partition("=") for name in self._waiting.child_names())
-        self.deliveries = 1 + max((int(number) for _, _, number in names if number), default=0)
+    """A table cut into deliveries, which reach its `stream` one by one."""
+
+    stream: DataFrame
+    folder: SharedPath
+    deliveries: int
+    row_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, schema: str, deliveries: int) -> Feed:
+        """Deal out all rows, in no order of time, so that a job cannot come to rely on one."""
+        folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "feed"))
+        (folder / "inbox").make_folder()
+        stream = read_inbox(rows.sparkSession, f"{folder}/inbox", schema)
+        delivery = f"pmod(xxhash64(monotonically_increasing_id()), {deliveries}) AS delivery"
+        seen = Observation()
+        dealt = rows.selectExpr(*stream.columns, delivery).observe(seen, F.count("*").alias("rows"))
+        dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        return cls(stream, folder, deliveries, seen.get["rows"])
 
     def deliver(self, number: int) -> None:
         """Hand over one delivery. One without rows still arrives, as an empty file."""
-        source, target = self._waiting / f"delivery={number}", self._inbox / f"delivery-{number}"
+        source = self.folder / f"waiting/delivery={number}"
+        target = self.folder / f"inbox/delivery-{number}"
         if source.exists():
             source.move_to(target)
         else:
-            self._rows.limit(0).write.parquet(str(target))
+            no_rows(self.stream.sparkSession, self.stream.schema.toDDL()).write.parquet(str(target))
+
+
+def _fitted_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
+    """Size a stream's state for its rows, which adaptive execution does not do."""
+    needed = math.ceil(row_count / MIN_ROWS_PER_PARTITION)
+    partitions = min(max(needed, 1), shuffle_partitions(spark))
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if row_count > partitions * MAX_ROWS_PER_PARTITION_ON_HEAP:
+        settings |= STATE_ON_DISK
+    return settings
 
 
 def replay(feeds: Sequence[Feed], job: DataStreamWriter, progress_path: str) -> None:
@@ -57,9 +80,12 @@ def replay(feeds: Sequence[Feed], job: DataStreamWriter, progress_path: str) ->
 
     A replay starts from nothing: resuming earlier progress would count every row twice.
     """
-    if SharedPath(feeds[0].stream.sparkSession, progress_path).exists():
+    spark = feeds[0].stream.sparkSession
+    if SharedPath(spark, progress_path).exists():
         raise FileExistsError(f"a replay needs a new folder, but {progress_path} exists")
-    for number in range(max(feed.deliveries for feed in feeds)):
-        for feed in feeds:
-            feed.deliver(number)
-        catch_up(job, progress_path)
+    row_count = sum(feed.row_count for feed in feeds)
+    with changed_settings(spark, _fitted_settings(spark, row_count)):
+        for number in range(max(feed.deliveries for feed in feeds)):
+            for feed in feeds:
+                feed.deliver(number)
+            catch_up(job, progress_path)

@@ -18,13 +18,17 @@ CARDS = 700
 BUSY_ID = FIRST_ID + 3
 FALLBACK_SPOT = ("0.031", "0.021")
 
-UNREADABLE = [None, "", " ", "NaN", "Infinity", "0,03", "1d", "0x1p-5", "0.03\n", "\t0.03", "1e4", "٣"]
+UNREADABLE = [None, "", " ", "NaN", "Infinity", "0,03", "1d", "0x1p-5", "0\n", "\t0", "1e4", "٣"]
 ADDRESSES = ["г. Казань", "Казань, ул. Лесная, 1", "казань", "Кaзань", "с. Дальнее", "", " ", None]
-REMARKS = [None, "", "  ", 'a "quote", a comma', "back\\slash\\", '\\"', "two\nlines\r\n", "\ttab", "#"]
+REMARKS = [None, "", "  ", '"a", b', "back\\slash\\", '\\"', "two\nlines\r\n", "\ttab", "#"]
 STREET_CODES = ["0700000000000"] * 4 + ["0700000010001", "700000010001", " ", "", None]
 
 # The second lies in an hour that clocks in Berlin skip.
-BUSY_TIMES = [datetime(2023, 12, 31, 23, 20), datetime(2024, 3, 31, 2), datetime(2024, 2, 29, 23, 30)]
+BUSY_TIMES = [
+    datetime(2023, 12, 31, 23, 20),
+    datetime(2024, 3, 31, 2),
+    datetime(2024, 2, 29, 23, 30),
+]
 
 
 def _edge(step: int, size: float) -> str:
@@ -43,9 +47,10 @@ def _area_grid(rng: random.Random) -> list[tuple]:
     """A lattice around the origin with holes, copies, an island, and very unequal extra cells."""
     boxes = [box for box in _lattice(range(-6, 6), WIDTH, HEIGHT) if rng.random() > 0.08]
     boxes += [("0.027", "0.054", "0.018", "0.036")] * 5 + [(" 2.7e-2", "+.054 ", "0.0180", "0.036")]
-    boxes += [(f"{0.1 + k * 1e-5}", f"{0.1 + (k + 1) * 1e-5}", "0.05", "0.05001") for k in range(20)]
-    boxes += [("0.15", "2.5", "-1.5", "0"), ("-1", "0.1", "-0.1001", "-0.1"), ("-1", "-0.9", "1", "1.1")]
-    boxes += [("1", "0", "0", "1"), ("0", "1", "1", "1"), (None, None, None, None), ("", "", "", "")]
+    boxes += [(f"0.1{k:04d}", f"0.1{k + 1:04d}", "0.05", "0.05001") for k in range(20)]
+    boxes += [("0.15", "2.5", "-1.5", "0"), ("-1", "0.1", "-0.1001", "-0.1")]
+    boxes += [("-1", "-0.9", "1", "1.1")]
+    boxes += [("1", "0", "0", "1"), ("0", "1", "1", "1"), (None,) * 4, ("",) * 4]
     boxes += [(text, "1", "0", "1") for text in UNREADABLE]
     rng.shuffle(boxes)
     return [(3 * index - 50, *box) for index, box in enumerate(boxes)]
@@ -56,7 +61,8 @@ def _time(rng: random.Random) -> datetime | None:
         return None
     if rng.random() < 0.4:
         minutes = rng.choice([0, 0, 5, 30, 60, 90, 121])
-        return rng.choice(BUSY_TIMES) + timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
+        delay = timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
+        return rng.choice(BUSY_TIMES) + delay
     return datetime(2023, 11, 1) + timedelta(seconds=rng.randrange(180 * 86400))
 
 
@@ -127,6 +133,7 @@ def _entries(rng: random.Random, length: int) -> list:
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     grid = _area_grid(rng)
+    city = _lattice(range(-2, 7), WIDTH / 3, HEIGHT / 3)
     cell_ids = [row[0] for row in grid[:30]] + [None, 10**9]
     cards = [
         (
@@ -141,9 +148,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     weights = [0.0, 0.0, -1.0, 0.1, 2.5, 0.75, math.nan, math.inf, None]
     adjacency = [
-        (matrix, row, rng.choice(cell_ids), rng.choices(weights, k=rng.choice([size, size + 2, 1, 0])))
-        for matrix, size in ((1, 25), (2, 6))
-        for row in range(size)
+        (matrix, row, rng.choice(cell_ids), rng.choices(weights, k=rng.choice(lengths)))
+        for matrix, lengths in ((1, [25, 27, 1, 0]), (2, [6, 8, 1, 0]))
+        for row in range(lengths[0])
         if row != 2
     ]
     adjacency += [(3, 0, None, []), (4, 0, 1, [None]), (5, 0, 1, [0.1] * 3), (5, 1, 4, [0.1] * 4)]
@@ -158,7 +165,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         geocodes=_geocodes(rng),
         geocode_lines=_geocode_lines(rng),
         grid_cells=grid,
-        city_cells=[(n, *box) for n, box in enumerate(_lattice(range(-2, 7), WIDTH / 3, HEIGHT / 3))],
+        city_cells=[(number, *box) for number, box in enumerate(city)],
         adjacency_rows=adjacency,
         matrix_columns=columns,
     )

@@ -5,8 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from gridstats.session import build_session
-from tests.support import settings
+from gridstats.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,5 +36,5 @@ def as_on_a_cluster(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
     }
-    with settings(spark, large):
+    with changed_settings(spark, large):
         yield

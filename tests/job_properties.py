@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from datetime import timedelta
@@ -177,6 +178,29 @@ def hot_spot_permutation_test(result, folder):
     assert sum(close) >= int(0.99 * len(close))
 
 
+@check
+def hot_spot_false_discovery(result, folder):
+    scores = ask(folder, "SELECT cell_id, z FROM accident_cells WHERE z IS NOT NULL")
+    p = np.array([math.erfc(abs(z) / math.sqrt(2)) for _, z in scores])
+    rates = np.array([level * len(p) / (p <= level).sum() for level in p])
+    assert_same_rows(result, [(*row, own, rates[p >= own].min()) for row, own in zip(scores, p)])
+
+
+@check
+def regular_grid_moran(result, folder):
+    [(n, s0, moran_i, _, z)] = rows_of(result)
+    [box] = ask(folder, "SELECT min(min_x), max(max_x), min(min_y), max(max_y) FROM cells")
+    if box[0] is None:
+        assert (n, s0, moran_i, z) == (0, 0, None, None)
+        return
+    edges = [[*(low + np.arange(100) * (high - low) / 100), high] for low, high in _array(box, 2)]
+    counts = np.histogram2d(*_array(ask(folder, "SELECT x, y FROM accidents"), 2).T, edges)[0]
+    d = counts - counts.mean()
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(d, 1), (3, 3)).sum(axis=(2, 3)) - d
+    assert (n, s0) == (100**2, 298**2 - 100**2)
+    assert moran_i == pytest.approx((d * around).sum() / s0 / d.var())
+
+
 @check
 def daily_sufferer_forecast(result, folder):
     days = "SELECT datetime::DATE FROM city_sufferer_cards WHERE datetime IS NOT NULL"
@@ -191,7 +215,7 @@ def daily_sufferer_forecast(result, folder):
     series = np.array([counts[day] for day in calendar])
     by_weekday = [series[offset % 7 : -28 : 7].mean() for offset in range(length - 28, length)]
     forecast = np.array([row[2] for row in rows])
-    error, baseline = (np.sqrt(((guess - series[-28:]) ** 2).mean()) for guess in (forecast, by_weekday))
+    error, baseline = np.sqrt(((np.array([forecast, by_weekday]) - series[-28:]) ** 2).mean(axis=1))
     assert (forecast >= 0).all() and error <= 0.5 + 1.15 * baseline
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.operators.grid import Grid
+from gridstats.operators.grid import CELL_SCHEMA, Grid
 from gridstats.plans.catalogue import with_common_tables
 from gridstats.sources.tables import COLUMN_TYPES
 
@@ -25,22 +24,6 @@ ARROW_TYPES = {
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "ARRAY<DOUBLE>": pa.list_(pa.float64()),
 }
-CELL_SCHEMA = "cell_id BIGINT, min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE"
-
-
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
 
 
 def _arrow_table(rows: Iterable[Sequence], types: Mapping[str, str]) -> pa.Table:
@@ -111,8 +94,9 @@ def _close(actual, expected, tolerance: float) -> bool:
             _close(*pair, tolerance) for pair in zip(actual, expected)
         )
     if isinstance(actual, float) and isinstance(expected, int | float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
+        if math.isnan(actual):
+            return math.isnan(expected)
+        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance / 100)
     return actual == expected
 
 

@@ -8,7 +8,8 @@ import pytest
 from gridstats.functions import geometry, numbers, times
 from gridstats.functions.geometry import Box, Point
 from gridstats.functions.sql import sql_over_views
-from tests.support import rows_of, settings, table
+from gridstats.session import changed_settings
+from tests.support import rows_of, table
 
 READABLE = {"1": 1.0, " -.5 ": -0.5, "+7.": 7.0, "3.4E+01": 34.0, "9999.99": 9999.99, "1e-999": 0.0}
 UNREADABLE = [
@@ -24,7 +25,7 @@ def evaluate(spark, expression, column, values):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plain_decimal_text_is_a_coordinate(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, numbers.coordinate("raw"), "raw STRING", [*READABLE, *UNREADABLE])
     assert parsed == [*READABLE.values(), *[None] * len(UNREADABLE)]
 
@@ -62,7 +63,7 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark, zone):
         datetime.min,
         datetime.max,
     ]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": zone}):
         rows = table(spark, "at TIMESTAMP_NTZ", [(stamp,) for stamp in stamps]).selectExpr(
             times.midnight("at"),
             times.wall_clock_micros("at"),

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, grid_of, lattice, rows_of, table, wr
 
 
 def forecast_of(spark, counts) -> list[float]:
-    series = table(spark, "day INT, actual BIGINT", [row for row in enumerate(counts, -9) if row[1]])
+    series = table(spark, "day INT, actual BIGINT", enumerate(counts, -9)).where("actual > 0")
     return [forecast for _, _, forecast in sorted(rows_of(weekly_pattern_forecast(series)))]
 
 
@@ -34,7 +34,7 @@ def test_held_out_points_do_not_move_cell_forecasts(spark, tmp_path):
         start = datetime(2024, 1, 1)
         folder = write_tables(
             tmp_path / name,
-            cards=[(card, None, None, None, start + timedelta(days=day), None) for card, day in days],
+            cards=[(card, None, None, None, start + timedelta(day), None) for card, day in days],
             card_accidents=[(card,) for card, _ in days],
             geocodes=[(card, None, None, "0.5", "0.5") for card, _ in days],
             grid_cells=[(1, "0", "1", "0", "1"), (2, "5", "6", "0", "1")],
@@ -53,7 +53,8 @@ def test_risks_follow_the_factors_and_ignore_test_labels(spark):
     training = [(*level, True, bool(rng.random() < truth[level])) for level in levels * 1500]
 
     def risks(label):
-        cases = table(spark, schema, training + [(*key, False, label) for key in [*levels, (7, 7, 7)]])
+        held_out = [(*level, False, label) for level in [*levels, (7, 7, 7)]]
+        cases = table(spark, schema, training + held_out)
         scored = held_out_risks(cases, "kind", ["hour"], ["place"]).collect()
         return {(row.kind, row.hour, row.place): row.risk for row in scored}
 

@@ -55,7 +55,8 @@ def test_draws_follow_the_distribution_over_all_permutations(spark):
 
 
 def test_local_p_values_estimate_the_exact_chances(spark):
-    for cell, width, total, p_value in rows_of(local_permutation_test(grid_of(spark, BOXES, COUNTS))):
+    tested = local_permutation_test(grid_of(spark, BOXES, COUNTS))
+    for cell, width, total, p_value in rows_of(tested):
         others = COUNTS[:cell] + COUNTS[cell + 1 :]
         chance = np.mean([sum(drawn) >= total for drawn in combinations(others, width)])
         assert p_value == (pytest.approx(chance, abs=0.06) if width else None)

@@ -56,7 +56,7 @@ def test_density_clusters_match_brute_force(spark):
     spots = scattered + parallel_streets(1.0001, 10) + parallel_streets(0.9999, 20)
     spots += [(40.0 + step, 5.0) for step in range(30)]
     locations = [(*spot, rng.choice([1, 1, 1, 2, 2, 6])) for spot in spots]
-    clusters = density_clusters(table(spark, LOCATIONS, locations), 1.0, max_points_per_box=4)
+    clusters = density_clusters(table(spark, LOCATIONS, locations), 1.0, crowd=4)
     expected = brute_force_clusters(locations, 1.0)
     assert {row[3] for row in expected} == {"core", "border", "noise"}
     assert_same_rows(clusters, expected, tolerance=0)
@@ -72,8 +72,8 @@ def test_a_dense_block_is_clustered_without_listing_its_pairs(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("max_points_per_box", [6, 10**6])
-def test_forerunners_match_brute_force(spark, max_points_per_box):
+@pytest.mark.parametrize("crowd", [6, 10**6])
+def test_forerunners_match_brute_force(spark, crowd):
     rng = random.Random(5)
     events = []
     for number in rng.sample(range(-300, 300), 600):
@@ -91,7 +91,7 @@ def test_forerunners_match_brute_force(spark, max_points_per_box):
             and math.hypot(x - other_x, y - other_y) <= 0.01 + 1e-12
         )
         expected.append((number, len(before), before[0][1] if before else None))
-    found = count_forerunners(table(spark, EVENTS, events), max_points_per_box=max_points_per_box)
+    found = count_forerunners(table(spark, EVENTS, events), crowd=crowd)
     assert_same_rows(found, expected)
 
 

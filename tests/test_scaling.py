@@ -8,16 +8,18 @@ from types import SimpleNamespace
 import pytest
 
 from gridstats import workspace
-from gridstats.operators.containment import cell_counts, outline_totals
+from gridstats.operators.containment import cell_counts, outline_totals, points_in_cells
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.incidents import weighted_points
+from gridstats.operators.joins import broadcast_limit
 from gridstats.operators.neighbourhoods import by_contiguity, by_rings
-from gridstats.operators.relational import broadcast_limit, summarise
+from gridstats.operators.relational import summarise
 from gridstats.plans.common import incident_points, load_grid
 from gridstats.plans.incidents.jobs import daily_sufferer_counts
+from gridstats.session import changed_settings
 from gridstats.sources.database import embedded_database
 from gridstats.sources.tables import ParquetTables
-from tests.support import final_plan, grid_of, lattice, rows_of, settings
+from tests.support import final_plan, grid_of, lattice, rows_of
 
 SENSITIVE_TO_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,17 +46,21 @@ def test_the_city_filter_reaches_the_scan(spark, data_root):
     )
 
 
-@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("10k", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [("10m", "BroadcastHashJoin"), ("10k", "SortMergeJoin")]
+)
 def test_a_grid_is_broadcast_only_if_its_copies_fit(spark, limit, join):
     grid = grid_of(spark, lattice(10, 10))
     points = spark.range(10**5).selectExpr("id / 1e4 AS x", "id / 1e4 AS y", "1L AS weight")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         assert re.findall(r"\w+Join\b", final_plan(outline_totals(points, grid))) == [join]
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("512b", 512), ("2MB", 2**21), ("1g", 2**30)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("512b", 512), ("2MB", 2**21), ("1g", 2**30)]
+)
 def test_broadcast_limits_are_read_in_any_unit(spark, setting, size):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == size
 
 
@@ -69,11 +75,14 @@ def test_pairs_of_cells_are_summed_before_any_shuffle(spark, rule):
 
 def test_an_id_with_a_third_of_all_rows_is_split_and_never_multiplied(spark):
     """Joined row by row, the busy id alone would give 2.5 billion points."""
-    ids = spark.range(0, 150_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS n")
+    ids = spark.range(0, 150_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "id AS n"
+    )
     geocodes = ids.selectExpr("key AS id", "string(n / 1e3) AS longitude", "'1' AS latitude")
-    points = weighted_points(spark.range(150_000), geocodes, {"weight": ids.selectExpr("key AS cardid")})
+    members = ids.selectExpr("key AS cardid")
+    points = weighted_points(spark.range(150_000), geocodes, {"weight": members})
     total = summarise(points, [], "sum(weight)", "max(x)")
-    with settings(spark, SENSITIVE_TO_SKEW):
+    with changed_settings(spark, SENSITIVE_TO_SKEW):
         assert "skew=true" in final_plan(total)
     assert total.collect()[0][0] == 50_000**2 + 100_000
 
@@ -83,8 +92,13 @@ def test_a_bucket_with_a_third_of_all_points_is_split(spark):
         *(f"rand({seed}) * IF(id % 3 = 0, 1, 20) AS {axis}" for seed, axis in enumerate("xy")),
         "1L AS weight",
     )
-    with settings(spark, SENSITIVE_TO_SKEW):
-        assert "skew=true" in final_plan(cell_counts(points, grid_of(spark, lattice(20, 20))))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with changed_settings(spark, unaided):
+        matches = points_in_cells(points, grid_of(spark, lattice(20, 20)))
+        per_task = matches.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == 150_000
+    assert max(sizes) < 2 * 150_000 / 8
 
 
 def test_many_copies_of_a_cell_are_never_paired_one_by_one(spark):
@@ -109,7 +123,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_root(stand_in_session(master, None))
     with pytest.raises(RuntimeError, match="invisible"):
-        embedded_database(stand_in_session(master, "hdfs:///work"))
+        embedded_database(stand_in_session(master, "hdfs:///work")).__enter__()
 
 
 def test_a_local_session_falls_back_to_a_temporary_folder():

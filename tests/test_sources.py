@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import struct
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
@@ -15,7 +16,7 @@ from gridstats.functions.geometry import BOUNDS
 from gridstats.operators.grid import Extent, make_rectangles
 from gridstats.operators.tiling import make_grid
 from gridstats.sources import csv_files
-from gridstats.sources.database import Database, embedded_database
+from gridstats.sources.database import embedded_database
 from gridstats.sources.matrix_files import read_matrix_rows, write_matrix_rows
 from gridstats.sources.tables import schema_of
 from tests.support import assert_same_rows, rows_of, table
@@ -80,23 +81,28 @@ def test_a_grid_file_keeps_order_and_exact_bounds(spark, tmp_path):
 def test_matrix_values_read_back_bit_for_bit(spark, tmp_path):
     any_bits = list(struct.unpack("5000d", random.Random(8).randbytes(40_000)))
     special = [0.0, -0.0, 5e-324, math.inf, -math.inf, math.nan, None]
-    rows = [(-1, no, entries) for no, entries in enumerate([any_bits, special, [], [None], [None] * 2])]
+    rows = [(-1, *row) for row in enumerate([any_bits, special, [], [None], [None] * 2])]
     schema = schema_of("adjacency_rows", ["matrix_id", "row_no", "entries"])
     write_matrix_rows(table(spark, schema, rows), str(tmp_path / "rows"))
     assert repr(sorted(rows_of(read_matrix_rows(spark, str(tmp_path / "rows"))))) == repr(rows)
 
 
-def test_a_split_database_read_returns_every_row_once(spark):
-    database = Database(spark, embedded_database(spark).url, rows_per_split=10, max_connections=4)
-    ids = [(None,), (None,), (-5,), *[(4_000_000_007,)] * 20, *zip(range(4 * 10**9, 4 * 10**9 + 30))]
+@pytest.fixture(scope="module")
+def database(spark):
+    with embedded_database(spark) as opened:
+        yield opened
+
+
+def test_a_split_database_read_returns_every_row_once(spark, database):
+    database = replace(database, rows_per_split=10, max_connections=4)
+    ids = list(zip([None, None, -5, *[4_000_000_007] * 20, *range(4 * 10**9, 4 * 10**9 + 30)]))
     database.write_table(table(spark, "cardid BIGINT", ids), "card_criminals")
     read = database["card_criminals"]
     assert read.rdd.getNumPartitions() == 4
     assert_same_rows(read, ids)
 
 
-def test_the_database_evaluates_a_query_and_supplies_its_schema(spark):
-    database = embedded_database(spark)
+def test_the_database_evaluates_a_query_and_supplies_its_schema(spark, database):
     moments = [datetime(2024, 3, 31, 2, 30, 0, 123_456), datetime(2024, 1, 1), None]
     database.write_table(table(spark, "seen TIMESTAMP_NTZ", zip(moments)), "calls")
     result = database.read_query('SELECT MAX("seen") AS "latest", COUNT(*) AS "calls" FROM calls')
@@ -104,9 +110,9 @@ def test_the_database_evaluates_a_query_and_supplies_its_schema(spark):
     assert rows_of(result) == [(moments[0], 3)]
 
 
-def test_connection_details_are_never_printed(spark, capsys):
+def test_connection_details_are_never_printed(spark, database, capsys):
     secret = "made-up-password"
-    database = Database(spark, embedded_database(spark).url, {"user": "app", "password": secret})
+    database = replace(database, options={"user": "app", "password": secret})
     database.write_table(spark.range(3), "numbers")
     database.read_table("numbers").explain("extended")
     assert secret not in repr(database) + capsys.readouterr().out

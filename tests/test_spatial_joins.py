@@ -67,7 +67,7 @@ def test_joins_over_cells_of_any_size_match_brute_force(spark, radius):
     assert len(buckets.plan_layers(grid, radius, stretch=1)) > 2
     assert_same_rows(
         neighbours.cell_neighbours(grid, radius).select("src", "dst"),
-        [(a, b) for a, b in permutations(range(len(boxes)), 2) if gap(boxes[a], boxes[b]) <= radius],
+        [(i, j) for (i, a), (j, b) in permutations(enumerate(boxes), 2) if gap(a, b) <= radius],
     )
     spots = [(box[index % 2], box[2 + index % 3 % 2]) for index, box in enumerate(boxes)]
     points = table(spark, POINTS, [(index, *spot) for index, spot in enumerate(spots)])

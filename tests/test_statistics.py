@@ -18,6 +18,7 @@ from gridstats.operators.tiling import make_grid
 from tests.support import assert_same_rows, grid_of, lattice, rows_of, table
 
 TESTS = {"moran_i": moran, "geary_c": geary, "general_g": general_g}
+HALF_ONES_VARIANCES = (0.037151, 0.032652, 0.00238619)
 
 
 def edges_of(spark, weights: np.ndarray):
@@ -55,8 +56,8 @@ def asymmetric():
     ("side", "values", "statistics", "variances"),
     [
         (3, range(1, 10), (0.5, 1 / 3, 0.390805), (0.0596875, 0.054630, 0.0014955741)),
-        (4, [(k // 4 + k) % 2 for k in range(16)], (-1, 1.875, 0), (0.037151, 0.032652, 0.00238619)),
-        (4, [k // 8 for k in range(16)], (2 / 3, 0.3125, 5 / 14), (0.037151, 0.032652, 0.00238619)),
+        (4, [(k // 4 + k) % 2 for k in range(16)], (-1, 1.875, 0), HALF_ONES_VARIANCES),
+        (4, [k // 8 for k in range(16)], (2 / 3, 0.3125, 5 / 14), HALF_ONES_VARIANCES),
     ],
     ids=["ramp", "checkerboard", "halves"],
 )
@@ -194,10 +195,10 @@ def test_variance_of_g_keeps_its_digits_on_a_large_even_map(spark):
     assert general_g(hoods).first().variance == pytest.approx(float(exact), rel=1e-7, abs=0)
 
 
-@pytest.mark.parametrize("offset", [0, 10**12])
+@pytest.mark.parametrize("offset", [0, 9 * 10**17])
 def test_legacy_index_of_a_ramp(spark, offset):
     counted = grid_of(spark, lattice(3, 3, 0.0266048, 0.0818376), range(offset + 1, offset + 10))
     near, far = sorted(legacy_moran(counted, [(0, 5), (50, 60)]).collect())
-    assert (near.n, near.s0, near.kept_pairs, near.mean_count) == (9, 40, 12, offset + 5)
+    assert (near.n, near.s0, near.kept_pairs, near.mean_count) == (9, 40, 12, float(offset + 5))
     assert near.moran_i == pytest.approx(0.029032, abs=1e-6)
     assert (far.n, far.s0, far.kept_pairs, far.mean_count, far.moran_i) == (9, 40, 0, None, None)
