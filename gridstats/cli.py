@@ -123,7 +123,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gridstats").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.action(arguments)
+    try:
+        arguments.action(arguments)
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"gridstats: {error}") from error
 
 
 if __name__ == "__main__":

@@ -50,6 +50,7 @@ def salted_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     They are found by a sketch while `many` is checkpointed, which also fixes each row's salt for
     tasks that have to run again. Only the rows of `few` with such a key are copied.
     """
+    many = many.where(f"{key} IS NOT NULL")
     many, seen = checkpoint_measured(
         many.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _lot"),
         "count(*) AS row_count",

@@ -58,7 +58,8 @@ any_neighbours AS (SELECT * FROM any_pairs WHERE gap <= 0.01e0),
 neighbours AS (SELECT * FROM any_neighbours WHERE grid = 'area'),
 rings AS (SELECT * FROM (VALUES (0, 5), (5, 10), (10, 20)) r(inner_km, ring_km)),
 ring_pairs AS (
-    SELECT *, CASE WHEN distance_km <= 5 THEN 5 WHEN distance_km <= 10 THEN 10 ELSE 20 END AS ring_km
+    SELECT *,
+           CASE WHEN distance_km <= 5 THEN 5 WHEN distance_km <= 10 THEN 10 ELSE 20 END AS ring_km
     FROM any_pairs
     WHERE grid = 'area' AND distance_km <= 20
 ),
@@ -91,7 +92,8 @@ maps AS (
     GROUP BY ALL
     UNION ALL
     SELECT 'sufferer share', grid, cell_id,
-           count(DISTINCT id) FILTER (id IN (SELECT cardid FROM card_sufferers)) / count(DISTINCT id)
+           count(DISTINCT id) FILTER (id IN (SELECT cardid FROM card_sufferers))
+               / count(DISTINCT id)
     FROM cell_cards
     GROUP BY grid, cell_id
 ),
@@ -143,7 +145,10 @@ accident_globals AS (
 
 -- The legacy index for every grid, category and closed ring.
 interior_counts AS (
-    SELECT grid, category, cell_id, count(*) AS c FROM any_cell_points WHERE is_interior GROUP BY ALL
+    SELECT grid, category, cell_id, count(*) AS c
+    FROM any_cell_points
+    WHERE is_interior
+    GROUP BY ALL
 ),
 legacy_pairs AS (
     SELECT e.grid, a.category, ring_km, src, dst, written_km, a.c AS ci, b.c AS cj,
@@ -186,7 +191,8 @@ line_fields AS (
     SELECT file_id, line_no,
            list_transform(
                regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
-               lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '\"', '"') ELSE f END, '')
+               lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '\"', '"')
+                                ELSE f END, '')
            ) AS fields
     FROM geocode_lines
     WHERE line_no > 0 AND trim(line_text, ' ') <> ''

@@ -1,7 +1,8 @@
 WITH datasets AS (
     SELECT 'cards' AS dataset, count(*) AS row_count,
            ['id', 'addresstext', 'createddatetime', 'applicantlocation'] AS names,
-           [count(id), count(addresstext), count(createddatetime), count(applicantlocation)] AS filled
+           [count(id), count(addresstext), count(createddatetime),
+            count(applicantlocation)] AS filled
     FROM cards
     UNION ALL
     SELECT 'addresses', count(*), ['id', 'address', 'translated_address', 'longitude', 'latitude'],

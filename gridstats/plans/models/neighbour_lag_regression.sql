@@ -14,7 +14,9 @@ fit AS (
            avg(y) - own_slope * avg(own) - lag_slope * avg(lag) AS intercept
     FROM terms
 ),
-residuals AS (SELECT cell_id, y - intercept - own_slope * own - lag_slope * lag AS e FROM terms, fit)
+residuals AS (
+    SELECT cell_id, y - intercept - own_slope * own - lag_slope * lag AS e FROM terms, fit
+)
 SELECT n, intercept, own_slope, lag_slope, 1 - unexplained / nullif(spread, 0) AS r_squared,
        (SELECT avg(a.e * b.e) FROM neighbours
         JOIN residuals a ON a.cell_id = src JOIN residuals b ON b.cell_id = dst)

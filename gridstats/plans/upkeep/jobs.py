@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridstats.functions.times import midnight, month_number, month_start
 from gridstats.operators import incidents
 from gridstats.operators.containment import outline_totals
 from gridstats.operators.grid import Grid
@@ -37,6 +38,17 @@ def _card_outlines(tables: ParquetTables, category: str, grid: Grid) -> DataFram
     return output_table(tables.spark, None, "card_outlines").replace(totals)
 
 
+def _cards_by_quarter(cards: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Named batches by time of creation, as ranges that a Parquet scan can skip to."""
+    [present] = cards.selectExpr(f"collect_set({month_number('createddatetime')} DIV 3)").first()
+    quarters = []
+    for number in sorted(present):
+        start, end = (midnight(month_start(str(3 * edge))) for edge in (number, number + 1))
+        created = cards.where(f"createddatetime >= {start} AND createddatetime < {end}")
+        quarters.append((f"{number // 4}-Q{number % 4 + 1}", created))
+    return [*quarters, ("undated", cards.where("createddatetime IS NULL"))]
+
+
 def geocode_corrections_merge(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -68,15 +80,12 @@ def cell_day_counts_upsert(
     tables = ParquetTables(spark, data_dir)
     grid = load_grid(tables)
     card_outlines = _card_outlines(tables, category, grid)
-    quarter = "coalesce(string(trunc(date(createddatetime), 'quarter')), 'undated') AS batch"
-    cards = tables["cards"].selectExpr("id", "datetime", quarter)
-    quarters = sorted({"undated", *cards.selectExpr("collect_set(batch)").first()[0]})
+    quarters = _cards_by_quarter(tables["cards"])
     path = output_table(spark, out_dir, "cell_day_counts").path
     for arrived in (quarters[: len(quarters) // 2], quarters):
         table = StoredTable(spark, path)
-        for batch in arrived:
-            new_cards = cards.where(cards.batch == batch)
-            batches.add_day_counts(table, batch, new_cards, card_outlines, grid)
+        for name, cards in arrived:
+            batches.add_day_counts(table, name, cards, card_outlines, grid)
     return table.read()
 
 

@@ -5,7 +5,8 @@ WITH calls AS (
     WHERE createddatetime IS NOT NULL AND addresscode <> ''
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY addresscode ORDER BY createddatetime) AS burst
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY addresscode ORDER BY createddatetime) AS burst
     FROM calls
 )
 SELECT addresscode, min(createddatetime) AS first_created, max(createddatetime) AS last_created,

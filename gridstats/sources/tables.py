@@ -51,7 +51,9 @@ CATEGORY_TABLES = {
 
 def schema_of(table: str, columns: Sequence[str] | None = None) -> str:
     """The DDL schema of a table, or of some of its columns in the given order."""
-    types = COLUMN_TYPES[table]
+    types = _CELLS if table.endswith("_cells") else COLUMN_TYPES.get(table)
+    if types is None:
+        raise ValueError(f"unknown table {table!r}; a grid's name must end in '_cells'")
     return ", ".join(f"{name} {types[name]}" for name in columns or types)
 
 
