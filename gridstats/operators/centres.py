@@ -18,7 +18,7 @@ from gridstats.functions.numbers import double, doubles
 from gridstats.operators.relational import no_rows, summarise
 from gridstats.workspace import checkpoint, checkpoint_measured
 
-BINS_PER_BOX_SIDE = 32
+BINS_PER_BOX_SIDE = 16
 TOLERANCE = 5e-4
 MAX_PASSES = 200
 CENTRE_SCHEMA = "centre_no INT, x DOUBLE, y DOUBLE, point_count BIGINT, squared_sum DOUBLE"

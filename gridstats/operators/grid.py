@@ -1,4 +1,4 @@
-"""Tables of rectangular cells: validating, measuring, numbering and generating them."""
+"""Tables of rectangular cells: validating, measuring and numbering them."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,10 +38,12 @@ FEISTEL_STEPS = 6
 MIN_FEISTEL_SIDE = 16
 KEY_SPACE = 1 << 16
 VALUES_AT_ONCE = 1 << 16
+CACHED_RUNS = 256
 PATCH_SIDE = 16
+MIN_CELLS_PER_TASK = 1024
 
 Batches = Iterator[pa.RecordBatch]
-Permute = Callable[[np.ndarray, np.ndarray], np.ndarray]
+ArrayFunction = Callable[[np.ndarray], np.ndarray]
 
 
 class Histogram(NamedTuple):
@@ -62,11 +65,16 @@ class Histogram(NamedTuple):
     def size(self) -> int:
         return int(self.cells.sum())
 
+    def lookup(self) -> ArrayFunction:
+        """A function from positions in the sorted list of all cells' counts to those counts."""
+        counts, stops = self.counts, np.cumsum(self.cells)
+        return lambda positions: counts[np.searchsorted(stops, positions, "right")]
 
-def keyed_permutations(size: int, draws: int, seed: int) -> Permute:
-    """Independent permutations of `range(size)`, as a function of draw numbers and positions.
 
-    The function returns a draws × positions array. It is a Feistel network on a square of at least
+def keyed_permutations(size: int, draws: int, seed: int) -> ArrayFunction:
+    """Independent permutations of `range(size)`, as one function of positions.
+
+    The function returns a positions × draws array. It is a Feistel network on a square of at least
     `size` numbers, applied again until the result is in range (Black and Rogaway, 2002).
     """
     side = max(math.isqrt(max(size - 1, 0)) + 1, MIN_FEISTEL_SIDE)
@@ -84,11 +92,11 @@ def keyed_permutations(size: int, draws: int, seed: int) -> Permute:
             high, low = low, moved
         return high * side + low
 
-    def permute(draw_numbers: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        result = scramble(positions[None, :], keys[:, draw_numbers, None])
+    def permute(positions: np.ndarray) -> np.ndarray:
+        result = scramble(positions[:, None], keys)
         rows, columns = np.nonzero(result >= size)
         while len(rows):
-            result[rows, columns] = scramble(result[rows, columns], keys[:, draw_numbers[rows]])
+            result[rows, columns] = scramble(result[rows, columns], keys[:, columns])
             outside = result[rows, columns] >= size
             rows, columns = rows[outside], columns[outside]
         return result
@@ -97,58 +105,45 @@ def keyed_permutations(size: int, draws: int, seed: int) -> Permute:
 
 
 def _pair_sums_task(histogram: Histogram, draws: int, seed: int) -> Callable[[Batches], Batches]:
-    """A task that gives Σ vi·vj and Σ (vi + vj) over its pairs, for every draw.
-
-    Each end of an input row is a run of positions: the cells that share one rectangle.
-    """
+    """A task that gives Σ vi·vj and Σ (vi + vj) over its `_run_pairs`, for every draw."""
     permute = keyed_permutations(histogram.size, draws, seed)
-    counts, run_ends = histogram.counts, np.cumsum(histogram.cells)
+    counts_at = histogram.lookup()
+    step = max(1, VALUES_AT_ONCE // draws)
+
+    def dealt_to_run(first: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per draw, the sum and the sum of squares of the counts that a run gets."""
+        total = squares = 0
+        for start in range(first, first + size, step):
+            dealt = counts_at(permute(np.arange(start, min(start + step, first + size))))
+            total, squares = total + dealt.sum(axis=0), squares + (dealt * dealt).sum(axis=0)
+        return total, squares
 
     def task(batches: Batches) -> Batches:
-        products, ends = np.zeros(draws), np.zeros(draws)
+        # Pairs come in spatial order, so a run is mostly needed again soon or never.
+        dealt = lru_cache(CACHED_RUNS)(dealt_to_run)
+        products, ends = np.zeros((2, draws))
         for batch in batches:
-            first_a, size_a, first_b, size_b = (column.to_numpy() for column in batch.columns)
-            firsts, seen_at, run_of = np.unique(
-                np.concatenate([first_a, first_b]), return_index=True, return_inverse=True
-            )
-            sizes = np.concatenate([size_a, size_b])[seen_at]
-            offsets = np.cumsum(sizes) - sizes
-            positions = np.repeat(firsts - offsets, sizes) + np.arange(sizes.sum())
-            a, b = np.split(run_of, 2)
-            own, a, b = a[a == b], a[a != b], b[a != b]
-            partners = np.bincount(
-                np.concatenate([a, b, own]),
-                np.concatenate([sizes[b], sizes[a], sizes[own] - 1]),
-                minlength=len(sizes),
-            )
-            step = max(1, VALUES_AT_ONCE // len(positions))
-            for start in range(0, draws, step):
-                chunk = np.arange(start, min(start + step, draws))
-                dealt = counts[np.searchsorted(run_ends, permute(chunk, positions), "right")].T
-                totals = np.add.reduceat(dealt, offsets)
-                squares = np.add.reduceat(dealt * dealt, offsets)
-                products[chunk] += np.einsum("ij,ij->j", totals[a], totals[b])
-                products[chunk] += (totals[own] ** 2 - squares[own]).sum(axis=0) / 2
-                ends[chunk] += np.einsum("i,ij->j", partners, totals)
+            for first_a, size_a, first_b, size_b in zip(*batch.to_pydict().values()):
+                (a, a_squares), (b, _) = dealt(first_a, size_a), dealt(first_b, size_b)
+                if first_a != first_b:
+                    products += a * b
+                    ends += size_b * a + size_a * b
+                elif size_a > 1:
+                    products += (a * a - a_squares) / 2
+                    ends += (size_a - 1) * a
         numbers = np.arange(1, draws + 1, dtype=np.int32)
         yield pa.record_batch([numbers, products, ends], ["draw", "products", "ends"])
 
     return task
 
 
-def moran_permutation_test(
-    counted: Grid, draws: int = DRAWS, seed: int = SEED, radius: float = SEARCH_RADIUS
-) -> DataFrame:
-    """Moran's I of the counts in `value`, against `draws` reshufflings among all cells.
+def _run_pairs(counted: Grid, radius: float) -> DataFrame:
+    """Each two neighbouring runs once, and each run with itself, with the sums of the real counts.
 
-    Gives one row per `draw` with its `simulated_i`, each repeating `moran_i` and the one-sided
-    `p_value`. Gives no rows if I is undefined.
+    A run is the consecutive positions of the cells that share one rectangle; usually just one.
     """
-    spark = counted.cells.sparkSession
-    histogram = Histogram.of(counted.cells)
-    numbered = number_in_patches(counted, PATCH_SIDE)
     runs = summarise(
-        numbered.cells,
+        number_in_patches(counted, PATCH_SIDE).cells,
         BOUNDS,
         "min(cell_no) AS first",
         "count(*) AS size",
@@ -156,45 +151,57 @@ def moran_permutation_test(
         "sum(pow(value, 2)) AS squares",
     )
     own = "a.first = b.first"
-    pairs, observed = checkpoint_measured(
-        nearby_rectangles(counted.with_cells(runs), runs, radius)
-        .where("a.first <= b.first")
-        .selectExpr(
-            *("a.first AS first_a", "a.size AS size_a", "b.first AS first_b", "b.size AS size_b"),
-            f"IF({own}, a.size * (a.size - 1) / 2, a.size * b.size) AS pairs",
-            f"IF({own}, (a.total * a.total - a.squares) / 2, a.total * b.total) AS products",
-            f"IF({own}, (a.size - 1) * a.total, b.size * a.total + a.size * b.total) AS ends",
-        ),
-        *(f"sum({name}) AS {name}" for name in ("pairs", "products", "ends")),
+    pairs = nearby_rectangles(counted.with_cells(runs), runs, radius).where("a.first <= b.first")
+    return pairs.selectExpr(
+        *("a.first AS first_a", "a.size AS size_a", "b.first AS first_b", "b.size AS size_b"),
+        f"IF({own}, a.size * (a.size - 1D) / 2, double(a.size) * b.size) AS pairs",
+        f"IF({own}, (a.total * a.total - a.squares) / 2, a.total * b.total) AS products",
+        f"IF({own}, (a.size - 1) * a.total, b.size * a.total + a.size * b.total) AS ends",
     )
-    if len(histogram.counts) < 2 or not observed["pairs"]:
-        return no_rows(spark, "draw INT, simulated_i DOUBLE, moran_i DOUBLE, p_value DOUBLE")
 
+
+def _moran_i(histogram: Histogram, pairs: float, products: str, ends: str) -> str:
+    """Moran's I from Σ vi·vj and Σ (vi + vj) over unordered pairs.
+
+    The part that varies is a whole number, so a draw that ties with the data ties exactly.
+    """
     size, total = histogram.size, float(histogram.counts @ histogram.cells)
-    squares = float((histogram.counts - total / size) ** 2 @ histogram.cells)
+    squares = (histogram.counts - total / size) ** 2 @ histogram.cells
+    varying = f"({size} * {products} - {double(total)} * {ends})"
+    return f"(({varying} + {double(pairs * total * total / size)}) / {double(pairs * squares)})"
+
+
+def moran_permutation_test(
+    counted: Grid, draws: int = DRAWS, seed: int = SEED, radius: float = SEARCH_RADIUS
+) -> DataFrame:
+    """Moran's I of the counts in `value`, against `draws` reshufflings among all cells.
 
-    def statistic(products: str, ends: str) -> str:
-        # The part that varies is a whole number, so a draw that ties with the data ties exactly.
-        varying = f"({size} * {products} - {double(total)} * {ends})"
-        fixed = double(observed["pairs"] * total * total / size)
-        return f"(({varying} + {fixed}) / {double(observed['pairs'] * squares)})"
+    Gives one row per `draw` with its `simulated_i`, each repeating `moran_i` and the one-sided
+    `p_value`. Gives no rows if I is undefined.
+    """
+    spark = counted.cells.sparkSession
+    histogram = Histogram.of(counted.cells)
+    pairs, real = checkpoint_measured(
+        _run_pairs(counted, radius),
+        *(f"sum({name}) AS {name}" for name in ("pairs", "products", "ends")),
+    )
+    if len(histogram.counts) < 2 or not real["pairs"]:
+        return no_rows(spark, "draw INT, simulated_i DOUBLE, moran_i DOUBLE, p_value DOUBLE")
 
-    patches = math.ceil(size / PATCH_SIDE**2)
-    tasks = min(patches, shuffle_partitions(spark))
+    tasks = min(math.ceil(histogram.size / MIN_CELLS_PER_TASK), shuffle_partitions(spark))
     pair_sums = _pair_sums_task(histogram, draws, seed)
-    partial = (
+    partial_sums = (
         pairs.select("first_a", "size_a", "first_b", "size_b")
-        .repartitionById(tasks, F.expr(f"int(first_a * {tasks}L DIV {size}L)"))
+        .repartitionById(tasks, F.expr(f"int(first_a * {tasks}L DIV {histogram.size}L)"))
         .sortWithinPartitions("first_a")
         .mapInArrow(pair_sums, "draw INT, products DOUBLE, ends DOUBLE")
     )
-    simulated = summarise(
-        partial,
-        ["draw"],
-        f"{statistic('sum(products)', 'sum(ends)')} AS simulated_i",
-        f"{statistic(double(observed['products']), double(observed['ends']))} AS moran_i",
+    simulated_i = _moran_i(histogram, real["pairs"], "sum(products)", "sum(ends)")
+    moran_i = _moran_i(histogram, real["pairs"], double(real["products"]), double(real["ends"]))
+    simulated, reached = checkpoint_measured(
+        summarise(partial_sums, ["draw"], f"{simulated_i} AS simulated_i", f"{moran_i} AS moran_i"),
+        "count_if(simulated_i >= moran_i) AS hits",
     )
-    simulated, reached = checkpoint_measured(simulated, "count_if(simulated_i >= moran_i) AS hits")
     return simulated.selectExpr("*", f"{double((1 + reached['hits']) / (draws + 1))} AS p_value")
 
 
@@ -207,16 +214,15 @@ def _conditional_hits_task(
     only in which count is missing, so those with equal W and count share their simulated sums.
     """
     permute = keyed_permutations(histogram.size - 1, draws, seed)
-    counts, run_ends = histogram.counts, np.cumsum(histogram.cells)
+    counts_at = histogram.lookup()
     step = max(1, VALUES_AT_ONCE // draws)
 
     def add_drawn_counts(sums: dict[float, np.ndarray], places: np.ndarray) -> None:
         """Add the counts at some places of every draw, with each own count of `sums` left out."""
-        drawn = permute(np.arange(draws), places)
-        before = counts[np.searchsorted(run_ends, drawn, "right")]
-        after = counts[np.searchsorted(run_ends, drawn + 1, "right")]
+        drawn = permute(places)
+        before, after = counts_at(drawn), counts_at(drawn + 1)
         for own_count, total in sums.items():
-            total += np.where(before < own_count, before, after).sum(axis=1)
+            total += np.where(before < own_count, before, after).sum(axis=0)
 
     def task(batches: Batches) -> Batches:
         for batch in batches:

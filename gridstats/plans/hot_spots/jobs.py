@@ -210,8 +210,8 @@ def hot_spot_cards(spark: SparkSession, data_dir: str, *, category: str = "accid
     counts = spread_to_cells(grid, summarise(per_card, BOUNDS, "sum(value) AS value"), ["value"])
     hot = sized(*checkpoint_counted(_hot_cells(grid.with_cells(checkpoint(counts)))))
     injured = listing_counts({"sufferer_count": tables["card_sufferers"]})
-    details = tables["cards"].join(injured, "id", "left")
-    return lookup_join(per_card.join(hot, list(BOUNDS)), details, ["id"]).selectExpr(
+    found = per_card.join(hot, list(BOUNDS)).join(tables["cards"], "id")
+    return found.join(injured, "id", "left").selectExpr(
         *("cell_id", "id", "z", "datetime", "addresstext"),
         "coalesce(sufferer_count, 0) AS sufferer_count",
     )

@@ -36,7 +36,8 @@ def merge_deliveries(
     The greatest `file_id`, then `line_no`, wins, so batches may be cut and ordered in any way.
     """
     parsed = parse_address_lines(lines.where("line_no > 0"))
-    quarantine.append(batch, parsed.where("problem IS NOT NULL").drop("id", "x", "y"))
+    unusable = parsed.where("problem IS NOT NULL").drop("id", "x", "y")
+    quarantine.merge(batch, unusable, lambda rows: rows.distinct(), key_range_part("file_id", 64))
     usable = parsed.where("problem IS NULL").select("id", "file_id", "line_no", "x", "y")
     locations.merge(batch, usable, _newest_locations, key_range_part("id"))
 

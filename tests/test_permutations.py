@@ -24,13 +24,13 @@ COUNTS = [9, 4, 0, 0, 1, 9, 2]
 @settings(deadline=None, max_examples=40)
 @given(st.integers(1, 3000), st.integers(0, 2**32))
 def test_every_draw_is_a_permutation(size, seed):
-    dealt = keyed_permutations(size, 3, seed)(np.arange(3), np.arange(size))
+    dealt = keyed_permutations(size, 3, seed)(np.arange(size)).T
     assert (np.sort(dealt) == np.arange(size)).all()
 
 
 def test_all_orders_are_about_equally_likely():
     draws = 24_000
-    dealt = keyed_permutations(4, draws, seed=1)(np.arange(draws), np.arange(4))
+    dealt = keyed_permutations(4, draws, seed=1)(np.arange(4)).T
     seen = np.array(list(Counter(map(tuple, dealt)).values()))
     chi_squared_at_one_in_a_thousand = 49.7
     assert len(seen) == 24
@@ -39,7 +39,7 @@ def test_all_orders_are_about_equally_likely():
 
 def test_adjacent_positions_of_a_huge_range_land_independently():
     size, draws = 10**11, 20_000
-    dealt = keyed_permutations(size, draws, seed=2)(np.arange(draws), np.array([0, 1, size - 1]))
+    dealt = keyed_permutations(size, draws, seed=2)(np.array([0, 1, size - 1])).T
     assert largest_cdf_gap(dealt[:, 0] / size, np.linspace(0, 1, draws)) < 0.015
     assert np.abs(np.corrcoef(dealt.T) - np.eye(3)).max() < 0.03
 
