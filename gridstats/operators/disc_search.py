@@ -20,7 +20,8 @@ from gridstats.operators.joins import lookup_join, sized
 from gridstats.operators.relational import summarise, union_all
 from gridstats.workspace import checkpoint, checkpoint_counted
 
-CROWD = 48
+# Up to about this many points, comparing with each is cheaper than another step of the search.
+CROWD = 512
 CUTS_PER_AXIS = 6
 
 

@@ -36,10 +36,11 @@ def geocode_points(geocodes: DataFrame) -> DataFrame:
     return make_points(geocodes.where("id IS NOT NULL").select("id", "longitude", "latitude"))
 
 
-def single_locations(geocodes: DataFrame) -> DataFrame:
-    """One `x, y` per id: where geocodes disagree, the smallest x, then y."""
-    smallest = summarise(geocode_points(geocodes), ["id"], "min(struct(x, y)) AS location")
-    return smallest.select("id", "location.*")
+def single_locations(points: DataFrame) -> DataFrame:
+    """One row per `id`: where its points disagree, the one with the smallest x, then y."""
+    others = [name for name in points.columns if name not in ("id", *POINT)]
+    smallest = f"min(struct({', '.join([*POINT, *others])})) AS smallest"
+    return summarise(reshuffled(points, "id"), ["id"], smallest).select("id", "smallest.*")
 
 
 def listing_counts(categories: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,18 +9,13 @@ from gridstats.functions.numbers import double
 from gridstats.functions.times import MICROS_PER_SECOND, slot_start, wall_clock_micros
 from gridstats.operators.buckets import SLACK
 from gridstats.operators.disc_search import CROWD, Matches, search_discs
-from gridstats.operators.ordering import running_totals
+from gridstats.operators.ordering import number_rows, running_totals
 from gridstats.operators.relational import one_row_each, summarise, union_all
 from gridstats.workspace import checkpoint
 
 WINDOW_SECONDS = 3600
 
 
-def _turn(event: str) -> str:
-    """An event's place in the order of time, then id."""
-    return f"named_struct('time', {event}.time, 'id', {event}.id)"
-
-
 def count_forerunners(
     events: DataFrame,
     radius: float = SEARCH_RADIUS,
@@ -33,13 +28,34 @@ def count_forerunners(
     lower id is earlier. Where events crowd, they are counted from running totals, not from pairs.
     """
     window = seconds * MICROS_PER_SECOND
-    reach = radius + DISTANCE_TOLERANCE
-    pad, side, slot = double(reach + SLACK), double(4 * (reach + SLACK)), max(2 * window, 1)
-    events = checkpoint(
-        events.where("datetime IS NOT NULL").selectExpr(
-            "id", "x", "y", f"{wall_clock_micros('datetime')} AS time"
-        )
+    timed = events.where("datetime IS NOT NULL").selectExpr(
+        "id", "x", "y", f"{wall_clock_micros('datetime')} AS time"
+    )
+    in_turn = number_rows(checkpoint(timed), ["time", "id"], "turn")
+    matches = _match_in_time_slots(in_turn, radius + DISTANCE_TOLERANCE, window, crowd)
+
+    # Every event matches itself, so those without forerunners get a row too.
+    found = matches.pairs.where(
+        f"point.time >= probe.time - {window}L AND point.turn <= probe.turn"
+    ).selectExpr(
+        "probe.id",
+        "bigint(point.turn < probe.turn) AS found",
+        "point.turn AS first_turn",
+        "point.id AS first_id",
     )
+    if matches.whole_boxes is not None:
+        found = found.unionByName(_count_in_whole_boxes(matches, window))
+    return summarise(
+        found,
+        ["id"],
+        "sum(found) AS forerunner_count",
+        "IF(sum(found) > 0, min_by(first_id, first_turn), NULL) AS first_forerunner_id",
+    )
+
+
+def _match_in_time_slots(events: DataFrame, reach: float, window: int, crowd: int) -> Matches:
+    """Match events within `reach` of each other, if one's window meets the other's time slot."""
+    pad, side, slot = double(reach + SLACK), double(4 * (reach + SLACK)), max(2 * window, 1)
     filed = events.selectExpr(
         f"{slot_start('time', slot)} AS slot",
         f"floor(x / {side}) AS box_x",
@@ -51,31 +67,11 @@ def count_forerunners(
         "box_x": f"floor((x - {pad}) / {side}), floor((x + {pad}) / {side})",
         "box_y": f"floor((y - {pad}) / {side}), floor((y + {pad}) / {side})",
     }
-    probes = events.selectExpr("*", "struct(*) AS probe")
+    probes = events
     for key, span in spans.items():
         probes = probes.selectExpr("*", f"explode(sequence({span})) AS {key}")
-    matches = search_discs(probes, filed, list(spans), reach, crowd)
-
-    # Every event matches itself, so those without forerunners get a row too.
-    earlier = "point.id <> probe.id"
-    found = [
-        matches.pairs.where(
-            f"point.time >= probe.time - {window}L AND (point.time < probe.time"
-            " OR (point.time = probe.time AND point.id <= probe.id))"
-        ).selectExpr(
-            "probe.id",
-            f"bigint({earlier}) AS found",
-            f"IF({earlier}, {_turn('point')}, NULL) AS first",
-        )
-    ]
-    if matches.whole_boxes is not None:
-        found.append(_count_in_whole_boxes(matches, window))
-    return summarise(
-        union_all(found),
-        ["id"],
-        "sum(found) AS forerunner_count",
-        "IF(sum(found) > 0, min(first).id, NULL) AS first_forerunner_id",
-    )
+    probes = probes.selectExpr(*spans, f"struct({', '.join(events.columns)}) AS probe")
+    return search_discs(probes, filed, list(spans), reach, crowd)
 
 
 def _count_in_whole_boxes(matches: Matches, window: int) -> DataFrame:
@@ -85,18 +81,22 @@ def _count_in_whole_boxes(matches: Matches, window: int) -> DataFrame:
     a window's start also names the earliest event from there on.
     """
     events = matches.box_points.selectExpr(
-        "box", "~point.time AS back_time", "~point.id AS back_id", f"{_turn('point')} AS turn"
+        "box",
+        "-point.time AS back_time",
+        "-point.turn AS back_turn",
+        "named_struct('turn', point.turn, 'id', point.id) AS event",
     )
-    after_every_id = 2**63 - 1
     window_ends = [
-        {"back_time": "~probe.time", "back_id": "~probe.id", "sign": -1},
-        {"back_time": f"~(probe.time - {window}L)", "back_id": f"{after_every_id}L", "sign": 1},
+        {"back_time": "-probe.time", "back_turn": "-probe.turn", "sign": -1},
+        {"back_time": f"{window}L - probe.time", "back_turn": "0L", "sign": 1},
     ]
     readings = matches.whole_boxes.selectExpr("box", "probe.id", one_row_each(window_ends))
     walked = running_totals(
         union_all([events, readings]),
         keys=["box"],
-        order=["back_time", "back_id", "sign"],
-        totals={"passed": ("sum", "int(sign IS NULL)"), "first": ("min", "turn")},
+        order=["back_time", "back_turn", "sign"],
+        totals={"passed": ("sum", "int(sign IS NULL)"), "first": ("min", "event")},
+    )
+    return walked.where("sign IS NOT NULL").selectExpr(
+        "id", "sign * passed AS found", "first.turn AS first_turn", "first.id AS first_id"
     )
-    return walked.where("sign IS NOT NULL").selectExpr("id", "sign * passed AS found", "first")

@@ -37,8 +37,10 @@ MAX_DISTINCT_COUNTS = 5_000_000
 FEISTEL_STEPS = 6
 MIN_FEISTEL_SIDE = 16
 KEY_SPACE = 1 << 16
-VALUES_AT_ONCE = 1 << 16
-CACHED_RUNS = 256
+
+# Positions are permuted in blocks that fit the processor's cache.
+BLOCK = 16
+CACHED_BLOCKS = 32
 PATCH_SIDE = 16
 MIN_CELLS_PER_TASK = 1024
 
@@ -80,17 +82,16 @@ def keyed_permutations(size: int, draws: int, seed: int) -> ArrayFunction:
     side = max(math.isqrt(max(size - 1, 0)) + 1, MIN_FEISTEL_SIDE)
     rng = np.random.default_rng(seed)
     # A key picks a stretch of the noise as the random function of one step.
-    noise = rng.integers(side, size=KEY_SPACE + side)
+    noise = rng.integers(side, size=KEY_SPACE + side, dtype=np.uint32)
     keys = rng.integers(KEY_SPACE, size=(FEISTEL_STEPS, draws))
 
     def scramble(numbers: np.ndarray, step_keys: np.ndarray) -> np.ndarray:
-        high, low = np.divmod(numbers, side)
+        high, low = (half.astype(np.uint32) for half in np.divmod(numbers, side))
         for key in step_keys:
-            moved = noise.take(low + key)
-            moved += high
-            moved -= (moved >= side) * side
-            high, low = low, moved
-        return high * side + low
+            moved = high + noise.take(low + key)
+            # Unsigned subtraction wraps around, so this is `moved % side` without a division.
+            high, low = low, np.minimum(moved, moved - side)
+        return high.astype(np.int64) * side + low
 
     def permute(positions: np.ndarray) -> np.ndarray:
         result = scramble(positions[:, None], keys)
@@ -106,30 +107,35 @@ def keyed_permutations(size: int, draws: int, seed: int) -> ArrayFunction:
 
 def _pair_sums_task(histogram: Histogram, draws: int, seed: int) -> Callable[[Batches], Batches]:
     """A task that gives Σ vi·vj and Σ (vi + vj) over its `_run_pairs`, for every draw."""
-    permute = keyed_permutations(histogram.size, draws, seed)
+    size = histogram.size
+    permute = keyed_permutations(size, draws, seed)
     counts_at = histogram.lookup()
-    step = max(1, VALUES_AT_ONCE // draws)
-
-    def dealt_to_run(first: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per draw, the sum and the sum of squares of the counts that a run gets."""
-        total = squares = 0
-        for start in range(first, first + size, step):
-            dealt = counts_at(permute(np.arange(start, min(start + step, first + size))))
-            total, squares = total + dealt.sum(axis=0), squares + (dealt * dealt).sum(axis=0)
-        return total, squares
 
     def task(batches: Batches) -> Batches:
-        # Pairs come in spatial order, so a run is mostly needed again soon or never.
-        dealt = lru_cache(CACHED_RUNS)(dealt_to_run)
+        # Pairs come in spatial order, so what one needs is mostly needed again soon or never.
+        @lru_cache(CACHED_BLOCKS)
+        def block(number: int) -> np.ndarray:
+            stop = min((number + 1) * BLOCK, size)
+            return counts_at(permute(np.arange(number * BLOCK, stop)))
+
+        @lru_cache(CACHED_BLOCKS * BLOCK)
+        def dealt(first: int, cells: int, power: int = 1) -> np.ndarray:
+            """Per draw, the sum of a power of the counts that a run gets."""
+            total = 0
+            for start in range(first - first % BLOCK, first + cells, BLOCK):
+                counts = block(start // BLOCK)[max(first - start, 0) : first + cells - start]
+                total = total + (counts**power).sum(axis=0)
+            return total
+
         products, ends = np.zeros((2, draws))
         for batch in batches:
             for first_a, size_a, first_b, size_b in zip(*batch.to_pydict().values()):
-                (a, a_squares), (b, _) = dealt(first_a, size_a), dealt(first_b, size_b)
+                a, b = dealt(first_a, size_a), dealt(first_b, size_b)
                 if first_a != first_b:
                     products += a * b
                     ends += size_b * a + size_a * b
                 elif size_a > 1:
-                    products += (a * a - a_squares) / 2
+                    products += (a * a - dealt(first_a, size_a, 2)) / 2
                     ends += (size_a - 1) * a
         numbers = np.arange(1, draws + 1, dtype=np.int32)
         yield pa.record_batch([numbers, products, ends], ["draw", "products", "ends"])
@@ -215,7 +221,6 @@ def _conditional_hits_task(
     """
     permute = keyed_permutations(histogram.size - 1, draws, seed)
     counts_at = histogram.lookup()
-    step = max(1, VALUES_AT_ONCE // draws)
 
     def add_drawn_counts(sums: dict[float, np.ndarray], places: np.ndarray) -> None:
         """Add the counts at some places of every draw, with each own count of `sums` left out."""
@@ -233,8 +238,8 @@ def _conditional_hits_task(
             sums = {count: np.zeros(draws) for count in np.unique(own)}
             for taken, width in pairwise([0, *np.unique(widths)]):
                 sums = {count: sums[count] for count in np.unique(own[widths >= width])}
-                for start in range(taken, width, step):
-                    add_drawn_counts(sums, np.arange(start, min(start + step, width)))
+                for start in range(taken, width, BLOCK):
+                    add_drawn_counts(sums, np.arange(start, min(start + BLOCK, width)))
                 alike = np.flatnonzero(widths == width)
                 for count in np.unique(own[alike]):
                     cells = alike[own[alike] == count]

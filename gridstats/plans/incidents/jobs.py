@@ -66,5 +66,6 @@ def near_repeat_accidents(
     tables = ParquetTables(spark, data_dir)
     cards = tables["cards"].select("id", "datetime")
     listed = incidents.semi_join_category(cards, category_members(tables, category))
-    events = incidents.single_locations(tables["geocodes"]).join(listed, "id")
+    points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listed)
+    events = incidents.single_locations(points)
     return count_forerunners(events, radius, seconds)

@@ -72,11 +72,12 @@ def sufferer_risk_model(spark: SparkSession, data_dir: str, *, test_days: int =
     The model knows whether a card is an accident or a crime, the hour of the call and its place.
     """
     tables = ParquetTables(spark, data_dir)
+    locations = incidents.single_locations(incidents.geocode_points(tables["geocodes"]))
     cards = (
         tables["cards"]
         .where("createddatetime IS NOT NULL")
         .join(incidents.listing_counts(all_categories(tables)), "id", "left")
-        .join(incidents.single_locations(tables["geocodes"]), "id", "left")
+        .join(locations, "id", "left")
     )
     cases, days = checkpoint_measured(
         cards.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gridstats.functions.geometry import BOUNDS
 from gridstats.functions.times import month_number
 from gridstats.operators.grid import Grid
-from gridstats.operators.incidents import single_locations
+from gridstats.operators.incidents import geocode_points, single_locations
 from gridstats.operators.relational import summarise
 from gridstats.sources.csv_files import parse_address_lines
 from gridstats.sources.stored_table import StoredTable, key_range_part
@@ -22,7 +22,7 @@ def store_first_locations(locations: StoredTable, geocodes: DataFrame) -> None:
     """Start a new location table with one geocode per id. An existing table is left as it is."""
     if locations.version:
         return
-    first = single_locations(geocodes).selectExpr(
+    first = single_locations(geocode_points(geocodes)).selectExpr(
         "*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"
     )
     locations.replace(first, key_range_part("id"))
