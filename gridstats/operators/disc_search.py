@@ -66,7 +66,8 @@ def search_discs(
     around_points = enclosing(Box.at(POINT))
 
     def one_by_one(some_probes: DataFrame, some_points: DataFrame) -> DataFrame:
-        return lookup_join(some_probes, some_points, place).select("probe", "point")
+        # Even a small input can make many pairs, and a broadcast would leave them to one task.
+        return lookup_join(some_probes, some_points.hint("merge"), place).select("probe", "point")
 
     probes = probes.selectExpr(*keys, "'' AS path", "probe")
     points = points.selectExpr(*keys, "'' AS path", "point", "point.x", "point.y")

@@ -85,6 +85,10 @@ def export_input_files(tables: ParquetTables, grid: str) -> tuple[str, str]:
     return f"{folder}/addresses", f"{folder}/grid"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """The path `name` under `out_dir`, or in a scratch folder if no `out_dir` is given."""
+    return f"{out_dir or scratch_folder(spark, 'output')}/{name}"
+
+
 def output_table(spark: SparkSession, out_dir: str | None, name: str) -> StoredTable:
-    """The table `name` under `out_dir`, or in a scratch folder if no `out_dir` is given."""
-    return StoredTable(spark, f"{out_dir or scratch_folder(spark, 'output')}/{name}")
+    return StoredTable(spark, output_path(spark, out_dir, name))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstats.operators import matrices
 from gridstats.operators.legacy_index import deviation_summary
 from gridstats.operators.neighbours import weight_sums
+from gridstats.plans.common import output_path
 from gridstats.sources.matrix_files import read_matrix_rows, write_matrix_rows
 from gridstats.sources.tables import ParquetTables
-from gridstats.workspace import scratch_folder
 
 
 def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def matrix_rows_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """The adjacency rows written as text to a new folder `matrix_rows`, and read back from it."""
-    folder = f"{out_dir or scratch_folder(spark, 'output')}/matrix_rows"
+    folder = output_path(spark, out_dir, "matrix_rows")
     write_matrix_rows(ParquetTables(spark, data_dir)["adjacency_rows"], folder)
     return read_matrix_rows(spark, folder).selectExpr(
         "matrix_id", "row_no", "size(entries) AS entry_count", "entries"

@@ -12,7 +12,7 @@ from gridstats.functions.times import midnight, month_number, month_start
 from gridstats.operators import incidents
 from gridstats.operators.containment import outline_totals
 from gridstats.operators.grid import Grid
-from gridstats.plans.common import CITY, category_members, load_grid, output_table
+from gridstats.plans.common import CITY, category_members, load_grid, output_path, output_table
 from gridstats.sources.stored_table import StoredTable
 from gridstats.sources.tables import ParquetTables, schema_of
 from gridstats.streaming import batches, bursts, counts
@@ -26,8 +26,8 @@ def _feed(tables: ParquetTables, table: str, *columns: str) -> Feed:
     return Feed.of(tables[table], schema_of(table, columns), DELIVERIES)
 
 
-def _progress(table: StoredTable) -> str:
-    return f"{table.path}/progress"
+def _progress(table_path: str) -> str:
+    return f"{table_path}_progress"
 
 
 def _card_outlines(tables: ParquetTables, category: str, grid: Grid) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_cell_counts(
     cards = _feed(tables, "cards", "id", "createddatetime")
     table = output_table(spark, out_dir, "live_cell_counts")
     job = counts.keep_cell_counts(cards.stream, _card_outlines(tables, category, grid), grid, table)
-    replay([cards], job, _progress(table))
+    replay([cards], job, _progress(table.path))
     return table.read()
 
 
@@ -111,7 +111,7 @@ def stream_crime_hot_spots(
     cards = _feed(tables, "cards", "id")
     table = output_table(spark, out_dir, "live_hot_spots")
     job = counts.keep_hot_spots(cards.stream, _card_outlines(tables, category, grid), grid, table)
-    replay([cards], job, _progress(table))
+    replay([cards], job, _progress(table.path))
     return table.read()
 
 
@@ -127,7 +127,7 @@ def stream_daily_sufferer_counts(
     records = _feed(tables, "card_sufferers", "cardid")
     table = output_table(spark, out_dir, "live_daily_counts")
     job = counts.keep_daily_counts(records.stream, card_days, table)
-    replay([records], job, _progress(table))
+    replay([records], job, _progress(table.path))
     return table.read()
 
 
@@ -138,12 +138,11 @@ def stream_card_geocoding(
     tables = ParquetTables(spark, data_dir)
     cards = _feed(tables, "cards", "id", "createddatetime", "addresstext")
     geocodes = _feed(tables, "geocodes", "id", "longitude", "latitude")
-    table = output_table(spark, out_dir, "located_cards")
-    rows = f"{table.path}/rows"
+    path = output_path(spark, out_dir, "located_cards")
     busy = busy_ids(tables["geocodes"])
-    job = append_located_cards(cards.stream, geocodes.stream, rows, busy, "_metadata.row_index")
-    replay([cards, geocodes], job, _progress(table))
-    return spark.read.parquet(rows)
+    job = append_located_cards(cards.stream, geocodes.stream, path, busy, "_metadata.row_index")
+    replay([cards, geocodes], job, _progress(path))
+    return spark.read.parquet(path)
 
 
 def stream_address_bursts(
@@ -152,5 +151,5 @@ def stream_address_bursts(
     """Three or more calls about one street at most 30 minutes apart, kept in `call_runs`."""
     cards = _feed(ParquetTables(spark, data_dir), "cards", "id", "addresscode", "createddatetime")
     table = output_table(spark, out_dir, "call_runs")
-    replay([cards], bursts.keep_call_runs(cards.stream, table), _progress(table))
+    replay([cards], bursts.keep_call_runs(cards.stream, table), _progress(table.path))
     return bursts.current_bursts(table)

@@ -34,7 +34,7 @@ def test_any_text_survives_an_address_file(spark, tmp_path):
 
 
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
-    lines = ["any,header", '1,"open,b,1,2', '2,"a \\"b\\", c",, 1 ,2,more', "", "x,a"]
+    lines = ["header", '1,"open,b,1,2', '2,"a \\"b\\", c",, 1 ,2,more', "", "x,a" + "," * 50_000]
     (tmp_path / "delivery.csv").write_bytes("\r\n".join(lines).encode())
     rows = rows_of(csv_files.read_points_csv(spark, str(tmp_path)))
     assert rows[0][0] == 1
@@ -58,6 +58,7 @@ def test_unusable_lines_are_told_apart(spark):
         '1,"a, \\"b\\"",,1.5, 2 ': None,
         "1,a,b,1,2,": "field_count",
         "1,a,b,1": "field_count",
+        "," * 50_000: "field_count",
         "": "field_count",
         "№1,a,b,1,2": "bad_id",
         "1,a,b,,2": "bad_coordinates",
@@ -110,6 +111,20 @@ def test_the_database_evaluates_a_query_and_supplies_its_schema(spark, database)
     assert rows_of(result) == [(moments[0], 3)]
 
 
+def test_the_repeated_autumn_hour_survives_an_embedded_database(spark):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    moments = [(datetime(2024, 10, 27, hour, 30),) for hour in range(4)]
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with embedded_database(spark) as database:
+            database.write_table(table(spark, "seen TIMESTAMP_NTZ", moments), "calls")
+            assert_same_rows(database.read_table("calls"), moments)
+        assert zones.getDefault().getID() == "Europe/Berlin"
+    finally:
+        zones.setDefault(original)
+
+
 def test_connection_details_are_never_printed(spark, database, capsys):
     secret = "made-up-password"
     database = replace(database, options={"user": "app", "password": secret})
