@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -36,6 +37,10 @@ class Extent(NamedTuple):
     min_y: float
     max_y: float
 
+    @property
+    def diagonal(self) -> float:
+        return math.hypot(self.max_x - self.min_x, self.max_y - self.min_y)
+
 
 class SizeClass(NamedTuple):
     x_power: int

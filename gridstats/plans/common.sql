@@ -47,8 +47,8 @@ any_pairs AS NOT MATERIALIZED (
     SELECT grid, a.cell_id AS src, b.cell_id AS dst,
            sqrt(greatest(a.min_x - b.max_x, b.min_x - a.max_x, 0) ** 2
                 + greatest(a.min_y - b.max_y, b.min_y - a.max_y, 0) ** 2) AS gap,
-           111.139e0 * sqrt((a.centre_x - b.centre_x) ** 2
-                            + (a.centre_y - b.centre_y) ** 2) AS distance_km,
+           111.139e0 * sqrt((a.centre_x - b.centre_x) * (a.centre_x - b.centre_x)
+                            + (a.centre_y - b.centre_y) * (a.centre_y - b.centre_y)) AS distance_km,
            111.139e0 * sqrt((a.written_x - b.written_x) ** 2
                             + (a.written_y - b.written_y) ** 2) AS written_km
     FROM any_cells a JOIN any_cells b USING (grid)

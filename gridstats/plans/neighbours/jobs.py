@@ -90,6 +90,14 @@ def great_circle_band_weights(
     return neighbours.great_circle_band(load_grid(ParquetTables(spark, data_dir), grid), max_km)
 
 
+def nearest_cell_weights(
+    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, count: int = 8
+) -> DataFrame:
+    """Weights of 1 to each cell's `count` nearest cells, so that islands get neighbours too."""
+    edges = neighbours.nearest_cells(load_grid(ParquetTables(spark, data_dir), grid), count)
+    return edges.selectExpr("*", "1D AS weight")
+
+
 def distance_ring_totals(
     spark: SparkSession, data_dir: str, *, category: str = "accident"
 ) -> DataFrame:

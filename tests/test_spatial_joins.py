@@ -133,3 +133,11 @@ def test_copies_of_a_rectangle_do_not_multiply_links(spark):
     grid = grid_of(spark, lattice(2, 1) * 500)
     links = summarise(neighbours.neighbour_links(grid), [], "count(*)", "sum(neighbours)")
     assert rows_of(links) == [(2000, 1000 * 999)]
+
+
+def test_with_too_few_cells_all_others_are_nearest(spark):
+    grid = grid_of(spark, [*lattice(2, 1), (4.0, 5.0, 0.0, 1.0)])
+    assert_same_rows(
+        neighbours.nearest_cells(grid, 4).select("src", "place", "dst"),
+        [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)],
+    )
