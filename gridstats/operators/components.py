@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gridstats.operators.joins import lookup_join
+from gridstats.operators.joins import join_totals, lookup_join, sized
 from gridstats.operators.relational import one_row_each, summarise
 from gridstats.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -27,7 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 def _contraction(seed: int, edges_at_once: int) -> Callable[[Batches], Batches]:
     """A task that maps each node to a `leader`, holding about `edges_at_once` edges at a time.
 
-    It is a closure, so executors need not have this package installed.
+    `opens` marks the first row of each such chunk; if there is only one, the work is done. The task
+    is a closure, so executors need not have this package installed.
     """
 
     def merge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -66,26 +67,28 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Ids are non-null BIGINTs. A loop is enough to put an isolated node into the result.
     """
     edges = edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
-    levels: list[DataFrame] = []
-    while True:
-        # A rerun task could choose other leaders, so they are stored before anything reads them.
-        pieces, measured = checkpoint_measured(
-            edges.mapInArrow(
-                _contraction(len(levels), 2 * edges_per_task),
-                "node BIGINT, leader BIGINT, opens BOOLEAN",
-            ),
-            "count_if(opens) AS chunks",
-        )
-        if measured["chunks"] <= 1:
-            levels.append(pieces.selectExpr("node", "leader AS component"))
-            break
-        chosen = summarise(pieces, ["node"], "min(leader) AS component")
-        levels.append(chosen)
-        ties, tie_count = checkpoint_counted(_ties(pieces, chosen))
-        if tie_count == 0:
-            break
-        edges = ties.repartitionByRange(math.ceil(tie_count / edges_per_task), "src", "dst")
-    return _follow_leaders(levels)
+    return _label(edges, edges_per_task, depth=0)
+
+
+def _label(edges: DataFrame, edges_per_task: int, depth: int) -> DataFrame:
+    # A rerun task could choose other leaders, so they are stored before anything reads them.
+    pieces, measured = checkpoint_measured(
+        edges.mapInArrow(
+            _contraction(depth, 2 * edges_per_task), "node BIGINT, leader BIGINT, opens BOOLEAN"
+        ),
+        "count_if(opens) AS chunks",
+    )
+    if measured["chunks"] <= 1:
+        return pieces.selectExpr("node", "leader AS component")
+    chosen = summarise(pieces, ["node"], "min(leader) AS component")
+    ties, tie_count = checkpoint_counted(_ties(pieces, chosen))
+    if tie_count == 0:
+        return chosen
+    ties = ties.repartitionByRange(math.ceil(tie_count / edges_per_task), "src", "dst")
+    above = _label(ties, edges_per_task, depth + 1).toDF("component", "top")
+    return lookup_join(chosen, sized(above, tie_count), ["component"], "left").selectExpr(
+        "node", "coalesce(top, component) AS component"
+    )
 
 
 def _ties(pieces: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -95,19 +98,9 @@ def _ties(pieces: DataFrame, chosen: DataFrame) -> DataFrame:
     return shared.selectExpr(one_row_each(both_ways)).distinct()
 
 
-def _follow_leaders(levels: list[DataFrame]) -> DataFrame:
-    labels = levels[-1]
-    for level in reversed(levels[:-1]):
-        above = labels.selectExpr("node AS component", "component AS top")
-        labels = lookup_join(level, above, ["component"], "left").selectExpr(
-            "node", "coalesce(top, component) AS component"
-        )
-    return labels
-
-
 def with_component_totals(nodes: DataFrame, key: str, edges: DataFrame, *totals: str) -> DataFrame:
     """Add SQL aggregates over its connected component to each row of `nodes` that `edges` names."""
     labels = connected_components(edges).withColumnRenamed("node", key)
     labelled = checkpoint(nodes.join(labels, key))
     per_component = summarise(labelled, ["component"], *totals)
-    return lookup_join(labelled, per_component, ["component"]).drop("component")
+    return join_totals(labelled, per_component, ["component"]).drop("component")

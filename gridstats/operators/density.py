@@ -58,22 +58,22 @@ def density_clusters(
     names = with_component_totals(
         squares.select("square", "smallest"), "square", links, "min(smallest) AS name"
     )
-    named = cores.join(sized(names.select("square", "name"), 2 * measured["cores"]), "square")
-
-    rest = marked.where("NOT is_core").select("x", "y", "weight")
-    offers = _close_pairs(named, rest, count - measured["cores"], reach).select(
-        "b.x", "b.y", "b.weight", "a.name"
-    )
-    rest = summarise(union_all([offers, rest]), [*POINT, "weight"], "min(name) AS name")
-    with_roles = union_all(
-        [
-            named.selectExpr("x", "y", "weight", "name", "'core' AS role"),
-            rest.selectExpr("*", "IF(name IS NULL, 'noise', 'border') AS role"),
-        ]
+    names = names.selectExpr("square", "name.x AS cluster_x", "name.y AS cluster_y")
+    named = cores.join(sized(names, measured["cores"]), "square").selectExpr("*", "'core' AS role")
+    rest = _attach_borders(marked.where("NOT is_core"), count - measured["cores"], named, reach)
+    return union_all([named, rest]).selectExpr(
+        "x", "y", "weight AS point_count", "role", "cluster_x", "cluster_y"
     )
-    return with_roles.selectExpr(
-        "x", "y", "weight AS point_count", "role", "name.x AS cluster_x", "name.y AS cluster_y"
+
+
+def _attach_borders(rest: DataFrame, count: int, cores: DataFrame, reach: float) -> DataFrame:
+    """Give the `count` locations that are no cores their `role`, and a cluster if one is close."""
+    rest = rest.select("x", "y", "weight")
+    offers = _close_pairs(cores, rest, count, reach).selectExpr(
+        "b.x", "b.y", "b.weight", "struct(cluster_x, cluster_y) AS name"
     )
+    chosen = summarise(union_all([offers, rest]), [*POINT, "weight"], "min(name) AS name")
+    return chosen.selectExpr("*", "name.*", "IF(name IS NULL, 'noise', 'border') AS role")
 
 
 def _close_pairs(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.workspace import checkpoint_measured
+from gridstats.workspace import checkpoint_counted, checkpoint_measured
 
 BYTES_PER_FIELD = 8
 BYTES_PER_ROW_HEADER = 16
@@ -82,3 +82,11 @@ def lookup_join(
 ) -> DataFrame:
     """A many-to-one join in which adaptive execution can split a key that dominates `many`."""
     return reshuffled(many, on[0]).join(reshuffled(one, on[0]), list(on), how)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each row the `totals` of its group, where there may be only a handful of groups.
+
+    The groups are counted first, since a shuffle by so few keys would leave most tasks idle.
+    """
+    return lookup_join(rows, sized(*checkpoint_counted(totals)), on)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridstats.functions.numbers import double, remainder, variance
-from gridstats.operators.joins import lookup_join
+from gridstats.operators.joins import join_totals
 from gridstats.operators.neighbourhoods import Neighbourhoods
 from gridstats.operators.relational import summarise
 
@@ -21,7 +21,7 @@ SPOT = f"CASE WHEN {IS_HOT} THEN 'hot' WHEN z <= {double(-HOT_Z)} THEN 'cold' EL
 def _attach(rows: DataFrame, per_map: DataFrame, hoods: Neighbourhoods) -> DataFrame:
     """Join a table with one row per map. Without groups, that is one row per measure."""
     if hoods.measures.by:
-        return lookup_join(rows, per_map, [*hoods.measures.by, "measure"])
+        return join_totals(rows, per_map, [*hoods.measures.by, "measure"])
     return rows.join(per_map.hint("broadcast"), "measure")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridstats.functions.numbers import is_link_weight
-from gridstats.operators.joins import lookup_join
+from gridstats.operators.joins import join_totals
 from gridstats.operators.relational import summarise
 
 VALUES_PER_BLOCK = 1 << 16
@@ -24,7 +24,7 @@ def matrix_rows(columns: DataFrame, values_per_block: int = VALUES_PER_BLOCK) ->
         f"int(greatest({values_per_block} DIV count(*), 1)) AS block_rows",
     ).where("height > 0")
     slices = (
-        lookup_join(columns, shapes, ["matrix_id"])
+        join_totals(columns, shapes, ["matrix_id"])
         .selectExpr("*", "explode(sequence(0, height - 1, block_rows)) AS first_row")
         .selectExpr(
             "matrix_id",

@@ -10,7 +10,7 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double, variance
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.grid import Grid
-from gridstats.operators.joins import lookup_join
+from gridstats.operators.joins import join_totals, lookup_join, sized
 from gridstats.operators.neighbourhoods import Measures, by_contiguity
 from gridstats.operators.relational import fixed_rows, summarise
 from gridstats.workspace import checkpoint_measured
@@ -104,6 +104,7 @@ def held_out_risks(
             "count_if(is_training AND label) AS positives",
         ),
         "coalesce((sum(positives) + 0.5D) / (sum(trials) + 1), 0.5D) AS rate",
+        "count(*) AS patterns",
     )
     of_kind = f"OVER (PARTITION BY {kind})"
     rate = f"(sum(positives) {of_kind} + {double(seen['rate'])}) / (sum(trials) {of_kind} + 1)"
@@ -114,8 +115,8 @@ def held_out_risks(
     )
     for factor in common:
         coarse = _add_effect(coarse, factor)
-    patterns = lookup_join(patterns, coarse.select(*small, "log_odds"), small)
+    patterns = join_totals(patterns, coarse.select(*small, "log_odds"), small)
     for factor in nested:
         patterns = _add_effect(patterns, factor)
     risks = patterns.selectExpr(*factors, "1 / (1 + exp(-log_odds)) AS risk")
-    return lookup_join(cases.where("NOT is_training"), risks, factors)
+    return lookup_join(cases.where("NOT is_training"), sized(risks, seen["patterns"]), factors)

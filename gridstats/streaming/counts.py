@@ -74,17 +74,21 @@ def keep_daily_counts(
     """Keep `incident_day, card_count` current from a stream of `cardid`s, counting each card once.
 
     `card_days` is static, and gives the `incident_day` of every `id` that is to be counted.
+    `dropDuplicates` would send all mentions of a busy card to one task, so mentions are aggregated
+    instead: a card is new if the first and the last batch that mention it are the same.
     """
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return summarise(rows, ["incident_day"], "max(card_count) AS card_count")
+    def added_up(rows: DataFrame) -> DataFrame:
+        return summarise(rows, ["incident_day"], "sum(card_count) AS card_count")
 
-    def store(changed: DataFrame, batch: int) -> None:
-        table.merge(batch, changed, latest, "year(incident_day)")
+    def store(mentioned: DataFrame, batch: int) -> None:
+        new_cards = mentioned.where("is_new").join(card_days, "id")
+        changes = summarise(new_cards, ["incident_day"], "count(*) AS card_count")
+        table.merge(batch, changes, added_up, "year(incident_day)")
 
-    first_mentions = members.selectExpr("cardid AS id").join(card_days, "id").dropDuplicates(["id"])
-    totals = summarise(first_mentions, ["incident_day"], "count(*) AS card_count")
-    return _for_each_batch(totals, "update", store)
+    mentions = members.selectExpr("cardid AS id", "current_timestamp() AS batch_time")
+    seen = summarise(mentions, ["id"], "min(batch_time) = max(batch_time) AS is_new")
+    return _for_each_batch(seen, "update", store)
 
 
 def _for_each_batch(

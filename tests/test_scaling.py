@@ -11,7 +11,7 @@ from gridstats import workspace
 from gridstats.operators.containment import cell_counts, outline_totals, points_in_cells
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.incidents import weighted_points
-from gridstats.operators.joins import broadcast_limit
+from gridstats.operators.joins import broadcast_limit, join_totals
 from gridstats.operators.neighbourhoods import by_contiguity, by_rings
 from gridstats.operators.relational import summarise
 from gridstats.plans.common import incident_points, load_grid
@@ -101,6 +101,13 @@ def test_a_bucket_with_a_third_of_all_points_is_split(spark):
     assert max(sizes) < 2 * 150_000 / 8
 
 
+def test_totals_of_one_giant_group_are_joined_where_the_rows_lie(spark):
+    rows = spark.range(0, 1000, numPartitions=8).selectExpr("id", "id DIV 5000 AS family")
+    joined = join_totals(rows, summarise(rows, ["family"], "count(*) AS size"), ["family"])
+    per_task = joined.selectExpr("spark_partition_id()", "size").distinct()
+    assert sorted(rows_of(per_task)) == [(task, 1000) for task in range(8)]
+
+
 def test_many_copies_of_a_cell_are_never_paired_one_by_one(spark):
     copies = 50_000
     grid = grid_of(spark, lattice(1, 1) * copies + lattice(4, 1)[1:], [7] * copies + [1, 2, 3])
