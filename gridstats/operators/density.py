@@ -27,8 +27,10 @@ MIN_POINTS = 5
 
 # A square's number is its column times this, plus its row.
 COLUMN_STRIDE = 2**32
-DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
+
+# With their opposites, these steps lead to every square that can hold a close location.
 FORWARD_STEPS = tuple((dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0))
+DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 
 def density_clusters(
@@ -100,9 +102,7 @@ def _core_squares(cores: DataFrame) -> DataFrame:
     """Per square, the box around its cores and its outermost cores in each of the directions."""
 
     def outermost(function: str) -> str:
-        ends = (
-            f"{function}(struct({dx} * x + {dy} * y AS along, x, y))" for dx, dy in DIRECTIONS
-        )
+        ends = (f"{function}(struct({dx} * x + {dy} * y AS along, x, y))" for dx, dy in DIRECTIONS)
         return f"array({', '.join(ends)})"
 
     return summarise(
@@ -115,9 +115,7 @@ def _core_squares(cores: DataFrame) -> DataFrame:
     )
 
 
-def _square_links(
-    squares: DataFrame, cores: DataFrame, reach: float, crowd: int
-) -> DataFrame:
+def _square_links(squares: DataFrame, cores: DataFrame, reach: float, crowd: int) -> DataFrame:
     """Edges between squares that have two close cores, and a loop for every square.
 
     The two cores that face each other settle most pairs of squares. Only the rest is searched.
@@ -148,15 +146,18 @@ def _square_links(
     ]
     if measured["unsure"]:
         unsure = candidates.where("NOT linked").selectExpr("src AS square", "dst", "dst_box.*")
-        probes = (
-            cores.join(sized(unsure, measured["unsure"]), "square")
-            .where(f"{geometry.gap(Box.at(POINT), BOUNDS)} <= {limit}")
-            .selectExpr("dst", "struct(x, y, square AS src, dst) AS probe")
-        )
-        targets = cores.selectExpr("square AS dst", "struct(x, y) AS point").join(
-            sized(unsure.select("dst"), measured["unsure"]), "dst", "left_semi"
-        )
-        matches = search_discs(probes, targets, ["dst"], reach, crowd)
-        found = (part for part in (matches.pairs, matches.whole_boxes) if part is not None)
-        links.append(union_all(part.select("probe.src", "probe.dst") for part in found).distinct())
+        links.append(_searched_links(sized(unsure, measured["unsure"]), cores, reach, crowd))
     return union_all(links).repartitionByRange("src")
+
+
+def _searched_links(unsure: DataFrame, cores: DataFrame, reach: float, crowd: int) -> DataFrame:
+    """Those pairs of a `square` and a `dst` with its box in which any two cores are close."""
+    probes = (
+        cores.join(unsure, "square")
+        .where(f"{geometry.gap(Box.at(POINT), BOUNDS)} <= {double(reach)}")
+        .selectExpr("dst", "struct(x, y, square AS src, dst) AS probe")
+    )
+    targets = cores.selectExpr("square AS dst", "struct(x, y) AS point").join(unsure, "dst", "semi")
+    matches = search_discs(probes, targets, ["dst"], reach, crowd)
+    found = (part for part in (matches.pairs, matches.whole_boxes) if part is not None)
+    return union_all(part.select("probe.src", "probe.dst") for part in found).distinct()

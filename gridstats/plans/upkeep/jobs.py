@@ -1,7 +1,7 @@
 """Backfills: whole tables fed through the incremental jobs, a batch or a delivery at a time.
 
-Each job stops on the way and resumes from what it stored, as a scheduled job does, and returns the
-stored table. The stream jobs need an `out_dir` that they have not written to before.
+Each job returns its stored table. The stream jobs stop after every delivery and restart from their
+saved progress, as scheduled jobs do; they need an `out_dir` that they have not written to before.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def cell_day_counts_upsert(
     grid = load_grid(tables)
     card_outlines = _card_outlines(tables, category, grid)
     quarters = _cards_by_quarter(tables["cards"])
-    path = output_table(spark, out_dir, "cell_day_counts").path
+    path = output_path(spark, out_dir, "cell_day_counts")
+    # Two runs, as after a stop: the second is offered every batch and takes only the new ones.
     for arrived in (quarters[: len(quarters) // 2], quarters):
         table = StoredTable(spark, path)
         for name, cards in arrived:

@@ -62,6 +62,15 @@ def test_density_clusters_match_brute_force(spark):
     assert_same_rows(clusters, expected, tolerance=0)
 
 
+@pytest.mark.parametrize("crowd", [2, 100])
+def test_squares_linked_only_by_cores_that_do_not_face_each_other(spark, crowd):
+    left = [(0.70, 0.0), *((0.69 - step / 1000, 0.70) for step in range(5))]
+    right = [(1.60 + step / 1000, 0.70) for step in range(5)] + [(2.1, 0.0)]
+    locations = table(spark, LOCATIONS, [(*spot, 5) for spot in left + right])
+    clusters = density_clusters(locations, 1.0, crowd=crowd)
+    assert rows_of(clusters.select("cluster_x", "cluster_y").distinct()) == [min(left)]
+
+
 def test_a_dense_block_is_clustered_without_listing_its_pairs(spark):
     """These 90,000 locations form over a billion close pairs."""
     block = spark.range(90_000).selectExpr(
