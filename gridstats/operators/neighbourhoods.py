@@ -1,30 +1,19 @@
 """Weighted sums over each cell's neighbours: the one input that every statistic needs.
 
-Pairs of cells outnumber cells by ten to several hundred times, so the geometric rules here never
-store or shuffle them. Values travel through the spatial join, and pairs are summed in the task that
-finds them. Every cell is also paired with itself at no weight, which keeps isolated cells.
+The rules in `gridstats.operators.weights` make them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations, pairwise
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from gridstats.functions.geometry import BOUNDS, POINT, RING_LIMITS_KM, SEARCH_RADIUS, ring_of
-from gridstats.functions.numbers import double, text, variance
-from gridstats.operators import neighbours
-from gridstats.operators.grid import Grid, number_in_patches
-from gridstats.operators.joins import lookup_join, sized
-from gridstats.operators.neighbours import agree_in, merge_copies, other_copies
+from gridstats.functions.numbers import text, variance
 from gridstats.operators.relational import fixed_rows, one_row_each, summarise, union_all
-from gridstats.workspace import checkpoint, checkpoint_counted
-
-# Searches start from patches of about 8 × 8 cells, one bit of a BIGINT for each.
-PATCH_SIDE = 8
-PATCH_CELLS = PATCH_SIDE**2
+from gridstats.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -182,7 +171,7 @@ class Neighbourhoods:
         return replace(self, sums=sums, weightings=(*self.weightings, name))
 
 
-def _gather(
+def sum_pairs(
     pairs: DataFrame,
     cells: DataFrame,
     measures: Measures,
@@ -220,116 +209,3 @@ def _gather(
             ]
     gathered = summarise(pairs.selectExpr(*terms), keys, *sums)
     return Neighbourhoods(gathered, cells, measures, tuple(weights))
-
-
-def by_contiguity(
-    grid: Grid, measures: Measures = VALUE, radius: float = SEARCH_RADIUS
-) -> Neighbourhoods:
-    """Weighting 'binary': 1 between cells whose rectangles are at most `radius` degrees apart."""
-    cells = measures.known(grid.cells)
-    alike = [*BOUNDS, *measures.columns]
-    pairs = neighbours.nearby_rectangles(
-        grid.with_cells(cells), merge_copies(cells, alike), radius
-    ).where(agree_in(measures.by))
-    return _gather(pairs, cells, measures, {"binary": "1"}, other_copies(alike))
-
-
-def by_distance(
-    grid: Grid, max_km: float, weights: Mapping[str, str], measures: Measures = VALUE
-) -> Neighbourhoods:
-    """Weights that depend on the flat-map distance between midpoints, and are 0 beyond `max_km`.
-
-    `weights` maps each weighting to a SQL expression in which `{km}` stands for the distance.
-    """
-    cells = neighbours.with_midpoints(measures.known(grid.cells))
-    alike = [*POINT, *measures.columns]
-    pairs = neighbours.nearby_midpoints(
-        cells, merge_copies(cells, alike), grid.max_cells, max_km
-    ).where(agree_in(measures.by))
-    pairs = pairs.selectExpr("*", f"{neighbours.MIDPOINT_KM} AS _km")
-    weights = {name: weight.format(km="_km") for name, weight in weights.items()}
-    return _gather(pairs, cells, measures, weights, other_copies(alike))
-
-
-def by_rings(
-    grid: Grid, limits_km: Sequence[float] = RING_LIMITS_KM, measures: Measures = VALUE
-) -> Neighbourhoods:
-    """One weighting per distance ring, named by its outer limit, which belongs to the ring."""
-    ring = ring_of("{km}", limits_km)
-    rings = {str(limit): f"IF({ring} = {double(limit)}, 1, 0)" for limit in limits_km}
-    return by_distance(grid, max(limits_km), rings, measures)
-
-
-def by_hops(
-    grid: Grid, max_hops: int, measures: Measures = VALUE, radius: float = SEARCH_RADIUS
-) -> Neighbourhoods:
-    """Weightings '1', '2', …: 1 between cells whose shortest chain of neighbours has that length.
-
-    The searches from a patch of 64 cells advance together as the bits of one number (Then et al.,
-    "The More the Merrier", 2014). Each step thus shuffles a few rows per cell, not one per pair.
-    """
-    cells = measures.known(grid.cells)
-    grid = grid.with_cells(cells)
-    alike = [*BOUNDS, *measures.columns]
-    merged = merge_copies(cells, alike)
-    node = ["cell_id", *measures.by]
-    steps, step_count = checkpoint_counted(
-        neighbours.nearby_rectangles(grid, merged, radius)
-        .where(agree_in(measures.by))
-        .selectExpr(*(f"a.{key}" for key in node), "b.cell_id AS next_id")
-    )
-    starts = number_in_patches(grid, PATCH_SIDE).cells.selectExpr(
-        "*",
-        f"cell_no DIV {PATCH_CELLS} AS patch",
-        f"shiftleft(1L, int(cell_no % {PATCH_CELLS})) AS bit",
-    )
-    reached = starts.selectExpr("patch", *node, "bit AS within_0")
-    for hops in range(1, max_hops + 1):
-        earlier = (
-            f"bit_or(IF(cell_id = next_id, within_{k}, 0)) AS within_{k}" for k in range(1, hops)
-        )
-        reached = summarise(
-            reached.join(sized(steps, step_count), node),
-            ["patch", "next_id", *measures.by],
-            *earlier,
-            f"bit_or(within_{hops - 1}) AS within_{hops}",
-        ).withColumnRenamed("next_id", "cell_id")
-    targets = lookup_join(reached, merged, node)
-    pairs = targets.alias("b").join(sized(starts, grid.max_cells).alias("a"), "patch")
-    pairs = pairs.where(f"(a.bit & b.within_{max_hops}) <> 0")
-    masks = ["0L", *(f"b.within_{hops}" for hops in range(1, max_hops + 1))]
-    weights = {
-        str(hops): f"IF((a.bit & {within} & ~{closer}) <> 0, 1, 0)"
-        for hops, (closer, within) in enumerate(pairwise(masks), start=1)
-    }
-    return _gather(pairs, cells, measures, weights, other_copies(alike))
-
-
-def along_edges(values: DataFrame, edges: DataFrame, measures: Measures = VALUE) -> Neighbourhoods:
-    """Weighting 'supplied': directed edges `src, dst, weight` between `cell_id`s of `values`.
-
-    No geometry is involved, so the cells may be areas of any shape. Parallel edges add up; loops
-    and edges to unknown cells are ignored.
-    """
-    cells = measures.known(values)
-    both_ways = neighbours.drop_self_pairs(edges).selectExpr(
-        one_row_each(
-            [
-                {"src": "src", "dst": "dst", "out": "double(weight)", "back": "0D", "edges": 1},
-                {"src": "dst", "dst": "src", "out": "0D", "back": "double(weight)", "edges": 0},
-            ]
-        )
-    )
-    loops = cells.selectExpr("cell_id", "cell_id", "0D", "0D", "0")
-    pairs = summarise(
-        both_ways.union(loops),
-        ["src", "dst"],
-        "sum(out) AS weight",
-        "sum(out + back) / 2 AS mutual",
-        "sum(edges) AS edges",
-    )
-    content = f"struct({', '.join(['cell_id', *measures.columns, *measures.carry])})"
-    sources = cells.selectExpr("cell_id AS src", *measures.by, f"{content} AS a")
-    targets = cells.selectExpr("cell_id AS dst", *measures.by, f"{content} AS b")
-    pairs = lookup_join(lookup_join(pairs, sources, ["src"]), targets, ["dst", *measures.by])
-    return _gather(pairs, cells, measures, {"supplied": "weight"}, links="edges", mutual="mutual")

@@ -26,9 +26,9 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.operators.grid import Grid, number_in_patches
 from gridstats.operators.joins import shuffle_partitions
-from gridstats.operators.neighbourhoods import by_contiguity
 from gridstats.operators.neighbours import nearby_rectangles
 from gridstats.operators.relational import no_rows, summarise
+from gridstats.operators.weights import by_contiguity
 from gridstats.workspace import checkpoint_measured
 
 DRAWS = 999

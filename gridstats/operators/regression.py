@@ -11,8 +11,9 @@ from gridstats.functions.numbers import double, variance
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.grid import Grid
 from gridstats.operators.joins import join_totals, lookup_join, sized
-from gridstats.operators.neighbourhoods import Measures, by_contiguity
+from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.relational import fixed_rows, summarise
+from gridstats.operators.weights import by_contiguity
 from gridstats.workspace import checkpoint_measured
 
 # A share of variance this small is rounding noise.

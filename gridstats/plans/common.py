@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstats.operators.containment import counted_grid, counted_grid_per_period
 from gridstats.operators.grid import RAW_BOUNDS, Grid, make_rectangles
 from gridstats.operators.incidents import weighted_points
-from gridstats.operators.neighbourhoods import Measures, Neighbourhoods, by_contiguity
+from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
+from gridstats.operators.weights import by_contiguity
 from gridstats.sources.csv_files import write_cells_csv, write_points_csv
 from gridstats.sources.stored_table import StoredTable
 from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables, TableSource

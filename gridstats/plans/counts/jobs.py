@@ -11,10 +11,10 @@ from gridstats.operators import containment, legacy_index
 from gridstats.operators.incidents import geocode_points, join_category, join_geocodes
 from gridstats.operators.joins import lookup_join
 from gridstats.operators.local_statistics import smoothed_counts
-from gridstats.operators.neighbourhoods import by_contiguity
 from gridstats.operators.ordering import preview
 from gridstats.operators.relational import summarise
 from gridstats.operators.time_series import HORIZON_DAYS, surges
+from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import (
     CARD_DETAILS,
     category_members,

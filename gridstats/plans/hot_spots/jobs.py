@@ -19,10 +19,11 @@ from gridstats.operators.grid import Grid
 from gridstats.operators.incidents import listing_counts
 from gridstats.operators.joins import lookup_join, sized
 from gridstats.operators.local_statistics import IS_HOT, SPOT, local_g, local_g_star
-from gridstats.operators.neighbourhoods import Measures, by_contiguity
+from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.neighbours import neighbour_links
 from gridstats.operators.relational import summarise
 from gridstats.operators.time_series import mann_kendall, run_lengths
+from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import (
     AREA_GRID,
     CITY_GRID,

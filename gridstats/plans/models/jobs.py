@@ -9,10 +9,11 @@ from gridstats.functions.times import day_number
 from gridstats.operators import incidents
 from gridstats.operators.containment import counted_grid
 from gridstats.operators.local_statistics import smoothed_counts
-from gridstats.operators.neighbourhoods import Measures, by_contiguity
+from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.regression import held_out_risks, spatial_lag_regression
 from gridstats.operators.relational import no_rows
 from gridstats.operators.time_series import HORIZON_DAYS, poisson_median, weekly_pattern_forecast
+from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import CITY, all_categories, category_points, incident_points, load_grid
 from gridstats.sources.tables import ParquetTables
 from gridstats.workspace import checkpoint_measured

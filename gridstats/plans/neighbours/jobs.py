@@ -10,8 +10,8 @@ from gridstats.functions.geometry import RING_LIMITS_KM, SEARCH_RADIUS
 from gridstats.operators import neighbours
 from gridstats.operators.grid import assign_cell_ids, make_rectangles
 from gridstats.operators.legacy_index import deviation_summary
-from gridstats.operators.neighbourhoods import by_rings
 from gridstats.operators.relational import fixed_rows, one_row_each, union_all
+from gridstats.operators.weights import by_rings
 from gridstats.plans.common import AREA_GRID, incident_counts, load_grid, output_table
 from gridstats.sources.tables import ParquetTables
 

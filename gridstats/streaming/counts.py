@@ -15,8 +15,8 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.operators.containment import spread_to_cells
 from gridstats.operators.grid import Grid
 from gridstats.operators.local_statistics import IS_HOT, local_g_star
-from gridstats.operators.neighbourhoods import by_contiguity
 from gridstats.operators.relational import summarise
+from gridstats.operators.weights import by_contiguity
 from gridstats.sources.stored_table import StoredTable, key_range_part
 from gridstats.workspace import checkpoint
 

@@ -12,8 +12,8 @@ from gridstats.operators.containment import cell_counts, outline_totals, points_
 from gridstats.operators.global_statistics import global_statistics
 from gridstats.operators.incidents import weighted_points
 from gridstats.operators.joins import broadcast_limit, join_totals
-from gridstats.operators.neighbourhoods import by_contiguity, by_rings
 from gridstats.operators.relational import summarise
+from gridstats.operators.weights import by_contiguity, by_rings
 from gridstats.plans.common import incident_points, load_grid
 from gridstats.plans.incidents.jobs import daily_sufferer_counts
 from gridstats.session import changed_settings

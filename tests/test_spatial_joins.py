@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 
 from gridstats.operators import buckets, containment, neighbours
 from gridstats.operators.grid import Extent, Grid, SizeClass, assign_cell_ids
-from gridstats.operators.neighbourhoods import by_rings
 from gridstats.operators.relational import summarise
 from gridstats.operators.tiling import make_grid
+from gridstats.operators.weights import by_rings
 from tests.support import assert_same_rows, grid_of, lattice, rows_of, table
 
 POINTS = "point_id BIGINT, x DOUBLE, y DOUBLE"

@@ -12,9 +12,10 @@ from gridstats.operators import local_statistics as local
 from gridstats.operators.global_statistics import geary, general_g, global_statistics, moran
 from gridstats.operators.grid import Extent, Grid
 from gridstats.operators.legacy_index import legacy_moran
-from gridstats.operators.neighbourhoods import Measures, along_edges, by_contiguity, by_hops
+from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.neighbours import cell_neighbours, weight_sums, with_row_weights
 from gridstats.operators.tiling import make_grid
+from gridstats.operators.weights import along_edges, by_contiguity, by_hops
 from tests.support import assert_same_rows, grid_of, lattice, rows_of, table
 
 TESTS = {"moran_i": moran, "geary_c": geary, "general_g": general_g}
