@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +41,10 @@ KEY_SPACE = 1 << 16
 # Positions are permuted in blocks that fit the processor's cache.
 BLOCK = 16
 CACHED_BLOCKS = 32
+
 PATCH_SIDE = 16
 MIN_CELLS_PER_TASK = 1024
+BATCHES_AT_ONCE = 32
 
 Batches = Iterator[pa.RecordBatch]
 ArrayFunction = Callable[[np.ndarray], np.ndarray]
@@ -230,7 +232,7 @@ def _conditional_hits_task(
             total += np.where(before < own_count, before, after).sum(axis=0)
 
     def task(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in map(pa.concat_batches, batched(batches, BATCHES_AT_ONCE)):
             widths, own, actual = (
                 batch[name].to_numpy() for name in ("neighbour_count", "value", "neighbour_sum")
             )
