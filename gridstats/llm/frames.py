@@ -149,7 +149,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     """Left-join `table`, which has one row per `key`, however many of `rows` share a key.
 
     The rows of a key are dealt by `spread_by` into as many parts as there are shuffle partitions.
-    Each part that exists fetches the key's entry once.
+    Each part that exists fetches the key's entry once. Null keys match nothing.
     """
     parts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(parts)))

@@ -2,7 +2,7 @@
 
 A revisit refers to the latest earlier full response for its canonical URL. That as-of join is a
 running maximum over range-partitioned stubs of the records, so a URL with a third of all captures
-is spread over many tasks and no pairs are formed. Payloads move once, and only those referred to.
+is spread over many tasks and no pairs are formed. Payloads are fetched afterwards.
 Validators and the merging of headers follow RFC 9111, sections 4.3.4 and 3.2.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridstats.llm.frames import salted_lookup, stored
 from gridstats.operators.ordering import running_totals
+from gridstats.operators.relational import union_all
 
 # Query parameters that only track the visitor.
 TRACKING_PARAMETERS = "utm_[^=]*|gclid|fbclid|msclkid"
@@ -45,7 +46,7 @@ RECORD_COLUMNS = {
     "payload": "BINARY",
 }
 
-_URL = r"(?s)^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#\s]*)([^?#]*?)(?:\?([^#]*?))?(?:#.*|\s*)$"
+_URL = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 _IS_FULL = "lower(warc_type) = 'response' AND status = 200 AND truncated IS NOT TRUE"
 _IS_NOT_MODIFIED = """lower(warc_type) = 'revisit' AND endswith(profile, '/server-not-modified')
     OR lower(warc_type) IN ('revisit', 'response') AND status = 304"""
@@ -57,48 +58,55 @@ def canonical_url(url: Column) -> Column:
     Scheme and host go to lower case. User, default port, fragment and tracking parameters go, an
     empty path becomes `/`, and the other parameters are sorted.
     """
-    scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
-    origin = F.regexp_replace(
-        F.lower(F.concat(scheme, F.lit("://"), F.nullif(host, F.lit("")))),
-        r"^(http://.*?)\.?(?::80|:)?$|^(https://.*?)\.?(?::443|:)?$",
-        "$1$2",
-    )
-    parameters = F.filter(
-        F.split(query, "&"), lambda part: ~part.rlike(f"(?i)^$|^({TRACKING_PARAMETERS})(=|$)")
-    )
-    return F.when(
-        host != "",
-        F.concat_ws(
-            "?",
-            F.concat(origin, F.when(path == "", "/").otherwise(path)),
-            F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit("")),
-        ),
+    scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in range(1, 5))
+    default_port = r"^(http://.*?)\.?(?::80|:)?$|^(https://.*?)\.?(?::443|:)?$"
+    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), default_port, "$1$2")
+    unwanted = f"(?i)^$|^({TRACKING_PARAMETERS})(=|$)"
+    parameters = F.sort_array(F.filter(F.split(query, "&"), lambda part: ~part.rlike(unwanted)))
+    rest = F.concat(F.substr(path, F.lit(2)), F.lit("?"), F.array_join(parameters, "&"))
+    whole = F.concat(origin, F.lit("/"), F.regexp_replace(rest, r"^([^?]*)\?$", "$1"))
+    return F.when(host != "", whole)
+
+
+def _header(name: str) -> str:
+    return f"trim(get(filter(headers, h -> lower(h.name) = '{name}' AND h.value <> ''), 0).value)"
+
+
+def _captures(records: DataFrame) -> DataFrame:
+    """The full responses and the revisits, stored under row numbers, with URLs and validators."""
+    typed = records.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in RECORD_COLUMNS.items()))
+    captures = (
+        typed.where(f"({_IS_FULL}) OR ({_IS_NOT_MODIFIED})")
+        .withColumn("headers", F.expr("filter(coalesce(headers, array()), h -> h.name IS NOT NULL)"))
+        .withColumn("site", F.coalesce(canonical_url(F.col("url")), F.lit("")))
+        .selectExpr(
+            "* EXCEPT (warc_type, profile, truncated)",
+            f"({_IS_FULL}) IS TRUE AS is_full",
+            f"regexp_replace({_header('etag')}, '^W/', '') AS tag",
+            f"{_header('last-modified')} AS modified",
+            "monotonically_increasing_id() AS row",
+        )
     )
+    return stored(captures, "captures")
 
 
-def _header(headers: str, name: str) -> str:
-    return f"nullif(trim(get(filter({headers}, h -> lower(h.name) = '{name}'), 0).value), '')"
-
-
-def _validators(headers: str) -> list[str]:
-    """The entity tag for weak comparison, and the modification date."""
-    return [
-        f"regexp_replace({_header(headers, 'etag')}, '^W/', '') AS tag",
-        f"{_header(headers, 'last-modified')} AS modified",
-    ]
-
-
-def _latest_earlier(responses: DataFrame, revisits: DataFrame) -> DataFrame:
-    """The revisits, each with the stub `original` of its latest earlier response, if any."""
-    stub = "struct(date, coalesce(record_id, '') AS tie, identity, record_id, tag, modified)"
-    timeline = revisits.withColumn("is_response", F.lit(False)).unionByName(
-        responses.selectExpr("site", "date", "identity", "true is_response", f"{stub} AS stub"),
-        allowMissingColumns=True,
+def _matched(captures: DataFrame) -> DataFrame:
+    """The revisits, each with a stub of its `original`, its `outcome` and the `source` row to use."""
+    responses = captures.where("is_full AND site <> '' AND date IS NOT NULL").selectExpr(
+        "site", "date", "is_full", "row", "struct(date, record_id, row, tag, modified) AS stub"
     )
+    timeline = union_all([captures.where("NOT is_full").drop("payload"), responses])
     # At one instant revisits come first, so that only strictly earlier responses precede them.
-    order = ["date", "is_response", "identity"]
-    resolved = running_totals(timeline, ["site"], order, {"original": ("max", "stub")})
-    return resolved.where("NOT is_response").drop("is_response", "stub")
+    latest = running_totals(
+        timeline, ["site"], ["date", "is_full", "row"], {"original": ("max", "stub")}
+    )
+    agree = "coalesce(tag = original.tag, modified = original.modified)"
+    return latest.where("NOT is_full").selectExpr(
+        "* EXCEPT (is_full, stub, tag, modified)",
+        f"""CASE WHEN original IS NULL THEN 'no_original' WHEN {agree} THEN 'validated'
+            WHEN NOT {agree} THEN 'mismatch' ELSE 'unvalidated' END AS outcome""",
+        "if(outcome IN ('validated', 'unvalidated'), original.row, NULL) AS source",
+    )
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -116,64 +124,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The first two get status 200, the payload, and the stored headers updated by the revisit's. The
     others keep their own status and headers and have no payload. Among responses of one instant, the
     greatest record id wins. Repeated revisits stay repeated, repeated responses count once, null
-    header lists are empty, and other columns are ignored. `records` is read more than once.
+    header lists are empty, and other columns are ignored.
     """
-    records = records.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in RECORD_COLUMNS.items()))
-    records = records.withColumns(
-        {
-            "identity": F.expr("xxhash64(record_id, url, date, headers, payload)"),
-            "headers": F.expr("filter(coalesce(headers, array()), h -> h.name IS NOT NULL)"),
-        }
-    )
-    stubs = stored(
-        records.where(f"({_IS_FULL}) OR ({_IS_NOT_MODIFIED})").select(
-            *"record_id date status identity".split(),
-            F.coalesce(canonical_url(F.col("url")), F.lit("")).alias("site"),
-            *map(F.expr, _validators("headers")),
-            F.expr(f"({_IS_FULL}) IS TRUE AS is_full"),
-            F.expr("if(is_full, NULL, struct(url, headers)) AS own"),
-        ),
-        "archive-stubs",
-    )
-    responses = stubs.where("is_full AND site <> '' AND date IS NOT NULL")
-    agree = "coalesce(tag = original.tag, modified = original.modified)"
-    matched = stored(
-        _latest_earlier(responses, stubs.where("NOT is_full")).selectExpr(
-            "*",
-            f"""CASE WHEN original IS NULL THEN 'no_original' WHEN {agree} THEN 'validated'
-                WHEN NOT {agree} THEN 'mismatch' ELSE 'unvalidated' END AS outcome""",
-            """if(outcome IN ('validated', 'unvalidated'),
-                struct(original.date AS date, original.identity AS identity), NULL) AS source""",
-            "monotonically_increasing_id() AS lot",
-        ),
-        "revisit-matches",
-    )
-    bodies = (
-        records.where(_IS_FULL)
-        .selectExpr("struct(date, identity) AS source", "struct(headers, payload) AS body")
-        .join(matched.select("source").distinct(), "source", "left_semi")
-        .dropDuplicates(["source"])
-    )
-    named_by_connection = (
-        "flatten(transform(filter(own.headers, h -> lower(h.name) = 'connection'),"
-        r" h -> split(lower(trim(coalesce(h.value, ''))), r'\s*,\s*')))"
-    )
-    fixed = f"concat(array{FIXED_HEADERS}, {named_by_connection})"
-    superseded = "exists(updates, u -> lower(u.name) = lower(h.name))"
+    captures = _captures(records)
+    bodies = captures.where("is_full").selectExpr("row AS source", "struct(headers, payload) AS body")
+    revisits = salted_lookup(stored(_matched(captures), "revisits"), bodies, "source", "row")
+    named_by_connection = r"""flatten(transform(
+        filter(headers, h -> lower(h.name) = 'connection' AND h.value IS NOT NULL),
+        h -> split(lower(trim(h.value)), r'\s*,\s*')))"""
+    updates = "filter(headers, h -> NOT array_contains(fixed, lower(h.name)))"
+    unchanged = "filter(body.headers, h -> NOT exists(updates, u -> lower(u.name) = lower(h.name)))"
     return (
-        salted_lookup(matched, bodies, "source", "lot")
-        .withColumn("fixed", F.expr(fixed))
-        .withColumn("updates", F.expr("filter(own.headers, h -> !array_contains(fixed, lower(h.name)))"))
+        revisits.withColumn("fixed", F.expr(f"concat(array{FIXED_HEADERS}, {named_by_connection})"))
+        .withColumn("updates", F.expr(updates))
         .selectExpr(
             "record_id",
-            "own.url AS url",
+            "url",
             "nullif(site, '') AS canonical_url",
             "date",
             "outcome",
             "original.record_id AS original_id",
             "original.date AS original_date",
             "if(body IS NULL, status, 200) AS status",
-            f"coalesce(concat(filter(body.headers, h -> !{superseded}), updates), own.headers) headers",
+            f"coalesce(concat({unchanged}, updates), headers) AS headers",
             "body.payload AS payload",
         )
     )

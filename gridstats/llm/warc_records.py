@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from gridstats.llm.frames import BLOCK_BYTES, Batches, column, open_uri
 from gridstats.operators.joins import shuffle_partitions
+from gridstats.operators.relational import one_row_each
 
 _LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})\s*$", re.IGNORECASE | re.MULTILINE)
-_HEADER_LINE = r"r'(?m)^[!-9;-~]+:[^\r\n]*'"
+_HEADER_LINE = r"r'\n([!-9;-~]+:[^\r\n]*)'"
 _FOLD = r"r'\r?\n[ \t]+'"
 
 
@@ -74,13 +75,24 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return spread.mapInArrow(task, "file STRING, record BINARY")
 
 
-def _head(message: str, end: str) -> str:
-    """The text of a message's header lines, each unfolded to one line."""
-    return f"regexp_replace(make_valid_utf8(string(substring({message}, 1, {end}))), {_FOLD}, ' ')"
+def _computed_once(rows: DataFrame, **values: str) -> DataFrame:
+    """Select named SQL expressions that the optimiser does not copy into later filters."""
+    return rows.selectExpr(one_row_each([values]))
+
+
+def _end_of_head(message: str) -> str:
+    """The number of bytes before the first blank line. In Latin-1, each byte is one character."""
+    found = rf"instr(decode({message}, 'ISO-8859-1'), '\r\n\r\n')"
+    return f"pmod({found} - 1, length({message}) + 1)"
+
+
+def _head(message: str) -> str:
+    """The text of a message up to the column `end`, with each header unfolded to one line."""
+    return f"regexp_replace(make_valid_utf8(string(substring({message}, 1, end))), {_FOLD}, ' ')"
 
 
 def _field(name: str) -> str:
-    return rf"nullif(regexp_extract(head, r'(?im)^{name}:[ \t]*<?(.*?)>?[ \t]*$'), '')"
+    return rf"regexp_extract(head, r'(?i)\n{name}:[ \t]*<?([^\r\n]*[^\s>])')"
 
 
 def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
@@ -90,36 +102,34 @@ def parse_records(rows: DataFrame, record: str = "record") -> DataFrame:
     `headers` (`name, value` in their order, names in lower case) and the binary `payload`. What a
     record lacks or garbles is null. A block that is no HTTP response is all payload.
     """
-
-    def end_of_head(message: str) -> str:
-        # Latin-1 has one character per byte, so a position in that text is one in the bytes.
-        found = rf"instr(decode({message}, 'ISO-8859-1'), '\r\n\r\n')"
-        return f"coalesce(nullif({found}, 0) - 1, length({message}))"
-
+    records = rows.select(column(record).cast("binary").alias("record"))
+    records = records.selectExpr("record", f"{_end_of_head('record')} AS end")
+    parts = records.selectExpr(f"{_head('record')} AS head", "substring(record, end + 5) AS rest")
+    size = f"coalesce(try_cast({_field('Content-Length')} AS INT), length(rest))"
+    blocks = parts.selectExpr("head", f"substring(rest, 1, {size}) AS block").selectExpr(
+        "*", f"if(startswith(block, binary('HTTP/')), {_end_of_head('block')}, NULL) AS end"
+    )
+    fields = _computed_once(
+        blocks,
+        record_id=_field("WARC-Record-ID"),
+        warc_type=f"lower({_field('WARC-Type')})",
+        url=_field("WARC-Target-URI"),
+        date=f"try_cast({_field('WARC-Date')} AS TIMESTAMP)",
+        profile=_field("WARC-Profile"),
+        truncated=f"{_field('WARC-Truncated')} <> ''",
+        http=_head("block"),
+        payload="substring(block, coalesce(end + 5, 1))",
+    )
     header = (
         "named_struct('name', lower(substring_index(line, ':', 1)), "
         r"'value', btrim(substring(line, instr(line, ':') + 1), ' \t'))"
     )
-    return (
-        rows.select(column(record).cast("binary").alias("record"))
-        .withColumn("end", F.expr(end_of_head("record")))
-        .selectExpr(f"{_head('record', 'end')} AS head", "substring(record, end + 5) AS rest")
-        .selectExpr(
-            "head",
-            f"substring(rest, 1, coalesce(try_cast({_field('Content-Length')} AS INT), length(rest)))"
-            " AS block",
-        )
-        .withColumn("end", F.expr(f"if(substring(block, 1, 5) = binary('HTTP/'), {end_of_head('block')}, NULL)"))
-        .selectExpr("head", f"{_head('block', 'end')} AS http", "substring(block, coalesce(end + 5, 1)) AS payload")
-        .selectExpr(
-            f"{_field('WARC-Record-ID')} AS record_id",
-            f"lower({_field('WARC-Type')}) AS warc_type",
-            f"{_field('WARC-Target-URI')} AS url",
-            f"try_cast({_field('WARC-Date')} AS TIMESTAMP) AS date",
-            f"{_field('WARC-Profile')} AS profile",
-            f"{_field('WARC-Truncated')} IS NOT NULL AS truncated",
-            r"try_cast(regexp_extract(http, r'^HTTP/\S+ +(\d{3})') AS INT) AS status",
-            f"transform(regexp_extract_all(http, {_HEADER_LINE}, 0), line -> {header}) AS headers",
-            "payload",
-        )
+    return fields.selectExpr(
+        *(f"nullif({name}, '') AS {name}" for name in ("record_id", "warc_type", "url")),
+        "date",
+        "nullif(profile, '') AS profile",
+        "truncated",
+        r"try_cast(regexp_extract(http, r'^HTTP/\S+ +(\d{3})') AS INT) AS status",
+        f"transform(regexp_extract_all(http, {_HEADER_LINE}), line -> {header}) AS headers",
+        "payload",
     )
