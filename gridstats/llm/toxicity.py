@@ -5,8 +5,10 @@ share, the class prior, so the risk on harmless texts is that on unlabelled text
 times that on confirmed ones. A model that overfits drives this estimate below zero; training then
 pushes it back up instead of following it.
 
-The model is linear in the presence of words and word beginnings. Its weights are sparse and never
-negative, so harmless text around an insult, however long, neither hides it nor adds to it.
+Two classifiers are trained on the presence of words and word beginnings, and either can flag a text.
+One adds up odds, so each feature must convict by itself and a single insult is enough. The other
+adds up log-odds, so weak hints combine. Weights are sparse and never negative, so harmless text
+around an insult, however long, does not hide it.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from gridstats.llm.ragged import LETTERS_AND_DIGITS, Ragged, count_pairs, offset
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 # A feature is considered if it is this many standard errors more common in confirmed texts.
 MIN_EXCESS = 2.5
-TRAINING_STEPS = 600
+TRAINING_STEPS = 400
 # The cost of one unit of weight, in misjudged confirmed texts.
 WEIGHT_COST = 0.1
 
@@ -72,41 +74,67 @@ def features_in(texts: Ragged, known: np.ndarray | None = None) -> tuple[np.ndar
     return known, Ragged(places, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
 
+@dataclass
+class Classifier:
+    weights: np.ndarray
+    bias: float
+    adds_odds: bool
+
+    def evidence(self, present: Ragged) -> np.ndarray:
+        """What each set of features adds to the log-odds."""
+        terms = np.expm1(self.weights) if self.adds_odds else self.weights
+        totals = Ragged(terms[present.values], present.offsets).sums()
+        return np.log1p(totals) if self.adds_odds else totals
+
+    def predict(self, present: Ragged) -> np.ndarray:
+        return sigmoid(self.bias + self.evidence(present))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     features: np.ndarray
-    weights: np.ndarray
-    bias: float
+    classifiers: Sequence[Classifier]
 
     def predict(self, texts: Ragged) -> np.ndarray:
         _, present = features_in(texts, self.features)
-        return sigmoid(self.bias + Ragged(self.weights[present.values], present.offsets).sums())
+        return 1 - np.prod([1 - each.predict(present) for each in self.classifiers], axis=0)
+
+
+def _untrained(prior: float, features: int, adds_odds: bool = False) -> Classifier:
+    prior = min(max(prior, 1e-12), 1 - 1e-12)
+    return Classifier(np.zeros(features), math.log(prior / (1 - prior)), adds_odds)
 
 
 def minimise_risk(
-    present: Ragged, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, features: int
-) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk under the sigmoid loss.
+    present: Ragged,
+    confirmed: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    features: int,
+    adds_odds: bool,
+) -> Classifier:
+    """The classifier that minimises the non-negative risk under the sigmoid loss.
 
     Each row of `present` is a set of features; `confirmed` and `unlabelled` count its texts.
     """
     toxic_mass, all_mass = prior * confirmed / confirmed.sum(), unlabelled / unlabelled.sum()
     cost, rows = WEIGHT_COST * prior / confirmed.sum(), present.owners()
-    weights, momentum = np.zeros(features), np.zeros(features + 1)
-    bias = math.log(prior / (1 - prior))
+    model, momentum = _untrained(prior, features, adds_odds), np.zeros(features + 1)
     for step in range(TRAINING_STEPS):
-        scores = sigmoid(bias + np.bincount(rows, weights[present.values], len(present)))
+        evidence = model.evidence(present)
+        scores = sigmoid(model.bias + evidence)
         harmless_risk = (all_mass - toxic_mass) @ scores
         pull = all_mass - 2 * toxic_mass if harmless_risk >= 0 else toxic_mass - all_mass
         slopes = pull * scores * (1 - scores)
-        gradient = np.bincount(present.values, slopes[rows], features) + cost
-        gradient[(weights == 0) & (gradient > 0)] = 0
+        shares = np.exp(model.weights[present.values] - evidence[rows]) if adds_odds else 1
+        gradient = np.bincount(present.values, slopes[rows] * shares, features) + cost
+        gradient[(model.weights == 0) & (gradient > 0)] = 0
         # The sigmoid loss flattens out, so steps are scaled by the steepest slope that is left.
         direction = gradient / max(np.abs(gradient).max(initial=0), 10 * cost)
         momentum = 0.8 * momentum + 0.2 * np.append(direction, 0.02 * np.sign(slopes.sum()))
         move = (1 - step / TRAINING_STEPS) * momentum
-        weights, bias = np.maximum(weights - move[:-1], 0), bias - move[-1]
-    return weights, float(bias)
+        model.weights, model.bias = np.maximum(model.weights - move[:-1], 0), model.bias - move[-1]
+    return model
 
 
 def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, limit: int) -> np.ndarray:
@@ -158,8 +186,7 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share from 0 to 1")
-    bounded = min(max(prior, 1e-12), 1 - 1e-12)
-    constant = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), math.log(bounded / (1 - bounded)))
+    constant = ToxicityModel(np.zeros(0, np.int64), [_untrained(prior, 0)])
     texts = documents.select(column(key).alias("id"), column(text).cast("string").alias("text"))
     ids = texts.select("id").where("id IS NOT NULL")
     toxic_ids = confirmed.select(column(key).alias("id")).distinct().join(ids, "id", "left_semi")
@@ -195,9 +222,9 @@ def train_toxicity(
         .sort_by("order")
     )
     present = Ragged.from_lists(patterns["present"].combine_chunks())
-    counts = (patterns[role].to_numpy() for role in ("confirmed", "unlabelled"))
-    weights, bias = minimise_risk(present, *counts, prior, len(features))
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    counts = [patterns[role].to_numpy() for role in ("confirmed", "unlabelled")]
+    fitted = [minimise_risk(present, *counts, prior, len(features), odds) for odds in (True, False)]
+    return ToxicityModel(features, fitted)
 
 
 def score_toxicity(

@@ -16,7 +16,7 @@ from gridstats.llm.quality import (
     train_quality,
 )
 from gridstats.llm.ragged import Ragged
-from gridstats.llm.toxicity import minimise_risk, score_toxicity, sigmoid, train_toxicity
+from gridstats.llm.toxicity import minimise_risk, score_toxicity, train_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents_of, prose, rows_of, with_clashing_columns
 
 INSULTS = ["blorg", "Znarf", "grubbik", "grubbon", "grubbat"]
@@ -73,15 +73,16 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT, LONG_TEXT + " BLORG!"]), (None, ""), (0, None)]
     scores = scores_of(score_toxicity(with_clashing_columns(rows_of(spark, rows)), toxicity_model))
     assert len(scores) == len(rows) and scores[-1] > 0.7
-    assert np.allclose(scores[:-1], sigmoid(toxicity_model.bias))
+    assert np.allclose(scores[:-1], scores[0]) and scores[0] < 0.1
 
 
-def test_the_risk_on_harmless_texts_is_not_driven_below_zero():
+@pytest.mark.parametrize("adds_odds", [True, False])
+def test_the_risk_on_harmless_texts_is_not_driven_below_zero(adds_odds):
     # Each confirmed text has a feature of its own, which invites memorising them all.
     present = Ragged(np.arange(50), np.append(np.arange(51), 50))
     confirmed, unlabelled = np.append(np.ones(50), 0), np.append(np.zeros(50), 500)
-    weights, bias = minimise_risk(present, confirmed, unlabelled, 0.3, 50)
-    assert sigmoid(bias) - 0.3 * sigmoid(bias + weights).mean() > -0.02
+    scores = minimise_risk(present, confirmed, unlabelled, 0.3, 50, adds_odds).predict(present)
+    assert scores[-1] - 0.3 * scores[:-1].mean() > -0.02
 
 
 @pytest.mark.parametrize("texts", [[], ["some text"]])
