@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from gridstats.functions.geometry import BOUNDS
 from gridstats.operators.grid import Extent, make_rectangles
 from gridstats.operators.tiling import make_grid
+from gridstats.session import changed_settings
 from gridstats.sources import csv_files
 from gridstats.sources.database import embedded_database
 from gridstats.sources.matrix_files import read_matrix_rows, write_matrix_rows
@@ -41,16 +42,28 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     assert rows[1:] == [(2, 'a "b", c', None, " 1 ", "2"), (None, "a", None, None, None)]
 
 
-@pytest.mark.parametrize(("lines_per_file", "files"), [(1000, 2), (10, 4)])
-def test_long_deliveries_continue_in_further_files(spark, tmp_path, lines_per_file, files):
-    lines = [(1, no, f"{no},a,b,1,2") for no in range(25, -1, -1)] + [(2, 0, "header only")]
+def test_each_delivery_is_one_file_of_its_own_lines(spark, tmp_path):
+    numbers = (0, 1, 2_000_000, 10**12)
+    files = [[f"{no},a,b,1,2" for no in numbers], ["header only"], ["", "7,a,b,1,2"]]
+    lines = [(file, *line) for file, texts in enumerate(files) for line in zip(numbers, texts)]
+    stored = table(spark, schema_of("geocode_lines"), [*lines[::-1], (3, 1, "8,a,b,1,2")])
     folder = tmp_path / "deliveries"
-    stored = table(spark, schema_of("geocode_lines"), lines)
-    csv_files.write_deliveries(stored, str(folder), lines_per_file)
+    csv_files.write_deliveries(stored, str(folder))
     written = [file.read_text().splitlines() for file in sorted(folder.rglob("*.txt"))]
-    assert [text[0] for text in written] == [",".join(csv_files.ADDRESS_HEADER)] * files
-    assert [line for text in written for line in text[1:]] == [row[2] for row in lines[24::-1]]
-    assert csv_files.read_points_csv(spark, str(folder)).count() == 25
+    assert written == [*files, [",".join(csv_files.ADDRESS_HEADER), "8,a,b,1,2"]]
+    ids = csv_files.read_points_csv(spark, str(folder)).select("id")
+    assert_same_rows(ids, list(zip([*numbers[1:], 7, 8])))
+
+
+def test_only_the_header_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    escapes = '\\"' * 200_000
+    blank_rows = ["\t", " \t ", "\x1a", "header"]
+    wide = ["5,a,b,1,2" + "," * 1_100_000, f'6,"{escapes}"']
+    (tmp_path / "delivery.csv").write_text("\n".join(["header", "", *wide, "   ", *blank_rows]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        rows = rows_of(csv_files.read_points_csv(spark, str(tmp_path)))
+    expected = [(5, "a", "b", "1", "2"), (6, '"' * 200_000, None, None, None)]
+    assert_same_rows(rows, expected + [(None,) * 5] * len(blank_rows))
 
 
 def test_unusable_lines_are_told_apart(spark):
@@ -58,7 +71,7 @@ def test_unusable_lines_are_told_apart(spark):
         '1,"a, \\"b\\"",,1.5, 2 ': None,
         "1,a,b,1,2,": "field_count",
         "1,a,b,1": "field_count",
-        "," * 50_000: "field_count",
+        "1,a,b,1,2" + "," * 1_100_000: "field_count",
         "": "field_count",
         "№1,a,b,1,2": "bad_id",
         "1,a,b,,2": "bad_coordinates",
