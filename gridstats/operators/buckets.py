@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import BOUNDS, POINT
 from gridstats.functions.numbers import double, doubles
 from gridstats.operators.grid import SIZE_CODE, Grid, SizeClass
-from gridstats.operators.joins import fits_broadcast, salted_join, sized
-from gridstats.operators.relational import one_row_each
+from gridstats.operators.joins import fits_broadcast, prepare_salting, salted_join, sized
+from gridstats.operators.relational import one_row_each, union_all
 
 # Widens every search by more than the rounding error of a coordinate.
 SLACK = 1e-9
@@ -99,7 +99,11 @@ def _bucket_key(*indices: str) -> str:
         f"shiftleft(bigint({index}) & {(1 << bits) - 1}L, {place * bits})"
         for place, index in enumerate(reversed(indices))
     )
-    return f"{' | '.join(fields)} AS _bucket"
+    return f"({' | '.join(fields)})"
+
+
+def _bucket_column(*indices: str) -> str:
+    return f"{_bucket_key(*indices)} AS _bucket"
 
 
 def _cover(cells: DataFrame, margin: float) -> DataFrame:
@@ -112,7 +116,7 @@ def _cover(cells: DataFrame, margin: float) -> DataFrame:
         .selectExpr("*", f"posexplode({rows}) AS (_step_y, _y)")
         .selectExpr(
             "* EXCEPT (_layer, _side_x, _side_y, _step_x, _step_y, _x, _y)",
-            _bucket_key("_layer", "_x", "_y"),
+            _bucket_column("_layer", "_x", "_y"),
             "IF(_step_x = 0, 1, 0) + IF(_step_y = 0, 2, 0) AS _first",
         )
     )
@@ -124,22 +128,47 @@ def _margin(reach: float) -> float:
     return reach + SLACK if reach else 0.0
 
 
+def _shuffled_layers(grid: Grid, layers: Sequence[Layer], margin: float) -> list[int]:
+    """The numbers of the layers that are left once the smallest have filled the broadcast limit."""
+    filed = grid.cells.selectExpr("*", "0L AS _bucket")
+    left, copies = sorted(range(len(layers)), key=lambda n: _max_copies([layers[n]], margin)), 0
+    while left and fits_broadcast(filed, copies := copies + _max_copies([layers[left[0]]], margin)):
+        del left[0]
+    return left
+
+
+def shuffles_points(grid: Grid) -> bool:
+    """Whether a containment join with this grid has to move the points."""
+    return bool(_shuffled_layers(grid, plan_layers(grid, 0.0, stretch=1), 0.0))
+
+
 def point_cell_candidates(points: DataFrame, grid: Grid, reach: float = 0.0) -> DataFrame:
-    """Pair points with the cells that may lie within `reach`, giving the columns of both."""
+    """Pair points with the cells that may lie within `reach`, giving the columns of both.
+
+    Small layers, such as that of a few outsize cells, are broadcast. Points are shuffled only for a
+    layer that is too large for that.
+    """
     margin = _margin(reach)
     layers = plan_layers(grid, margin, stretch=1)
-    filed = _cover(_in_own_layer(grid.cells, layers), margin).drop("_first")
-    every_layer = one_row_each(
-        {"_layer": index, "_side_x": double(layer.side_x), "_side_y": double(layer.side_y)}
-        for index, layer in enumerate(layers)
-    )
-    probes = points.selectExpr("*", every_layer).selectExpr(
-        "* EXCEPT (_layer, _side_x, _side_y)",
-        _bucket_key("_layer", "floor(x / _side_x)", "floor(y / _side_y)"),
-    )
-    if fits_broadcast(filed, _max_copies(layers, margin)):
-        return probes.join(filed.hint("broadcast"), "_bucket").drop("_bucket")
-    return salted_join(probes, filed, "_bucket").drop("_bucket")
+    layered = _in_own_layer(grid.cells, layers)
+    keys = [
+        _bucket_key(str(n), f"floor(x / {double(at.side_x)})", f"floor(y / {double(at.side_y)})")
+        for n, at in enumerate(layers)
+    ]
+
+    def sides(rows: DataFrame, numbers: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        buckets = f"explode(array({', '.join(keys[n] for n in numbers)})) AS _bucket"
+        filed = _cover(layered.where(F.col("_layer").isin(numbers)), margin)
+        return rows.selectExpr("*", buckets), filed.drop("_first")
+
+    found, shuffled = [], _shuffled_layers(grid, layers, margin)
+    if shuffled:
+        points, pieces = prepare_salting(points, [keys[n] for n in shuffled])
+        found.append(salted_join(*sides(points, shuffled), "_bucket", pieces))
+    if small := [n for n in range(len(layers)) if n not in shuffled]:
+        probes, filed = sides(points.drop("_lot"), small)
+        found.append(probes.join(filed.hint("broadcast"), "_bucket"))
+    return union_all(found).drop("_bucket")
 
 
 def cell_cell_candidates(grid: Grid, others: DataFrame, reach: float) -> DataFrame:
@@ -185,11 +214,11 @@ def point_point_candidates(
     """
     margin = max(_margin(reach), SLACK)
     side, pad = double(stretch * margin), double(margin)
-    homes = points.selectExpr("*", _bucket_key(*(f"floor(({axis}) / {side})" for axis in axes)))
+    homes = points.selectExpr("*", _bucket_column(*(f"floor(({axis}) / {side})" for axis in axes)))
     indices = [f"_index_{number}" for number in range(len(axes))]
     for axis, index in zip(axes, indices):
         span = f"sequence(floor((({axis}) - {pad}) / {side}), floor((({axis}) + {pad}) / {side}))"
         others = others.selectExpr("*", f"explode({span}) AS {index}")
-    others = others.selectExpr(f"* EXCEPT ({', '.join(indices)})", _bucket_key(*indices))
+    others = others.selectExpr(f"* EXCEPT ({', '.join(indices)})", _bucket_column(*indices))
     copies = (math.ceil(2 / stretch) + 1) ** len(axes)
     return homes.alias("a").join(sized(others, max_others * copies).alias("b"), "_bucket")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridstats.functions.geometry import BOUNDS, DISTANCE_TOLERANCE, POINT, Box, gap
 from gridstats.functions.numbers import double
-from gridstats.operators.buckets import point_cell_candidates
+from gridstats.operators.buckets import point_cell_candidates, shuffles_points
 from gridstats.operators.grid import Grid
 from gridstats.operators.joins import reshuffled, sized
 from gridstats.operators.relational import summarise
@@ -66,14 +66,18 @@ def outline_totals(
     boundary: str = "half_open",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Totals per distinct rectangle with points, and per group of the SQL expressions `by`.
+    """Totals per distinct rectangle with points, and per group of the columns `by`.
 
-    `measures` maps each new column to the SQL expression that it adds up. Totals are formed inside
-    the join's tasks, so the matches are never shuffled.
+    `measures` maps each new column to the SQL expression over a point that it adds up. Totals are
+    formed inside the join's tasks, so the matches are never shuffled. If the points have to be, those
+    on one spot are merged first.
     """
-    matches = points_in_cells(points, grid.outlines(), boundary)
-    totals = (f"sum({amount}) AS `{name}`" for name, amount in measures.items())
-    return summarise(matches, [*BOUNDS, *by], *totals)
+    outlines = grid.outlines()
+    totals = [f"sum({amount}) AS `{name}`" for name, amount in measures.items()]
+    if shuffles_points(outlines):
+        points = summarise(points, [*POINT, *by], *totals)
+        totals = [f"sum(`{name}`) AS `{name}`" for name in measures]
+    return summarise(points_in_cells(points, outlines, boundary), [*BOUNDS, *by], *totals)
 
 
 def cell_counts(

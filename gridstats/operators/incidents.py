@@ -1,8 +1,8 @@
 """From cards, category tables and geocodes to located incidents.
 
 A card has a unique `id`. A category table lists `cardid` once per accident, offender or injured
-person, and a card can have several geocodes, so a full join multiplies rows. Counting jobs avoid
-that product: they carry the number of listings as a weight.
+person, and a card can have several geocodes, so a full join multiplies rows. Jobs avoid that
+product: they carry the number of listings as a weight, and those that list rows repeat them last.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import POINT
 from gridstats.functions.numbers import as_double, coordinate, is_coordinate
 from gridstats.functions.times import midnight
-from gridstats.operators.joins import lookup_join, reshuffled
+from gridstats.operators.joins import busy_keys, lookup_join, reshuffled, sized
 from gridstats.operators.relational import summarise, union_all
 
 
@@ -59,12 +59,18 @@ def weighted_points(
     categories: Mapping[str, DataFrame],
     keep_unlisted: bool = False,
 ) -> DataFrame:
-    """One row per card and usable geocode: the card's columns, `x`, `y` and its listing counts.
+    """One row per card and usable geocode: its fixed-width columns, `x`, `y` and listing counts.
 
-    With `keep_unlisted`, cards in no category stay, and their counts are null.
+    With `keep_unlisted`, cards in no category stay, and their counts are null. Each table is
+    shuffled once. The geocodes of the few busy ids go apart, and fetch their cards where they lie.
     """
     listed = cards.join(listing_counts(categories), "id", "left" if keep_unlisted else "inner")
-    return join_geocodes(geocode_points(geocodes), listed)
+    points = geocode_points(geocodes)
+    if not (busy := busy_keys(geocodes, "id")):
+        return points.join(listed, "id")
+    is_busy = F.col("id").isin(busy)
+    apart = join_geocodes(points.where(is_busy), sized(listed.where(is_busy), len(busy)))
+    return points.where(~is_busy).join(listed, "id").union(apart)
 
 
 def distinct_locations(points: DataFrame, weights: Sequence[str] = ("weight",)) -> DataFrame:
@@ -72,9 +78,9 @@ def distinct_locations(points: DataFrame, weights: Sequence[str] = ("weight",))
     return summarise(points, POINT, *(f"sum({weight}) AS {weight}" for weight in weights))
 
 
-def join_category(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Repeat each row once per listing of its `id`."""
-    return reshuffled(rows, "id").join(members.selectExpr("cardid AS id"), "id")
+def join_category(cards: DataFrame, members: DataFrame) -> DataFrame:
+    """The listed cards, with their number of listings as `weight`; `repeat_rows` spells them out."""
+    return cards.join(listing_counts({"weight": members}), "id")
 
 
 def semi_join_category(cards: DataFrame, members: DataFrame) -> DataFrame:

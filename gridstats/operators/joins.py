@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from gridstats.workspace import checkpoint_counted, checkpoint_measured
 
 BYTES_PER_FIELD = 8
+BYTES_PER_LABEL = 128
 BYTES_PER_ROW_HEADER = 16
 
 # A busy key is cut into pieces of a quarter of a fair partition.
 PIECES_PER_PARTITION = 4
-MAX_BUSY_KEYS = 1000
+# Spark's sketch of frequent keys has room for this many, and by default for the second number.
+MAX_SKETCH_KEYS = 1_000_000
+MIN_SKETCH_KEYS = 10_000
+REPEATS_PER_CHUNK = 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,10 +35,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def _bytes_of(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return BYTES_PER_ROW_HEADER + sum(_bytes_of(field.dataType) for field in kind)
+    return BYTES_PER_LABEL if isinstance(kind, StringType) else BYTES_PER_FIELD
+
+
 def fits_broadcast(side: DataFrame, max_rows: int) -> bool:
-    """Whether `max_rows` rows of these fixed-width columns are within the session's limit."""
-    row_bytes = BYTES_PER_ROW_HEADER + BYTES_PER_FIELD * len(side.columns)
-    return max_rows * row_bytes <= broadcast_limit(side.sparkSession)
+    """Whether `max_rows` rows are within the session's limit.
+
+    The columns must be of fixed width, short labels that the library made, or structs of these.
+    """
+    return max_rows * _bytes_of(side.schema) <= broadcast_limit(side.sparkSession)
 
 
 def sized(side: DataFrame, max_rows: int) -> DataFrame:
@@ -44,30 +57,59 @@ def sized(side: DataFrame, max_rows: int) -> DataFrame:
     return side.hint("broadcast" if fits_broadcast(side, max_rows) else "merge")
 
 
-def salted_join(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """A sort-merge join on a BIGINT `key`, in which the busiest keys of `many` are salted.
+def _busiest(spark: SparkSession, key: str) -> str:
+    """An aggregate that lists every key with more than a piece of the rows, and some others."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    tracked = min(max(8 * pieces, MIN_SKETCH_KEYS), MAX_SKETCH_KEYS)
+    return f"approx_top_k({key}, {min(pieces, tracked)}, {tracked})"
+
+
+def _pieces(spark: SparkSession, busiest: Sequence[tuple], row_count: int) -> dict[int, int]:
+    piece = max(row_count / shuffle_partitions(spark) / PIECES_PER_PARTITION, 1)
+    busy = ((key, rows) for key, rows in busiest if key is not None and rows > piece)
+    return {key: math.ceil(rows / piece) for key, rows in busy}
+
 
-    They are found by a sketch while `many` is checkpointed, which also fixes each row's salt for
-    tasks that have to run again. Only the rows of `few` with such a key are copied.
+def busy_keys(rows: DataFrame, key: str) -> list[int]:
+    """The values of a BIGINT `key` that would make one task much longer than the others."""
+    spark = rows.sparkSession
+    return sorted(_pieces(spark, *rows.selectExpr(_busiest(spark, key), "count(*)").first()))
+
+
+def prepare_salting(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[int, int]]:
+    """Checkpoint `rows`, and tell into how many pieces to cut each busy value of the BIGINT `keys`.
+
+    The column `_lot` is added, which fixes each row's salt for tasks that have to run again.
     """
-    many = many.where(f"{key} IS NOT NULL")
-    many, seen = checkpoint_measured(
-        many.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _lot"),
+    spark = rows.sparkSession
+    rows, seen = checkpoint_measured(
+        rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _lot"),
         "count(*) AS row_count",
-        f"approx_top_k({key}, {MAX_BUSY_KEYS}) AS busiest",
+        *(f"{_busiest(spark, key)} AS busiest_{index}" for index, key in enumerate(keys)),
     )
-    fair_share = seen["row_count"] / shuffle_partitions(many.sparkSession)
-    piece = max(fair_share / PIECES_PER_PARTITION, 1)
-    busy = {f"{item}L": math.ceil(rows / piece) for item, rows in seen["busiest"] if rows > piece}
+    busiest = [entry for index in range(len(keys)) for entry in seen[f"busiest_{index}"]]
+    return rows, _pieces(spark, busiest, seen["row_count"])
+
+
+def salted_join(many: DataFrame, few: DataFrame, key: str, pieces: Mapping[int, int]) -> DataFrame:
+    """A sort-merge join of rows from `prepare_salting`. Only rows of `few` with a busy key are copied."""
     salts = "1"
-    if busy:
-        lookup = ", ".join(f"{item}, {pieces}" for item, pieces in busy.items())
-        salts = f"IF({key} IN ({', '.join(busy)}), map({lookup})[{key}], 1)"
+    if pieces:
+        lookup = ", ".join(f"{item}L, {count}" for item, count in pieces.items())
+        salts = f"IF({key} IN ({', '.join(f'{item}L' for item in pieces)}), map({lookup})[{key}], 1)"
     many = many.selectExpr("* EXCEPT (_lot)", f"int(pmod(_lot, {salts})) AS _salt")
     few = few.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return many.join(few.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def repeat_rows(rows: DataFrame, weight: str = "weight") -> DataFrame:
+    """Replace the positive column `weight` by that many copies of each row, spread over all tasks."""
+    firsts = f"explode(sequence(0L, {weight} - 1, {REPEATS_PER_CHUNK})) AS _first"
+    chunks = rows.selectExpr("*", firsts).repartition(shuffle_partitions(rows.sparkSession))
+    copies = f"explode(array_repeat(0, int(least({weight} - _first, {REPEATS_PER_CHUNK})))) AS _copy"
+    return chunks.selectExpr("*", copies).drop(weight, "_first", "_copy")
+
+
 def reshuffled(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, but with Spark made to forget that they are already partitioned by `key`.
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.operators.containment import counted_grid, counted_grid_per_period
+from gridstats.operators.containment import counted_grid, counted_grid_per_period, points_in_cells
 from gridstats.operators.grid import RAW_BOUNDS, Grid, make_rectangles
-from gridstats.operators.incidents import weighted_points
+from gridstats.operators.incidents import geocode_points, join_geocodes, listing_counts, weighted_points
 from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
 from gridstats.operators.weights import by_contiguity
 from gridstats.sources.csv_files import write_cells_csv, write_points_csv
 from gridstats.sources.stored_table import StoredTable
 from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables, TableSource
-from gridstats.workspace import scratch_folder
+from gridstats.workspace import checkpoint_measured, scratch_folder
+
+log = logging.getLogger(__name__)
 
 # The city whose name the daily series looks for in addresses.
 CITY = "Казань"
@@ -57,6 +60,26 @@ def category_points(
     return weighted_points(tables["cards"].select("id"), tables["geocodes"], members, keep_unlisted)
 
 
+def reported_points(joined: DataFrame) -> DataFrame:
+    """The weighted rows that have both coordinates. Logs how many they are, and of how many."""
+    joined, counts = checkpoint_measured(
+        joined,
+        "coalesce(sum(weight), 0) AS joined",
+        "coalesce(sum(IF(x + y IS NULL, 0, weight)), 0) AS points",
+    )
+    log.info("joined rows: %(joined)d, points: %(points)d", counts)
+    return joined.where("x + y IS NOT NULL")
+
+
+def cards_in_cells(tables: TableSource, grid: Grid, category: str, boundary: str) -> DataFrame:
+    """Each cell beside every point that it holds, with the card's details and `weight`."""
+    listings = listing_counts({"weight": category_members(tables, category)})
+    points = join_geocodes(geocode_points(tables["geocodes"]), listings)
+    # The cards' long texts are joined last, so they stay out of the spatial join.
+    details = tables["cards"].select("id", *CARD_DETAILS)
+    return join_geocodes(points_in_cells(points, grid, boundary), details)
+
+
 def incident_counts(
     spark: SparkSession, data_dir: str, category: str = "accident", grid: str = AREA_GRID
 ) -> Grid:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS, legacy_centre
 from gridstats.functions.times import day_number
 from gridstats.operators import containment, legacy_index
-from gridstats.operators.incidents import geocode_points, join_category, join_geocodes
+from gridstats.operators.incidents import distinct_locations, geocode_points, join_geocodes
 from gridstats.operators.joins import lookup_join
 from gridstats.operators.local_statistics import smoothed_counts
 from gridstats.operators.ordering import preview
@@ -17,7 +17,7 @@ from gridstats.operators.time_series import HORIZON_DAYS, surges
 from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import (
     CARD_DETAILS,
-    category_members,
+    cards_in_cells,
     category_points,
     incident_counts,
     incident_points,
@@ -36,13 +36,11 @@ def cell_point_pairs(
 ) -> DataFrame:
     """Each cell, with its legacy centre, beside every incident strictly inside it."""
     tables = ParquetTables(spark, data_dir)
-    points = join_category(geocode_points(tables["geocodes"]), category_members(tables, category))
-    centre = legacy_centre()
-    matches = containment.points_in_cells(points, load_grid(tables), legacy_index.BOUNDARY)
-    matches = matches.selectExpr(
-        "cell_id", f"{centre.x} AS centre_x", f"{centre.y} AS centre_y", "x", "y", "id"
+    matches = cards_in_cells(tables, load_grid(tables), category, legacy_index.BOUNDARY)
+    centre = [f"{value} AS centre_{axis}" for axis, value in legacy_centre()._asdict().items()]
+    return repeat_rows(
+        matches.selectExpr("cell_id", *centre, "x", "y", "id", *CARD_DETAILS, "weight")
     )
-    return join_geocodes(matches, tables["cards"]).select(*matches.columns, *CARD_DETAILS)
 
 
 def cell_category_counts(
@@ -66,8 +64,10 @@ def boundary_rule_counts(
         f"{rule}_count": f"IF({containment.holds_point(grid, rule)}, weight, 0)"
         for rule in containment.BOUNDARY_RULES
     }
-    counts = containment.cell_counts(incident_points(tables, category), grid, measures, "closed")
-    return counts.select("cell_id", *measures)
+    locations = distinct_locations(incident_points(tables, category))
+    matches = containment.points_in_cells(locations, grid.outlines(), "closed")
+    totals = summarise(matches, BOUNDS, *(f"sum({term}) {name}" for name, term in measures.items()))
+    return containment.spread_to_cells(grid, totals, list(measures)).select("cell_id", *measures)
 
 
 def accidents_near_cells(

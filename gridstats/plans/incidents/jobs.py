@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.functions.geometry import SEARCH_RADIUS
 from gridstats.operators import incidents
+from gridstats.operators.joins import repeat_rows
 from gridstats.operators.near_repeats import WINDOW_SECONDS, count_forerunners
-from gridstats.plans.common import CARD_DETAILS, CITY, category_members, output_table
+from gridstats.plans.common import CARD_DETAILS, CITY, category_members, output_table, reported_points
 from gridstats.sources.tables import ParquetTables
 
-log = logging.getLogger(__name__)
-
 
 def accident_points(
     spark: SparkSession, data_dir: str, *, category: str = "accident", out_dir: str | None = None
 ) -> DataFrame:
     """One point per listing and usable geocode of a card, stored as `<category>_points`."""
     tables = ParquetTables(spark, data_dir)
-    listed = incidents.join_category(tables["geocodes"], category_members(tables, category))
-    joined = incidents.join_geocodes(incidents.with_coordinates(listed), tables["cards"])
-    counts = Observation()
-    points = (
-        joined.select("id", "x", "y", *CARD_DETAILS)
-        .observe(counts, F.expr("count(*) AS joined"), F.expr("count(x + y) AS points"))
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
-    stored = output_table(spark, out_dir, f"{category}_points").replace(points)
-    log.info("joined rows: %(joined)d, points: %(points)d", counts.get)
-    return stored
+    listed = incidents.join_category(tables["cards"], category_members(tables, category))
+    joined = incidents.join_geocodes(incidents.with_coordinates(tables["geocodes"]), listed)
+    points = reported_points(joined.select("id", "x", "y", *CARD_DETAILS, "weight"))
+    return output_table(spark, out_dir, f"{category}_points").replace(repeat_rows(points))
 
 
 def geocodes_with_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from gridstats.operators.incidents import weighted_points
 from gridstats.operators.joins import broadcast_limit, join_totals
 from gridstats.operators.relational import summarise
 from gridstats.operators.weights import by_contiguity, by_rings
+from gridstats.plans.catalogue import all_jobs
 from gridstats.plans.common import incident_points, load_grid
 from gridstats.plans.incidents.jobs import daily_sufferer_counts
 from gridstats.session import changed_settings
 from gridstats.sources.database import embedded_database
 from gridstats.sources.tables import ParquetTables
-from tests.support import final_plan, grid_of, lattice, rows_of
+from tests.support import final_plan, grid_of, lattice, rows_of, write_tables
 
 SENSITIVE_TO_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,6 +88,42 @@ def test_an_id_with_a_third_of_all_rows_is_split_and_never_multiplied(spark):
     assert total.collect()[0][0] == 50_000**2 + 100_000
 
 
+def test_three_tables_are_joined_with_three_shuffles(spark, as_on_a_cluster, data_root):
+    points = incident_points(ParquetTables(spark, str(data_root / "sf0.001")))
+    assert final_plan(points).count("Exchange") == 3
+
+
+@pytest.mark.parametrize("job", ["accident_points", "cell_point_pairs", "sql_geometry_views"])
+def test_the_rows_of_a_much_listed_id_are_made_by_all_tasks(spark, tmp_path, job):
+    listings, geocodes = 3000, 100
+    folder = write_tables(
+        tmp_path,
+        cards=[(card, "", None, "", None, "") for card in range(100)],
+        card_accidents=zip([0] * listings + list(range(1, 100))),
+        geocodes=[(card, "", "", "0.5", "0.5") for card in [0] * geocodes + list(range(1, 100))],
+        grid_cells=[(1, "0", "1", "0", "1")],
+    )
+    task = "input_file_name()" if job == "accident_points" else "spark_partition_id()"
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        made = all_jobs()[job](spark, folder).selectExpr(f"{task} AS task")
+        sizes = [size for _, size in rows_of(made.groupBy("task").count())]
+    assert sum(sizes) == listings * geocodes + 99 + (job == "sql_geometry_views")
+    assert max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_outsize_cells_do_not_multiply_the_shuffled_points(spark):
+    outsize = [(0.0, 500.0, 0.0, 500.0), (0.0, 9000.0, 0.0, 0.5), (0.0, 0.5, 0.0, 9000.0)]
+    grid = grid_of(spark, lattice(40, 40) + outsize)
+    points = spark.range(4000).selectExpr("id / 100 AS x", "id / 100 AS y")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        matches = points_in_cells(points, grid)
+        plan = final_plan(matches)
+    assert len(matches.collect()) == 2 * 4000 + 2 * 50
+    assert sorted(re.findall(r"\w+Join\b", plan)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    shuffled_side = plan[plan.index("SortMergeJoin") : plan.index("BroadcastHashJoin")]
+    assert len(re.findall(r"FLOOR\(\(x#", shuffled_side)) == 1
+
+
 def test_a_bucket_with_a_third_of_all_points_is_split(spark):
     points = spark.range(0, 150_000, numPartitions=8).selectExpr(
         *(f"rand({seed}) * IF(id % 3 = 0, 1, 20) AS {axis}" for seed, axis in enumerate("xy")),
