@@ -20,7 +20,6 @@ from gridstats.workspace import checkpoint, checkpoint_measured
 
 BINS_PER_BOX_SIDE = 16
 TOLERANCE = 5e-4
-MAX_PASSES = 200
 CENTRE_SCHEMA = "centre_no INT, x DOUBLE, y DOUBLE, point_count BIGINT, squared_sum DOUBLE"
 
 Centres = Sequence[tuple[float, float]]
@@ -46,7 +45,10 @@ def _starting_centres(locations: DataFrame, box: dict[str, float], count: int) -
     bins = np.array(sorted(summary.collect()), dtype=np.float64)
     spots, weights = bins[:, 2:4], bins[:, 4]
     owner = (bins[:, :2] // BINS_PER_BOX_SIDE) @ [boxes_per_side, 1]
-    for _ in range(MAX_PASSES * count):
+    # Each step lowers the error, so only rounding can bring an assignment back.
+    tried = set()
+    while (state := hash(owner.tobytes())) not in tried:
+        tried.add(state)
         _, owner = np.unique(owner, return_inverse=True)
         mass = np.bincount(owner, weights)
         centres = np.column_stack([np.bincount(owner, weights * axis) / mass for axis in spots.T])
@@ -85,12 +87,14 @@ def nearest_centres(locations: DataFrame, count: int, tolerance: float = TOLERAN
     Centres are numbered by x, then y. Each serves at least one location and lies within `tolerance`
     of the mean of those it serves.
     """
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive, got {tolerance}")
     locations, box = checkpoint_measured(locations, "count(*) AS size", *enclosing(Box.at(POINT)))
     if box["size"] == 0:
         return no_rows(locations.sparkSession, CENTRE_SCHEMA)
     centres = _starting_centres(locations, box, count)
     wanted = min(count, box["size"])
-    for _ in range(MAX_PASSES):
+    while True:
         centres = sorted(set(centres))
         assigned = checkpoint(_assign(locations, centres))
         groups = sorted(assigned.collect())
@@ -109,4 +113,3 @@ def nearest_centres(locations: DataFrame, count: int, tolerance: float = TOLERAN
             )
         worst = sorted((group.worst for group in groups if group.locations > 1), reverse=True)
         centres = means + [(spot.x, spot.y) for spot in worst[: wanted - len(groups)]]
-    raise RuntimeError(f"the centres did not settle in {MAX_PASSES} passes")
