@@ -64,3 +64,15 @@ def variance(value: str) -> str:
 def is_link_weight(value: str) -> str:
     """Whether `value` is finite and positive. Spark orders NaN above infinity."""
     return f"({value} > 0 AND {value} < double('Infinity'))"
+
+
+def erfc(x: str) -> str:
+    """The complementary error function of `x` ≥ 0, to about twelve digits also far in the tail.
+
+    It is a power series below 2 and a continued fraction from there on (Abramowitz and Stegun,
+    7.1.6 and 7.1.14).
+    """
+    series = f"aggregate(sequence(35, 1), 1D, (rest, k) -> 1 + rest * 2 * {x} * {x} / (2 * k + 1))"
+    fraction = f"aggregate(sequence(60, 1), {x}, (rest, k) -> {x} + k / 2 / rest)"
+    density = f"exp(-{x} * {x}) / sqrt(pi())"
+    return f"IF({x} < 2, 1 - 2 * {x} * {density} * {series}, {density} / {fraction})"

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridstats.functions.numbers import erfc
 from gridstats.operators.ordering import number_rows, running_totals
 from gridstats.workspace import checkpoint_counted
 
 
 def with_p_values(rows: DataFrame) -> DataFrame:
-    """Add the two-sided normal `p_value` of a non-null `z`. Spark has no error function."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scaled = abs(batch["z"].to_numpy()) / math.sqrt(2)
-            yield batch.append_column("p_value", pa.array(map(math.erfc, scaled), pa.float64()))
-
-    return rows.mapInArrow(task, f"{rows.schema.toDDL()}, p_value DOUBLE")
+    """Add the two-sided normal `p_value` of a non-null `z`."""
+    scaled = rows.selectExpr("*", "abs(z) / sqrt(2) AS _scaled")
+    return scaled.selectExpr("* EXCEPT (_scaled)", f"{erfc('_scaled')} AS p_value")
 
 
 def with_q_values(rows: DataFrame, key: str) -> DataFrame:

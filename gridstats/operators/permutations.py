@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double
@@ -33,14 +33,14 @@ from gridstats.workspace import checkpoint_measured
 
 DRAWS = 999
 SEED = 1950
-MAX_DISTINCT_COUNTS = 5_000_000
 FEISTEL_STEPS = 6
 MIN_FEISTEL_SIDE = 16
 KEY_SPACE = 1 << 16
 
 # Positions are permuted in blocks that fit the processor's cache.
 BLOCK = 16
-CACHED_BLOCKS = 32
+PAIRS_PER_DEAL = 2048
+PAIRS_PER_SUM = 64
 
 PATCH_SIDE = 16
 MIN_CELLS_PER_TASK = 1024
@@ -58,21 +58,24 @@ class Histogram(NamedTuple):
 
     @classmethod
     def of(cls, counted: DataFrame) -> Histogram:
-        tally = summarise(counted, ["value"], "count(*) AS cells")
-        rows = sorted(tally.take(MAX_DISTINCT_COUNTS + 1))
-        if len(rows) > MAX_DISTINCT_COUNTS:
-            raise ValueError(f"expected counts, but found over {MAX_DISTINCT_COUNTS} values")
-        counts = np.array([row.value for row in rows], dtype=np.float64)
-        return cls(counts, np.array([row.cells for row in rows], dtype=np.int64))
+        if not isinstance(counted.schema["value"].dataType, IntegralType):
+            raise ValueError("a permutation test needs whole-number counts in `value`")
+        tally = summarise(counted, ["value"], "count(*) AS cells").toArrow().sort_by("value")
+        return cls(tally["value"].to_numpy().astype(np.float64), tally["cells"].to_numpy())
 
     @property
     def size(self) -> int:
         return int(self.cells.sum())
 
-    def lookup(self) -> ArrayFunction:
+    def lookup(self, spark: SparkSession) -> ArrayFunction:
         """A function from positions in the sorted list of all cells' counts to those counts."""
-        counts, stops = self.counts, np.cumsum(self.cells)
-        return lambda positions: counts[np.searchsorted(stops, positions, "right")]
+        shared = spark.sparkContext.broadcast((self.counts, np.cumsum(self.cells)))
+
+        def counts_at(positions: np.ndarray) -> np.ndarray:
+            counts, stops = shared.value
+            return counts[np.searchsorted(stops, positions, "right")]
+
+        return counts_at
 
 
 def keyed_permutations(size: int, draws: int, seed: int) -> ArrayFunction:
@@ -107,40 +110,44 @@ def keyed_permutations(size: int, draws: int, seed: int) -> ArrayFunction:
     return permute
 
 
-def _pair_sums_task(histogram: Histogram, draws: int, seed: int) -> Callable[[Batches], Batches]:
+def _pair_sums_task(
+    counts_at: ArrayFunction, size: int, draws: int, seed: int
+) -> Callable[[Batches], Batches]:
     """A task that gives Σ vi·vj and Σ (vi + vj) over its `_run_pairs`, for every draw."""
-    size = histogram.size
     permute = keyed_permutations(size, draws, seed)
-    counts_at = histogram.lookup()
+
+    def deal(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Two runs × draws matrices: the sum of the counts that a run gets, and of their squares."""
+        sums, stops = np.zeros((2, len(firsts), draws)), np.cumsum(sizes)
+        for start in range(0, stops[-1], BLOCK):
+            places = np.arange(start, min(start + BLOCK, stops[-1]))
+            runs = np.searchsorted(stops, places, "right")
+            counts = counts_at(permute(places + (firsts + sizes - stops)[runs]))
+            members = 1.0 * (np.arange(runs[0], runs[-1] + 1)[:, None] == runs)
+            sums[:, runs[0] : runs[-1] + 1] += members @ counts, members @ counts**2
+        return sums
+
+    def pair_sums(pairs: pa.RecordBatch) -> np.ndarray:
+        first_a, size_a, first_b, size_b = (values.to_numpy() for values in pairs.columns)
+        firsts, seen_at, runs = np.unique([first_a, first_b], return_index=True, return_inverse=True)
+        dealt, squares = deal(firsts, np.append(size_a, size_b)[seen_at])
+        own = first_a == first_b
+        (a, b), within = runs[:, ~own], runs[0, own & (size_a > 1)]
+        products = (dealt[within] ** 2 - squares[within]).sum(axis=0) / 2
+        for start in range(0, len(a), PAIRS_PER_SUM):
+            some = slice(start, start + PAIRS_PER_SUM)
+            products += np.einsum("pd,pd->d", dealt[a[some]], dealt[b[some]])
+        partners = np.bincount(runs.ravel(), np.append(size_b - own, size_a * ~own))
+        return np.array([products, partners @ dealt])
 
     def task(batches: Batches) -> Batches:
-        # Pairs come in spatial order, so what one needs is mostly needed again soon or never.
-        @lru_cache(CACHED_BLOCKS)
-        def block(number: int) -> np.ndarray:
-            stop = min((number + 1) * BLOCK, size)
-            return counts_at(permute(np.arange(number * BLOCK, stop)))
-
-        @lru_cache(CACHED_BLOCKS * BLOCK)
-        def dealt(first: int, cells: int, power: int = 1) -> np.ndarray:
-            """Per draw, the sum of a power of the counts that a run gets."""
-            total = 0
-            for start in range(first - first % BLOCK, first + cells, BLOCK):
-                counts = block(start // BLOCK)[max(first - start, 0) : first + cells - start]
-                total = total + (counts**power).sum(axis=0)
-            return total
-
-        products, ends = np.zeros((2, draws))
+        # Pairs come in spatial order, so a stretch of them involves few cells.
+        totals = np.zeros((2, draws))
         for batch in batches:
-            for first_a, size_a, first_b, size_b in zip(*batch.to_pydict().values()):
-                a, b = dealt(first_a, size_a), dealt(first_b, size_b)
-                if first_a != first_b:
-                    products += a * b
-                    ends += size_b * a + size_a * b
-                elif size_a > 1:
-                    products += (a * a - dealt(first_a, size_a, 2)) / 2
-                    ends += (size_a - 1) * a
+            for start in range(0, batch.num_rows, PAIRS_PER_DEAL):
+                totals += pair_sums(batch.slice(start, PAIRS_PER_DEAL))
         numbers = np.arange(1, draws + 1, dtype=np.int32)
-        yield pa.record_batch([numbers, products, ends], ["draw", "products", "ends"])
+        yield pa.record_batch([numbers, *totals], ["draw", "products", "ends"])
 
     return task
 
@@ -197,7 +204,7 @@ def moran_permutation_test(
         return no_rows(spark, "draw INT, simulated_i DOUBLE, moran_i DOUBLE, p_value DOUBLE")
 
     tasks = min(math.ceil(histogram.size / MIN_CELLS_PER_TASK), shuffle_partitions(spark))
-    pair_sums = _pair_sums_task(histogram, draws, seed)
+    pair_sums = _pair_sums_task(histogram.lookup(spark), histogram.size, draws, seed)
     partial_sums = (
         pairs.select("first_a", "size_a", "first_b", "size_b")
         .repartitionById(tasks, F.expr(f"int(first_a * {tasks}L DIV {histogram.size}L)"))
@@ -214,15 +221,14 @@ def moran_permutation_test(
 
 
 def _conditional_hits_task(
-    histogram: Histogram, draws: int, seed: int
+    counts_at: ArrayFunction, size: int, draws: int, seed: int
 ) -> Callable[[Batches], Batches]:
     """A task that counts, per cell, the draws that deal its neighbours at least their actual sum.
 
     A draw orders the n−1 other cells, and a cell with W neighbours takes the first W. Cells differ
     only in which count is missing, so those with equal W and count share their simulated sums.
     """
-    permute = keyed_permutations(histogram.size - 1, draws, seed)
-    counts_at = histogram.lookup()
+    permute = keyed_permutations(size - 1, draws, seed)
 
     def add_drawn_counts(sums: dict[float, np.ndarray], places: np.ndarray) -> None:
         """Add the counts at some places of every draw, with each own count of `sums` left out."""
@@ -258,7 +264,9 @@ def local_permutation_test(
 
     The `p_value` of a cell without neighbours is null.
     """
-    task = _conditional_hits_task(Histogram.of(counted.cells), draws, seed)
+    histogram = Histogram.of(counted.cells)
+    counts_at = histogram.lookup(counted.cells.sparkSession)
+    task = _conditional_hits_task(counts_at, histogram.size, draws, seed)
     cells = by_contiguity(counted, radius=radius).rows()
     cells = cells.selectExpr("cell_id", "value", "neighbour_count", "bigint(lag) AS neighbour_sum")
     return cells.mapInArrow(task, f"{cells.schema.toDDL()}, hits BIGINT").selectExpr(
