@@ -13,7 +13,7 @@ from gridstats.operators import incidents
 from gridstats.operators.containment import outline_totals
 from gridstats.operators.grid import Grid
 from gridstats.plans.common import CITY, category_members, load_grid, output_path, output_table
-from gridstats.sources.stored_table import StoredTable
+from gridstats.sources.stored_table import StoredTable, key_range_part
 from gridstats.sources.tables import ParquetTables, schema_of
 from gridstats.streaming import batches, bursts, counts
 from gridstats.streaming.feeds import Feed, replay
@@ -30,12 +30,25 @@ def _progress(table_path: str) -> str:
     return f"{table_path}_progress"
 
 
-def _card_outlines(tables: ParquetTables, category: str, grid: Grid) -> DataFrame:
+def _by_id_range(rows: DataFrame, name: str) -> StoredTable:
+    table = output_table(rows.sparkSession, None, name)
+    table.replace(rows, key_range_part("id"))
+    return table
+
+
+def _final_rows(table: StoredTable, *helpers: StoredTable) -> DataFrame:
+    """The table's rows, once the versions that this run has itself superseded are removed."""
+    for each in (table, *helpers):
+        each.clean_up()
+    return table.read()
+
+
+def _card_outlines(tables: ParquetTables, category: str, grid: Grid) -> StoredTable:
     """The weight of each listed id in each rectangle, found once for all batches to look up."""
     listings = incidents.listing_counts({"weight": category_members(tables, category)})
     points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listings)
     totals = outline_totals(points, grid, {"weight": "weight"}, by=["id"])
-    return output_table(tables.spark, None, "card_outlines").replace(totals)
+    return _by_id_range(totals, "card_outlines")
 
 
 def _cards_by_quarter(cards: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -54,7 +67,8 @@ def geocode_corrections_merge(
 ) -> DataFrame:
     """One current location per card: the first geocodes, corrected by the later deliveries.
 
-    Stores them as `card_locations`, and the unusable lines as `card_locations_quarantine`.
+    Stores them as `card_locations`, and the unusable lines as `card_locations_quarantine`. A rerun
+    into the same `out_dir` picks up any lines and files that have come since, whatever their numbers.
     """
     tables = ParquetTables(spark, data_dir)
     locations = output_table(spark, out_dir, "card_locations")
@@ -63,10 +77,9 @@ def geocode_corrections_merge(
     lines = tables["geocode_lines"]
     first, last = lines.selectExpr("coalesce(min(file_id), 0)", "coalesce(max(file_id), 0)").first()
     middle = (first + last) // 2
-    for low, high in ((first, middle), (middle + 1, last)):
-        batch = lines.where(f"file_id BETWEEN {low} AND {high}")
-        batches.merge_deliveries(locations, quarantine, f"files {low} to {high}", batch)
-    return locations.read().select("id", "x", "y", "file_id")
+    for name, files in (("earlier files", f"<= {middle}"), ("later files", f"> {middle}")):
+        batches.merge_deliveries(locations, quarantine, name, lines.where(f"file_id {files}"))
+    return _final_rows(locations, quarantine).select("id", "x", "y", "file_id")
 
 
 def cell_day_counts_upsert(
@@ -74,19 +87,22 @@ def cell_day_counts_upsert(
 ) -> DataFrame:
     """Incidents per cell and day, stored as `cell_day_counts` from one batch of cards per quarter.
 
-    Cards without a creation time come last. A rerun into the same `out_dir` skips the quarters that
-    the table already holds.
+    Cards without a creation time come last. A rerun into the same `out_dir` revises only the
+    quarters whose counts have changed, and ends with the same table as a fresh run.
     """
     tables = ParquetTables(spark, data_dir)
     grid = load_grid(tables)
     card_outlines = _card_outlines(tables, category, grid)
     quarters = _cards_by_quarter(tables["cards"])
     path = output_path(spark, out_dir, "cell_day_counts")
+    gone = set(StoredTable(spark, path).batch_names).difference(name for name, _ in quarters)
+    quarters += [(name, tables["cards"].limit(0)) for name in sorted(gone)]
     # Two runs, as after a stop: the second is offered every batch and takes only the new ones.
     for arrived in (quarters[: len(quarters) // 2], quarters):
         table = StoredTable(spark, path)
         for name, cards in arrived:
-            batches.add_day_counts(table, name, cards, card_outlines, grid)
+            batches.upsert_day_counts(table, name, cards, card_outlines, grid)
+        table.clean_up()
     return table.read()
 
 
@@ -100,7 +116,7 @@ def stream_cell_counts(
     table = output_table(spark, out_dir, "live_cell_counts")
     job = counts.keep_cell_counts(cards.stream, _card_outlines(tables, category, grid), grid, table)
     replay([cards], job, _progress(table.path))
-    return table.read()
+    return _final_rows(table)
 
 
 def stream_crime_hot_spots(
@@ -111,9 +127,11 @@ def stream_crime_hot_spots(
     grid = load_grid(tables)
     cards = _feed(tables, "cards", "id")
     table = output_table(spark, out_dir, "live_hot_spots")
-    job = counts.keep_hot_spots(cards.stream, _card_outlines(tables, category, grid), grid, table)
+    running = StoredTable(spark, f"{table.path}_counts")
+    outlines = _card_outlines(tables, category, grid)
+    job = counts.keep_hot_spots(cards.stream, outlines, grid, running, table)
     replay([cards], job, _progress(table.path))
-    return table.read()
+    return _final_rows(table, running)
 
 
 def stream_daily_sufferer_counts(
@@ -122,14 +140,13 @@ def stream_daily_sufferer_counts(
     """A city's daily cards with injured people, kept as `live_daily_counts` from injury records."""
     tables = ParquetTables(spark, data_dir)
     in_city = incidents.filter_address(tables["cards"], city).where("datetime IS NOT NULL")
-    card_days = output_table(spark, None, "card_days").replace(
-        in_city.selectExpr("id", "date(datetime) AS incident_day")
-    )
+    days = _by_id_range(in_city.selectExpr("id", "date(datetime) AS incident_day"), "card_days")
     records = _feed(tables, "card_sufferers", "cardid")
     table = output_table(spark, out_dir, "live_daily_counts")
-    job = counts.keep_daily_counts(records.stream, card_days, table)
+    counted = StoredTable(spark, f"{table.path}_cards")
+    job = counts.keep_daily_counts(records.stream, days, counted, table)
     replay([records], job, _progress(table.path))
-    return table.read()
+    return _final_rows(table, counted)
 
 
 def stream_card_geocoding(
@@ -153,4 +170,5 @@ def stream_address_bursts(
     cards = _feed(ParquetTables(spark, data_dir), "cards", "id", "addresscode", "createddatetime")
     table = output_table(spark, out_dir, "call_runs")
     replay([cards], bursts.keep_call_runs(cards.stream, table), _progress(table.path))
+    table.clean_up()
     return bursts.current_bursts(table)

@@ -7,13 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-STATE_ON_DISK = {
+SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-}
-SETTINGS = {
-    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -1,4 +1,7 @@
-"""Batch updates of stored tables. Each batch has a name, and applying it again changes nothing."""
+"""Batch updates of stored tables.
+
+Applying a batch again changes nothing, unless its rows have changed in the meantime.
+"""
 
 from __future__ import annotations
 
@@ -14,18 +17,17 @@ from gridstats.sources.stored_table import StoredTable, key_range_part
 
 
 def _newest_locations(rows: DataFrame) -> DataFrame:
-    newest = summarise(rows, ["id"], "max(struct(file_id, line_no, x, y)) AS newest")
-    return newest.select("id", "newest.*")
+    """Per id the latest delivered line; failing that, the first geocode of smallest x, then y."""
+    newest = summarise(rows, ["id"], "max(struct(file_id, line_no, -x AS x, -y AS y)) AS best")
+    return newest.selectExpr("id", "best.file_id", "best.line_no", "-best.x AS x", "-best.y AS y")
 
 
 def store_first_locations(locations: StoredTable, geocodes: DataFrame) -> None:
-    """Start a new location table with one geocode per id. An existing table is left as it is."""
-    if locations.version:
-        return
+    """Start a location table with one geocode per id, or add those that an existing one lacks."""
     first = single_locations(geocode_points(geocodes)).selectExpr(
         "*", "bigint(NULL) AS file_id", "bigint(NULL) AS line_no"
     )
-    locations.replace(first, key_range_part("id"))
+    locations.merge("first geocodes", first, _newest_locations, key_range_part("id"))
 
 
 def merge_deliveries(
@@ -42,21 +44,33 @@ def merge_deliveries(
     locations.merge(batch, usable, _newest_locations, key_range_part("id"))
 
 
-def add_day_counts(
-    table: StoredTable, batch: str, cards: DataFrame, card_outlines: DataFrame, grid: Grid
+def with_outlines(cards: DataFrame, card_outlines: StoredTable) -> DataFrame:
+    """Each card once per rectangle in which its `id` has a `weight`.
+
+    If `card_outlines` is stored by ranges of ids, only the ranges of these cards are read.
+    """
+    return cards.join(card_outlines.read_parts_of(cards), "id")
+
+
+def upsert_day_counts(
+    table: StoredTable, batch: str, cards: DataFrame, card_outlines: StoredTable, grid: Grid
 ) -> None:
-    """Add a batch of cards to `cell_id, incident_day, point_count`, however late they are.
+    """Count a batch of cards in `cell_id, incident_day, point_count`, however late they are.
 
-    `card_outlines` gives the `weight` that an `id` has in each rectangle.
+    `cards` is the whole batch: it replaces whatever was counted under this name before.
     """
 
     def added_up(rows: DataFrame) -> DataFrame:
-        return summarise(rows, ["cell_id", "incident_day"], "sum(point_count) AS point_count")
+        totals = summarise(rows, ["cell_id", "incident_day"], "sum(point_count) AS point_count")
+        return totals.where("point_count <> 0")
+
+    def undone(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("point_count", -rows.point_count)
 
     per_outline = summarise(
-        card_outlines.join(cards.where("datetime IS NOT NULL"), "id"),
+        with_outlines(cards.where("datetime IS NOT NULL"), card_outlines),
         [*BOUNDS, "date(datetime) AS incident_day"],
         "sum(weight) AS point_count",
     )
-    changes = per_outline.join(grid.cells, list(BOUNDS)).drop(*BOUNDS)
-    table.merge(batch, changes, added_up, month_number("incident_day"))
+    counts = per_outline.join(grid.cells, list(BOUNDS)).drop(*BOUNDS)
+    table.revise(batch, counts, undone, added_up, month_number("incident_day"))

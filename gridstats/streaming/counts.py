@@ -1,100 +1,102 @@
 """Running counts per cell and per day.
 
 Each function returns a configured writer; the caller adds a trigger and a checkpoint location. No
-watermark is set, because every record counts however late it comes.
+watermark is set, because every record counts however late it comes. The totals live in stored
+tables, which take each numbered batch exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
-from gridstats.operators.containment import spread_to_cells
 from gridstats.operators.grid import Grid
 from gridstats.operators.local_statistics import IS_HOT, local_g_star
 from gridstats.operators.relational import summarise
 from gridstats.operators.weights import by_contiguity
 from gridstats.sources.stored_table import StoredTable, key_range_part
+from gridstats.streaming.batches import with_outlines
 from gridstats.workspace import checkpoint
 
 
+def _add_cell_counts(
+    table: StoredTable, batch: int, cards: DataFrame, card_outlines: StoredTable, grid: Grid
+) -> None:
+    def added_up(rows: DataFrame) -> DataFrame:
+        totals = ("sum(point_count) AS point_count", "max(last_created) AS last_created")
+        return summarise(rows, ["cell_id"], *totals)
+
+    per_outline = summarise(
+        with_outlines(cards, card_outlines),
+        BOUNDS,
+        "sum(weight) AS point_count",
+        "max(createddatetime) AS last_created",
+    )
+    changes = grid.cells.join(per_outline, list(BOUNDS)).drop(*BOUNDS)
+    table.merge(batch, changes, added_up, key_range_part("cell_id"))
+
+
 def keep_cell_counts(
-    cards: DataFrame, card_outlines: DataFrame, grid: Grid, table: StoredTable
+    cards: DataFrame, card_outlines: StoredTable, grid: Grid, table: StoredTable
 ) -> DataStreamWriter:
     """Keep `cell_id, point_count, last_created` current from a stream of `id, createddatetime`.
 
-    `card_outlines` is static, and gives the `weight` that an `id` has in each rectangle. The state
-    is one row per rectangle, and only the rows that changed are written.
+    `card_outlines` gives the `weight` that an `id` has in each rectangle. A batch reads only its
+    own parts of it, and rewrites only the parts of `table` that change.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = ("max(point_count) AS point_count", "max(last_created) AS last_created")
-        return summarise(rows, ["cell_id"], *newest)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        changes = grid.cells.join(changed, list(BOUNDS)).drop(*BOUNDS)
-        table.merge(batch, changes, latest, key_range_part("cell_id"))
-
-    totals = summarise(
-        cards.join(card_outlines, "id"),
-        BOUNDS,
-        "sum(weight) AS point_count",
-        "max(createddatetime) AS last_created",
+    return cards.writeStream.foreachBatch(
+        lambda arrived, batch: _add_cell_counts(table, batch, arrived, card_outlines, grid)
     )
-    return _for_each_batch(totals, "update", store)
 
 
 def keep_hot_spots(
     cards: DataFrame,
-    card_outlines: DataFrame,
+    card_outlines: StoredTable,
     grid: Grid,
+    counts: StoredTable,
     table: StoredTable,
     radius: float = SEARCH_RADIUS,
 ) -> DataStreamWriter:
     """Keep the list `cell_id, point_count, z` of hot cells current from a stream of card ids.
 
-    A batch moves the mean, and with it every z, so the list is remade from the running counts.
+    A batch moves the mean, and with it every z, so the list is remade from the running `counts`.
     """
 
-    def refresh(counts: DataFrame, _batch: int) -> None:
-        counted = grid.with_cells(checkpoint(spread_to_cells(grid, counts, ["value"])))
-        hot = local_g_star(by_contiguity(counted, radius=radius)).where(IS_HOT)
+    def refresh(arrived: DataFrame, batch: int) -> None:
+        undated = arrived.selectExpr("id", "CAST(NULL AS TIMESTAMP_NTZ) AS createddatetime")
+        _add_cell_counts(counts, batch, undated, card_outlines, grid)
+        values = counts.read().selectExpr("cell_id", "point_count AS value")
+        cells = checkpoint(grid.cells.join(values, "cell_id", "left").fillna(0, ["value"]))
+        hot = local_g_star(by_contiguity(grid.with_cells(cells), radius=radius)).where(IS_HOT)
         table.replace(hot.selectExpr("cell_id", "bigint(value) AS point_count", "z"))
 
-    totals = summarise(cards.join(card_outlines, "id"), BOUNDS, "sum(weight) AS value")
-    return _for_each_batch(totals, "complete", refresh)
+    return cards.writeStream.foreachBatch(refresh)
 
 
 def keep_daily_counts(
-    members: DataFrame, card_days: DataFrame, table: StoredTable
+    members: DataFrame, card_days: StoredTable, counted: StoredTable, table: StoredTable
 ) -> DataStreamWriter:
     """Keep `incident_day, card_count` current from a stream of `cardid`s, counting each card once.
 
-    `card_days` is static, and gives the `incident_day` of every `id` that is to be counted.
-    `dropDuplicates` would send all mentions of a busy card to one task, so mentions are aggregated
-    instead: a card is new if the first and the last batch that mention it are the same.
+    `card_days` gives the `incident_day` of every `id` that is to be counted. Only for those,
+    `counted` remembers the batch that first mentioned them, so a repeated batch finds the same cards
+    to be new.
     """
 
+    def earliest(rows: DataFrame) -> DataFrame:
+        return summarise(rows, ["id", "incident_day"], "min(first_batch) AS first_batch")
+
     def added_up(rows: DataFrame) -> DataFrame:
         return summarise(rows, ["incident_day"], "sum(card_count) AS card_count")
 
-    def store(mentioned: DataFrame, batch: int) -> None:
-        new_cards = mentioned.where("is_new").join(card_days, "id")
+    def store(records: DataFrame, batch: int) -> None:
+        ids = checkpoint(records.selectExpr("cardid AS id").distinct())
+        mentioned = card_days.read_parts_of(ids).join(ids, "id", "semi")
+        mentioned = mentioned.selectExpr("*", f"{batch}L AS first_batch")
+        counted.merge(batch, mentioned, earliest, key_range_part("id"))
+        new_cards = counted.read_parts_of(ids).where(f"first_batch = {batch}")
         changes = summarise(new_cards, ["incident_day"], "count(*) AS card_count")
         table.merge(batch, changes, added_up, "year(incident_day)")
 
-    mentions = members.selectExpr("cardid AS id", "current_timestamp() AS batch_time")
-    seen = summarise(mentions, ["id"], "min(batch_time) = max(batch_time) AS is_new")
-    return _for_each_batch(seen, "update", store)
-
-
-def _for_each_batch(
-    totals: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Spark commits a batch's state only once it is read in full, also if `store` then skips it."""
-    return totals.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, batch: store(checkpoint(rows), batch)
-    )
+    return members.writeStream.foreachBatch(store)

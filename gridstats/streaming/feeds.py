@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridstats.operators.joins import shuffle_partitions
 from gridstats.operators.relational import no_rows
-from gridstats.session import STATE_ON_DISK, changed_settings
 from gridstats.sources.paths import SharedPath
 from gridstats.workspace import scratch_folder
 
-MIN_ROWS_PER_PARTITION = 50_000
-MAX_ROWS_PER_PARTITION_ON_HEAP = 500_000
-
 
 def read_inbox(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under `path`."""
@@ -41,7 +34,6 @@ class Feed:
     stream: DataFrame
     folder: SharedPath
     deliveries: int
-    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, schema: str, deliveries: int) -> Feed:
@@ -50,10 +42,9 @@ class Feed:
         (folder / "inbox").make_folder()
         stream = read_inbox(rows.sparkSession, f"{folder}/inbox", schema)
         delivery = f"pmod(xxhash64(monotonically_increasing_id()), {deliveries}) AS delivery"
-        seen = Observation()
-        dealt = rows.selectExpr(*stream.columns, delivery).observe(seen, F.count("*").alias("rows"))
+        dealt = rows.selectExpr(*stream.columns, delivery)
         dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        return cls(stream, folder, deliveries, seen.get["rows"])
+        return cls(stream, folder, deliveries)
 
     def deliver(self, number: int) -> None:
         """Hand over one delivery. One without rows still arrives, as an empty file."""
@@ -65,27 +56,16 @@ class Feed:
             no_rows(self.stream.sparkSession, self.stream.schema.toDDL()).write.parquet(str(target))
 
 
-def _fitted_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
-    """Size a stream's state for its rows, which adaptive execution does not do."""
-    needed = math.ceil(row_count / MIN_ROWS_PER_PARTITION)
-    partitions = min(max(needed, 1), shuffle_partitions(spark))
-    settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    if row_count > partitions * MAX_ROWS_PER_PARTITION_ON_HEAP:
-        settings |= STATE_ON_DISK
-    return settings
-
-
 def replay(feeds: Sequence[Feed], job: DataStreamWriter, progress_path: str) -> None:
     """Run a job over all deliveries, stopping it after each and restarting it for the next.
 
-    A replay starts from nothing: resuming earlier progress would count every row twice.
+    A replay starts from nothing: resuming earlier progress would count every row twice. The
+    session's settings choose the state store and its number of partitions.
     """
     spark = feeds[0].stream.sparkSession
     if SharedPath(spark, progress_path).exists():
         raise FileExistsError(f"a replay needs a new folder, but {progress_path} exists")
-    row_count = sum(feed.row_count for feed in feeds)
-    with changed_settings(spark, _fitted_settings(spark, row_count)):
-        for number in range(max(feed.deliveries for feed in feeds)):
-            for feed in feeds:
-                feed.deliver(number)
-            catch_up(job, progress_path)
+    for number in range(max(feed.deliveries for feed in feeds)):
+        for feed in feeds:
+            feed.deliver(number)
+        catch_up(job, progress_path)
