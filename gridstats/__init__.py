@@ -3,16 +3,17 @@
 from gridstats.operators.containment import cell_counts, counted_grid, points_in_cells
 from gridstats.operators.global_statistics import cross_moran, geary, general_g, moran
 from gridstats.operators.grid import Extent, Grid, make_rectangles
+from gridstats.operators.hops import by_hops
 from gridstats.operators.incidents import make_points
 from gridstats.operators.local_statistics import local_g, local_g_star, local_geary, local_moran
 from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.neighbours import cell_neighbours
 from gridstats.operators.tiling import make_grid
-from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_hops, by_rings
+from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_rings
 from gridstats.session import build_session
 from gridstats.sources.stored_table import StoredTable
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Extent",

@@ -84,6 +84,16 @@ def cell_neighbours(grid: Grid, radius: float = SEARCH_RADIUS) -> DataFrame:
     return drop_self_pairs(edges)
 
 
+def neighbour_distances(grid: Grid, radius: float = SEARCH_RADIUS) -> DataFrame:
+    """The two distances of `cell_neighbours`, once for all `pairs` between the same rectangles."""
+    merged = merge_copies(grid.cells, BOUNDS)
+    return nearby_rectangles(grid.with_cells(merged), merged, radius).selectExpr(
+        f"a.copies * {other_copies(BOUNDS)} AS pairs",
+        f"{geometry.planar_km(geometry.midpoint(A), geometry.midpoint(B))} AS distance_km",
+        f"{LEGACY_KM} AS written_km",
+    )
+
+
 def neighbour_links(grid: Grid, radius: float = SEARCH_RADIUS) -> DataFrame:
     """Edges that connect the same cells as `cell_neighbours`, but stay few when rectangles repeat.
 
@@ -210,6 +220,7 @@ def _nearest_within(
 
 def with_row_weights(edges: DataFrame) -> DataFrame:
     """Add `row_weight`: each edge's share of the weight that leaves its `src`."""
+    edges = checkpoint(edges)
     totals = summarise(edges, ["src"], "sum(weight) AS _total")
     return lookup_join(edges, totals, ["src"]).selectExpr(
         "* EXCEPT (_total)", "try_divide(weight, _total) AS row_weight"

@@ -15,13 +15,14 @@ from gridstats.operators import global_statistics as statistics
 from gridstats.operators import permutations
 from gridstats.operators.containment import counted_grid
 from gridstats.operators.grid import Grid
+from gridstats.operators.hops import by_hops
 from gridstats.operators.lattices import lattice_moran
 from gridstats.operators.local_statistics import IS_HOT, local_g_star
 from gridstats.operators.matrices import cell_edges
 from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
 from gridstats.operators.relational import no_rows, summarise, union_all
 from gridstats.operators.tiling import make_grid
-from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_hops, by_rings
+from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_rings
 from gridstats.plans.common import (
     AREA_GRID,
     MONTH_OF_ROW,

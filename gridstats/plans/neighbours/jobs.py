@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.functions.geometry import RING_LIMITS_KM, SEARCH_RADIUS
+from gridstats.functions.numbers import remainder
 from gridstats.operators import neighbours
 from gridstats.operators.grid import assign_cell_ids, make_rectangles
-from gridstats.operators.legacy_index import deviation_summary
-from gridstats.operators.relational import fixed_rows, one_row_each, union_all
+from gridstats.operators.relational import fixed_rows, one_row_each, summarise, union_all
 from gridstats.operators.weights import by_rings
 from gridstats.plans.common import AREA_GRID, incident_counts, load_grid, output_table
 from gridstats.sources.tables import ParquetTables
@@ -53,17 +53,19 @@ def neighbour_distance_summary(
     spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """How far apart neighbours are by midpoints and by legacy centres, for choosing a range."""
-    edges = neighbours.cell_neighbours(load_grid(ParquetTables(spark, data_dir), grid), radius)
+    links = neighbours.neighbour_distances(load_grid(ParquetTables(spark, data_dir), grid), radius)
     distances = {"'midpoint'": "distance_km", "'legacy'": "written_km"}
-    measured = edges.selectExpr(
-        one_row_each({"centre": centre, "km": column} for centre, column in distances.items())
+    measured = links.selectExpr(
+        "pairs", one_row_each({"centre": centre, "km": km} for centre, km in distances.items())
     )
-    labels = fixed_rows(spark, ({"centre": centre} for centre in distances))
-    return deviation_summary(union_all([measured, labels]), "km", ["centre"]).selectExpr(
-        "centre",
-        "edge_count",
-        "mean_distance AS mean_km",
-        "sqrt(try_divide(squared_sum, edge_count)) AS deviation_km",
+    labels = fixed_rows(spark, ({"centre": centre, "pairs": "0L"} for centre in distances))
+    mean, mean_square = (f"try_divide(sum(pairs * pow(km, {k})), sum(pairs))" for k in (1, 2))
+    return summarise(
+        union_all([measured, labels]),
+        ["centre"],
+        "sum(pairs) AS edge_count",
+        f"{mean} AS mean_km",
+        f"sqrt({remainder(mean_square, f'pow({mean}, 2)')}) AS deviation_km",
     )
 
 

@@ -11,11 +11,12 @@ import pytest
 from gridstats.operators import local_statistics as local
 from gridstats.operators.global_statistics import geary, general_g, global_statistics, moran
 from gridstats.operators.grid import Extent, Grid
+from gridstats.operators.hops import by_hops
 from gridstats.operators.legacy_index import legacy_moran
 from gridstats.operators.neighbourhoods import Measures
 from gridstats.operators.neighbours import cell_neighbours, weight_sums, with_row_weights
 from gridstats.operators.tiling import make_grid
-from gridstats.operators.weights import along_edges, by_contiguity, by_hops
+from gridstats.operators.weights import along_edges, by_contiguity
 from tests.support import assert_same_rows, grid_of, lattice, rows_of, table
 
 TESTS = {"moran_i": moran, "geary_c": geary, "general_g": general_g}
@@ -203,3 +204,32 @@ def test_legacy_index_of_a_ramp(spark, offset):
     assert (near.n, near.s0, near.kept_pairs, near.mean_count) == (9, 40, 12, float(offset + 5))
     assert near.moran_i == pytest.approx(0.029032, abs=1e-6)
     assert (far.n, far.s0, far.kept_pairs, far.mean_count, far.moran_i) == (9, 40, 0, None, None)
+
+
+@pytest.mark.parametrize("hub_neighbours", [9, 1000])
+def test_sums_by_hops_match_shortest_paths(spark, as_on_a_cluster, hub_neighbours):
+    zones = [(1.5, 5.5, 0.5, 2.5), (4.5, 9.5, 1.5, 3.5), (13.5, 16.5, 0.5, 3.5)]
+    boxes = [*lattice(30, 4), *zones, zones[0], *lattice(1, 2), (50.0, 51.0, 0.0, 1.0)]
+    values = np.array([int(min_x * 7 + min_y) % 5 for min_x, _, min_y, _ in boxes])
+    low, high = np.array(boxes)[:, ::2], np.array(boxes)[:, 1::2]
+    touching = ((low[:, None] <= high) & (high[:, None] >= low)).all(axis=2)
+    expected, within = [], np.eye(len(boxes), dtype=bool)
+    for hops in "1234":
+        ring = (within @ touching) & ~within
+        within |= ring
+        sums = ring.sum(axis=1), ring @ values, (ring * (values[:, None] - values) ** 2).sum(axis=1)
+        expected += [(hops, cell, *map(int, row)) for cell, row in enumerate(zip(*sums))]
+    hoods = by_hops(grid_of(spark, boxes, values.tolist()), 4, hub_neighbours=hub_neighbours)
+    columns = ("weighting", "cell_id", "neighbour_count", "lag", "squared_gaps")
+    assert_same_rows(hoods.rows().select(*columns), expected)
+
+
+def test_cells_under_one_zone_are_not_paired(spark):
+    """The zone brings these cells into 384 million pairs."""
+    boxes = [*lattice(140, 140), (0.0, 140.0, 0.0, 140.0)]
+    hoods = by_hops(grid_of(spark, boxes, [1] * len(boxes)), 3)
+    touching = 418**2 - 140**2 + 2 * 140**2
+    assert_same_rows(
+        global_statistics(hoods).select("weighting", "pair_count"),
+        [("1", touching), ("2", len(boxes) * 140**2 - touching), ("3", 0)],
+    )
