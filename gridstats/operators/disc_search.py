@@ -27,16 +27,30 @@ CUTS_PER_AXIS = 6
 
 @dataclass(frozen=True)
 class Matches:
-    """Each probe and point within the radius appears exactly once, in one of two forms.
+    """Each probe and point within the radius meet exactly once, in one of two forms.
 
-    `pairs` has the structs `probe` and `point`. `whole_boxes` has a `probe` with a `box`, all of
-    whose points match, and `box_points` has each `box` with a `point`. The last two are None if no
-    box is crowded.
+    `whole_boxes` has a `probe` with a `box`, all of whose points match, and `box_points` has each
+    `box` with a `point`. Both are None if no box is crowded. `open_probes` and `open_points` are
+    alike, but each probe has yet to be compared with the points of its box.
     """
 
-    pairs: DataFrame
+    open_probes: DataFrame
+    open_points: DataFrame
     whole_boxes: DataFrame | None
     box_points: DataFrame | None
+    radius: float
+
+    @property
+    def pairs(self) -> DataFrame:
+        return close_pairs(self.open_probes, self.open_points, ["box"], self.radius)
+
+
+def close_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+    """Compare each `probe` with every `point` of its box, and keep those within `radius`."""
+    # Even a small input can make many pairs, and a broadcast would leave them to one task.
+    pairs = lookup_join(probes, points.hint("merge"), keys).select("probe", "point")
+    distance = geometry.distance(Point.of("probe"), Point.of("point"))
+    return pairs.where(f"{distance} <= {double(radius)}")
 
 
 def _part_of_box() -> str:
@@ -56,7 +70,7 @@ def search_discs(
 
     Both inputs have the whole-number columns `keys`, which name a box. `probes` has a struct
     `probe` and `points` a struct `point`, each with at least `x` and `y`. Both are read repeatedly.
-    Pairs are formed only in boxes with at most `crowd` points or at most `crowd` probes.
+    Only boxes are left open that have at most `crowd` points or at most `crowd` probes.
     """
     place = [*keys, "path"]
     box_name = f"concat_ws('/', {', '.join(f'string({key})' for key in place)}) AS box"
@@ -65,19 +79,19 @@ def search_discs(
     inside = f"{geometry.farthest(centre, BOUNDS)} <= {limit} AS whole"
     around_points = enclosing(Box.at(POINT))
 
-    def one_by_one(some_probes: DataFrame, some_points: DataFrame) -> DataFrame:
-        # Even a small input can make many pairs, and a broadcast would leave them to one task.
-        return lookup_join(some_probes, some_points.hint("merge"), place).select("probe", "point")
+    def leave_open(some_probes: DataFrame, some_points: DataFrame) -> None:
+        open_probes.append(some_probes.selectExpr(box_name, "probe"))
+        open_points.append(some_points.selectExpr(box_name, "point"))
 
     probes = probes.selectExpr(*keys, "'' AS path", "probe")
     points = points.selectExpr(*keys, "'' AS path", "point", "point.x", "point.y")
-    pairs, whole_boxes, box_points = [], [], []
+    open_probes, open_points, whole_boxes, box_points = [], [], [], []
     while True:
-        crowded, box_count = _crowded_boxes(points, place, crowd, *around_points)
+        crowded, box_count = crowded_boxes(points, place, crowd, *around_points)
         if box_count == 0:
-            pairs.append(one_by_one(probes, points))
+            leave_open(probes, points)
             break
-        pairs.append(one_by_one(*(side.join(crowded, place, "anti") for side in (probes, points))))
+        leave_open(*(side.join(crowded, place, "anti") for side in (probes, points)))
         points = checkpoint(points.join(crowded, place))
         probes = probes.join(crowded, place).where(in_reach)
         probes = checkpoint(probes.selectExpr(*place, "probe", inside))
@@ -85,8 +99,8 @@ def search_discs(
         box_points.append(points.selectExpr(box_name, "point"))
 
         on_rim = probes.where("NOT whole")
-        contested, box_count = _crowded_boxes(on_rim, place, crowd)
-        pairs.append(one_by_one(on_rim.join(contested, place, "anti"), points))
+        contested, box_count = crowded_boxes(on_rim, place, crowd)
+        leave_open(*(side.join(contested, place, "anti") for side in (on_rim, points)))
         if box_count == 0:
             break
         deeper = f"concat(path, {_part_of_box()}) AS deeper"
@@ -96,15 +110,16 @@ def search_discs(
         probes = probes.selectExpr(*keys, "deeper AS path", "probe")
         points = points.selectExpr(*keys, "deeper AS path", "point", "x", "y")
 
-    close = f"{geometry.distance(centre, Point.of('point'))} <= {limit}"
     return Matches(
-        union_all(pairs).where(close),
+        union_all(open_probes),
+        union_all(open_points),
         union_all(whole_boxes) if whole_boxes else None,
         union_all(box_points) if box_points else None,
+        radius,
     )
 
 
-def _crowded_boxes(
+def crowded_boxes(
     rows: DataFrame, place: Sequence[str], crowd: int, *aggregates: str
 ) -> tuple[DataFrame, int]:
     """The boxes with more than `crowd` rows, ready to be joined, and how many there are."""

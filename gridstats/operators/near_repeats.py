@@ -2,101 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gridstats.functions.geometry import DISTANCE_TOLERANCE, SEARCH_RADIUS
-from gridstats.functions.numbers import double
-from gridstats.functions.times import MICROS_PER_SECOND, slot_start, wall_clock_micros
-from gridstats.operators.buckets import SLACK
-from gridstats.operators.disc_search import CROWD, Matches, search_discs
-from gridstats.operators.ordering import number_rows, running_totals
-from gridstats.operators.relational import one_row_each, summarise, union_all
+from gridstats.functions.times import MICROS_PER_SECOND, wall_clock_micros
+from gridstats.operators.disc_counts import CROWD, POINTS_PER_TASK, count_in_discs
+from gridstats.operators.ordering import number_rows
 from gridstats.workspace import checkpoint
 
 WINDOW_SECONDS = 3600
 
 
-def count_forerunners(
-    events: DataFrame,
-    radius: float = SEARCH_RADIUS,
-    seconds: int = WINDOW_SECONDS,
-    crowd: int = CROWD,
-) -> DataFrame:
-    """Per event `id, x, y, datetime`, the earlier ones within `radius` degrees and `seconds`.
-
-    Gives `forerunner_count` and `first_forerunner_id`. Of two simultaneous events, the one with the
-    lower id is earlier. Where events crowd, they are counted from running totals, not from pairs.
-    """
-    window = seconds * MICROS_PER_SECOND
+def in_turn(events: DataFrame) -> DataFrame:
+    """The dated events as `id, x, y, time, turn`. Of simultaneous ones, the lower id is earlier."""
     timed = events.where("datetime IS NOT NULL").selectExpr(
         "id", "x", "y", f"{wall_clock_micros('datetime')} AS time"
     )
-    in_turn = number_rows(checkpoint(timed), ["time", "id"], "turn")
-    matches = _match_in_time_slots(in_turn, radius + DISTANCE_TOLERANCE, window, crowd)
+    return number_rows(checkpoint(timed), ["time", "id"], "turn")
 
-    # Every event matches itself, so those without forerunners get a row too.
-    found = matches.pairs.where(
-        f"point.time >= probe.time - {window}L AND point.turn <= probe.turn"
-    ).selectExpr(
-        "probe.id",
-        "bigint(point.turn < probe.turn) AS found",
-        "point.turn AS first_turn",
-        "point.id AS first_id",
-    )
-    if matches.whole_boxes is not None:
-        found = found.unionByName(_count_in_whole_boxes(matches, window))
-    return summarise(
-        found,
-        ["id"],
-        "sum(found) AS forerunner_count",
-        "IF(sum(found) > 0, min_by(first_id, first_turn), NULL) AS first_forerunner_id",
-    )
 
+def forerunners_per_window(
+    events: DataFrame,
+    radius: float,
+    windows: Sequence[int],
+    crowd: int = CROWD,
+    points_per_task: int = POINTS_PER_TASK,
+) -> DataFrame:
+    """`turn, window_no, found, first_id` for events `in_turn` with earlier ones close by.
 
-def _match_in_time_slots(events: DataFrame, reach: float, window: int, crowd: int) -> Matches:
-    """Match events within `reach` of each other, if one's window meets the other's time slot."""
-    pad, side, slot = double(reach + SLACK), double(4 * (reach + SLACK)), max(2 * window, 1)
-    filed = events.selectExpr(
-        f"{slot_start('time', slot)} AS slot",
-        f"floor(x / {side}) AS box_x",
-        f"floor(y / {side}) AS box_y",
-        "struct(*) AS point",
+    `windows` are lengths in seconds, which `window_no` numbers from 0.
+    """
+    lengths = ", ".join(f"{seconds * MICROS_PER_SECOND}L" for seconds in windows)
+    events = events.selectExpr("*", f"posexplode(array({lengths})) AS (window_no, length)")
+    events = events.selectExpr("*", "time - length AS since", "greatest(2 * length, 1) AS stride")
+    own_slot, first_slot = (f"{time} - pmod({time}, stride)" for time in ("time", "since"))
+    points = events.selectExpr("*", f"{own_slot} AS slot", "1L AS weight")
+    probes = events.selectExpr(
+        "* EXCEPT (id)",
+        f"turn * {len(windows)} + window_no AS id",
+        "turn AS before",
+        f"explode(sequence({first_slot}, {own_slot}, stride)) AS slot",
+    )
+    reach, keys = radius + DISTANCE_TOLERANCE, ["slot", "window_no"]
+    return count_in_discs(probes, points, reach, keys, crowd, points_per_task).selectExpr(
+        f"id DIV {len(windows)} AS turn", f"id % {len(windows)} AS window_no", "found", "first_id"
     )
-    spans = {
-        "slot": f"{slot_start(f'time - {window}L', slot)}, {slot_start('time', slot)}, {slot}L",
-        "box_x": f"floor((x - {pad}) / {side}), floor((x + {pad}) / {side})",
-        "box_y": f"floor((y - {pad}) / {side}), floor((y + {pad}) / {side})",
-    }
-    probes = events
-    for key, span in spans.items():
-        probes = probes.selectExpr("*", f"explode(sequence({span})) AS {key}")
-    probes = probes.selectExpr(*spans, f"struct({', '.join(events.columns)}) AS probe")
-    return search_discs(probes, filed, list(spans), reach, crowd)
 
 
-def _count_in_whole_boxes(matches: Matches, window: int) -> DataFrame:
-    """Walk each box backwards in time, and read a running count at both ends of every window.
+def count_forerunners(
+    events: DataFrame,
+    radius: float = SEARCH_RADIUS,
+    seconds: int = WINDOW_SECONDS,
+    crowd: int = CROWD,
+    points_per_task: int = POINTS_PER_TASK,
+) -> DataFrame:
+    """Per event `id, x, y, datetime`, the earlier ones within `radius` degrees and `seconds`.
 
-    The two readings have opposite signs, so they add up to the events between them. The reading at
-    a window's start also names the earliest event from there on.
+    Gives `forerunner_count` and `first_forerunner_id`. Of two simultaneous events, the one with the
+    lower id is earlier. Where events crowd, they are counted in bulk, not pair by pair.
     """
-    events = matches.box_points.selectExpr(
-        "box",
-        "-point.time AS back_time",
-        "-point.turn AS back_turn",
-        "named_struct('turn', point.turn, 'id', point.id) AS event",
-    )
-    window_ends = [
-        {"back_time": "-probe.time", "back_turn": "-probe.turn", "sign": -1},
-        {"back_time": f"{window}L - probe.time", "back_turn": "0L", "sign": 1},
-    ]
-    readings = matches.whole_boxes.selectExpr("box", "probe.id", one_row_each(window_ends))
-    walked = running_totals(
-        union_all([events, readings]),
-        keys=["box"],
-        order=["back_time", "back_turn", "sign"],
-        totals={"passed": ("sum", "int(sign IS NULL)"), "first": ("min", "event")},
-    )
-    return walked.where("sign IS NOT NULL").selectExpr(
-        "id", "sign * passed AS found", "first.turn AS first_turn", "first.id AS first_id"
+    events = in_turn(events)
+    found = forerunners_per_window(events, radius, [seconds], crowd, points_per_task)
+    return events.join(found, "turn", "left").selectExpr(
+        "id", "coalesce(found, 0) AS forerunner_count", "first_id AS first_forerunner_id"
     )

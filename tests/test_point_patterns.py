@@ -81,8 +81,8 @@ def test_a_dense_block_is_clustered_without_listing_its_pairs(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("crowd", [6, 10**6])
-def test_forerunners_match_brute_force(spark, crowd):
+@pytest.mark.parametrize(("crowd", "per_task"), [(3, 6), (6, 10**6), (10**6, 10**6)])
+def test_forerunners_match_brute_force(spark, crowd, per_task):
     rng = random.Random(5)
     events = []
     for number in rng.sample(range(-300, 300), 600):
@@ -100,7 +100,7 @@ def test_forerunners_match_brute_force(spark, crowd):
             and math.hypot(x - other_x, y - other_y) <= 0.01 + 1e-12
         )
         expected.append((number, len(before), before[0][1] if before else None))
-    found = count_forerunners(table(spark, EVENTS, events), crowd=crowd)
+    found = count_forerunners(table(spark, EVENTS, events), crowd=crowd, points_per_task=per_task)
     assert_same_rows(found, expected)
 
 
