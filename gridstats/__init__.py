@@ -11,14 +11,18 @@ from gridstats.operators.neighbours import cell_neighbours
 from gridstats.operators.tiling import make_grid
 from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_rings
 from gridstats.session import build_session
+from gridstats.sources.database import Database
+from gridstats.sources.service import ServiceSources
 from gridstats.sources.stored_table import StoredTable
 
 __version__ = "0.2.0"
 
 __all__ = [
+    "Database",
     "Extent",
     "Grid",
     "Measures",
+    "ServiceSources",
     "StoredTable",
     "along_edges",
     "build_session",

@@ -9,17 +9,20 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.functions.geometry import SEARCH_RADIUS
-from gridstats.operators.legacy_index import MAX_KM
+from gridstats.operators.legacy_index import MAX_KM, RULES
 from gridstats.plans.catalogue import Job, all_jobs
+from gridstats.plans.common import AREA_GRID
 from gridstats.plans.legacy.jobs import run_legacy_job
 from gridstats.session import build_session
 from gridstats.sources.database import Database
+from gridstats.sources.service import ServiceSources
 from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables
 
 OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
+NO_FOLDER = "-"
 
 
 def _settable_options(job: Job) -> dict[str, inspect.Parameter]:
@@ -50,26 +53,30 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
         print("   ", inspect.getdoc(job).splitlines()[0])
 
 
+def _sources(spark: SparkSession, arguments: argparse.Namespace) -> ServiceSources:
+    return ServiceSources(
+        spark,
+        arguments.database and Database(spark, **json.loads(arguments.database.read_text())),
+        arguments.address_file,
+        {AREA_GRID: arguments.grid_file} if arguments.grid_file else {},
+        others=None if arguments.data_dir == NO_FOLDER else ParquetTables(spark, arguments.data_dir),
+    )
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise SystemExit(f"there is no job {arguments.job!r}; see `gridstats list`")
     options = _parse_options(job, arguments.options)
-    _deliver(job(build_session(arguments.master), arguments.data_dir, **options), arguments)
+    spark = build_session(arguments.master)
+    _deliver(job(spark, _sources(spark, arguments), **options), arguments)
 
 
 def _run_legacy(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
-    if arguments.database:
-        cards = Database(spark, **json.loads(arguments.database.read_text()))
-    else:
-        cards = ParquetTables(spark, arguments.tables)
     result = run_legacy_job(
-        spark,
-        cards,
-        arguments.address_file,
-        arguments.grid_file,
+        _sources(build_session(arguments.master), arguments),
         category=arguments.category,
+        rule=arguments.rule,
         radius=arguments.radius,
         max_km=arguments.max_km,
         show_rows=arguments.show_stages,
@@ -89,28 +96,32 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     shared.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     shared.add_argument("--rows", type=int, default=20, help="rows to print without --save")
+    shared.add_argument(
+        "--database",
+        type=Path,
+        metavar="FILE",
+        help="take cards from the database in a JSON file with url, options and table_names",
+    )
 
     parser = argparse.ArgumentParser(prog="gridstats", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list jobs and their options").set_defaults(action=_list_jobs)
 
-    run = commands.add_parser("run", parents=[shared], help="run a job on a folder of tables")
+    run = commands.add_parser("run", parents=[shared], help="run a job")
     run.add_argument("job")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help=f"a folder of Parquet tables, or {NO_FOLDER} for none")
     run.add_argument("options", nargs="*", metavar="option=value")
+    run.add_argument("--address-file", metavar="PATH", help="take the geocodes from this file")
+    run.add_argument("--grid-file", metavar="PATH", help=f"take {AREA_GRID} from this file")
     run.set_defaults(action=_run_job)
 
     legacy = commands.add_parser("legacy", parents=[shared], help="compute the legacy index")
     legacy.add_argument("address_file")
     legacy.add_argument("grid_file")
-    cards = legacy.add_mutually_exclusive_group(required=True)
-    cards.add_argument("--tables", metavar="DIR", help="take cards from Parquet tables")
-    cards.add_argument(
-        "--database",
-        type=Path,
-        metavar="FILE",
-        help="take cards from the database in a JSON file with url, options and table_names",
+    legacy.add_argument(
+        "--tables", dest="data_dir", default=NO_FOLDER, help="take cards from Parquet tables"
     )
+    legacy.add_argument("--rule", choices=RULES, default="gap")
     legacy.add_argument("--category", choices=CATEGORY_TABLES, default="accident")
     legacy.add_argument("--radius", type=float, default=SEARCH_RADIUS, help="in degrees")
     legacy.add_argument("--max-km", type=float, default=MAX_KM)

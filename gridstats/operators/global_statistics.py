@@ -14,7 +14,7 @@ from gridstats.functions.numbers import remainder, variance
 from gridstats.operators.neighbourhoods import Neighbourhoods
 from gridstats.operators.relational import summarise
 
-EXPECTED_I = "IF(n > 1, -1D / (n - 1), NULL)"
+EXPECTED_I = "try_divide(-1D, n - 1)"
 
 # Each statistic is a sum over pairs, times a factor that no reshuffling of the values changes.
 MORAN_FACTOR = "try_divide(size, s0 * m2)"

@@ -19,28 +19,43 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.operators.global_statistics import EXPECTED_I
 from gridstats.operators.grid import Grid
-from gridstats.operators.neighbours import LEGACY_KM, agree_in, nearby_rectangles, other_copies
+from gridstats.operators.neighbours import (
+    LEGACY_KM,
+    agree_in,
+    encircled_rectangles,
+    nearby_rectangles,
+    other_copies,
+)
 from gridstats.operators.relational import one_row_each, summarise
 
 MAX_KM = 5.0
 BOUNDARY = "interior"
+RULES = ("gap", "circle")
 
 
 def legacy_moran(
     counted: Grid,
     ranges_km: Sequence[tuple[float, float]] = ((0.0, MAX_KM),),
     radius: float = SEARCH_RADIUS,
+    rule: str = "gap",
 ) -> DataFrame:
     """The index of the whole-number `value` of cells, one row per closed range of distances.
 
-    Cells need no ids. All ranges come from one aggregation of exact integer sums, which the mean is
-    taken out of afterwards.
+    Under the `rule` 'gap', cells at most `radius` apart are neighbours. Under 'circle', they are
+    those of `circle_neighbours`, and need not be mutual. Cells need no ids. All ranges come from one
+    aggregation of exact integer sums, which the mean is taken out of afterwards.
     """
+    if rule not in RULES:
+        raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
     alike = [*BOUNDS, "value"]
     merged = summarise(counted.cells, alike, "count(*) AS copies")
-    pairs = nearby_rectangles(counted, merged, radius).selectExpr(
-        f"{agree_in(alike)} AS is_own",
-        f"{other_copies(alike)} AS pairs",
+    if rule == "circle":
+        pairs = encircled_rectangles(merged, radius)
+    else:
+        pairs = nearby_rectangles(counted.with_cells(merged), merged, radius)
+    pairs = pairs.selectExpr(
+        f"IF({agree_in(alike)}, a.copies, 0) AS own_cells",
+        f"a.copies * {other_copies(alike)} AS pairs",
         "CAST(a.value AS DECIMAL(18, 0)) AS here",
         "CAST(b.value AS DECIMAL(18, 0)) AS there",
         f"IF(a.value > 0 AND b.value > 0, {LEGACY_KM}, NULL) AS km",
@@ -48,13 +63,14 @@ def legacy_moran(
     terms = {
         "kept": "pairs",
         "total": "pairs * here",
+        "far_total": "pairs * there",
         "squares": "pairs * here * here",
         "products": "pairs * here * there",
     }
     sums = summarise(
         pairs,
         [],
-        "count_if(is_own) AS n",
+        "coalesce(sum(own_cells), 0) AS n",
         "coalesce(sum(pairs), 0) AS s0",
         *(
             f"sum(IF(km >= {double(low)} AND km <= {double(high)}, {term}, NULL)) AS {name}_{index}"
@@ -66,6 +82,7 @@ def legacy_moran(
         {"max_km": double(high), **{name: f"{name}_{index}" for name in terms}}
         for index, (_, high) in enumerate(ranges_km)
     )
+    products, squares = _centred("products", "far_total"), _centred("squares", "total")
     return sums.selectExpr("n", "s0", per_range).selectExpr(
         "max_km",
         "n",
@@ -73,18 +90,22 @@ def legacy_moran(
         "coalesce(kept, 0) AS kept_pairs",
         "try_divide(n, s0) AS n_over_s0",
         "try_divide(double(total), kept) AS mean_count",
-        f"try_divide(n * {_centred('products')}, s0 * {_centred('squares')}) AS moran_i",
+        f"try_divide(n * {products}, s0 * {squares}) AS moran_i",
         f"{EXPECTED_I} AS expected_i",
     )
 
 
-def _centred(raw_sum: str) -> str:
-    """`raw_sum - total² / kept`, with the whole part of the mean removed in exact arithmetic."""
-    whole_mean = "CAST(total DIV nullif(kept, 0) AS DECIMAL(18, 0))"
-    left_over = f"(total - kept * {whole_mean})"
+def _centred(raw_sum: str, other_total: str) -> str:
+    """`raw_sum - total · other_total / kept`, with the means' whole parts removed exactly."""
+
+    def mean_parts(total: str) -> tuple[str, str]:
+        whole = f"CAST({total} DIV nullif(kept, 0) AS DECIMAL(18, 0))"
+        return whole, f"({total} - kept * {whole})"
+
+    (whole, rest), (other_whole, other_rest) = map(mean_parts, ("total", other_total))
     return (
-        f"(double({raw_sum} - {whole_mean} * (total + {left_over}))"
-        f" - try_divide(pow({left_over}, 2), kept))"
+        f"(double({raw_sum} - {whole} * {other_total} - {rest} * {other_whole})"
+        f" - try_divide(double({rest}) * {other_rest}, kept))"
     )
 
 

@@ -16,6 +16,7 @@ from gridstats.operators.relational import summarise
 HOT_Z = 1.96
 IS_HOT = f"z >= {double(HOT_Z)}"
 SPOT = f"CASE WHEN {IS_HOT} THEN 'hot' WHEN z <= {double(-HOT_Z)} THEN 'cold' ELSE 'none' END"
+SHARE_AROUND = "IF(lowest >= 0, try_divide(lag, total - value), NULL) AS g"
 
 
 def _attach(rows: DataFrame, per_map: DataFrame, hoods: Neighbourhoods) -> DataFrame:
@@ -37,11 +38,16 @@ def _z_score(lag: str, weights: str, squares: str, size: str, mean: str, spread:
     return f"try_divide(({lag}) - ({weights}) * ({mean}), {deviation})"
 
 
-def local_g_star(hoods: Neighbourhoods) -> DataFrame:
-    """`g_star`, the share of the total in and around each cell, and its `z`."""
+def local_shares(hoods: Neighbourhoods) -> DataFrame:
+    """The `g` of `local_g` beside the `g_star` and `z` of `local_g_star`, from one pass."""
     z = _z_score("lag + value", "weight_sum + 1", "weight_squares + 1", "n", "mean", "variance")
     share = "IF(lowest >= 0, try_divide(lag + value, total), NULL)"
-    return _per_cell(hoods, hoods.moments(), f"{share} AS g_star", f"{z} AS z")
+    return _per_cell(hoods, hoods.moments(), SHARE_AROUND, f"{share} AS g_star", f"{z} AS z")
+
+
+def local_g_star(hoods: Neighbourhoods) -> DataFrame:
+    """`g_star`, the share of the total in and around each cell, and its `z`."""
+    return local_shares(hoods).drop("g")
 
 
 def local_g(hoods: Neighbourhoods) -> DataFrame:
@@ -63,8 +69,7 @@ def local_g(hoods: Neighbourhoods) -> DataFrame:
     z = _z_score(
         "lag", "weight_sum", "weight_squares", "n - 1", "try_divide(total - value, n - 1)", others
     )
-    share = "IF(lowest >= 0, try_divide(lag, total - value), NULL)"
-    return _per_cell(hoods, moments, f"{share} AS g", f"{z} AS z")
+    return _per_cell(hoods, moments, SHARE_AROUND, f"{z} AS z")
 
 
 def local_moran(hoods: Neighbourhoods) -> DataFrame:

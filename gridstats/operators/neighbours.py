@@ -104,24 +104,31 @@ def neighbour_links(grid: Grid, radius: float = SEARCH_RADIUS) -> DataFrame:
     return pairs.selectExpr(*ENDS, f"{other_copies(BOUNDS)} AS neighbours")
 
 
-def circle_neighbours(cells: DataFrame, min_radius: float = SEARCH_RADIUS) -> DataFrame:
-    """Pairs where `dst` meets the circle through the corners of `src`, or one of `min_radius`.
+def _reaches(owner: str, other: str) -> str:
+    distance = geometry.gap(Box.at(geometry.midpoint(Box.of(owner))), Box.of(other))
+    return f"{distance} <= {owner}.radius + {double(CIRCLE_TOLERANCE)}"
 
-    A large cell can reach a small one that does not reach back, which `mutual` shows.
+
+def encircled_rectangles(cells: DataFrame, min_radius: float) -> DataFrame:
+    """Cells `a`, with the `radius` of their circle, and the cells `b` that it meets, `a` included.
+
+    The circle passes through the corners of its cell, unless `min_radius` is larger.
     """
     around = Box.at(geometry.midpoint()).grown(f"(radius + {double(2 * CIRCLE_TOLERANCE)})")
-    circles = cells.selectExpr(
-        "*", f"greatest({double(min_radius)}, {geometry.diagonal()} / 2) AS radius"
-    ).selectExpr("cell_id", "radius", f"struct({', '.join(BOUNDS)}) AS cell", *around.as_columns())
+    radius = f"greatest({double(min_radius)}, {geometry.diagonal()} / 2) AS radius"
+    circles = cells.selectExpr("*", radius).selectExpr("struct(*) AS cell", *around.as_columns())
+    boxes = Grid.measure(circles)
+    pairs = cell_cell_candidates(boxes, boxes.cells, 0.0).select("a.cell", "b.cell").toDF("a", "b")
+    return pairs.where(_reaches("a", "b"))
 
-    def reaches(owner: str, other: str) -> str:
-        centre = Box.at(geometry.midpoint(Box.of(f"{owner}.cell")))
-        distance = geometry.gap(centre, Box.of(f"{other}.cell"))
-        return f"{distance} <= {owner}.radius + {double(CIRCLE_TOLERANCE)}"
 
-    boxes = Grid.measure(circles)
-    pairs = cell_cell_candidates(boxes, boxes.cells, 0.0).where(reaches("a", "b"))
-    return drop_self_pairs(pairs.selectExpr(*ENDS, "a.radius", f"{reaches('b', 'a')} AS mutual"))
+def circle_neighbours(cells: DataFrame, min_radius: float = SEARCH_RADIUS) -> DataFrame:
+    """Pairs where `dst` meets the circle through the corners of `src`, or one of `min_radius`.
+
+    A large cell can reach a small one that does not reach back, which `mutual` shows.
+    """
+    pairs = encircled_rectangles(cells.select("cell_id", *BOUNDS), min_radius)
+    return drop_self_pairs(pairs.selectExpr(*ENDS, "a.radius", f"{_reaches('b', 'a')} AS mutual"))
 
 
 def overlapping_cells(grid: Grid) -> DataFrame:

@@ -36,3 +36,10 @@ def fixed_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) ->
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the columns of a DDL `schema`."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+
+
+def with_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Repeat the columns of a `summary` of exactly one row, which is computed now, in every row."""
+    [values] = summary.collect()
+    constants = (F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in summary.schema)
+    return rows.select("*", *constants)

@@ -14,13 +14,13 @@ from gridstats.operators.joins import lookup_join
 from gridstats.operators.neighbours import neighbour_links, overlapping_cells
 from gridstats.operators.relational import one_row_each, summarise, union_all
 from gridstats.plans.common import AREA_GRID, CITY_GRID, all_categories, incident_points, load_grid
-from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables
+from gridstats.sources.tables import CATEGORY_TABLES, Tables, open_tables
 from gridstats.workspace import checkpoint
 
 
-def spatial_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+def spatial_extents(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The size and bounding box of the accident points and of both grids, to see if they fit."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     extents = {
         "accident_points": spatial_extent(incident_points(tables), Box.at(POINT), "weight"),
         **{grid: spatial_extent(make_rectangles(tables[grid])) for grid in (AREA_GRID, CITY_GRID)},
@@ -30,12 +30,12 @@ def spatial_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Per category, how many rows each step from listing to cell loses or multiplies.
 
     The counts follow from weights; the multiplied rows themselves are never made.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     categories = all_categories(tables)
     listings = incidents.listing_counts(categories)
     listed = checkpoint(tables["cards"].select("id").join(listings, "id"))
@@ -70,12 +70,12 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_location_audit(spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID) -> DataFrame:
+def card_location_audit(spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID) -> DataFrame:
     """For every card, whether it can be placed on the grid and, if not, why.
 
     `status` is 'no_geocode', 'unreadable', 'conflicting', 'in_grid', 'swapped' or 'outside'.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     geocodes = incidents.with_coordinates(tables["geocodes"].where("id IS NOT NULL"))
     spots = checkpoint(summarise(geocodes, ["id", *POINT], "count(*) AS geocode_rows"))
     readings = [{"x": "x", "y": "y", "swapped": False}, {"x": "y", "y": "x", "swapped": True}]
@@ -108,9 +108,9 @@ def card_location_audit(spark: SparkSession, data_dir: str, *, grid: str = AREA_
     )
 
 
-def stacked_locations(spark: SparkSession, data_dir: str, *, min_cards: int = 5) -> DataFrame:
+def stacked_locations(spark: SparkSession, data_dir: Tables, *, min_cards: int = 5) -> DataFrame:
     """Spots where many cards pile up, like a geocoder's fallback, and could pass for hot spots."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     spots = incidents.geocode_points(tables["geocodes"]).distinct()
     per_address = summarise(
         lookup_join(spots, tables["cards"], ["id"]),
@@ -127,16 +127,16 @@ def stacked_locations(spark: SparkSession, data_dir: str, *, min_cards: int = 5)
     ).where(f"card_count >= {min_cards}")
 
 
-def grid_overlap_audit(spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID) -> DataFrame:
+def grid_overlap_audit(spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID) -> DataFrame:
     """Pairs of cells that share an area, where an incident is counted more than once."""
-    return overlapping_cells(load_grid(ParquetTables(spark, data_dir), grid))
+    return overlapping_cells(load_grid(open_tables(spark, data_dir), grid))
 
 
 def grid_components(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """The connected pieces of the neighbour graph, which show islands and isolated cells."""
-    links = checkpoint(neighbour_links(load_grid(ParquetTables(spark, data_dir), grid), radius))
+    links = checkpoint(neighbour_links(load_grid(open_tables(spark, data_dir), grid), radius))
     cells = summarise(links, ["src AS cell_id"], "sum(neighbours) AS neighbour_count")
     return with_component_totals(
         cells, "cell_id", links, "min(cell_id) AS component_id", "count(*) AS component_cells"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.functions.geometry import RING_LIMITS_KM, SEARCH_RADIUS
+from gridstats.functions.geometry import BOUNDS, RING_LIMITS_KM, SEARCH_RADIUS
 from gridstats.functions.numbers import double
 from gridstats.functions.times import month_start
 from gridstats.operators import global_statistics as statistics
@@ -17,23 +17,27 @@ from gridstats.operators.containment import counted_grid
 from gridstats.operators.grid import Grid
 from gridstats.operators.hops import by_hops
 from gridstats.operators.lattices import lattice_moran
-from gridstats.operators.local_statistics import IS_HOT, local_g_star
+from gridstats.operators.local_statistics import IS_HOT, local_g_star, local_shares
 from gridstats.operators.matrices import cell_edges
 from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
-from gridstats.operators.relational import no_rows, summarise, union_all
+from gridstats.operators.relational import no_rows, summarise, union_all, with_summary
 from gridstats.operators.tiling import make_grid
 from gridstats.operators.weights import along_edges, by_contiguity, by_distance, by_rings
 from gridstats.plans.common import (
     AREA_GRID,
     MONTH_OF_ROW,
+    card_database,
     category_points,
+    category_table,
     incident_counts,
     incident_points,
     load_grid,
     monthly_neighbourhoods,
     output_table,
+    through_files,
 )
-from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables
+from gridstats.sources.service import ServiceSources
+from gridstats.sources.tables import CATEGORY_TABLES, Tables, open_tables
 
 BAND_KM = 5.0
 # Midpoints closer than this count as the same place, and get no inverse-distance weight.
@@ -42,7 +46,7 @@ SAME_PLACE_KM = 0.001
 
 def accident_moran(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -57,7 +61,7 @@ def accident_moran(
 
 def moran_significance(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -72,7 +76,7 @@ def moran_significance(
 
 def accident_geary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -87,7 +91,7 @@ def accident_geary(
 
 def accident_general_g(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -100,9 +104,30 @@ def accident_general_g(
     )
 
 
+def source_cluster_analysis(
+    spark: SparkSession,
+    data_dir: Tables,
+    *,
+    category: str = "accident",
+    radius: float = SEARCH_RADIUS,
+) -> DataFrame:
+    """From a card database, an address file and a grid file to Gi and Gi* of every cell.
+
+    Each row also gives Moran's I, Geary's C and the Getis-Ord G of the whole map. Pass the three
+    inputs as `ServiceSources`; the tables of a folder are first brought into those forms.
+    """
+    files = through_files(spark, data_dir, AREA_GRID)
+    with card_database(spark, files, "cards", category_table(category)) as database:
+        counted = incident_counts(spark, ServiceSources(spark, database, others=files), category)
+    hoods = by_contiguity(counted, Measures(carry=BOUNDS), radius).checkpointed()
+    cells = local_shares(hoods).selectExpr(*BOUNDS, "bigint(value) point_count", "g", "g_star", "z")
+    overall = statistics.global_statistics(hoods).select("moran_i", "geary_c", "general_g")
+    return with_summary(cells, overall)
+
+
 def moran_permutation_test(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     draws: int = permutations.DRAWS,
@@ -113,7 +138,7 @@ def moran_permutation_test(
     return permutations.moran_permutation_test(counted, draws, seed)
 
 
-def moran_by_ring(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+def moran_by_ring(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
     """A correlogram: Moran's I between cells 0–5, 5–10 and 10–20 km apart."""
     hoods = by_rings(incident_counts(spark, data_dir, category), RING_LIMITS_KM)
     return statistics.global_statistics(hoods).selectExpr(
@@ -122,7 +147,7 @@ def moran_by_ring(spark: SparkSession, data_dir: str, *, category: str = "accide
 
 
 def moran_by_neighbour_order(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", max_hops: int = 5
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", max_hops: int = 5
 ) -> DataFrame:
     """Moran's I between cells that are exactly 1, 2, … steps apart in the neighbour graph."""
     hoods = by_hops(incident_counts(spark, data_dir, category), max_hops)
@@ -132,7 +157,7 @@ def moran_by_neighbour_order(
 
 
 def moran_by_weighting(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", max_km: float = BAND_KM
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", max_km: float = BAND_KM
 ) -> DataFrame:
     """Moran's I under binary, row-standardised, distance-band and inverse-distance weights."""
     counted = incident_counts(spark, data_dir, category)
@@ -148,14 +173,14 @@ def moran_by_weighting(
 
 def moran_by_resolution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     min_depth: int = 3,
     max_depth: int = 7,
 ) -> DataFrame:
     """Moran's I on regular squares over the grid's area, from 8 to 128 squares per degree."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     extent = load_grid(tables).extent
     if extent is None:
         return no_rows(
@@ -168,13 +193,13 @@ def moran_by_resolution(
 
 
 def regular_grid_moran(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", side: int = 100
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", side: int = 100
 ) -> DataFrame:
     """Moran's I on `side` × `side` equal cells over the grid's area, each point counted once.
 
     Beside `moran_significance`, it shows whether a result is due to the grid's holes and overlaps.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     if grid.extent:
         grid = Grid.measure(make_grid(spark, grid.extent, side, side))
@@ -184,7 +209,7 @@ def regular_grid_moran(
     )
 
 
-def monthly_moran(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+def monthly_moran(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
     """Moran's I for each calendar month that has incidents on the grid."""
     hoods = monthly_neighbourhoods(spark, data_dir, category)
     return (
@@ -196,16 +221,16 @@ def monthly_moran(spark: SparkSession, data_dir: str, *, category: str = "accide
     )
 
 
-def _category_neighbourhoods(spark: SparkSession, data_dir: str) -> Neighbourhoods:
+def _category_neighbourhoods(spark: SparkSession, data_dir: Tables) -> Neighbourhoods:
     """All categories as measures, from one pass over the cards and one over the pairs of cells."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     points = category_points(tables, CATEGORY_TABLES)
     names = sorted(CATEGORY_TABLES)
     counted = counted_grid(points, load_grid(tables), {name: name for name in names})
     return by_contiguity(counted, Measures(names))
 
 
-def category_cross_moran(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_cross_moran(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Bivariate Moran's I: whether incidents of one category lie next to those of another."""
     return statistics.cross_moran(_category_neighbourhoods(spark, data_dir)).selectExpr(
         "measure_a AS category_a", "measure_b AS category_b", "cross_i", "same_cell_r"
@@ -213,7 +238,7 @@ def category_cross_moran(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_cluster_report(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """All three statistics and the number of hot cells, for each category.
 
@@ -234,13 +259,13 @@ def category_cluster_report(
     return output_table(spark, out_dir, "category_summary").replace(summary)
 
 
-def _supplied_neighbourhoods(spark: SparkSession, data_dir: str, category: str) -> Neighbourhoods:
-    edges = cell_edges(ParquetTables(spark, data_dir)["adjacency_rows"])
+def _supplied_neighbourhoods(spark: SparkSession, data_dir: Tables, category: str) -> Neighbourhoods:
+    edges = cell_edges(open_tables(spark, data_dir)["adjacency_rows"])
     return along_edges(incident_counts(spark, data_dir, category).cells, edges)
 
 
 def supplied_weight_statistics(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """Moran's I, Geary's C and the Getis-Ord G under the directed weights in `adjacency_rows`."""
     hoods = _supplied_neighbourhoods(spark, data_dir, category)
@@ -250,7 +275,7 @@ def supplied_weight_statistics(
 
 
 def supplied_weight_significance(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """The variance and z-score of Moran's I under the directed weights in `adjacency_rows`."""
     hoods = _supplied_neighbourhoods(spark, data_dir, category)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,11 @@ from gridstats.operators.grid import RAW_BOUNDS, Grid, make_rectangles
 from gridstats.operators.incidents import geocode_points, join_geocodes, listing_counts, weighted_points
 from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
 from gridstats.operators.weights import by_contiguity
-from gridstats.sources.csv_files import write_cells_csv, write_points_csv
+from gridstats.sources.csv_files import STANDARD_DIALECT, write_cells_csv, write_points_csv
+from gridstats.sources.database import Database, embedded_database
+from gridstats.sources.service import ServiceSources, database_of
 from gridstats.sources.stored_table import StoredTable
-from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables, TableSource
+from gridstats.sources.tables import CATEGORY_TABLES, Tables, TableSource, open_tables
 from gridstats.workspace import checkpoint_measured, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,14 @@ def load_grid(tables: TableSource, name: str = AREA_GRID) -> Grid:
     return Grid.measure(make_rectangles(tables[name]))
 
 
-def category_members(tables: TableSource, category: str) -> DataFrame:
+def category_table(category: str) -> str:
     if category not in CATEGORY_TABLES:
         raise ValueError(f"category must be one of {list(CATEGORY_TABLES)}, got {category!r}")
-    return tables[CATEGORY_TABLES[category]]
+    return CATEGORY_TABLES[category]
+
+
+def category_members(tables: TableSource, category: str) -> DataFrame:
+    return tables[category_table(category)]
 
 
 def all_categories(tables: TableSource) -> dict[str, DataFrame]:
@@ -81,19 +88,19 @@ def cards_in_cells(tables: TableSource, grid: Grid, category: str, boundary: str
 
 
 def incident_counts(
-    spark: SparkSession, data_dir: str, category: str = "accident", grid: str = AREA_GRID
+    spark: SparkSession, data_dir: Tables, category: str = "accident", grid: str = AREA_GRID
 ) -> Grid:
     """A grid with a category's count per cell in `value`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return counted_grid(incident_points(tables, category), load_grid(tables, grid))
 
 
-def monthly_neighbourhoods(spark: SparkSession, data_dir: str, category: str) -> Neighbourhoods:
+def monthly_neighbourhoods(spark: SparkSession, data_dir: Tables, category: str) -> Neighbourhoods:
     """A map for each calendar month, which `MONTH_OF_ROW` numbers.
 
     The months of a year are twelve measures, so they share one pass over the pairs of cells.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     calendar = ["year(datetime) AS year", "month(datetime) AS month"]
     points = incident_points(tables, category, calendar)
     months = {str(month): f"IF(month = {month}, weight, 0)" for month in range(1, 13)}
@@ -101,12 +108,33 @@ def monthly_neighbourhoods(spark: SparkSession, data_dir: str, category: str) ->
     return by_contiguity(counted, Measures(list(months), by=["year"]))
 
 
-def export_input_files(tables: ParquetTables, grid: str) -> tuple[str, str]:
-    """Write the geocodes and a grid as comma-separated scratch files, and return both folders."""
-    folder = scratch_folder(tables.spark, "files")
-    write_points_csv(tables["geocodes"], f"{folder}/addresses")
+def through_files(
+    spark: SparkSession, data_dir: Tables, grid: str, addresses: bool = True
+) -> TableSource:
+    """The tables of a folder, with a grid and the geocodes exported to files and read from those.
+
+    The caller's own sources are used as they are.
+    """
+    tables = open_tables(spark, data_dir)
+    if isinstance(tables, ServiceSources) and (tables.address_path or tables.grid_paths):
+        return tables
+    folder = scratch_folder(spark, "files")
+    address_path = f"{folder}/addresses" if addresses else None
+    if address_path:
+        write_points_csv(tables["geocodes"], address_path)
     write_cells_csv(tables[grid], f"{folder}/grid", RAW_BOUNDS)
-    return f"{folder}/addresses", f"{folder}/grid"
+    grid_paths = {grid: f"{folder}/grid"}
+    return ServiceSources(spark, None, address_path, grid_paths, STANDARD_DIALECT, tables)
+
+
+def card_database(
+    spark: SparkSession, data_dir: Tables, *names: str
+) -> AbstractContextManager[Database]:
+    """The caller's database, which is only read; without one, an embedded copy of some tables."""
+    tables = open_tables(spark, data_dir)
+    if database := database_of(tables):
+        return nullcontext(database)
+    return embedded_database(spark, **{name: tables[name] for name in names})
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

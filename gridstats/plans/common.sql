@@ -123,7 +123,7 @@ map_globals AS (
     SELECT map, coalesce(m.n, 0) AS n, coalesce(m.total, 0) AS total, squares, mean, m2,
            coalesce(pairs, 0) AS s0,
            m.n / pairs * cross_products / nullif(m2, 0) AS moran_i,
-           CASE WHEN m.n > 1 THEN -1 / (m.n - 1) END AS expected_i,
+           -1 / nullif(coalesce(m.n, 0) - 1, 0) AS expected_i,
            (m.n - 1) * squared_gaps / nullif(2 * pairs * m2, 0) AS geary_c,
            products / nullif(m.total * m.total - squares, 0) AS general_g
     FROM (SELECT category AS map FROM categories UNION SELECT map FROM maps)
@@ -162,7 +162,7 @@ legacy_indices AS (
     SELECT grid, category, ring_km, n, s0, count(ci) AS kept_pairs, n / nullif(s0, 0) AS n_over_s0,
            avg(ci) AS mean_count,
            n / s0 * sum((ci - m) * (cj - m)) / nullif(sum((ci - m) ** 2), 0) AS moran_i,
-           CASE WHEN n > 1 THEN -1 / (n - 1) END AS expected_i
+           -1 / nullif(n - 1, 0) AS expected_i
     FROM (SELECT g.grid, category, ring_km,
                  (SELECT count(*) FROM any_cells c WHERE c.grid = g.grid) AS n,
                  (SELECT count(*) FROM any_neighbours e WHERE e.grid = g.grid) AS s0

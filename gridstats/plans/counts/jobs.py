@@ -24,7 +24,7 @@ from gridstats.plans.common import (
     load_grid,
     output_table,
 )
-from gridstats.sources.tables import CATEGORY_TABLES, ParquetTables
+from gridstats.sources.tables import CATEGORY_TABLES, Tables, open_tables
 from gridstats.workspace import checkpoint
 
 # A sketch has 2^12 registers, for a standard error of 1.6%.
@@ -32,10 +32,10 @@ SKETCH_BITS = 12
 
 
 def cell_point_pairs(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """Each cell, with its legacy centre, beside every incident strictly inside it."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     matches = cards_in_cells(tables, load_grid(tables), category, legacy_index.BOUNDARY)
     centre = [f"{value} AS centre_{axis}" for axis, value in legacy_centre()._asdict().items()]
     return repeat_rows(
@@ -44,10 +44,10 @@ def cell_point_pairs(
 
 
 def cell_category_counts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """Every cell's count of all calls and of each category, stored as `cell_counts`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     points = category_points(tables, CATEGORY_TABLES, keep_unlisted=True)
     measures = {"location_count": "1", **{f"{name}_count": name for name in CATEGORY_TABLES}}
     counts = containment.cell_counts(points, load_grid(tables), measures)
@@ -55,10 +55,10 @@ def cell_category_counts(
 
 
 def boundary_rule_counts(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """Every cell's count under each of the four rules for points exactly on an edge."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     measures = {
         f"{rule}_count": f"IF({containment.holds_point(grid, rule)}, weight, 0)"
@@ -71,10 +71,10 @@ def boundary_rule_counts(
 
 
 def accidents_near_cells(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", radius: float = SEARCH_RADIUS
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """Every cell's points and distinct cards in it or at most `radius` degrees from it."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     near = containment.points_near_cells(incident_points(tables, category), grid.outlines(), radius)
     return containment.point_and_card_counts(near, grid).selectExpr(
@@ -83,10 +83,10 @@ def accidents_near_cells(
 
 
 def busiest_cells(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", count: int = 25
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", count: int = 25
 ) -> DataFrame:
     """The cells with most incidents, with their distinct cards and their share of the total."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     matches = containment.points_in_cells(incident_points(tables, category), grid.outlines())
     counts = checkpoint(containment.point_and_card_counts(matches, grid).drop(*BOUNDS))
@@ -96,7 +96,7 @@ def busiest_cells(
 
 
 def smoothed_cell_counts(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """Every cell's count beside an estimate without the chance variation among neighbours."""
     hoods = by_contiguity(incident_counts(spark, data_dir, category))
@@ -106,13 +106,13 @@ def smoothed_cell_counts(
 
 
 def cell_daily_surges(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", days: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Days on which a cell had three or more incidents, and over three times its recent daily mean.
 
     The first `days` days of the data are not reported, as they lack a full history.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     day = day_number("datetime")
     points = incident_points(tables, category, [f"{day} AS day"]).where("day IS NOT NULL")
@@ -124,9 +124,9 @@ def cell_daily_surges(
     )
 
 
-def approx_cell_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cell_addresses(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """An estimate of each cell's distinct addresses, to tell one busy address from a busy area."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     # A hash is smaller to shuffle than the text, and the sketch would skip empty text.
     cards = tables["cards"].selectExpr(

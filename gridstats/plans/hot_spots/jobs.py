@@ -34,7 +34,7 @@ from gridstats.plans.common import (
     load_grid,
     monthly_neighbourhoods,
 )
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 from gridstats.workspace import checkpoint, checkpoint_counted
 
 POINT_COUNT = "bigint(value) AS point_count"
@@ -42,7 +42,7 @@ POINT_COUNT = "bigint(value) AS point_count"
 
 def accident_hot_spots(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -55,7 +55,7 @@ def accident_hot_spots(
 
 def accident_local_g(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -68,7 +68,7 @@ def accident_local_g(
 
 def local_moran(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -83,7 +83,7 @@ def local_moran(
 
 def local_geary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     grid: str = AREA_GRID,
@@ -98,7 +98,7 @@ def local_geary(
 
 def hot_spot_permutation_test(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     draws: int = permutations.DRAWS,
@@ -110,7 +110,7 @@ def hot_spot_permutation_test(
 
 
 def hot_spot_false_discovery(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", grid: str = AREA_GRID
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", grid: str = AREA_GRID
 ) -> DataFrame:
     """The p-value and q-value of each defined Gi*, since a large map has hot cells by chance."""
     scores = local_g_star(by_contiguity(incident_counts(spark, data_dir, category, grid)))
@@ -118,12 +118,12 @@ def hot_spot_false_discovery(
     return with_q_values(tests, "cell_id")
 
 
-def sufferer_share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def sufferer_share_hot_spots(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Where unusually many or few calls involve injured people: Gi* of a share of cards.
 
     A cell without cards has no share, so it takes no part, not even as a neighbour.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     points = category_points(tables, ["sufferer"], keep_unlisted=True)
     matches = points_in_cells(points, grid.outlines())
@@ -141,14 +141,14 @@ def sufferer_share_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_crime_hot_spots_by_hours(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "crime",
     grid: str = CITY_GRID,
     hours: int = 6,
 ) -> DataFrame:
     """A hot-spot map of the city for each part of the day."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     points = incident_points(tables, category, [f"hour(datetime) DIV {hours} * {hours} AS start"])
     periods = {str(start): f"IF(start = {start}, weight, 0)" for start in range(0, 24, hours)}
     counted = counted_grid(points, load_grid(tables, grid), periods)
@@ -158,7 +158,7 @@ def city_crime_hot_spots_by_hours(
 
 
 def hot_spot_persistence(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """For each cell that was ever hot in a month: how often, when, and its longest unbroken run."""
     hot = local_g_star(monthly_neighbourhoods(spark, data_dir, category)).where(IS_HOT)
@@ -172,7 +172,7 @@ def hot_spot_persistence(
     )
 
 
-def hot_spot_trends(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+def hot_spot_trends(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
     """For each cell that was ever hot in a month, whether its monthly z is rising or falling."""
     scores = local_g_star(monthly_neighbourhoods(spark, data_dir, category)).where("z IS NOT NULL")
     ever_hot = f"bool_or({IS_HOT}) OVER (PARTITION BY cell_id) AS ever_hot"
@@ -188,7 +188,7 @@ def _hot_cells(counted: Grid) -> DataFrame:
 
 
 def hot_spot_regions(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """Hot cells merged into connected regions, each named by its smallest `cell_id`."""
     counted = incident_counts(spark, data_dir, category)
@@ -203,9 +203,9 @@ def hot_spot_regions(
     ).drop("point_count")
 
 
-def hot_spot_cards(spark: SparkSession, data_dir: str, *, category: str = "accident") -> DataFrame:
+def hot_spot_cards(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
     """The cards inside each hot cell, with their number of injured people."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     per_card = checkpoint(outline_totals(incident_points(tables, category), grid, by=["id"]))
     counts = spread_to_cells(grid, summarise(per_card, BOUNDS, "sum(value) AS value"), ["value"])

@@ -9,50 +9,50 @@ from gridstats.operators import incidents
 from gridstats.operators.joins import repeat_rows
 from gridstats.operators.near_repeats import WINDOW_SECONDS, count_forerunners
 from gridstats.plans.common import CARD_DETAILS, CITY, category_members, output_table, reported_points
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 
 
 def accident_points(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", out_dir: str | None = None
 ) -> DataFrame:
     """One point per listing and usable geocode of a card, stored as `<category>_points`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     listed = incidents.join_category(tables["cards"], category_members(tables, category))
     joined = incidents.join_geocodes(incidents.with_coordinates(tables["geocodes"]), listed)
     points = reported_points(joined.select("id", "x", "y", *CARD_DETAILS, "weight"))
     return output_table(spark, out_dir, f"{category}_points").replace(repeat_rows(points))
 
 
-def geocodes_with_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocodes_with_cards(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every geocode as delivered, with the details of its card if there is one."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return incidents.join_geocodes_left(tables["geocodes"], tables["cards"]).select(
         "id", "longitude", "latitude", "has_card", *CARD_DETAILS
     )
 
 
-def daily_sufferer_counts(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
+def daily_sufferer_counts(spark: SparkSession, data_dir: Tables, *, city: str = CITY) -> DataFrame:
     """The daily number of a city's cards with injured people."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return incidents.daily_counts(tables["cards"], tables["card_sufferers"], city)
 
 
-def sufferer_card_listing(spark: SparkSession, data_dir: str, *, city: str = CITY) -> DataFrame:
+def sufferer_card_listing(spark: SparkSession, data_dir: Tables, *, city: str = CITY) -> DataFrame:
     """The cards behind the daily series, with their day, in order of id."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return incidents.incident_listing(tables["cards"], tables["card_sufferers"], city).orderBy("id")
 
 
 def near_repeat_accidents(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     radius: float = SEARCH_RADIUS,
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """For each card, the cards shortly before it and nearby: likely calls about one incident."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cards = tables["cards"].select("id", "datetime")
     listed = incidents.semi_join_category(cards, category_members(tables, category))
     points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listed)

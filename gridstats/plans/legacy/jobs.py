@@ -6,8 +6,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,104 +16,93 @@ from gridstats.operators import incidents
 from gridstats.operators.containment import counted_grid, points_in_cells
 from gridstats.operators.grid import Grid, assign_cell_ids, make_rectangles
 from gridstats.operators.legacy_index import BOUNDARY, MAX_KM, deviation_products, legacy_moran
-from gridstats.operators.neighbours import attach_values, cell_neighbours
+from gridstats.operators.neighbours import attach_values, cell_neighbours, circle_neighbours
 from gridstats.plans.common import (
     AREA_GRID,
     CARD_DETAILS,
     CITY_GRID,
     category_members,
-    export_input_files,
     incident_points,
     load_grid,
+    reported_points,
+    through_files,
 )
-from gridstats.sources import csv_files
-from gridstats.sources.tables import ParquetTables, TableSource
-from gridstats.workspace import checkpoint, checkpoint_measured
-
-log = logging.getLogger(__name__)
+from gridstats.sources.service import grid_bounds
+from gridstats.sources.tables import Tables, TableSource, open_tables
+from gridstats.workspace import checkpoint
 
 
 def run_legacy_job(
-    spark: SparkSession,
-    card_source: TableSource,
-    address_path: str,
-    grid_path: str,
+    tables: TableSource,
     *,
     category: str = "accident",
+    grid: str = AREA_GRID,
+    rule: str = "gap",
     radius: float = SEARCH_RADIUS,
     max_km: float = MAX_KM,
-    dialect: Mapping[str, str] = csv_files.GEOCODER_DIALECT,
     show_rows: int = 0,
 ) -> DataFrame:
-    """Load the inputs and compute the legacy index.
+    """Load the inputs and compute the legacy index, with neighbours by the `rule` gap or circle.
 
-    `card_source` is a `ParquetTables` folder or a `Database`. The numbers of joined rows and of
-    points are logged, and `show_rows` prints that many rows of each stage.
+    The numbers of joined rows and of points are logged, and `show_rows` prints that many rows of
+    each stage.
     """
-    addresses = csv_files.read_points_csv(spark, address_path, dialect)
-    grid = Grid.measure(make_rectangles(csv_files.read_cells_csv(spark, grid_path, dialect)))
-    listings = incidents.listing_counts({"weight": category_members(card_source, category)})
-    listed = card_source["cards"].select("id", *CARD_DETAILS).join(listings, "id")
-    joined = incidents.join_geocodes(incidents.with_coordinates(addresses), listed)
-
-    spots, counts = checkpoint_measured(
-        incidents.distinct_locations(joined),
-        "coalesce(sum(weight), 0) AS joined",
-        "coalesce(sum(IF(x + y IS NULL, 0, weight)), 0) AS points",
-    )
-    log.info("joined rows: %(joined)d, points: %(points)d", counts)
-    counted = counted_grid(spots, grid, boundary=BOUNDARY)
+    cells = Grid.measure(make_rectangles(grid_bounds(tables, grid)))
+    cards = tables["cards"].select("id", *CARD_DETAILS)
+    listed = incidents.join_category(cards, category_members(tables, category))
+    joined = incidents.join_geocodes(incidents.with_coordinates(tables["geocodes"]), listed)
+    spots = reported_points(incidents.distinct_locations(joined))
+    counted = counted_grid(spots, cells, boundary=BOUNDARY)
     if show_rows:
-        _show_stages(joined, counted, radius, show_rows)
-    return legacy_moran(counted, [(0, max_km)], radius).drop("max_km")
+        _show_stages(joined, counted, rule, radius, show_rows)
+    return legacy_moran(counted, [(0, max_km)], radius, rule).drop("max_km")
 
 
-def _show_stages(joined: DataFrame, counted: Grid, radius: float, rows: int) -> None:
+def _show_stages(joined: DataFrame, counted: Grid, rule: str, radius: float, rows: int) -> None:
     numbered = counted.with_cells(assign_cell_ids(counted.cells))
     stages = {
         "Cards with coordinates": joined,
         "Cells with counts": numbered.cells,
         "Points in cells": points_in_cells(joined, numbered, BOUNDARY),
-        "Neighbours and distances": cell_neighbours(numbered, radius),
     }
+    if rule == "circle":
+        stages["Neighbours by circle"] = circle_neighbours(numbered.cells, radius)
+    else:
+        stages["Neighbours and distances"] = cell_neighbours(numbered, radius)
     for title, stage in stages.items():
         print(title)
         stage.show(rows)
 
 
-def _run_on_exported_files(
-    spark: SparkSession, data_dir: str, category: str, grid: str, show_rows: int
+def accident_moran_as_written(
+    spark: SparkSession, data_dir: Tables, *, show_rows: int = 0
 ) -> DataFrame:
-    tables = ParquetTables(spark, data_dir)
-    return run_legacy_job(
-        spark,
-        tables,
-        *export_input_files(tables, grid),
-        category=category,
-        dialect=csv_files.STANDARD_DIALECT,
-        show_rows=show_rows,
-    )
+    """The legacy index of accidents on the area grid, computed from address and grid files."""
+    return run_legacy_job(through_files(spark, data_dir, AREA_GRID), show_rows=show_rows)
 
 
-def accident_moran_as_written(
-    spark: SparkSession, data_dir: str, *, show_rows: int = 0
+def crime_moran_as_written(
+    spark: SparkSession, data_dir: Tables, *, show_rows: int = 0
 ) -> DataFrame:
-    """The legacy index of accidents on the area grid, computed from address and grid files."""
-    return _run_on_exported_files(spark, data_dir, "accident", AREA_GRID, show_rows)
+    """The legacy index of crimes on the city grid, which is read from a grid file."""
+    tables = through_files(spark, data_dir, CITY_GRID, addresses=False)
+    return run_legacy_job(tables, category="crime", grid=CITY_GRID, show_rows=show_rows)
 
 
-def crime_moran_as_written(spark: SparkSession, data_dir: str, *, show_rows: int = 0) -> DataFrame:
-    """The legacy index of crimes on the city grid, computed from address and grid files."""
-    return _run_on_exported_files(spark, data_dir, "crime", CITY_GRID, show_rows)
+def circle_moran_as_written(
+    spark: SparkSession, data_dir: Tables, *, show_rows: int = 0
+) -> DataFrame:
+    """The legacy index of accidents, where a cell's neighbours are those that meet its circle."""
+    return run_legacy_job(open_tables(spark, data_dir), rule="circle", show_rows=show_rows)
 
 
-def _interior_counts(spark: SparkSession, data_dir: str, category: str) -> Grid:
-    tables = ParquetTables(spark, data_dir)
+def _interior_counts(spark: SparkSession, data_dir: Tables, category: str) -> Grid:
+    tables = open_tables(spark, data_dir)
     return counted_grid(incident_points(tables, category), load_grid(tables), boundary=BOUNDARY)
 
 
 def ring_moran_as_written(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """The legacy index for neighbours 0–5, 5–10 and 10–20 km apart, both limits included."""
     ranges = list(pairwise([0, *RING_LIMITS_KM]))
@@ -125,7 +112,7 @@ def ring_moran_as_written(
 
 
 def legacy_pair_terms(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", max_km: float = MAX_KM
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", max_km: float = MAX_KM
 ) -> DataFrame:
     """The pairs behind the legacy index with their terms, to trace a figure back to its cells."""
     counted = _interior_counts(spark, data_dir, category)

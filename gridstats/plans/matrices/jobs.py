@@ -9,38 +9,38 @@ from gridstats.operators.legacy_index import deviation_summary
 from gridstats.operators.neighbours import weight_sums
 from gridstats.plans.common import output_path
 from gridstats.sources.matrix_files import read_matrix_rows, write_matrix_rows
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 
 
-def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_transpose(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The matrices that are stored by column, as row vectors."""
-    return matrices.matrix_rows(ParquetTables(spark, data_dir)["matrix_columns"])
+    return matrices.matrix_rows(open_tables(spark, data_dir)["matrix_columns"])
 
 
 def matrix_rows_export(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """The adjacency rows written as text to a new folder `matrix_rows`, and read back from it."""
     folder = output_path(spark, out_dir, "matrix_rows")
-    write_matrix_rows(ParquetTables(spark, data_dir)["adjacency_rows"], folder)
+    write_matrix_rows(open_tables(spark, data_dir)["adjacency_rows"], folder)
     return read_matrix_rows(spark, folder).selectExpr(
         "matrix_id", "row_no", "size(entries) AS entry_count", "entries"
     )
 
 
-def adjacency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacency_edges(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The adjacency matrices as a sparse list of directed, weighted edges."""
-    rows = ParquetTables(spark, data_dir)["adjacency_rows"]
+    rows = open_tables(spark, data_dir)["adjacency_rows"]
     return matrices.adjacency_to_edges(rows.drop("cell_id"))
 
 
-def adjacency_weight_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacency_weight_sums(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each matrix's weight sums S0, S1 and S2, which significance tests need."""
-    links = matrices.matrix_links(ParquetTables(spark, data_dir)["adjacency_rows"])
+    links = matrices.matrix_links(open_tables(spark, data_dir)["adjacency_rows"])
     return weight_sums(links, by=["matrix_id"])
 
 
-def adjacency_deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjacency_deviation_summary(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each matrix's weights read as distances: their mean and their spread around it."""
-    links = matrices.matrix_links(ParquetTables(spark, data_dir)["adjacency_rows"])
+    links = matrices.matrix_links(open_tables(spark, data_dir)["adjacency_rows"])
     return deviation_summary(links, "weight", by=["matrix_id"])

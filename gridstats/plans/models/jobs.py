@@ -15,7 +15,7 @@ from gridstats.operators.relational import no_rows
 from gridstats.operators.time_series import HORIZON_DAYS, poisson_median, weekly_pattern_forecast
 from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import CITY, all_categories, category_points, incident_points, load_grid
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 from gridstats.workspace import checkpoint_measured
 
 # The risk model's two levels of place, as squares per degree.
@@ -24,10 +24,10 @@ SQUARES_PER_DEGREE = 32
 
 
 def daily_sufferer_forecast(
-    spark: SparkSession, data_dir: str, *, city: str = CITY, horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: Tables, *, city: str = CITY, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """A forecast of a city's daily cards with injured people, for the last days of the data."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     daily = incidents.daily_counts(tables["cards"], tables["card_sufferers"], city)
     series = daily.where("datetime IS NOT NULL").selectExpr(
         f"{day_number('datetime')} AS day", "bigint(count) AS actual"
@@ -38,14 +38,14 @@ def daily_sufferer_forecast(
 
 
 def cell_accident_forecast(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", horizon: int = HORIZON_DAYS
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """A forecast of each cell's incidents over the last days of the data, from the days before.
 
     The cell's earlier count, smoothed with its neighbours', gives a Poisson rate whose median is
     the forecast. There are no rows with less than two horizons to learn from.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     day = day_number("datetime")
     first, last = tables["cards"].selectExpr(f"min({day})", f"max({day})").first()
     known_days = 0 if first is None else last - first + 1 - horizon
@@ -67,12 +67,12 @@ def _square(per_degree: int) -> str:
     return f"coalesce(xxhash64(floor(x * {per_degree}), floor(y * {per_degree})), 0)"
 
 
-def sufferer_risk_model(spark: SparkSession, data_dir: str, *, test_days: int = 60) -> DataFrame:
+def sufferer_risk_model(spark: SparkSession, data_dir: Tables, *, test_days: int = 60) -> DataFrame:
     """How likely each recent call was to involve injured people, learned from earlier calls.
 
     The model knows whether a card is an accident or a crime, the hour of the call and its place.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     locations = incidents.single_locations(incidents.geocode_points(tables["geocodes"]))
     cards = (
         tables["cards"]
@@ -100,12 +100,12 @@ def sufferer_risk_model(spark: SparkSession, data_dir: str, *, test_days: int =
     return scored.selectExpr("id", "label AS has_sufferer", "risk")
 
 
-def neighbour_lag_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_lag_regression(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Injuries per cell explained by accidents in and around it, on a logarithmic scale.
 
     `residual_i` tells whether what is left unexplained still clusters.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     categories = ("accident", "sufferer")
     points = category_points(tables, categories)
     counted = counted_grid(points, load_grid(tables), {name: name for name in categories})

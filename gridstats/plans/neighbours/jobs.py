@@ -13,27 +13,27 @@ from gridstats.operators.grid import assign_cell_ids, make_rectangles
 from gridstats.operators.relational import fixed_rows, one_row_each, summarise, union_all
 from gridstats.operators.weights import by_rings
 from gridstats.plans.common import AREA_GRID, incident_counts, load_grid, output_table
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 
 log = logging.getLogger(__name__)
 
 
-def cell_numbering(spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID) -> DataFrame:
+def cell_numbering(spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID) -> DataFrame:
     """Consecutive cell numbers by position, whatever the order or the splits of the grid file."""
-    cells = make_rectangles(ParquetTables(spark, data_dir)[grid])
+    cells = make_rectangles(open_tables(spark, data_dir)[grid])
     return assign_cell_ids(cells, "cell_no", tie_break=["cell_id"]).select("cell_id", "cell_no")
 
 
 def cell_neighbours(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     grid: str = AREA_GRID,
     radius: float = SEARCH_RADIUS,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Cells at most `radius` degrees apart, with their distances, stored as `cell_neighbours`."""
-    edges = neighbours.cell_neighbours(load_grid(ParquetTables(spark, data_dir), grid), radius)
+    edges = neighbours.cell_neighbours(load_grid(open_tables(spark, data_dir), grid), radius)
     stored = output_table(spark, out_dir, "cell_neighbours").replace(
         edges.select("src", "dst", "gap", "distance_km", "written_km")
     )
@@ -42,18 +42,18 @@ def cell_neighbours(
 
 
 def neighbour_outlines(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """Neighbouring cells with both outlines as well-known text, for loading into a map tool."""
-    edges = neighbours.cell_neighbours(load_grid(ParquetTables(spark, data_dir), grid), radius)
+    edges = neighbours.cell_neighbours(load_grid(open_tables(spark, data_dir), grid), radius)
     return edges.select("src", "src_wkt", "dst", "dst_wkt")
 
 
 def neighbour_distance_summary(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """How far apart neighbours are by midpoints and by legacy centres, for choosing a range."""
-    links = neighbours.neighbour_distances(load_grid(ParquetTables(spark, data_dir), grid), radius)
+    links = neighbours.neighbour_distances(load_grid(open_tables(spark, data_dir), grid), radius)
     distances = {"'midpoint'": "distance_km", "'legacy'": "written_km"}
     measured = links.selectExpr(
         "pairs", one_row_each({"centre": centre, "km": km} for centre, km in distances.items())
@@ -70,38 +70,38 @@ def neighbour_distance_summary(
 
 
 def circle_neighbours(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, radius: float = SEARCH_RADIUS
 ) -> DataFrame:
     """Cells that meet the circle drawn through a cell's corners, or one of `radius` if larger."""
-    cells = make_rectangles(ParquetTables(spark, data_dir)[grid])
+    cells = make_rectangles(open_tables(spark, data_dir)[grid])
     return neighbours.circle_neighbours(cells, radius)
 
 
 def distance_band_weights(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, max_km: float = 5.0
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, max_km: float = 5.0
 ) -> DataFrame:
     """Binary and row-standardised weights between all cells whose midpoints are within `max_km`."""
-    cells = load_grid(ParquetTables(spark, data_dir), grid)
+    cells = load_grid(open_tables(spark, data_dir), grid)
     return neighbours.with_row_weights(neighbours.distance_band_weights(cells, max_km))
 
 
 def great_circle_band_weights(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, max_km: float = 5.0
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, max_km: float = 5.0
 ) -> DataFrame:
     """Pairs of cells within `max_km` on the sphere, with the flat-map distance beside it."""
-    return neighbours.great_circle_band(load_grid(ParquetTables(spark, data_dir), grid), max_km)
+    return neighbours.great_circle_band(load_grid(open_tables(spark, data_dir), grid), max_km)
 
 
 def nearest_cell_weights(
-    spark: SparkSession, data_dir: str, *, grid: str = AREA_GRID, count: int = 8
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID, count: int = 8
 ) -> DataFrame:
     """Weights of 1 to each cell's `count` nearest cells, so that islands get neighbours too."""
-    edges = neighbours.nearest_cells(load_grid(ParquetTables(spark, data_dir), grid), count)
+    edges = neighbours.nearest_cells(load_grid(open_tables(spark, data_dir), grid), count)
     return edges.selectExpr("*", "1D AS weight")
 
 
 def distance_ring_totals(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """For each cell, the other cells and their incidents 0–5, 5–10 and 10–20 km away."""
     hoods = by_rings(incident_counts(spark, data_dir, category), RING_LIMITS_KM)

@@ -11,56 +11,56 @@ from gridstats.operators.containment import points_in_cells
 from gridstats.operators.incidents import distinct_locations
 from gridstats.operators.lattices import close_pair_counts
 from gridstats.plans.common import CITY_GRID, incident_points, load_grid
-from gridstats.sources.tables import ParquetTables
+from gridstats.sources.tables import Tables, open_tables
 
 
 def accident_density_clusters(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     radius: float = density.CLUSTER_RADIUS,
     min_points: int = density.MIN_POINTS,
 ) -> DataFrame:
     """Black spots of any shape: each location as core or border of a dense cluster, or noise."""
-    locations = distinct_locations(incident_points(ParquetTables(spark, data_dir), category))
+    locations = distinct_locations(incident_points(open_tables(spark, data_dir), category))
     return density.density_clusters(locations, radius, min_points)
 
 
 def adaptive_cells(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     *,
     category: str = "accident",
     capacity: int = 50,
     max_depth: int = 12,
 ) -> DataFrame:
     """A grid of squares that is fine where incidents are dense and coarse elsewhere."""
-    points = incident_points(ParquetTables(spark, data_dir), category)
+    points = incident_points(open_tables(spark, data_dir), category)
     return tiling.adaptive_squares(points, capacity, max_depth)
 
 
 def balanced_tiles(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", side: int = 10
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", side: int = 10
 ) -> DataFrame:
     """Up to `side` × `side` tiles that hold about equal numbers of incidents."""
-    locations = distinct_locations(incident_points(ParquetTables(spark, data_dir), category))
+    locations = distinct_locations(incident_points(open_tables(spark, data_dir), category))
     return tiling.balanced_tiles(locations, side, side)
 
 
 def approx_close_pair_counts(
-    spark: SparkSession, data_dir: str, *, category: str = "accident"
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
 ) -> DataFrame:
     """About how many pairs of incidents lie within 5, 10 and 20 km of each other."""
-    points = incident_points(ParquetTables(spark, data_dir), category)
+    points = incident_points(open_tables(spark, data_dir), category)
     return close_pair_counts(points, RING_LIMITS_KM)
 
 
 def city_accident_centres(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", count: int = 12
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", count: int = 12
 ) -> DataFrame:
     """Places that lie as close as possible to the city's incidents, as candidate stand-by posts."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     locations = distinct_locations(incident_points(tables, category))
     in_city = points_in_cells(locations, load_grid(tables, CITY_GRID).outlines())
     return nearest_centres(in_city.select("x", "y", "weight").distinct(), count)

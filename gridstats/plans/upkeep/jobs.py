@@ -14,7 +14,7 @@ from gridstats.operators.containment import outline_totals
 from gridstats.operators.grid import Grid
 from gridstats.plans.common import CITY, category_members, load_grid, output_path, output_table
 from gridstats.sources.stored_table import StoredTable, key_range_part
-from gridstats.sources.tables import ParquetTables, schema_of
+from gridstats.sources.tables import Tables, TableSource, open_tables, schema_of
 from gridstats.streaming import batches, bursts, counts
 from gridstats.streaming.feeds import Feed, replay
 from gridstats.streaming.geocoding import append_located_cards, busy_ids
@@ -22,7 +22,7 @@ from gridstats.streaming.geocoding import append_located_cards, busy_ids
 DELIVERIES = 3
 
 
-def _feed(tables: ParquetTables, table: str, *columns: str) -> Feed:
+def _feed(tables: TableSource, table: str, *columns: str) -> Feed:
     return Feed.of(tables[table], schema_of(table, columns), DELIVERIES)
 
 
@@ -43,7 +43,7 @@ def _final_rows(table: StoredTable, *helpers: StoredTable) -> DataFrame:
     return table.read()
 
 
-def _card_outlines(tables: ParquetTables, category: str, grid: Grid) -> StoredTable:
+def _card_outlines(tables: TableSource, category: str, grid: Grid) -> StoredTable:
     """The weight of each listed id in each rectangle, found once for all batches to look up."""
     listings = incidents.listing_counts({"weight": category_members(tables, category)})
     points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listings)
@@ -63,14 +63,14 @@ def _cards_by_quarter(cards: DataFrame) -> list[tuple[str, DataFrame]]:
 
 
 def geocode_corrections_merge(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """One current location per card: the first geocodes, corrected by the later deliveries.
 
     Stores them as `card_locations`, and the unusable lines as `card_locations_quarantine`. A rerun
     into the same `out_dir` picks up any lines and files that have come since, whatever their numbers.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     locations = output_table(spark, out_dir, "card_locations")
     quarantine = output_table(spark, out_dir, "card_locations_quarantine")
     batches.store_first_locations(locations, tables["geocodes"])
@@ -83,14 +83,14 @@ def geocode_corrections_merge(
 
 
 def cell_day_counts_upsert(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", out_dir: str | None = None
 ) -> DataFrame:
     """Incidents per cell and day, stored as `cell_day_counts` from one batch of cards per quarter.
 
     Cards without a creation time come last. A rerun into the same `out_dir` revises only the
     quarters whose counts have changed, and ends with the same table as a fresh run.
     """
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     card_outlines = _card_outlines(tables, category, grid)
     quarters = _cards_by_quarter(tables["cards"])
@@ -107,10 +107,10 @@ def cell_day_counts_upsert(
 
 
 def stream_cell_counts(
-    spark: SparkSession, data_dir: str, *, category: str = "accident", out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", out_dir: str | None = None
 ) -> DataFrame:
     """Incidents per cell and the time of its latest card, kept as `live_cell_counts`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     cards = _feed(tables, "cards", "id", "createddatetime")
     table = output_table(spark, out_dir, "live_cell_counts")
@@ -120,10 +120,10 @@ def stream_cell_counts(
 
 
 def stream_crime_hot_spots(
-    spark: SparkSession, data_dir: str, *, category: str = "crime", out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, category: str = "crime", out_dir: str | None = None
 ) -> DataFrame:
     """The cells that are hot by all cards so far, kept as `live_hot_spots`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     grid = load_grid(tables)
     cards = _feed(tables, "cards", "id")
     table = output_table(spark, out_dir, "live_hot_spots")
@@ -135,10 +135,10 @@ def stream_crime_hot_spots(
 
 
 def stream_daily_sufferer_counts(
-    spark: SparkSession, data_dir: str, *, city: str = CITY, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, city: str = CITY, out_dir: str | None = None
 ) -> DataFrame:
     """A city's daily cards with injured people, kept as `live_daily_counts` from injury records."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     in_city = incidents.filter_address(tables["cards"], city).where("datetime IS NOT NULL")
     days = _by_id_range(in_city.selectExpr("id", "date(datetime) AS incident_day"), "card_days")
     records = _feed(tables, "card_sufferers", "cardid")
@@ -150,10 +150,10 @@ def stream_daily_sufferer_counts(
 
 
 def stream_card_geocoding(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """Cards paired with their geocodes, whichever comes first, appended to `located_cards`."""
-    tables = ParquetTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cards = _feed(tables, "cards", "id", "createddatetime", "addresstext")
     geocodes = _feed(tables, "geocodes", "id", "longitude", "latitude")
     path = output_path(spark, out_dir, "located_cards")
@@ -164,10 +164,10 @@ def stream_card_geocoding(
 
 
 def stream_address_bursts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:
     """Three or more calls about one street at most 30 minutes apart, kept in `call_runs`."""
-    cards = _feed(ParquetTables(spark, data_dir), "cards", "id", "addresscode", "createddatetime")
+    cards = _feed(open_tables(spark, data_dir), "cards", "id", "addresscode", "createddatetime")
     table = output_table(spark, out_dir, "call_runs")
     replay([cards], bursts.keep_call_runs(cards.stream, table), _progress(table.path))
     table.clean_up()

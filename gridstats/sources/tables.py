@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,14 @@ class TableSource(Protocol):
     def __getitem__(self, name: str) -> DataFrame: ...
 
 
+Tables = str | TableSource
+
+
+def open_tables(spark: SparkSession, tables: Tables) -> TableSource:
+    """A source as it is, or the Parquet tables of a folder."""
+    return ParquetTables(spark, str(tables)) if isinstance(tables, str | PathLike) else tables
+
+
 class ParquetTables:
     """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
 
