@@ -144,8 +144,12 @@ def point_wkt(point: Point = POINT) -> str:
     return f"concat('POINT (', {_vertices(point)}, ')')"
 
 
-def box_wkt(box: Box = BOUNDS) -> str:
+def ring_of_box(box: Box = BOUNDS) -> list[Point]:
     """One closed, counter-clockwise ring from the lower left corner."""
     xs = (box.min_x, box.max_x, box.max_x, box.min_x, box.min_x)
     ys = (box.min_y, box.min_y, box.max_y, box.max_y, box.min_y)
-    return f"concat('POLYGON ((', {_vertices(*map(Point, xs, ys))}, '))')"
+    return list(map(Point, xs, ys))
+
+
+def box_wkt(box: Box = BOUNDS) -> str:
+    return f"concat('POLYGON ((', {_vertices(*ring_of_box(box))}, '))')"

@@ -17,6 +17,7 @@ from gridstats.functions.numbers import as_double, coordinate, is_coordinate
 from gridstats.functions.times import midnight
 from gridstats.operators.joins import busy_keys, lookup_join, reshuffled, sized
 from gridstats.operators.relational import summarise, union_all
+from gridstats.workspace import checkpoint
 
 
 def with_coordinates(rows: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
@@ -99,6 +100,27 @@ def join_geocodes_left(geocodes: DataFrame, cards: DataFrame) -> DataFrame:
     return joined.withColumn("has_card", F.expr("has_card IS NOT NULL"))
 
 
+def fill_locations(cards: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Each card's `x, y`: its own, or else the commonest among the located cards of its address.
+
+    `origin` is 'geocode', 'address' or 'none', and `support` counts the cards behind a borrowed
+    location. Addresses are compared without case and white space; ties go to the smallest x, then y.
+    """
+    address = r"regexp_replace(lower(addresstext), r'[ \t\r\n\xA0]+', '') AS address"
+    own = single_locations(geocode_points(geocodes))
+    cards = checkpoint(cards.selectExpr("id", address).join(own, "id", "left"))
+    votes = summarise(cards.where("x IS NOT NULL"), ["address", *POINT], "count(*) AS votes")
+    best = summarise(votes, ["address"], "min(struct(-votes AS minus_votes, x, y)) AS best")
+    seeking = "coalesce(x IS NULL AND address <> '', false)"
+    looked_up = lookup_join(cards.where(seeking), best, ["address"], "left")
+    return union_all([cards.where(f"NOT {seeking}"), looked_up]).selectExpr(
+        "id",
+        *(f"coalesce({axis}, best.{axis}) AS {axis}" for axis in POINT),
+        "CASE WHEN x IS NOT NULL THEN 'geocode' WHEN best IS NULL THEN 'none' ELSE 'address' END origin",
+        "-best.minus_votes AS support",
+    )
+
+
 def filter_address(cards: DataFrame, place: str) -> DataFrame:
     """The cards whose address contains `place` exactly as written."""
     return cards.where(F.col("addresstext").contains(place))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,9 @@ from gridstats.functions.numbers import double
 from gridstats.operators.buckets import cell_cell_candidates, point_point_candidates
 from gridstats.operators.grid import Grid
 from gridstats.operators.joins import lookup_join
-from gridstats.operators.relational import no_rows, summarise, union_all
-from gridstats.workspace import checkpoint, checkpoint_counted
+from gridstats.operators.nearest import nearest_candidates
+from gridstats.operators.relational import no_rows, summarise
+from gridstats.workspace import checkpoint
 
 A, B = Box.of("a"), Box.of("b")
 ENDS = ("a.cell_id AS src", "b.cell_id AS dst")
@@ -24,7 +24,6 @@ LEGACY_KM = geometry.planar_km(geometry.legacy_centre(A), geometry.legacy_centre
 # A diagonal neighbour meets a cell's circle in one corner only; this keeps rounding out of that.
 CIRCLE_TOLERANCE = 1e-9
 
-SEARCH_GROWTH = 3
 NEAREST_SCHEMA = "src BIGINT, dst BIGINT, distance_km DOUBLE, place INT"
 
 
@@ -188,41 +187,20 @@ def great_circle_band(grid: Grid, max_km: float) -> DataFrame:
 def nearest_cells(grid: Grid, count: int) -> DataFrame:
     """Edges to each cell's `count` nearest others by midpoint, with `distance_km` and `place`.
 
-    Ties go to the lower id. The search widens only for cells that still lack neighbours. Those are
-    sparse at the last radius, so no cell is near many of them and the pairs stay linear.
+    Ties go to the lower id.
     """
     if not grid.extent:
         return no_rows(grid.cells.sparkSession, NEAREST_SCHEMA)
-    seeking, max_seeking = with_midpoints(grid.cells).select("cell_id", "x", "y"), grid.max_cells
+    midpoints = with_midpoints(grid.cells).select("x", "y", "cell_id")
     # On one spot, only the lowest ids can be among anyone's nearest.
     on_spot = "row_number() OVER (PARTITION BY x, y ORDER BY cell_id) AS on_spot"
-    eligible = checkpoint(seeking.selectExpr("*", on_spot).where(f"on_spot <= {count + 1}"))
-    smallest = min(min(size.width, size.height) for size in grid.size_classes)
-    reach = smallest * math.sqrt(count)
-    found = []
-    while max_seeking:
-        nearest = checkpoint(_nearest_within(eligible, seeking, max_seeking, reach, count))
-        if reach > 2 * grid.extent.diagonal:
-            found.append(nearest)
-            break
-        served = nearest.where(f"place = {count}").select("src")
-        found.append(nearest.join(served, "src", "semi"))
-        seeking, max_seeking = checkpoint_counted(
-            seeking.join(served.withColumnRenamed("src", "cell_id"), "cell_id", "anti")
-        )
-        reach *= SEARCH_GROWTH
-    return union_all(found)
-
-
-def _nearest_within(
-    eligible: DataFrame, seeking: DataFrame, max_seeking: int, reach: float, count: int
-) -> DataFrame:
-    pairs = nearby_midpoints(eligible, seeking, max_seeking, reach * geometry.KM_PER_DEGREE)
-    edges = drop_self_pairs(
-        pairs.selectExpr("b.cell_id AS src", "a.cell_id AS dst", f"{MIDPOINT_KM} AS distance_km")
+    eligible = midpoints.selectExpr("*", on_spot).where(f"on_spot <= {count + 1}")
+    km = geometry.planar_km(Point.of("seeker"), Point())
+    edges = nearest_candidates(midpoints, eligible, grid.extent, count).selectExpr(
+        "seeker.cell_id AS src", "cell_id AS dst", f"{km} AS distance_km"
     )
     place = "row_number() OVER (PARTITION BY src ORDER BY distance_km, dst) AS place"
-    return edges.selectExpr("*", place).where(f"place <= {count}")
+    return drop_self_pairs(edges).selectExpr("*", place).where(f"place <= {count}")
 
 
 def with_row_weights(edges: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from gridstats.functions.geometry import BOUNDS, SEARCH_RADIUS, legacy_centre
 from gridstats.functions.times import day_number
 from gridstats.operators import containment, legacy_index
 from gridstats.operators.incidents import distinct_locations, geocode_points, join_geocodes
-from gridstats.operators.joins import lookup_join
+from gridstats.operators.joins import lookup_join, repeat_rows
 from gridstats.operators.local_statistics import smoothed_counts
 from gridstats.operators.ordering import preview
-from gridstats.operators.relational import summarise
+from gridstats.operators.relational import summarise, union_all
 from gridstats.operators.time_series import HORIZON_DAYS, surges
 from gridstats.operators.weights import by_contiguity
 from gridstats.plans.common import (
@@ -22,9 +22,11 @@ from gridstats.plans.common import (
     incident_counts,
     incident_points,
     load_grid,
+    output_path,
     output_table,
 )
-from gridstats.sources.tables import CATEGORY_TABLES, Tables, open_tables
+from gridstats.sources.geojson import read_features, write_features
+from gridstats.sources.tables import CATEGORY_TABLES, Tables, open_tables, schema_of
 from gridstats.workspace import checkpoint
 
 # A sketch has 2^12 registers, for a standard error of 1.6%.
@@ -43,6 +45,31 @@ def cell_point_pairs(
     )
 
 
+def accident_map_export(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident", out_dir: str | None = None
+) -> DataFrame:
+    """Cells and the incidents strictly inside them, written as two new GeoJSON layers.
+
+    The folders are `cell_layer` and `<category>_layer`. The features are returned as read back, with
+    their coordinates in one flat list.
+    """
+    tables = open_tables(spark, data_dir)
+    grid, boundary = load_grid(tables), legacy_index.BOUNDARY
+    cell_path, point_path = (output_path(spark, out_dir, f"{n}_layer") for n in ("cell", category))
+    weights = {"point_count": "weight"}
+    counts = containment.cell_counts(incident_points(tables, category), grid, weights, boundary)
+    write_features(counts, cell_path, "Polygon", ["cell_id", "point_count"])
+    matches = repeat_rows(cards_in_cells(tables, grid, category, boundary))
+    write_features(matches, point_path, "Point", ["cell_id", "id", *CARD_DETAILS])
+
+    cells = read_features(spark, cell_path, "Polygon", "cell_id BIGINT, point_count BIGINT")
+    cells = cells.withColumn("coordinates", F.flatten(F.flatten("coordinates")))
+    details = schema_of("cards", ["id", *CARD_DETAILS])
+    points = read_features(spark, point_path, "Point", f"cell_id BIGINT, {details}")
+    layers = {"cell": cells, category: points}
+    return union_all(rows.select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
+
+
 def cell_category_counts(
     spark: SparkSession, data_dir: Tables, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstats.functions.geometry import SEARCH_RADIUS
 from gridstats.operators import incidents
 from gridstats.operators.joins import repeat_rows
+from gridstats.operators.knox import knox_test
 from gridstats.operators.near_repeats import WINDOW_SECONDS, count_forerunners
 from gridstats.plans.common import CARD_DETAILS, CITY, category_members, output_table, reported_points
 from gridstats.sources.tables import Tables, open_tables
 
+SECONDS_PER_HOUR = 3600
+KNOX_WINDOW_HOURS = (1, 24, 168)
+
 
 def accident_points(
     spark: SparkSession, data_dir: Tables, *, category: str = "accident", out_dir: str | None = None
@@ -31,6 +35,12 @@ def geocodes_with_cards(spark: SparkSession, data_dir: Tables) -> DataFrame:
     )
 
 
+def missing_location_fill(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """Every card's location, borrowed from cards of the same address if the geocoder missed it."""
+    tables = open_tables(spark, data_dir)
+    return incidents.fill_locations(tables["cards"], tables["geocodes"])
+
+
 def daily_sufferer_counts(spark: SparkSession, data_dir: Tables, *, city: str = CITY) -> DataFrame:
     """The daily number of a city's cards with injured people."""
     tables = open_tables(spark, data_dir)
@@ -43,6 +53,15 @@ def sufferer_card_listing(spark: SparkSession, data_dir: Tables, *, city: str =
     return incidents.incident_listing(tables["cards"], tables["card_sufferers"], city).orderBy("id")
 
 
+def _events(spark: SparkSession, data_dir: Tables, category: str) -> DataFrame:
+    """A category's located cards, once each."""
+    tables = open_tables(spark, data_dir)
+    cards = tables["cards"].select("id", "datetime")
+    listed = incidents.semi_join_category(cards, category_members(tables, category))
+    points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listed)
+    return incidents.single_locations(points)
+
+
 def near_repeat_accidents(
     spark: SparkSession,
     data_dir: Tables,
@@ -52,9 +71,18 @@ def near_repeat_accidents(
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """For each card, the cards shortly before it and nearby: likely calls about one incident."""
-    tables = open_tables(spark, data_dir)
-    cards = tables["cards"].select("id", "datetime")
-    listed = incidents.semi_join_category(cards, category_members(tables, category))
-    points = incidents.join_geocodes(incidents.geocode_points(tables["geocodes"]), listed)
-    events = incidents.single_locations(points)
-    return count_forerunners(events, radius, seconds)
+    return count_forerunners(_events(spark, data_dir, category), radius, seconds)
+
+
+def accident_knox_test(
+    spark: SparkSession,
+    data_dir: Tables,
+    *,
+    category: str = "accident",
+    radius: float = SEARCH_RADIUS,
+) -> DataFrame:
+    """Whether nearby cards fall within an hour, a day or a week more often than by chance."""
+    windows = [hours * SECONDS_PER_HOUR for hours in KNOX_WINDOW_HOURS]
+    return knox_test(_events(spark, data_dir, category), windows, radius).selectExpr(
+        f"int(seconds DIV {SECONDS_PER_HOUR}) AS window_hours", "* EXCEPT (seconds)"
+    )

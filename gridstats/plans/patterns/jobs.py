@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridstats.functions.geometry import RING_LIMITS_KM
+from gridstats.functions.geometry import RING_LIMITS_KM, SEARCH_RADIUS
 from gridstats.operators import density, tiling
 from gridstats.operators.centres import nearest_centres
 from gridstats.operators.containment import points_in_cells
+from gridstats.operators.grid import Extent
 from gridstats.operators.incidents import distinct_locations
 from gridstats.operators.lattices import close_pair_counts
+from gridstats.operators.point_statistics import kernel_density, nearest_neighbour_test
 from gridstats.plans.common import CITY_GRID, incident_points, load_grid
 from gridstats.sources.tables import Tables, open_tables
 
@@ -27,6 +29,32 @@ def accident_density_clusters(
     return density.density_clusters(locations, radius, min_points)
 
 
+def accident_heat_map(
+    spark: SparkSession,
+    data_dir: Tables,
+    *,
+    category: str = "accident",
+    bandwidth: float = SEARCH_RADIUS,
+    per_degree: int = 512,
+    min_density: float = 0.001,
+) -> DataFrame:
+    """Incidents per square kilometre, smoothed, at the nodes of a fine raster."""
+    locations = distinct_locations(incident_points(open_tables(spark, data_dir), category))
+    nodes = kernel_density(locations, bandwidth, per_degree)
+    return nodes.where(nodes.density >= min_density)
+
+
+def accident_nearest_neighbours(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
+) -> DataFrame:
+    """Each location's distance to the nearest other within the grid's extent, against chance."""
+    tables = open_tables(spark, data_dir)
+    locations = distinct_locations(incident_points(tables, category))
+    if not (area := load_grid(tables).extent):
+        locations, area = locations.limit(0), Extent(0, 0, 0, 0)
+    return nearest_neighbour_test(locations, area).withColumnRenamed("weight", "point_count")
+
+
 def adaptive_cells(
     spark: SparkSession,
     data_dir: Tables,

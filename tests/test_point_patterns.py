@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -10,9 +11,11 @@ import pytest
 from gridstats.operators.centres import nearest_centres
 from gridstats.operators.containment import cell_counts
 from gridstats.operators.density import density_clusters
-from gridstats.operators.grid import Grid
+from gridstats.operators.grid import Extent, Grid
+from gridstats.operators.knox import knox_test
 from gridstats.operators.matrices import matrix_rows
 from gridstats.operators.near_repeats import count_forerunners
+from gridstats.operators.point_statistics import kernel_density, nearest_neighbour_test
 from gridstats.operators.relational import summarise
 from gridstats.operators.tiling import balanced_tiles
 from tests.job_properties import check_centres
@@ -112,6 +115,50 @@ def test_a_stack_of_simultaneous_events_is_counted_without_listing_its_pairs(spa
     assert count_forerunners(stack).where(right).count() == 100_000
 
 
+def test_dense_events_are_counted_without_listing_their_pairs(spark):
+    """Within one hour and two kilometres, these events form over two billion close pairs."""
+    events = spark.range(100_000).selectExpr(
+        "id",
+        *(f"pmod(xxhash64(id, '{axis}'), 20000) / 1e6 AS {axis}" for axis in "xy"),
+        "TIMESTAMP_NTZ '2024-05-01 12:00:00' + id * INTERVAL '0.03' SECOND AS datetime",
+    )
+    found = sorted(rows_of(count_forerunners(events)))
+    x, y = np.array(rows_of(events.select("x", "y"))).T
+    for event in range(100, 100_000, 4999):
+        close = np.flatnonzero(np.hypot(x - x[event], y - y[event])[:event] <= 0.01 + 1e-12)
+        assert found[event] == (event, len(close), close[0])
+
+
+def test_knox_moments_equal_those_over_all_permutations(spark):
+    x, minutes = np.array([0, 0, 0.01, 0.015, 0.02, 0.5, 0.505]), [0, 30, 60, 60, 121, 400, 430]
+    start = datetime(2024, 5, 1)
+    events = [(n, x[n], 0.0, start + timedelta(minutes=minutes[n])) for n in range(7)]
+    near = np.triu(np.abs(x[:, None] - x) <= 0.01 + 1e-12, 1)
+    orders = np.array(list(permutations(minutes)))
+    close = ((np.abs(orders[:, :, None] - orders[:, None]) <= 60) & near).sum(axis=(1, 2))
+    z = (close[0] - close.mean()) / close.std()
+    assert_same_rows(
+        knox_test(table(spark, EVENTS, events), [3600]),
+        [(3600, 7, 7, 7, int(close[0]), close.mean(), close[0] / close.mean(), close.var(), z)],
+    )
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_nearest_neighbours_of_very_uneven_locations_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    spots = np.vstack([rng.normal(0, 10.0**-power, (150, 2)) for power in (1, 3, 6, 11)] + [(9, -9)])
+    distances = np.linalg.norm(spots[:, None] - spots, axis=2) + np.diag(np.full(len(spots), np.inf))
+    locations = table(spark, LOCATIONS, [(x, y, 1) for x, y in [*spots.tolist(), (9.1, -9)]])
+    found = nearest_neighbour_test(locations, Extent(-9, 9, -9, 9)).select("x", "y", "nearest_km")
+    assert_same_rows(found, np.column_stack([spots, 111.139 * distances.min(axis=1)]).tolist(), 1e-12)
+
+
+def test_a_heat_map_holds_the_weight_of_its_points(spark):
+    locations = table(spark, LOCATIONS, [(0.0, 0.0, 3), (-0.0031, 0.0007, 2), (5.0, -5.0, 1)])
+    [[total]] = rows_of(summarise(kernel_density(locations, 0.01, 2048), [], "sum(density)"))
+    assert total * (111.139 / 2048) ** 2 == pytest.approx(6, rel=1e-4)
+
+
 def test_balanced_tiles_follow_weights_and_serve_as_a_grid(spark):
     rng = random.Random(6)
     spots = [(rng.random(), rng.expovariate(1)) for _ in range(20_000)]
