@@ -199,6 +199,14 @@ def regular_grid_moran(result, folder):
     around = np.lib.stride_tricks.sliding_window_view(np.pad(d, 1), (3, 3)).sum(axis=(2, 3)) - d
     assert (n, s0) == (100**2, 298**2 - 100**2)
     assert moran_i == pytest.approx((d * around).sum() / s0 / d.var())
+    # Corner, edge and inner cells have 3, 5 and 8 neighbours.
+    s1, s2 = 2 * s0, 4 * (4 * 3**2 + 4 * 98 * 5**2 + 98**2 * 8**2)
+    kurtosis = (d**4).mean() / d.var() ** 2
+    second_moment = (
+        n * ((n * n - 3 * n + 3) * s1 - n * s2 + 3 * s0**2)
+        - kurtosis * ((n * n - n) * s1 - 2 * n * s2 + 6 * s0**2)
+    ) / (math.perm(n - 1, 3) * s0**2)
+    assert z == pytest.approx((moran_i + 1 / (n - 1)) / math.sqrt(second_moment - (n - 1) ** -2))
 
 
 @check

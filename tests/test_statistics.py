@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from gridstats.operators import local_statistics as local
+from gridstats.operators.false_discovery import with_p_values
 from gridstats.operators.global_statistics import geary, general_g, global_statistics, moran
 from gridstats.operators.grid import Extent, Grid
 from gridstats.operators.hops import by_hops
@@ -233,3 +234,9 @@ def test_cells_under_one_zone_are_not_paired(spark):
         global_statistics(hoods).select("weighting", "pair_count"),
         [("1", touching), ("2", len(boxes) * 140**2 - touching), ("3", 0)],
     )
+
+
+def test_p_values_keep_their_digits_far_into_the_tail(spark):
+    scores = spark.range(-3700, 3700).selectExpr("id / 100 AS z")
+    for z, p_value in rows_of(with_p_values(scores)):
+        assert p_value == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-12, abs=0)
