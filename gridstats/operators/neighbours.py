@@ -115,10 +115,15 @@ def encircled_rectangles(cells: DataFrame, min_radius: float) -> DataFrame:
     """
     around = Box.at(geometry.midpoint()).grown(f"(radius + {double(2 * CIRCLE_TOLERANCE)})")
     radius = f"greatest({double(min_radius)}, {geometry.diagonal()} / 2) AS radius"
-    circles = cells.selectExpr("*", radius).selectExpr("struct(*) AS cell", *around.as_columns())
-    boxes = Grid.measure(circles)
-    pairs = cell_cell_candidates(boxes, boxes.cells, 0.0).select("a.cell", "b.cell").toDF("a", "b")
-    return pairs.where(_reaches("a", "b"))
+    circles = cells.selectExpr("*", radius)
+    # Flat columns travel through the join: Catalyst fails to prune a struct across its generators.
+    own = [f"{name} AS own_{name}" for name in circles.columns]
+    boxes = Grid.measure(circles.selectExpr(*own, *around.as_columns()))
+    ends = (
+        f"struct({', '.join(f'{end}.own_{name} AS {name}' for name in circles.columns)}) AS {end}"
+        for end in "ab"
+    )
+    return cell_cell_candidates(boxes, boxes.cells, 0.0).selectExpr(*ends).where(_reaches("a", "b"))
 
 
 def circle_neighbours(cells: DataFrame, min_radius: float = SEARCH_RADIUS) -> DataFrame:

@@ -66,8 +66,10 @@ def accident_map_export(
     cells = cells.withColumn("coordinates", F.flatten(F.flatten("coordinates")))
     details = schema_of("cards", ["id", *CARD_DETAILS])
     points = read_features(spark, point_path, "Point", f"cell_id BIGINT, {details}")
-    layers = {"cell": cells, category: points}
-    return union_all(rows.select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
+    layers = [cells.withColumn("layer", F.lit("cell")), points.withColumn("layer", F.lit(category))]
+    return union_all(layers).select(
+        "layer", "cell_id", "point_count", "id", *CARD_DETAILS, "geometry_type", "coordinates"
+    )
 
 
 def cell_category_counts(
