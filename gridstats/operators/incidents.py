@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridstats.functions.geometry import POINT
 from gridstats.functions.numbers import as_double, coordinate, is_coordinate
 from gridstats.functions.times import midnight
-from gridstats.operators.joins import busy_keys, lookup_join, reshuffled, sized
+from gridstats.operators.joins import busy_keys, lookup_join, reshuffled
 from gridstats.operators.relational import summarise, union_all
 from gridstats.workspace import checkpoint
 
@@ -60,17 +60,17 @@ def weighted_points(
     categories: Mapping[str, DataFrame],
     keep_unlisted: bool = False,
 ) -> DataFrame:
-    """One row per card and usable geocode: its fixed-width columns, `x`, `y` and listing counts.
+    """One row per card and usable geocode: the card's columns, `x`, `y` and its listing counts.
 
     With `keep_unlisted`, cards in no category stay, and their counts are null. Each table is
-    shuffled once. The geocodes of the few busy ids go apart, and fetch their cards where they lie.
+    shuffled once. The few busy ids go apart, into a join that adaptive execution can split.
     """
     listed = cards.join(listing_counts(categories), "id", "left" if keep_unlisted else "inner")
     points = geocode_points(geocodes)
     if not (busy := busy_keys(geocodes, "id")):
         return points.join(listed, "id")
     is_busy = F.col("id").isin(busy)
-    apart = join_geocodes(points.where(is_busy), sized(listed.where(is_busy), len(busy)))
+    apart = join_geocodes(points.where(is_busy), listed.where(is_busy))
     return points.where(~is_busy).join(listed, "id").union(apart)
 
 
