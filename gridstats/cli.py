@@ -59,7 +59,9 @@ def _sources(spark: SparkSession, arguments: argparse.Namespace) -> ServiceSourc
         arguments.database and Database(spark, **json.loads(arguments.database.read_text())),
         arguments.address_file,
         {AREA_GRID: arguments.grid_file} if arguments.grid_file else {},
-        others=None if arguments.data_dir == NO_FOLDER else ParquetTables(spark, arguments.data_dir),
+        others=None if arguments.data_dir == NO_FOLDER else ParquetTables(
+            spark, arguments.data_dir
+        ),
     )
 
 

@@ -69,8 +69,8 @@ def outline_totals(
     """Totals per distinct rectangle with points, and per group of the columns `by`.
 
     `measures` maps each new column to the SQL expression over a point that it adds up. Totals are
-    formed inside the join's tasks, so the matches are never shuffled. If the points have to be, those
-    on one spot are merged first.
+    formed inside the join's tasks, so the matches are never shuffled. If the points have to be,
+    those on one spot are merged first.
     """
     outlines = grid.outlines()
     totals = [f"sum({amount}) AS `{name}`" for name, amount in measures.items()]

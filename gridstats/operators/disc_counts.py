@@ -1,8 +1,9 @@
 """How many events lie within a radius of each probe and within its span of time.
 
 Sparse boxes are compared pair by pair. In crowded ones, a task halves its events again and again,
-counts whole halves by binary search in time, and compares only those on the rim of a disc. Boxes too
-large for a task are first cut by `disc_search`, and counted from running totals where they are whole.
+counts whole halves by binary search in time, and compares only those on the rim of a disc. Boxes
+too large for a task are first cut by `disc_search`, and counted from running totals where they are
+whole.
 """
 
 from __future__ import annotations
@@ -40,10 +41,10 @@ def count_in_discs(
 ) -> DataFrame:
     """Per probe `id` that finds any: the weight `found`, and the `first_id` among those points.
 
-    Points are `id, x, y, weight, time, turn`, where `turn` numbers them in order of time. Probes are
-    `id, x, y, since, before`. A probe finds the points with its own whole-number `keys` that are at
-    most `reach` away and have `time >= since` and `turn < before`. Every point earlier than `since`
-    must have such a turn too. Both inputs are read repeatedly.
+    Points are `id, x, y, weight, time, turn`, where `turn` numbers them in order of time. Probes
+    are `id, x, y, since, before`. A probe finds the points with its own whole-number `keys` that
+    are at most `reach` away and have `time >= since` and `turn < before`. Every point earlier than
+    `since` must have such a turn too. Both inputs are read repeatedly.
     """
     pad, side = double(reach + SLACK), double(4 * (reach + SLACK))
     points = points.selectExpr(
@@ -84,7 +85,9 @@ def _counting_task(reach: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def task(probes: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by("turn")
         spots, centres = (np.array([rows["x"], rows["y"]]) for rows in (points, probes))
-        ids, weights, times, turns = (points[c].to_numpy() for c in ("id", "weight", "time", "turn"))
+        ids, weights, times, turns = (
+            points[c].to_numpy() for c in ("id", "weight", "time", "turn")
+        )
         # From here on a point is its position in time order, and a probe's span a range of those.
         starts = np.searchsorted(times, probes["since"].to_numpy())
         stops = np.searchsorted(turns, probes["before"].to_numpy())

@@ -45,7 +45,9 @@ class Matches:
         return close_pairs(self.open_probes, self.open_points, ["box"], self.radius)
 
 
-def close_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+def close_pairs(
+    probes: DataFrame, points: DataFrame, keys: Sequence[str], radius: float
+) -> DataFrame:
     """Compare each `probe` with every `point` of its box, and keep those within `radius`."""
     # Even a small input can make many pairs, and a broadcast would leave them to one task.
     pairs = lookup_join(probes, points.hint("merge"), keys).select("probe", "point")

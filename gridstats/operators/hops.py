@@ -45,10 +45,12 @@ def by_hops(
     cells, hops = measures.known(grid.cells), range(1, max_hops + 1)
     alike = [*BOUNDS, *measures.columns]
     # A node stands for all equal cells. Its masses are their number and their sums of powers.
-    powers = [f"copies * pow(`{name}`, {power})" for name in measures.names for power in (1, 2)]
-    masses = {f"mass_{index}": mass for index, mass in enumerate(["copies", *powers])}
+    powers = [f"pow(`{name}`, {power})" for name in measures.names for power in (1, 2)]
+    masses = {f"mass_{index}": term for index, term in enumerate(["1", *powers])}
     nodes = number_in_patches(grid.with_cells(merge_copies(cells, alike)), PATCH_SIDE).cells
-    nodes = nodes.selectExpr(*alike, "cell_no AS node", *(f"{m} AS {name}" for name, m in masses.items()))
+    nodes = nodes.selectExpr(
+        *alike, "cell_no AS node", *(f"copies * {term} AS {name}" for name, term in masses.items())
+    )
     steps, step_count = checkpoint_counted(
         nearby_rectangles(grid.with_cells(nodes), nodes, radius)
         .where(agree_in(measures.by))
@@ -57,8 +59,8 @@ def by_hops(
     degrees = summarise(steps, ["node"], "count(*) - 1 AS degree")
     hubs, hub_count = checkpoint_counted(degrees.where(f"degree > {hub_neighbours}").select("node"))
 
-    own_copies = (f"{name} - {mass.replace('copies', '1L', 1)} AS {name}_1" for name, mass in masses.items())
-    parts = [nodes.selectExpr("node", *own_copies)]
+    other_copies = (f"{name} - {term} AS {name}_1" for name, term in masses.items())
+    parts = [nodes.selectExpr("node", *other_copies)]
     weighed = nodes.select("node", *masses)
     if hub_count:
         classed, class_hops = _classes(weighed, sized(steps, step_count), hubs, max_hops)
@@ -68,7 +70,9 @@ def by_hops(
         via_hubs = _bits_via_hubs(classed, class_hops, max_hops)
         reached = lookup_join(reached, via_hubs, ["patch", "class"], "left").fillna(0)
     else:
-        reached = lookup_join(_spread_bits(nodes, sized(steps, step_count), hops), weighed, ["node"])
+        reached = lookup_join(
+            _spread_bits(nodes, sized(steps, step_count), hops), weighed, ["node"]
+        )
         reached = reached.selectExpr("*", *(f"0L AS via_{k}" for k in (0, *hops)))
     parts.append(_corrections(reached, list(masses), hops))
 
@@ -102,7 +106,7 @@ def _spread_bits(nodes: DataFrame, steps: DataFrame, hops: range) -> DataFrame:
 def _classes(
     nodes: DataFrame, steps: DataFrame, hubs: DataFrame, max_hops: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their `class`, and the `hops` through a hub from each `origin` to each `class`.
+    """The nodes with their `class`, and the `hops` via a hub from each `origin` to each `class`.
 
     Nodes that no hub reaches are in class -1, which is linked with none.
     """
@@ -111,13 +115,14 @@ def _classes(
         frontier = near.where(f"hops = {step}").join(steps, "node")
         further = near.union(frontier.selectExpr("hub", "next", "hops + 1"))
         near = checkpoint(summarise(further, ["hub", "node"], "min(hops) AS hops"))
-    signed = checkpoint(summarise(near, ["node"], "sort_array(collect_list(struct(hub, hops))) AS ways"))
+    signed = checkpoint(
+        summarise(near, ["node"], "sort_array(collect_list(struct(hub, hops))) AS ways")
+    )
     classes = checkpoint(summarise(signed, ["ways"], "min(node) AS class"))
     classed = nodes.join(signed.join(classes, "ways").drop("ways"), "node", "left")
     ways = classes.selectExpr("class", "inline(ways)")
-    inward = ways.selectExpr(
-        "class AS origin", "hub", "hops AS inward", f"explode(sequence(0, {max_hops} - hops)) AS hops"
-    )
+    onward = f"explode(sequence(0, {max_hops} - hops)) AS hops"
+    inward = ways.selectExpr("class AS origin", "hub", "hops AS inward", onward)
     class_hops = summarise(
         inward.join(ways, ["hub", "hops"]), ["origin", "class"], "min(inward + hops) AS hops"
     )

@@ -80,7 +80,7 @@ def distinct_locations(points: DataFrame, weights: Sequence[str] = ("weight",))
 
 
 def join_category(cards: DataFrame, members: DataFrame) -> DataFrame:
-    """The listed cards, with their number of listings as `weight`; `repeat_rows` spells them out."""
+    """The listed cards, with their number of listings as the `weight` for `repeat_rows`."""
     return cards.join(listing_counts({"weight": members}), "id")
 
 
@@ -104,7 +104,8 @@ def fill_locations(cards: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Each card's `x, y`: its own, or else the commonest among the located cards of its address.
 
     `origin` is 'geocode', 'address' or 'none', and `support` counts the cards behind a borrowed
-    location. Addresses are compared without case and white space; ties go to the smallest x, then y.
+    location. Addresses are compared without case and white space; ties go to the smallest x, then
+    y.
     """
     address = r"regexp_replace(lower(addresstext), r'[ \t\r\n\xA0]+', '') AS address"
     own = single_locations(geocode_points(geocodes))
@@ -116,7 +117,8 @@ def fill_locations(cards: DataFrame, geocodes: DataFrame) -> DataFrame:
     return union_all([cards.where(f"NOT {seeking}"), looked_up]).selectExpr(
         "id",
         *(f"coalesce({axis}, best.{axis}) AS {axis}" for axis in POINT),
-        "CASE WHEN x IS NOT NULL THEN 'geocode' WHEN best IS NULL THEN 'none' ELSE 'address' END origin",
+        """CASE WHEN x IS NOT NULL THEN 'geocode' WHEN best IS NOT NULL THEN 'address'
+                ELSE 'none' END AS origin""",
         "-best.minus_votes AS support",
     )
 

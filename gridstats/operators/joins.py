@@ -92,22 +92,24 @@ def prepare_salting(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, di
 
 
 def salted_join(many: DataFrame, few: DataFrame, key: str, pieces: Mapping[int, int]) -> DataFrame:
-    """A sort-merge join of rows from `prepare_salting`. Only rows of `few` with a busy key are copied."""
+    """Sort-merge join rows from `prepare_salting`. Of `few`, only busy keys' rows are copied."""
     salts = "1"
     if pieces:
         lookup = ", ".join(f"{item}L, {count}" for item, count in pieces.items())
-        salts = f"IF({key} IN ({', '.join(f'{item}L' for item in pieces)}), map({lookup})[{key}], 1)"
+        busy = ", ".join(f"{item}L" for item in pieces)
+        salts = f"IF({key} IN ({busy}), map({lookup})[{key}], 1)"
     many = many.selectExpr("* EXCEPT (_lot)", f"int(pmod(_lot, {salts})) AS _salt")
     few = few.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return many.join(few.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, weight: str = "weight") -> DataFrame:
-    """Replace the positive column `weight` by that many copies of each row, spread over all tasks."""
+    """Replace the positive column `weight` by that many copies of each row, made by all tasks."""
     firsts = f"explode(sequence(0L, {weight} - 1, {REPEATS_PER_CHUNK})) AS _first"
     chunks = rows.selectExpr("*", firsts).repartition(shuffle_partitions(rows.sparkSession))
-    copies = f"explode(array_repeat(0, int(least({weight} - _first, {REPEATS_PER_CHUNK})))) AS _copy"
-    return chunks.selectExpr("*", copies).drop(weight, "_first", "_copy")
+    size = f"int(least({weight} - _first, {REPEATS_PER_CHUNK}))"
+    copies = chunks.selectExpr("*", f"explode(array_repeat(0, {size})) AS _copy")
+    return copies.drop(weight, "_first", "_copy")
 
 
 def reshuffled(rows: DataFrame, key: str) -> DataFrame:

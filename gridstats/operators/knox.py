@@ -73,12 +73,14 @@ def _moments(n: int, space: Closeness, time: Closeness) -> tuple[Fraction | None
     return mean, mean + forked + apart - mean**2
 
 
-def knox_test(events: DataFrame, windows: Sequence[int], radius: float = SEARCH_RADIUS) -> DataFrame:
+def knox_test(
+    events: DataFrame, windows: Sequence[int], radius: float = SEARCH_RADIUS
+) -> DataFrame:
     """One row per window of `seconds`, for the `n` dated events among `id, x, y, datetime`.
 
     Of their unordered pairs, `space_pairs` lie within `radius` degrees, `time_pairs` within the
-    window, and `close_pairs` within both. `expected_pairs`, `knox_ratio`, `variance` and `z` compare
-    the last with all permutations of the times, and are null where undefined.
+    window, and `close_pairs` within both. `expected_pairs`, `knox_ratio`, `variance` and `z`
+    compare the last with all permutations of the times, and are null where undefined.
     """
     events = in_turn(events)
     n, space, times = events.count(), _in_space(events, radius), _in_time(events, windows)

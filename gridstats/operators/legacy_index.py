@@ -42,8 +42,8 @@ def legacy_moran(
     """The index of the whole-number `value` of cells, one row per closed range of distances.
 
     Under the `rule` 'gap', cells at most `radius` apart are neighbours. Under 'circle', they are
-    those of `circle_neighbours`, and need not be mutual. Cells need no ids. All ranges come from one
-    aggregation of exact integer sums, which the mean is taken out of afterwards.
+    those of `circle_neighbours`, and need not be mutual. Cells need no ids. All ranges come from
+    one aggregation of exact integer sums, which the mean is taken out of afterwards.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")

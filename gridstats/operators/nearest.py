@@ -40,7 +40,9 @@ def _along_curve(points: DataFrame, extent: Extent) -> DataFrame:
     )
 
 
-def nearest_candidates(seekers: DataFrame, points: DataFrame, extent: Extent, count: int) -> DataFrame:
+def nearest_candidates(
+    seekers: DataFrame, points: DataFrame, extent: Extent, count: int
+) -> DataFrame:
     """Rows of `points`, each with a struct `seeker` of the fixed-width columns of `seekers`.
 
     Both hold the same locations `x, y` within `extent`. Each seeker meets at least its `count` + 1

@@ -117,7 +117,7 @@ def _pair_sums_task(
     permute = keyed_permutations(size, draws, seed)
 
     def deal(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Two runs × draws matrices: the sum of the counts that a run gets, and of their squares."""
+        """Two runs × draws matrices: the sums of the counts dealt to a run and of their squares."""
         sums, stops = np.zeros((2, len(firsts), draws)), np.cumsum(sizes)
         for start in range(0, stops[-1], BLOCK):
             places = np.arange(start, min(start + BLOCK, stops[-1]))
@@ -129,7 +129,9 @@ def _pair_sums_task(
 
     def pair_sums(pairs: pa.RecordBatch) -> np.ndarray:
         first_a, size_a, first_b, size_b = (values.to_numpy() for values in pairs.columns)
-        firsts, seen_at, runs = np.unique([first_a, first_b], return_index=True, return_inverse=True)
+        firsts, seen_at, runs = np.unique(
+            [first_a, first_b], return_index=True, return_inverse=True
+        )
         dealt, squares = deal(firsts, np.append(size_a, size_b)[seen_at])
         own = first_a == first_b
         (a, b), within = runs[:, ~own], runs[0, own & (size_a > 1)]

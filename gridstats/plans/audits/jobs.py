@@ -70,7 +70,9 @@ def stage_row_counts(spark: SparkSession, data_dir: Tables) -> DataFrame:
     )
 
 
-def card_location_audit(spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID) -> DataFrame:
+def card_location_audit(
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID
+) -> DataFrame:
     """For every card, whether it can be placed on the grid and, if not, why.
 
     `status` is 'no_geocode', 'unreadable', 'conflicting', 'in_grid', 'swapped' or 'outside'.
@@ -127,7 +129,9 @@ def stacked_locations(spark: SparkSession, data_dir: Tables, *, min_cards: int =
     ).where(f"card_count >= {min_cards}")
 
 
-def grid_overlap_audit(spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID) -> DataFrame:
+def grid_overlap_audit(
+    spark: SparkSession, data_dir: Tables, *, grid: str = AREA_GRID
+) -> DataFrame:
     """Pairs of cells that share an area, where an incident is counted more than once."""
     return overlapping_cells(load_grid(open_tables(spark, data_dir), grid))
 

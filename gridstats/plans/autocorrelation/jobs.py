@@ -138,7 +138,9 @@ def moran_permutation_test(
     return permutations.moran_permutation_test(counted, draws, seed)
 
 
-def moran_by_ring(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
+def moran_by_ring(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
+) -> DataFrame:
     """A correlogram: Moran's I between cells 0–5, 5–10 and 10–20 km apart."""
     hoods = by_rings(incident_counts(spark, data_dir, category), RING_LIMITS_KM)
     return statistics.global_statistics(hoods).selectExpr(
@@ -209,7 +211,9 @@ def regular_grid_moran(
     )
 
 
-def monthly_moran(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
+def monthly_moran(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
+) -> DataFrame:
     """Moran's I for each calendar month that has incidents on the grid."""
     hoods = monthly_neighbourhoods(spark, data_dir, category)
     return (
@@ -259,7 +263,9 @@ def category_cluster_report(
     return output_table(spark, out_dir, "category_summary").replace(summary)
 
 
-def _supplied_neighbourhoods(spark: SparkSession, data_dir: Tables, category: str) -> Neighbourhoods:
+def _supplied_neighbourhoods(
+    spark: SparkSession, data_dir: Tables, category: str
+) -> Neighbourhoods:
     edges = cell_edges(open_tables(spark, data_dir)["adjacency_rows"])
     return along_edges(incident_counts(spark, data_dir, category).cells, edges)
 

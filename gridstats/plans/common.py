@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridstats.operators.containment import counted_grid, counted_grid_per_period, points_in_cells
 from gridstats.operators.grid import RAW_BOUNDS, Grid, make_rectangles
-from gridstats.operators.incidents import geocode_points, join_geocodes, listing_counts, weighted_points
+from gridstats.operators.incidents import (
+    geocode_points,
+    join_geocodes,
+    listing_counts,
+    weighted_points,
+)
 from gridstats.operators.neighbourhoods import Measures, Neighbourhoods
 from gridstats.operators.weights import by_contiguity
 from gridstats.sources.csv_files import STANDARD_DIALECT, write_cells_csv, write_points_csv

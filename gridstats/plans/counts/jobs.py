@@ -50,8 +50,8 @@ def accident_map_export(
 ) -> DataFrame:
     """Cells and the incidents strictly inside them, written as two new GeoJSON layers.
 
-    The folders are `cell_layer` and `<category>_layer`. The features are returned as read back, with
-    their coordinates in one flat list.
+    The folders are `cell_layer` and `<category>_layer`. The features are returned as read back,
+    with their coordinates in one flat list.
     """
     tables = open_tables(spark, data_dir)
     grid, boundary = load_grid(tables), legacy_index.BOUNDARY
@@ -100,7 +100,11 @@ def boundary_rule_counts(
 
 
 def accidents_near_cells(
-    spark: SparkSession, data_dir: Tables, *, category: str = "accident", radius: float = SEARCH_RADIUS
+    spark: SparkSession,
+    data_dir: Tables,
+    *,
+    category: str = "accident",
+    radius: float = SEARCH_RADIUS,
 ) -> DataFrame:
     """Every cell's points and distinct cards in it or at most `radius` degrees from it."""
     tables = open_tables(spark, data_dir)

@@ -172,7 +172,9 @@ def hot_spot_persistence(
     )
 
 
-def hot_spot_trends(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
+def hot_spot_trends(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
+) -> DataFrame:
     """For each cell that was ever hot in a month, whether its monthly z is rising or falling."""
     scores = local_g_star(monthly_neighbourhoods(spark, data_dir, category)).where("z IS NOT NULL")
     ever_hot = f"bool_or({IS_HOT}) OVER (PARTITION BY cell_id) AS ever_hot"
@@ -203,7 +205,9 @@ def hot_spot_regions(
     ).drop("point_count")
 
 
-def hot_spot_cards(spark: SparkSession, data_dir: Tables, *, category: str = "accident") -> DataFrame:
+def hot_spot_cards(
+    spark: SparkSession, data_dir: Tables, *, category: str = "accident"
+) -> DataFrame:
     """The cards inside each hot cell, with their number of injured people."""
     tables = open_tables(spark, data_dir)
     grid = load_grid(tables)

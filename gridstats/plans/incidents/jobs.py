@@ -9,7 +9,13 @@ from gridstats.operators import incidents
 from gridstats.operators.joins import repeat_rows
 from gridstats.operators.knox import knox_test
 from gridstats.operators.near_repeats import WINDOW_SECONDS, count_forerunners
-from gridstats.plans.common import CARD_DETAILS, CITY, category_members, output_table, reported_points
+from gridstats.plans.common import (
+    CARD_DETAILS,
+    CITY,
+    category_members,
+    output_table,
+    reported_points,
+)
 from gridstats.sources.tables import Tables, open_tables
 
 SECONDS_PER_HOUR = 3600

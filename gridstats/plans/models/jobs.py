@@ -38,7 +38,11 @@ def daily_sufferer_forecast(
 
 
 def cell_accident_forecast(
-    spark: SparkSession, data_dir: Tables, *, category: str = "accident", horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: Tables,
+    *,
+    category: str = "accident",
+    horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """A forecast of each cell's incidents over the last days of the data, from the days before.
 

@@ -68,7 +68,8 @@ def geocode_corrections_merge(
     """One current location per card: the first geocodes, corrected by the later deliveries.
 
     Stores them as `card_locations`, and the unusable lines as `card_locations_quarantine`. A rerun
-    into the same `out_dir` picks up any lines and files that have come since, whatever their numbers.
+    into the same `out_dir` picks up any lines and files that have come since, whatever their
+    numbers.
     """
     tables = open_tables(spark, data_dir)
     locations = output_table(spark, out_dir, "card_locations")

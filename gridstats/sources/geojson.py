@@ -17,7 +17,9 @@ _COORDINATES = {
 }
 
 
-def write_features(rows: DataFrame, path: str, geometry_type: str, properties: Sequence[str]) -> None:
+def write_features(
+    rows: DataFrame, path: str, geometry_type: str, properties: Sequence[str]
+) -> None:
     """Write rows with `x, y` as a new layer of Points, or rows with bounds as one of Polygons."""
     _, coordinates = _COORDINATES[geometry_type]
     features = rows.selectExpr(
@@ -34,4 +36,6 @@ def read_features(spark: SparkSession, path: str, geometry_type: str, properties
     geometry = f"STRUCT<type: STRING, coordinates: {coordinates}>"
     reader = spark.read.schema(f"geometry {geometry}, properties STRUCT<{properties}>")
     features = reader.options(**_OPTIONS).json(path, mode="FAILFAST")
-    return features.selectExpr("properties.*", "geometry.type geometry_type", "geometry.coordinates")
+    return features.selectExpr(
+        "properties.*", "geometry.type geometry_type", "geometry.coordinates"
+    )

@@ -80,8 +80,8 @@ def keep_daily_counts(
     """Keep `incident_day, card_count` current from a stream of `cardid`s, counting each card once.
 
     `card_days` gives the `incident_day` of every `id` that is to be counted. Only for those,
-    `counted` remembers the batch that first mentioned them, so a repeated batch finds the same cards
-    to be new.
+    `counted` remembers the batch that first mentioned them, so a repeated batch finds the same
+    cards to be new.
     """
 
     def earliest(rows: DataFrame) -> DataFrame:

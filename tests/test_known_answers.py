@@ -32,7 +32,7 @@ def test_local_geary(run):
 
 
 def test_smoothed_counts(run, tmp_path):
-    # Counts 8, 0 and 1. Around the cells, means and variances are 4 and 16; 3 and 38/3; 1/2 and 1/4.
+    # Counts 8, 0 and 1. Local means and variances are 4 and 16; 3 and 38/3; 1/2 and 1/4.
     folder = small_tables(tmp_path, accidents=[0] * 8 + [3])
     expected = [(1, 8, 4 + 4 * (1 - 4 / 16)), (2, 0, 3 - 3 * (1 - 9 / 38)), (3, 1, 0.5)]
     assert_same_rows(run("smoothed_cell_counts", folder), expected)
@@ -47,7 +47,7 @@ def test_legacy_pair_terms(run):
 
 
 def test_the_circle_rule_with_a_one_sided_pair(spark, tmp_path):
-    # Only the tall cell's circle reaches the third, so the pairs have counts (3, 1), (1, 3), (3, 2).
+    # Only the tall cell's circle reaches the third, so the pairs count (3, 1), (1, 3), (3, 2).
     cells = [(1, "0", "0.02", "0", "0.03"), (2, "0.02", "0.022", "0.02", "0.022")]
     spots = [("0.01", "0.01"), ("0.021", "0.021"), ("0.011", "0.033")]
     folder = write_tables(
@@ -70,7 +70,9 @@ def test_neighbour_distances_with_an_equal_rectangle(run, tmp_path):
 
 
 def test_deviations_of_a_matrix(run, tmp_path):
-    rows = [(5, 0, 1, [0.0, 1.0, 2.0]), (5, 1, 2, [6.0, 0.0, -1.0]), (5, 2, 3, [math.nan, 0.0, 0.0])]
+    rows = [
+        (5, 0, 1, [0.0, 1.0, 2.0]), (5, 1, 2, [6.0, 0.0, -1.0]), (5, 2, 3, [math.nan, 0.0, 0.0])
+    ]
     summary = run("adjacency_deviation_summary", write_tables(tmp_path, adjacency_rows=rows))
     assert_same_rows(summary, [(5, 3, 3.0, 4.0 + 1 + 9, 0.0, 0.0)])
 
@@ -80,7 +82,9 @@ def test_trends_of_a_fading_and_an_emerging_hot_spot(run, tmp_path):
     accidents = [(month, int(turn < month)) for month in range(5) for turn in range(4)]
     folder = write_tables(
         tmp_path,
-        cards=[(n, "", None, "", datetime(2024, m + 1, 1), "") for n, (m, _) in enumerate(accidents)],
+        cards=[
+            (n, "", None, "", datetime(2024, m + 1, 1), "") for n, (m, _) in enumerate(accidents)
+        ],
         card_accidents=zip(range(20)),
         geocodes=[(n, "", "", str(2 * cell), "0") for n, (_, cell) in enumerate(accidents)],
         grid_cells=[(cell, str(2 * cell), str(2 * cell + 1), "0", "1") for cell in range(10)],

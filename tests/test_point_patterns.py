@@ -146,11 +146,17 @@ def test_knox_moments_equal_those_over_all_permutations(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_nearest_neighbours_of_very_uneven_locations_match_brute_force(spark):
     rng = np.random.default_rng(7)
-    spots = np.vstack([rng.normal(0, 10.0**-power, (150, 2)) for power in (1, 3, 6, 11)] + [(9, -9)])
-    distances = np.linalg.norm(spots[:, None] - spots, axis=2) + np.diag(np.full(len(spots), np.inf))
+    spots = np.vstack(
+        [rng.normal(0, 10.0**-power, (150, 2)) for power in (1, 3, 6, 11)] + [(9, -9)]
+    )
+    distances = np.linalg.norm(spots[:, None] - spots, axis=2) + np.diag(
+        np.full(len(spots), np.inf)
+    )
     locations = table(spark, LOCATIONS, [(x, y, 1) for x, y in [*spots.tolist(), (9.1, -9)]])
     found = nearest_neighbour_test(locations, Extent(-9, 9, -9, 9)).select("x", "y", "nearest_km")
-    assert_same_rows(found, np.column_stack([spots, 111.139 * distances.min(axis=1)]).tolist(), 1e-12)
+    assert_same_rows(
+        found, np.column_stack([spots, 111.139 * distances.min(axis=1)]).tolist(), 1e-12
+    )
 
 
 def test_a_heat_map_holds_the_weight_of_its_points(spark):
