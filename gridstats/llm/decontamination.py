@@ -129,7 +129,9 @@ def _scan(
         gathered = F.collect_set(F.struct("spans", "item_ids")).alias("earlier")
         rows = rows.join(reduce(DataFrame.union, found).groupBy("id").agg(gathered), "id", "left")
         earlier = F.col("earlier")
-    return map_texts(rows, "text", partial(finish, automaton_of(shard)), results, ["row"], [earlier])
+    return map_texts(
+        rows, "text", partial(finish, automaton_of(shard)), results, ["row"], [earlier]
+    )
 
 
 def _items(benchmark: DataFrame, item_key: str, item_text: str) -> DataFrame:

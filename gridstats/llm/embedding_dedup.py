@@ -80,7 +80,9 @@ def _with_cells(
             lists = Ragged(cells.ravel(), np.arange(len(cells) + 1) * probes).to_lists()
             yield batch.append_column("cells", lists)
 
-    return map_batches(nodes, task, nodes.withColumn("cells", F.lit(None).cast("array<int>")).schema)
+    return map_batches(
+        nodes, task, nodes.withColumn("cells", F.lit(None).cast("array<int>")).schema
+    )
 
 
 def _link_block(rows: pa.Table, second: int | None, threshold: float) -> pa.Table:

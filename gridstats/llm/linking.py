@@ -73,7 +73,9 @@ def compare_in_blocks(
 
 
 def smallest_linked(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node` that the edges `src, dst` name, the `smallest` `first_id` within its reach."""
-    labelled = checkpoint(nodes.select("node", "first_id").join(connected_components(edges), "node"))
+    """For each `node` that the edges `src, dst` name, the `smallest` `first_id` in reach."""
+    labelled = checkpoint(
+        nodes.select("node", "first_id").join(connected_components(edges), "node")
+    )
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("smallest"))
     return salted_lookup(labelled, smallest, "component", "node").select("node", "smallest")

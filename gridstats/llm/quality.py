@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.frames import Batches, bounded_sample, column, map_texts, sum_over_tasks
-from gridstats.llm.ragged import NOT_WHITESPACE, WHITESPACE, Ragged, byte_class, count_pairs, scramble
+from gridstats.llm.ragged import (
+    NOT_WHITESPACE,
+    WHITESPACE,
+    Ragged,
+    byte_class,
+    count_pairs,
+    scramble,
+)
 from gridstats.workspace import checkpoint
 
 SENTENCE_MARKS = b".!?"
@@ -91,7 +98,9 @@ def document_statistics(texts: Ragged) -> np.ndarray:
     shares += [count / lines.counts.clip(1) for count in line_counts]
     entropy = -(byte_shares * np.log(np.where(byte_shares > 0, byte_shares, 1))).sum(axis=1)
     word_length = words.sum_per_text(lengths) / words.counts.clip(1)
-    return np.column_stack([*np.sqrt(shares), entropy, np.log1p(word_length), np.log1p(words.counts)])
+    return np.column_stack(
+        [*np.sqrt(shares), entropy, np.log1p(word_length), np.log1p(words.counts)]
+    )
 
 
 @dataclass(frozen=True)
@@ -188,8 +197,10 @@ def _calibration(
             mapped = features(statistics)
             leverage = ((mapped @ inverse) * mapped).sum(axis=1)
             left_out = (mapped @ coefficients - leverage * labels) / (1 - leverage)
-            bins = ((left_out + 0.5) * CALIBRATION_BINS / 2).clip(0, CALIBRATION_BINS - 1).astype(int)
-            total += [np.bincount(bins, term, CALIBRATION_BINS) for term in (None, left_out, labels)]
+            bins = np.searchsorted(np.linspace(-0.5, 1.5, CALIBRATION_BINS + 1)[1:-1], left_out)
+            total += [
+                np.bincount(bins, term, CALIBRATION_BINS) for term in (None, left_out, labels)
+            ]
         return total.ravel()
 
     summed = sum_over_tasks(examples, histogram, 3 * CALIBRATION_BINS).reshape(3, -1)
@@ -213,8 +224,8 @@ def train_quality(
 ) -> QualityModel:
     """Learn from the documents to which `labels` gives the `label` 1 (good) or 0 (bad).
 
-    A sample of at most `max_examples` labels is used, so that only they are broadcast and no text is
-    shuffled. `bandwidth` is in standard deviations of the statistics. Null keys and other label
+    A sample of at most `max_examples` labels is used, so that only they are broadcast and no text
+    is shuffled. `bandwidth` is in standard deviations of the statistics. Null keys and other label
     values are skipped, the labels of a repeated key are averaged, and a null text is empty. Without
     any example, every text with words scores 0.5.
     """

@@ -19,7 +19,9 @@ def byte_class(members: Iterable[int]) -> bytes:
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_WHITESPACE = byte_class(set(range(256)) - set(WHITESPACE))
-LETTERS_AND_DIGITS = byte_class([*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
+LETTERS_AND_DIGITS = byte_class(
+    [*(string.ascii_letters + string.digits).encode(), *range(128, 256)]
+)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -148,7 +150,9 @@ class Ragged:
         opens = np.append(before, True)
         opens[self.offsets] = True
         bounds = np.flatnonzero(opens)
-        return Words(Ragged(self.values, bounds), bounds[:-1], np.searchsorted(bounds, self.offsets))
+        return Words(
+            Ragged(self.values, bounds), bounds[:-1], np.searchsorted(bounds, self.offsets)
+        )
 
     def words(self, inside: bytes, joining: bytes | None = None) -> Words:
         """The longest runs of bytes of the class `inside`.

@@ -74,10 +74,14 @@ def _header(name: str) -> str:
 
 def _captures(records: DataFrame) -> DataFrame:
     """The full responses and the revisits, stored under row numbers, with URLs and validators."""
-    typed = records.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in RECORD_COLUMNS.items()))
+    typed = records.selectExpr(
+        *(f"CAST({c} AS {kind}) AS {c}" for c, kind in RECORD_COLUMNS.items())
+    )
     captures = (
         typed.where(f"({_IS_FULL}) OR ({_IS_NOT_MODIFIED})")
-        .withColumn("headers", F.expr("filter(coalesce(headers, array()), h -> h.name IS NOT NULL)"))
+        .withColumn(
+            "headers", F.expr("filter(coalesce(headers, array()), h -> h.name IS NOT NULL)")
+        )
         .withColumn("site", F.coalesce(canonical_url(F.col("url")), F.lit("")))
         .selectExpr(
             "* EXCEPT (warc_type, profile, truncated)",
@@ -91,7 +95,7 @@ def _captures(records: DataFrame) -> DataFrame:
 
 
 def _matched(captures: DataFrame) -> DataFrame:
-    """The revisits, each with a stub of its `original`, its `outcome` and the `source` row to use."""
+    """The revisits, each with its `original`'s stub, its `outcome` and the `source` row to use."""
     responses = captures.where("is_full AND site <> '' AND date IS NOT NULL").selectExpr(
         "site", "date", "is_full", "row", "struct(date, record_id, row, tag, modified) AS stub"
     )
@@ -122,12 +126,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - `no_original`: there is no such response, or the URL or date is null or unusable.
 
     The first two get status 200, the payload, and the stored headers updated by the revisit's. The
-    others keep their own status and headers and have no payload. Among responses of one instant, the
-    greatest record id wins. Repeated revisits stay repeated, repeated responses count once, null
-    header lists are empty, and other columns are ignored.
+    others keep their own status and headers and have no payload. Among responses of one instant,
+    the greatest record id wins. Repeated revisits stay repeated, repeated responses count once,
+    null header lists are empty, and other columns are ignored.
     """
     captures = _captures(records)
-    bodies = captures.where("is_full").selectExpr("row AS source", "struct(headers, payload) AS body")
+    bodies = captures.where("is_full").selectExpr(
+        "row AS source", "struct(headers, payload) AS body"
+    )
     revisits = salted_lookup(stored(_matched(captures), "revisits"), bodies, "source", "row")
     named_by_connection = r"""flatten(transform(
         filter(headers, h -> lower(h.name) = 'connection' AND h.value IS NOT NULL),

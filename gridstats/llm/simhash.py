@@ -1,10 +1,10 @@
 """Near-duplicate texts by SimHash (Charikar 2002), found by exact comparison in tiles.
 
 Equal fingerprints are merged first. The distinct ones are dealt into cells such that any two within
-the radius share a cell (Manku, Jain and Das Sarma 2007), which keeps the work near linear. A cell is
-sorted by population count and cut into tiles. Two tiles are compared by exclusive-or and bit count
-unless their population counts already differ by more than the radius. No link is missed, and tasks
-pass on a spanning forest of their links instead of the pairs.
+the radius share a cell (Manku, Jain and Das Sarma 2007), which keeps the work near linear. A cell
+is sorted by population count and cut into tiles. Two tiles are compared by exclusive-or and bit
+count unless their population counts already differ by more than the radius. No link is missed, and
+tasks pass on a spanning forest of their links instead of the pairs.
 """
 
 from __future__ import annotations
@@ -121,7 +121,9 @@ def group_fingerprints(prints: DataFrame, radius: int, block_rows: int = BLOCK_R
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
     prints = checkpoint(prints.selectExpr("id", "fingerprint AS node"))
-    nodes, node_count = checkpoint_counted(prints.groupBy("node").agg(F.min("id").alias("first_id")))
+    nodes, node_count = checkpoint_counted(
+        prints.groupBy("node").agg(F.min("id").alias("first_id"))
+    )
     cells = node_count // CELL_ROWS + 1
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in cell_masks(radius, cells)))
     placed = nodes.select("node", F.explode(masks).alias("mask")).selectExpr(
@@ -168,7 +170,7 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each of the `simhash_groups`: that of the smallest key.
+    """Of each of the `simhash_groups`, keep the row of the smallest key, with all its columns.
 
     If several rows of a group have that key, or it has null keys only, one of them stays.
     """

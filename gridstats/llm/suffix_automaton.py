@@ -48,7 +48,9 @@ class SuffixAutomaton:
         self.pair_filter = np.zeros(1 << PAIR_FILTER_BITS, bool)
         self.pair_filter[_pair_slots(tokens)] = True
         self.shortest_window = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(self.shortest_window, tokens, np.minimum(words.counts, window)[words.owners()])
+        np.minimum.at(
+            self.shortest_window, tokens, np.minimum(words.counts, window)[words.owners()]
+        )
 
     def _add_state(self, depth: int, link: int, moves: dict[int, int]) -> int:
         self.depths.append(depth)
@@ -61,7 +63,9 @@ class SuffixAutomaton:
         target = self.moves[state][token]
         if self.depths[target] == self.depths[state] + 1:
             return target
-        clone = self._add_state(self.depths[state] + 1, self.links[target], dict(self.moves[target]))
+        clone = self._add_state(
+            self.depths[state] + 1, self.links[target], dict(self.moves[target])
+        )
         self.links[target] = clone
         while state >= ROOT and self.moves[state].get(token) == target:
             self.moves[state][token] = clone

@@ -1,14 +1,14 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones (Kiryo et al. 2017).
 
-No text has to be confirmed harmless. Unlabelled texts are a mixture in which toxic ones have a known
-share, the class prior, so the risk on harmless texts is that on unlabelled texts less the prior
-times that on confirmed ones. A model that overfits drives this estimate below zero; training then
-pushes it back up instead of following it.
-
-Two classifiers are trained on the presence of words and word beginnings, and either can flag a text.
-One adds up odds, so each feature must convict by itself and a single insult is enough. The other
-adds up log-odds, so weak hints combine. Weights are sparse and never negative, so harmless text
-around an insult, however long, does not hide it.
+No text has to be confirmed harmless. Unlabelled texts are a mixture in which toxic ones have a
+known share, the class prior, so the risk on harmless texts is that on unlabelled texts less the
+prior times that on confirmed ones. A model that overfits drives this estimate below zero; training
+then pushes it back up instead of following it.
+
+Two classifiers are trained on the presence of words and word beginnings, and either can flag a
+text. One adds up odds, so each feature must convict by itself and a single insult is enough. The
+other adds up log-odds, so weak hints combine. Weights are sparse and never negative, so harmless
+text around an insult, however long, does not hide it.
 """
 
 from __future__ import annotations
@@ -137,7 +137,9 @@ def minimise_risk(
     return model
 
 
-def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, limit: int) -> np.ndarray:
+def _telling_features(
+    examples: DataFrame, confirmed: int, unlabelled: int, limit: int
+) -> np.ndarray:
     """The `limit` features that are most clearly more common in confirmed texts."""
 
     def count(batches: Batches) -> Batches:
@@ -145,14 +147,16 @@ def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, limi
             keys, present = features_in(texts)
             owners = present.owners()
             counts = [
-                np.bincount(present.values, rows[role].to_numpy()[owners], len(keys)).astype(np.int32)
+                np.bincount(present.values, rows[role].to_numpy()[owners], len(keys))
                 for role in ("confirmed", "unlabelled")
             ]
-            yield pa.record_batch([keys, *counts], ["feature", "confirmed", "unlabelled"])
+            columns = [keys, *np.array(counts, np.int32)]
+            yield pa.record_batch(columns, ["feature", "confirmed", "unlabelled"])
 
     # The difference of two shares on the arcsine scale, where its error depends on the sizes only.
     excess = (
-        f"2 * (asin(sqrt(sum(confirmed) / {confirmed})) - asin(sqrt(sum(unlabelled) / {unlabelled})))"
+        f"2 * (asin(sqrt(sum(confirmed) / {confirmed}))"
+        f" - asin(sqrt(sum(unlabelled) / {unlabelled})))"
         f" / sqrt(1 / {confirmed} + 1 / {unlabelled})"
     )
     ranked = (
@@ -178,8 +182,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `key` is in `confirmed`, and from all documents as unlabelled.
 
-    `prior` is the share of toxic texts among `documents`. Training uses the whole texts of samples of
-    at most `max_confirmed` and `max_unlabelled` documents; of each, only which of `max_features`
+    `prior` is the share of toxic texts among `documents`. Training uses the whole texts of samples
+    of at most `max_confirmed` and `max_unlabelled` documents; of each, only which of `max_features`
     features it has is collected. Rows with null keys are not learned from, a repeated key counts
     once, and a null text is empty. Without confirmed texts, or with a prior of 0 or 1, every text
     gets the prior as its score.
@@ -239,4 +243,6 @@ def score_toxicity(
     Every row is scored by its whole text alone. Null and empty texts get the model's lowest score.
     """
     lowered = F.lower(column(text).cast("string"))
-    return map_texts(documents, lowered, lambda texts: [model.predict(texts)], f"{score} DOUBLE", keep)
+    return map_texts(
+        documents, lowered, lambda texts: [model.predict(texts)], f"{score} DOUBLE", keep
+    )

@@ -11,7 +11,6 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridstats.llm.frames import BLOCK_BYTES, Batches, column, open_uri
 from gridstats.operators.joins import shuffle_partitions

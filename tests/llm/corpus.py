@@ -55,7 +55,9 @@ def split_on_space(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
 
 
-def prose(chance: random.Random, words: int, syllables: Sequence[str] = ("ta", "ro", "mi", "ke", "su")) -> str:
+def prose(
+    chance: random.Random, words: int, syllables: Sequence[str] = ("ta", "ro", "mi", "ke", "su")
+) -> str:
     """Sentences of invented words."""
     made = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(word + "." * (chance.random() < 0.1) for word in made).capitalize() + "."

@@ -17,7 +17,14 @@ from gridstats.llm.quality import (
 )
 from gridstats.llm.ragged import Ragged
 from gridstats.llm.toxicity import minimise_risk, score_toxicity, train_toxicity
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents_of, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 INSULTS = ["blorg", "Znarf", "grubbik", "grubbon", "grubbat"]
 
@@ -46,7 +53,9 @@ def toxicity_model(spark):
     texts = [insulting(chance, text) if n % 5 == 0 else text for n, text in enumerate(texts)]
     documents = rows_of(spark, [*enumerate(texts), (None, "blorg"), (0, texts[0]), (2000, None)])
     confirmed = documents.where("doc_id % 15 = 0 OR doc_id IS NULL")
-    return train_toxicity(with_clashing_columns(documents), confirmed, prior=0.2, max_unlabelled=1200)
+    return train_toxicity(
+        with_clashing_columns(documents), confirmed, prior=0.2, max_unlabelled=1200
+    )
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +105,8 @@ def test_statistics_by_hand():
     values = document_statistics(Ragged.from_texts(["", "a a a a.\nAB#1\nAB#1"]))
     shares = dict(zip(STATISTICS, values[1] ** 2))
     assert not values[0].any()
-    assert shares["upper_case"] == pytest.approx(4 / 18) and shares["symbols"] == pytest.approx(2 / 18)
+    assert shares["upper_case"] == pytest.approx(4 / 18)
+    assert shares["symbols"] == pytest.approx(2 / 18)
     assert shares["doubled_words"] == shares["repeated_words"] == pytest.approx(3 / 6)
     assert shares["repeated_lines"] == pytest.approx(1 / 3)
     assert shares["unfinished_lines"] == pytest.approx(2 / 3)

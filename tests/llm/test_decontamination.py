@@ -69,7 +69,9 @@ def test_contamination_equals_brute_force_on_odd_rows(spark, shard_bytes):
     other = prose(chance, 30)
     items = [(9, ITEM), (10, ITEM.upper()), (10, ITEM), (2, other), (3, "Two words!"), (4, None)]
     items += [(5, "?!"), (None, "ONE")]
-    texts = [*ODD_TEXTS, ITEM.replace(" ", ", "), f"{LONG_TEXT} {ITEM}", f"{other} two words {ITEM}"]
+    texts = [
+        *ODD_TEXTS, ITEM.replace(" ", ", "), f"{LONG_TEXT} {ITEM}", f"{other} two words {ITEM}"
+    ]
     texts += [ITEM + " filler" * count for count in (380, 381)] + [" ".join(ITEM.split()[:12])]
     rows = [*enumerate(texts), (None, ITEM), (4, "one"), (4, other)]
     documents = with_clashing_columns(rows_of(spark, rows))

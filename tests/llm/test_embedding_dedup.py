@@ -25,7 +25,9 @@ def links_of(points, labels):
 
 def test_kmeans_finds_separated_directions():
     random = np.random.default_rng(0)
-    points = unit(np.repeat([[1.0, 0, 0], [0, 1.0, 0]], 50, axis=0) + random.normal(0, 0.05, (100, 3)))
+    points = unit(
+        np.repeat([[1.0, 0, 0], [0, 1.0, 0]], 50, axis=0) + random.normal(0, 0.05, (100, 3))
+    )
     centres = spherical_kmeans(points, 2, seed=0)
     assert np.allclose(np.linalg.norm(centres, axis=1), 1)
     assert (centres.max(axis=0)[:2] > 0.99).all()
@@ -52,7 +54,7 @@ def test_recall_of_pairs_at_the_threshold_among_a_hundred_cells(spark):
     cosines = np.where(np.arange(1500) < 1200, 0.931, 0.929)[:, None]
     points = np.vstack([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * sideways])
     labels = np.zeros(len(points), int)
-    found = embedding_groups(table_of(spark, points, labels), cell_rows=120).sort("vec_id").collect()
+    found = sorted(embedding_groups(table_of(spark, points, labels), cell_rows=120).collect())
     counts, truth = np.array([row.n_links for row in found]), links_of(points, labels).sum(axis=1)
     assert (counts <= truth).all()
     assert counts.sum() / truth.sum() >= 0.97

@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridstats.llm.frames import bounded_sample, map_texts, salted_lookup, sum_over_tasks, text_blocks
+from gridstats.llm.frames import (
+    bounded_sample,
+    map_texts,
+    salted_lookup,
+    sum_over_tasks,
+    text_blocks,
+)
 from gridstats.llm.linking import compare_in_blocks
 from gridstats.llm.ragged import LETTERS_AND_DIGITS, Ragged
 from gridstats.session import changed_settings
@@ -37,7 +43,9 @@ def test_blocks_hold_whole_texts_in_order():
 
 def test_results_replace_clashing_columns_and_others_pass_through(spark):
     documents = with_clashing_columns(documents_of(spark, ODD_TEXTS))
-    mapped = map_texts(documents, "text", lambda texts: [texts.lengths], "SCORE BIGINT", block_bytes=16)
+    mapped = map_texts(
+        documents, "text", lambda texts: [texts.lengths], "SCORE BIGINT", block_bytes=16
+    )
     assert mapped.columns == [name for name in documents.columns if name != "score"] + ["SCORE"]
     assert {(row.doc_id, row.text, row["a.b"], row.SCORE) for row in mapped.collect()} == {
         (number, text, "extra", len((text or "").encode())) for number, text in enumerate(ODD_TEXTS)
@@ -75,6 +83,6 @@ def test_every_pair_of_a_cell_meets_once_in_blocks_of_bounded_size(spark):
         return pa.table({"pairs": [count], "size": [size]})
 
     rows = spark.range(500).selectExpr("id", "int(id >= 480) AS cell")
-    calls = compare_in_blocks(rows, ["cell"], "id", 100, pairs, "pairs BIGINT, size BIGINT").collect()
+    calls = compare_in_blocks(rows, ["cell"], "id", 100, pairs, "pairs LONG, size LONG").collect()
     assert sum(call.pairs for call in calls) == 480 * 479 // 2 + 20 * 19 // 2
     assert max(call.size for call in calls) < 260

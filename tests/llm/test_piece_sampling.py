@@ -11,7 +11,14 @@ from hypothesis import strategies as st
 
 from gridstats.llm.piece_sampling import PieceModel, decode_pieces, sample_pieces
 from gridstats.llm.ragged import Ragged, scramble
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents_of, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,14 +32,18 @@ def model(tokenizer_dir):
 
 
 def sample(model, texts, alpha=0.2):
-    return model.sample(Ragged.from_texts(texts), scramble(np.arange(len(texts), dtype=np.uint64)), alpha)
+    return model.sample(
+        Ragged.from_texts(texts), scramble(np.arange(len(texts), dtype=np.uint64)), alpha
+    )
 
 
 def segmentations(library, text):
     if not text:
         return [()]
     firsts = [(library.piece_to_id(text[:size]), text[size:]) for size in range(1, len(text) + 1)]
-    return [(first, *ids) for first, rest in firsts if first for ids in segmentations(library, rest)]
+    return [
+        (first, *ids) for first, rest in firsts if first for ids in segmentations(library, rest)
+    ]
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.2, 1.0])

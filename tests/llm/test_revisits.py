@@ -22,7 +22,8 @@ def moment(hour):
 
 
 def response(name, hour, headers=(), url=URL, status=200, truncated=False):
-    return name, "response", url, moment(hour), None, truncated, status, list(headers), name.encode()
+    payload = name.encode()
+    return name, "response", url, moment(hour), None, truncated, status, list(headers), payload
 
 
 def revisit(name, hour, headers=None, url=URL):
@@ -77,7 +78,8 @@ def test_outcomes_of_odd_records(spark):
         revisit("no url", 9, url=None),
         revisit("elsewhere", 9, url="https://example.org/"),
     ]
-    found = [(r.record_id, r.outcome, r.original_id, r.status, r.payload) for r in resolved(spark, records)]
+    rows = resolved(spark, records)
+    found = [(row.record_id, row.outcome, row.original_id, row.status, row.payload) for row in rows]
     unresolved = ["early", "same instant", "no date", "no url", "elsewhere"]
     assert sorted(found) == sorted(
         [
@@ -94,7 +96,9 @@ def test_outcomes_of_odd_records(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = [("Content-Length", "1"), ("Vary", "a"), ("Vary", "b"), ("X-Hop", "old"), ("Age", "1")]
-    update = [("content-length", "0"), ("vary", "c"), ("Connection", "close, X-Hop"), ("x-hop", "new")]
+    update = [
+        ("content-length", "0"), ("vary", "c"), ("Connection", "close, X-Hop"), ("x-hop", "new")
+    ]
     update += [("Expires", "never"), ("Transfer-Encoding", "chunked")]
     [row] = resolved(spark, [response("a", 1, stored), revisit("r", 2, update)])
     assert list(map(tuple, row.headers)) == [stored[0], *stored[3:], update[1], update[4]]
@@ -129,14 +133,22 @@ def test_files_are_read_and_resolved(spark, tmp_path):
     first["WARC-Date"] = "2024-01-01T00:00:00Z"
     second = {**first, "WARC-Type": "revisit", "WARC-Record-ID": "<urn:2>", "WARC-Profile": PROFILE}
     second["WARC-Date"] = "2024-01-01T00:00:00.5Z"
-    full = raw_record(first, b'HTTP/1.1 200 OK\r\nETag: "a:b"\r\nX-Long: one\r\n two\r\n\r\n' + body)
+    full = raw_record(
+        first, b'HTTP/1.1 200 OK\r\nETag: "a:b"\r\nX-Long: one\r\n two\r\n\r\n' + body
+    )
     again = gzip.compress(raw_record(second, b'HTTP/1.1 304 Not Modified\r\nETag: "a:b"\r\n\r\n'))
-    (tmp_path / "a 1.warc").write_bytes(raw_record({"WARC-Type": "warcinfo"}, b"k: v") + b"junk\n" + full)
+    (tmp_path / "a 1.warc").write_bytes(
+        raw_record({"WARC-Type": "warcinfo"}, b"k: v") + b"junk\n" + full
+    )
     # The second member is deliberately cut short.
     (tmp_path / "b.warc.gz").write_bytes(again + again[:15])
 
     records = parse_records(read_warc(spark, str(tmp_path)))
-    assert sorted(str(row.warc_type) for row in records.collect()) == ["None", "response", "revisit", "warcinfo"]
+    assert sorted(str(row.warc_type) for row in records.collect()) == [
+        "None", "response", "revisit", "warcinfo"
+    ]
     [row] = resolve_revisits(records).collect()
-    assert (row.record_id, row.outcome, row.original_id, row.payload) == ("urn:2", "validated", "urn:1", body)
+    assert (row.record_id, row.outcome, row.original_id, row.payload) == (
+        "urn:2", "validated", "urn:1", body
+    )
     assert list(map(tuple, row.headers)) == [("x-long", "one two"), ("etag", '"a:b"')]

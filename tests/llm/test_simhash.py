@@ -64,7 +64,9 @@ def test_groups_equal_brute_force_with_chains_and_a_crowd(spark, as_on_a_cluster
     prints = [chance.getrandbits(64) for _ in range(300)] + [0, ALL_BITS]
     for number in range(1100):
         base = prints[0] if number % 3 == 0 else chance.choice(prints)
-        prints.append(base ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5))))
+        prints.append(
+            base ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 5)))
+        )
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     rows = spark.createDataFrame(list(enumerate(signed)), "id BIGINT, fingerprint BIGINT")
     found = {row.id: row.component_id for row in group_fingerprints(rows, 3, block_rows).collect()}

@@ -36,7 +36,8 @@ def test_the_automaton_counts_like_greedy_matching(vocabulary, words, many):
 
 def test_one_failure_pops_several_pieces():
     counter = LongestMatchCounter(["a", "abcdx", "##b", "##c", "##cdy", "##dz"])
-    assert counter.count(Ragged.from_texts(["abcdz", "abcdx", "abcz", "abcd"])).tolist() == [4, 1, 0, 0]
+    words = Ragged.from_texts(["abcdz", "abcdx", "abcz", "abcd"])
+    assert counter.count(words).tolist() == [4, 1, 0, 0]
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tokenizer_dir):
