@@ -69,10 +69,10 @@ def _filtered(score: Callable[[str], DataFrame], stays: Callable[[Column], Colum
 def _toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Harmless labels only serve to estimate the class prior."""
     training = documents.select("doc_id", "text").where(~_held_out(TOXICITY_FOLD))
-    reviewed = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
-    reviewed = reviewed.join(training.select("doc_id"), "doc_id", "left_semi")
-    prior = reviewed.agg(F.avg("toxic")).first()[0] or 0.0
-    return train_toxicity(training, reviewed.where("toxic = 1"), prior)
+    marked = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
+    marked = marked.join(training.select("doc_id"), "doc_id", "left_semi")
+    prior = marked.agg(F.avg("toxic")).first()[0] or 0.0
+    return train_toxicity(training, marked.where("toxic = 1"), prior)
 
 
 def _quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
@@ -113,7 +113,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the confirmed cases among two thirds of them."""
     documents = _table(spark, data_dir, "documents")
     model = _toxicity_model(documents, _table(spark, data_dir, "labels"))
-    return _predictions(score_toxicity(documents, model, keep=["doc_id"]), TOXICITY_FOLD, TOXIC_FROM)
+    return _predictions(
+        score_toxicity(documents, model, keep=["doc_id"]), TOXICITY_FOLD, TOXIC_FROM
+    )
 
 
 def packed_token_files(
@@ -133,7 +135,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(_table(spark, data_dir, "embeddings"), MIN_COSINE, within="label")
 
 
-def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """A reproducible sampled segmentation of each document, checked by decoding it."""
     model = PieceModel(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return sample_pieces(_table(spark, data_dir, "documents"), model, keep=["doc_id"])
@@ -149,7 +153,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id of its group of near duplicates."""
     groups = simhash_groups(_table(spark, data_dir, "documents"), SHINGLE_WORDS, SIMHASH_RADIUS)
-    return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def word_piece_counts(

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridstats.llm import jobs
+from gridstats.llm.__main__ import main
 from gridstats.plans.catalogue import sql_definition
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, rows_of, with_clashing_columns
 from tests.llm.test_simhash import plain_fingerprint
@@ -55,6 +56,12 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, data_dir, texts, tokeniz
     assert_same_rows(jobs.packed_token_files(spark, data_dir), expected)
 
 
+def test_the_command_line_saves_a_result(spark, data_dir, texts, tokenizer_dir, tmp_path):
+    saved = str(tmp_path / "counts")
+    main(["word_piece_counts", data_dir, "--tokenizer-dir", str(tokenizer_dir), "--save", saved])
+    assert spark.read.parquet(saved).where("n_tokens >= n_words").count() == len(texts)
+
+
 def test_fingerprints_are_printed_unsigned(spark, data_dir, texts):
     found = jobs.simhash_duplicates(spark, data_dir).select("doc_id", "fingerprint")
     assert_same_rows(found, [(n, f"{plain_fingerprint(text):016x}") for n, text in texts.items()])
