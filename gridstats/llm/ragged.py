@@ -115,6 +115,10 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def where(self, kept: np.ndarray) -> Ragged:
+        """Every list with only the values that the mask `kept` marks."""
+        return Ragged(self.values[kept], offsets_of(kept)[self.offsets])
+
     def with_last(self, value: int) -> Ragged:
         """Every list with `value` appended."""
         values = np.insert(self.values, self.offsets[1:], value)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,14 @@ from gridstats.llm.frames import (
     stored,
     text_blocks,
 )
-from gridstats.llm.ragged import LETTERS_AND_DIGITS, Ragged, count_pairs, offsets_of, scramble
+from gridstats.llm.ragged import (
+    LETTERS_AND_DIGITS,
+    NOT_WHITESPACE,
+    Ragged,
+    count_pairs,
+    offsets_of,
+    scramble,
+)
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 # A feature is considered if it is this many standard errors more common in confirmed texts.
@@ -40,12 +48,21 @@ MIN_EXCESS = 2.5
 TRAINING_STEPS = 400
 # The cost of one unit of weight, in misjudged confirmed texts.
 WEIGHT_COST = 0.1
+# Each step shows the classifier of odds only this share of a confirmed text's features, so that it
+# learns all telling words and not just enough of them to explain the examples.
+SHOWN_SHARE = 0.2
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def _in_lower_case(words: Ragged) -> Ragged:
+    """The words with the letters of every script in lower case."""
+    line = words.with_last(ord(" ")).values.tobytes().decode(errors="replace").lower()
+    return Ragged.from_texts([line]).words(NOT_WHITESPACE).spelling
+
+
 def _word_features(words: Ragged) -> Ragged:
     """For each word the 64-bit keys of itself and of its beginnings."""
     starts, lengths = words.offsets[:-1], words.lengths
@@ -61,12 +78,12 @@ def _word_features(words: Ragged) -> Ragged:
 
 def features_in(texts: Ragged, known: np.ndarray | None = None) -> tuple[np.ndarray, Ragged]:
     """Feature keys, by default all that occur, and for each text the positions of its own."""
-    words = texts.words(LETTERS_AND_DIGITS)
+    words = texts.lower().words(LETTERS_AND_DIGITS)
     distinct, codes = words.spelling.distinct()
-    keys = _word_features(distinct)
+    keys = _word_features(_in_lower_case(distinct))
     known = pc.unique(keys.values).to_numpy() if known is None else known
     places = pc.fill_null(pc.index_in(keys.values, value_set=pa.array(known)), -1).to_numpy()
-    per_word = Ragged(places[places >= 0], offsets_of(places >= 0)[keys.offsets])
+    per_word = Ragged(places, keys.offsets).where(places >= 0)
     telling = (per_word.lengths > 0)[codes]
     rows, codes, _ = count_pairs(words.owners()[telling], codes[telling])
     listed = per_word.take(codes)
@@ -89,6 +106,15 @@ class Classifier:
     def predict(self, present: Ragged) -> np.ndarray:
         return sigmoid(self.bias + self.evidence(present))
 
+    def flagged_mass(self, present: Ragged, masses: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum of scores times `masses`, and its slope in each weight and, last, in the bias."""
+        evidence, rows = self.evidence(present), present.owners()
+        scores = sigmoid(self.bias + evidence)
+        slopes = masses * scores * (1 - scores)
+        credit = np.exp(self.weights[present.values] - evidence[rows]) if self.adds_odds else 1
+        per_weight = np.bincount(present.values, slopes[rows] * credit, len(self.weights))
+        return masses @ scores, np.append(per_weight, slopes.sum())
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -112,26 +138,29 @@ def minimise_risk(
     prior: float,
     features: int,
     adds_odds: bool,
+    seed: int = 0,
 ) -> Classifier:
     """The classifier that minimises the non-negative risk under the sigmoid loss.
 
     Each row of `present` is a set of features; `confirmed` and `unlabelled` count its texts.
     """
-    toxic_mass, all_mass = prior * confirmed / confirmed.sum(), unlabelled / unlabelled.sum()
-    cost, rows = WEIGHT_COST * prior / confirmed.sum(), present.owners()
+    toxic_mass = prior * confirmed / confirmed.sum()
+    harmless_mass = unlabelled / unlabelled.sum() - toxic_mass
+    share, random = SHOWN_SHARE if adds_odds else 1, np.random.default_rng(seed)
+    cost = WEIGHT_COST * share * prior / confirmed.sum()
     model, momentum = _untrained(prior, features, adds_odds), np.zeros(features + 1)
     for step in range(TRAINING_STEPS):
-        evidence = model.evidence(present)
-        scores = sigmoid(model.bias + evidence)
-        harmless_risk = (all_mass - toxic_mass) @ scores
-        pull = all_mass - 2 * toxic_mass if harmless_risk >= 0 else toxic_mass - all_mass
-        slopes = pull * scores * (1 - scores)
-        shares = np.exp(model.weights[present.values] - evidence[rows]) if adds_odds else 1
-        gradient = np.bincount(present.values, slopes[rows] * shares, features) + cost
+        harmless_risk, slopes = model.flagged_mass(present, harmless_mass)
+        if harmless_risk < 0:
+            slopes = -slopes
+        else:
+            shown = present.where(random.random(len(present.values)) < share)
+            slopes -= model.flagged_mass(shown, toxic_mass)[1]
+        gradient = slopes[:-1] + cost
         gradient[(model.weights == 0) & (gradient > 0)] = 0
         # The sigmoid loss flattens out, so steps are scaled by the steepest slope that is left.
         direction = gradient / max(np.abs(gradient).max(initial=0), 10 * cost)
-        momentum = 0.8 * momentum + 0.2 * np.append(direction, 0.02 * np.sign(slopes.sum()))
+        momentum = 0.8 * momentum + 0.2 * np.append(direction, 0.02 * np.sign(slopes[-1]))
         move = (1 - step / TRAINING_STEPS) * momentum
         model.weights, model.bias = np.maximum(model.weights - move[:-1], 0), model.bias - move[-1]
     return model
@@ -200,7 +229,7 @@ def train_toxicity(
         texts.join(F.broadcast(roles), "id")
         .groupBy("id")
         .agg(
-            F.lower(F.max("text")).alias("text"),
+            F.max("text").alias("text"),
             F.max("confirmed").alias("confirmed"),
             (1 - F.min("confirmed")).alias("unlabelled"),
         )
@@ -227,8 +256,8 @@ def train_toxicity(
     )
     present = Ragged.from_lists(patterns["present"].combine_chunks())
     counts = [patterns[role].to_numpy() for role in ("confirmed", "unlabelled")]
-    fitted = [minimise_risk(present, *counts, prior, len(features), odds) for odds in (True, False)]
-    return ToxicityModel(features, fitted)
+    fit = partial(minimise_risk, present, *counts, prior, len(features), seed=seed)
+    return ToxicityModel(features, [fit(adds_odds=True), fit(adds_odds=False)])
 
 
 def score_toxicity(
@@ -242,7 +271,4 @@ def score_toxicity(
 
     Every row is scored by its whole text alone. Null and empty texts get the model's lowest score.
     """
-    lowered = F.lower(column(text).cast("string"))
-    return map_texts(
-        documents, lowered, lambda texts: [model.predict(texts)], f"{score} DOUBLE", keep
-    )
+    return map_texts(documents, text, lambda texts: [model.predict(texts)], f"{score} DOUBLE", keep)
