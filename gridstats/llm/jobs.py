@@ -20,8 +20,9 @@ from gridstats.llm.lm_scoring import score_documents, train_language_model
 from gridstats.llm.piece_sampling import PieceModel, sample_pieces
 from gridstats.llm.quality import QualityModel, score_quality, train_quality
 from gridstats.llm.simhash import drop_near_duplicates, simhash_groups
+from gridstats.llm.text_encoder import TextEncoder
 from gridstats.llm.token_counts import count_tokens, word_pieces_of
-from gridstats.llm.token_files import TextEncoder, read_ids, write_texts
+from gridstats.llm.token_files import read_ids, write_texts
 from gridstats.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from gridstats.workspace import scratch_folder
 

@@ -44,14 +44,17 @@ class Packed:
 
 def _densest_selectors(values: np.ndarray, block_values: int) -> np.ndarray:
     """For each position, the selector that packs most values from there on within the block."""
-    bits = np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, "right")
-    widest = np.full((-(-len(values) // block_values), block_values), 64, np.uint8)
-    widest.ravel()[: len(values)] = bits
-    selectors, span = np.full(widest.shape, _ESCAPE, np.uint8), 1
+    padding = -len(values) % block_values
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    largest = np.pad(narrow, (0, padding)).reshape(-1, block_values)
+    selectors, span = np.full(largest.shape, _ESCAPE, np.uint8), 1
     for count, width in zip(COUNTS[::-1].tolist(), WIDTHS[::-1].tolist()):
         if count > span:
-            widest, span = np.maximum(widest[:, : span - count], widest[:, count - span :]), count
-        if not (fits := widest <= width).any():
+            largest = np.maximum(largest[:, : span - count], largest[:, count - span :])
+            span = count
+        fits = largest < 2**width
+        fits[-1:, max(fits.shape[1] - padding, 0) :] = False
+        if not fits.any():
             break
         selectors[:, : fits.shape[1]] -= fits
     return selectors.ravel()[: len(values)]

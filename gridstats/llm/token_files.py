@@ -14,11 +14,8 @@ part of the corpus. A lost executor leaves at most some files that nothing refer
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from gridstats.llm.frames import Batches, column, map_batches, open_uri, text_blocks
-from gridstats.llm.ragged import Ragged, byte_class, offsets_of, run_starts
+from gridstats.llm.frames import BLOCK_BYTES, Batches, column, map_batches, open_uri, text_blocks
+from gridstats.llm.ragged import Ragged, offsets_of, run_starts
 from gridstats.llm.simple8b import BLOCK_VALUES, Packed, pack
+from gridstats.llm.text_encoder import TextEncoder
 from gridstats.operators.joins import shuffle_partitions
 from gridstats.operators.ordering import running_totals
 from gridstats.sources.paths import SharedPath
@@ -40,65 +37,6 @@ from gridstats.workspace import checkpoint
 MAGIC = b"S8BTOK01"
 SHARD_IDS = 1 << 23
 IDS_PER_BATCH = 1 << 20
-REMEMBERED_BYTES = 16 << 20
-
-# Bytes that start a white-space character in UTF-8, or may do so.
-_MAY_START_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
-_CHUNKS_PER_CALL = 4096
-
-
-class TextEncoder:
-    """Encodes texts with a `tokenizers` file, without added special tokens.
-
-    A plain byte-level tokenizer never merges across the space before a word. Texts are cut there,
-    and a task asks the library only for chunks that it has not seen. Other tokenizers get whole texts.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text("utf-8")
-        settings = json.loads(self._definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._cuts = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not (splitter["add_prefix_space"] or settings["normalizer"])
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
-        )
-        added_starts = {token["content"].encode()[0] for token in added}
-        self._word_starts = byte_class(set(range(256)) - _MAY_START_SPACE - added_starts)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _learn(self, chunks: list[bytes]) -> None:
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            part = chunks[start : start + _CHUNKS_PER_CALL]
-            texts = [chunk.decode(errors="replace") for chunk in part]
-            coded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(coded.word_ids, np.arange(len(part) + 1))).tolist()
-            self._known.update(zip(part, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
-            self._known_bytes += len(ids) + sum(map(len, part))
-
-    def __call__(self, texts: Ragged) -> Ragged:
-        before = np.zeros(len(texts.values), bool)
-        if self._cuts:
-            before[:-1] = (texts.values[:-1] == ord(" ")) & texts.is_in(self._word_starts)[1:]
-        chunks = texts.cut(before)
-        distinct, codes = chunks.spelling.distinct()
-        spellings = distinct.to_binary().to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn([chunk for chunk in spellings if chunk not in self._known])
-        coded = pa.array(map(self._known.__getitem__, spellings), pa.large_binary())
-        joined = Ragged.from_texts(coded.take(codes))
-        return Ragged(joined.values.view(np.int32), joined.offsets[chunks.offsets] // 4)
 
 
 class _ShardWriter:
@@ -163,7 +101,7 @@ def _write(
     shard_ids: int,
     block_ids: int,
 ) -> DataFrame:
-    """Sort rows of `content, key`, write the ids that `blocks_of` makes, and commit the manifest."""
+    """Sort rows of `content, key`, write the ids from `blocks_of`, and commit the manifest."""
     spark, root = rows.sparkSession, SharedPath(rows.sparkSession, folder)
     if (root / "manifest").exists():
         raise FileExistsError(f"{folder} already holds a corpus")
@@ -185,7 +123,9 @@ def _write(
     # The hash orders rows of one key, and lets a key with very many rows span several tasks.
     order = ["key", F.xxhash64("content")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = map_batches(ordered, task, columns).withColumn("place", F.monotonically_increasing_id())
+    shards = map_batches(ordered, task, columns).withColumn(
+        "place", F.monotonically_increasing_id()
+    )
     summed = running_totals(checkpoint(shards), [], ["place"], {"end": ("sum", "n_tokens")})
     manifest = summed.selectExpr("* EXCEPT (place, end)", "end - n_tokens AS start")
     manifest.write.parquet(f"{root}/manifest")
@@ -209,19 +149,18 @@ def write_texts(
     """Write each text's ids and `end_id` in ascending order of the integer `key`.
 
     Returns the manifest: one row per shard with its `file`, `first_key`, `last_key`, `n_documents`,
-    `n_tokens` and `start`. Null and empty texts are the end id alone, null keys come first, and rows
-    with one key are all written, ordered by a hash of their texts. Other columns are ignored. An
-    empty table gives an empty manifest. `folder` must hold no corpus yet, and be on a file system
-    that both Spark and PyArrow reach.
+    `n_tokens` and `start`. Null and empty texts are the end id alone, null keys come first, and
+    rows with one key are all written, ordered by a hash of their texts. Other columns are ignored.
+    An empty table gives an empty manifest. `folder` must hold no corpus yet, and be on a file
+    system that both Spark and PyArrow reach.
     """
 
     def blocks_of(batches: Batches) -> Iterator[tuple[pa.Array, Ragged]]:
-        for texts, rows in text_blocks(batches):
+        for texts, rows in text_blocks(batches, 2 * BLOCK_BYTES):
             yield rows["key"], encoder(texts).with_last(end_id)
 
-    rows = documents.select(
-        column(text).cast("string").alias("content"), column(key).cast("bigint").alias("key")
-    )
+    valid = F.make_valid_utf8(column(text).cast("string"))
+    rows = documents.select(valid.alias("content"), column(key).cast("bigint").alias("key"))
     return _write(rows, blocks_of, folder, shard_ids, block_ids)
 
 
@@ -265,10 +204,13 @@ def read_ids(spark: SparkSession, folder: str, key: str = "doc_id", raw: bool =
             for first, last in zip(firsts, [*firsts[1:], len(keys)]):
                 bounds = offsets[first : last + 1]
                 ids = Ragged(packed.read(bounds[0], bounds[-1]), bounds - bounds[0])
-                columns = [keys[first:last], bounds[:-1] + shard["start"], ids.lengths, as_column(ids)]
+                columns = [
+                    keys[first:last], bounds[:-1] + shard["start"], ids.lengths, as_column(ids)
+                ]
                 yield pa.record_batch(columns, ["key", "start", "n_tokens", "ids"])
 
     shards = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     spread = shards.repartitionByRange(shuffle_partitions(spark), "start", "file")
-    schema = f"key BIGINT, start BIGINT, n_tokens BIGINT, ids {'BINARY' if raw else 'ARRAY<BIGINT>'}"
+    kind = "BINARY" if raw else "ARRAY<BIGINT>"
+    schema = f"key BIGINT, start BIGINT, n_tokens BIGINT, ids {kind}"
     return spread.mapInArrow(task, schema).withColumnRenamed("key", key)

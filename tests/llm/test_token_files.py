@@ -10,9 +10,17 @@ from tokenizers import Tokenizer
 
 from gridstats.llm.ragged import Ragged
 from gridstats.llm.simple8b import COUNTS, WIDTHS, pack
-from gridstats.llm.token_files import TextEncoder, parse_shard, read_ids, write_ids, write_texts
+from gridstats.llm.text_encoder import TextEncoder
+from gridstats.llm.token_files import parse_shard, read_ids, write_ids, write_texts
 from gridstats.session import changed_settings
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents_of, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents_of,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 numbers = st.integers(0, 63).flatmap(lambda bits: st.integers(-(bits > 60), 2**bits - 1))
 runs = st.lists(st.tuples(st.just(0) | numbers, st.sampled_from([1, 2, 7, 61, 250])), max_size=8)
@@ -36,7 +44,9 @@ def plain_words(values, block):
         rest = values[at : at - at % block + block]
         for selector, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist())):
             if count <= len(rest) and all(0 <= value < 2**width for value in rest[:count]):
-                words.append(selector << 60 | sum(v << n * width for n, v in enumerate(rest[:count])))
+                words.append(
+                    selector << 60 | sum(v << n * width for n, v in enumerate(rest[:count]))
+                )
                 break
         else:
             words.append(escapes := escapes + 1)
