@@ -81,7 +81,8 @@ def map_texts(
     """The columns `keep` (by default all) of each row, followed by those of the DDL `results`.
 
     `compute` takes a block of texts, nulls being empty, and an Arrow array for each of `arguments`.
-    It returns one array per result. A result replaces a column of the same name. Nothing is shuffled.
+    It returns one array per result. A result replaces a column of the same name. Nothing is
+    shuffled.
     """
     added = StructType.fromDDL(results)
     replaced = {name.lower() for name in added.names}
@@ -113,7 +114,6 @@ def sum_over_tasks(
 
     Executors do the adding, slice by slice and in two levels. Only the total is collected.
     """
-    schema = "slice INT, task INT, numbers BINARY"
 
     def slices(batches: Batches) -> Batches:
         vector = np.asarray(vector_of(batches), np.float64)
@@ -128,12 +128,17 @@ def sum_over_tasks(
         first = group.select(["slice", "task"]).slice(0, 1)
         return first.append_column("numbers", pa.array([total.tobytes()]))
 
-    parts = map_batches(rows, slices, "slice INT, numbers BINARY").selectExpr(
-        "*", "spark_partition_id() AS task", f"spark_partition_id() DIV {TASKS_PER_SUM} AS team"
-    )
-    subtotals = parts.groupBy("slice", "team").applyInArrow(add, schema)
+    def added_up(parts: DataFrame, group: str) -> DataFrame:
+        # The groups are few and consecutive, so they are dealt in turn instead of by hash.
+        grouped = parts.withColumn("group", F.expr(f"int({group})"))
+        dealt = grouped.repartitionById(shuffle_partitions(rows.sparkSession), F.col("group"))
+        return dealt.groupBy("group").applyInArrow(add, "slice INT, task INT, numbers BINARY")
+
+    parts = map_batches(rows, slices, "slice INT, numbers BINARY")
+    team = f"task DIV {TASKS_PER_SUM} * {length // SLICE_LENGTH + 1} + slice"
+    subtotals = added_up(parts.withColumn("task", F.spark_partition_id()), team)
     total = np.zeros(length)
-    for row in subtotals.groupBy("slice").applyInArrow(add, schema).collect():
+    for row in added_up(subtotals, "slice").collect():
         total[row.slice * SLICE_LENGTH :][:SLICE_LENGTH] = np.frombuffer(row.numbers)
     return total
 

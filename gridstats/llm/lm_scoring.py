@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import copy
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` is the table `word, count` of all `train_tokens`, which has `distinct_tokens` rows."""
+    """`counts` is the table `word, count` of the `train_tokens`, in `distinct_tokens` rows."""
 
     counts: DataFrame
     train_tokens: int
@@ -117,7 +117,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 def _train_pass(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed: list[int]) -> None:
     """Move the network by the mean of what the tasks learn, weighted by their tokens."""
     vocabulary = lexicon.words.take(np.arange(lexicon.own))
-    lexicon = Lexicon(vocabulary, lexicon.counts[: lexicon.own], lexicon.own, lexicon.tokens, lexicon.masses)
+    lexicon = replace(lexicon, words=vocabulary, counts=lexicon.counts[: lexicon.own])
 
     def learn(batches: Batches) -> np.ndarray:
         own, tokens = copy.deepcopy(network), 0
@@ -146,13 +146,14 @@ def train_language_model(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
     A null text is empty, and a repeated row counts each time. The network has `vocabulary` words of
-    its own. Only they and `listed_words` counts reach the driver; the second bound changes no score.
+    its own. Only they and `listed_words` counts are collected; the second bound changes no score.
     Without documents, all endings are equally likely.
     """
     texts = documents.select(column(text).cast("string").alias("text"))
     counts = _count_words(texts)
     totals, kinds = np.zeros((2, END + 1), np.int64)
-    for ending, total, distinct in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
+    per_ending = counts.groupBy("ending").agg(F.sum("count"), F.count("*"))
+    for ending, total, distinct in per_ending.collect():
         totals[ending], kinds[ending] = total, distinct
 
     top = _most_frequent(counts, max(vocabulary, listed_words))
@@ -170,7 +171,9 @@ def train_language_model(
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) / (1 << 20)
     for number, (low, high) in enumerate(zip((0, *PASS_SHARES), PASS_SHARES)):
         _train_pass(texts.where((draw >= low) & (draw < high)), lexicon, network, [seed, number])
-    return LanguageModel(counts, int(totals.sum()), int(kinds.sum()), int(totals[END]), lexicon, network)
+    return LanguageModel(
+        counts, int(totals.sum()), int(kinds.sum()), int(totals[END]), lexicon, network
+    )
 
 
 def score_documents(
@@ -203,8 +206,10 @@ def score_documents(
         ]
 
     rows = documents.select(column(key).alias("id"), column(text).alias("text"))
-    results = "n_tokens BIGINT, known BIGINT, log_counts DOUBLE, factors DOUBLE, others ARRAY<BINARY>"
-    partial = map_texts(rows, "text", compute, results, ["id"])
+    results = (
+        "n_tokens BIGINT, known BIGINT, log_counts DOUBLE, factors DOUBLE, others ARRAY<BINARY>"
+    )
+    partial = map_texts(rows, "text", compute, results, ["id"], block_bytes=2 * BLOCK_BYTES)
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     others = partial.select("row", F.explode("others").alias("word"))
     looked_up = (

@@ -1,10 +1,11 @@
 """A class-factored log-bilinear language model, trained by noise-contrastive estimation.
 
-The vectors of the preceding tokens, each multiplied by its position's matrix, add up to a prediction
-whose product with an output's vector scores that output (Mnih and Hinton 2007; Mnih and Teh 2012).
-A token is predicted in two steps, its frequency class and then itself within the class (Baltescu
-and Blunsom 2015), so exact normalisation takes two small matrix products instead of one over the
-whole vocabulary. Scores are offsets to the unigram log-probabilities, which are also the noise.
+The vectors of the preceding tokens, each multiplied by its position's matrix, add up to a
+prediction whose product with an output's vector scores that output (Mnih and Hinton 2007; Mnih and
+Teh 2012). A token is predicted in two steps, its frequency class and then itself within the class
+(Baltescu and Blunsom 2015), so exact normalisation takes two small matrix products instead of one
+over the whole vocabulary. Scores are offsets to the unigram log-probabilities, which are also the
+noise.
 """
 
 from __future__ import annotations
@@ -20,6 +21,20 @@ NOISE_SAMPLES = 2
 LEARNING_RATE = 0.15
 MATRIX_LEARNING_RATE = 0.01
 _LOGITS_AT_ONCE = 1 << 17
+_SAFE_EXPONENT = 60
+
+
+def alias_table(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walker's tables: pick a position evenly, keep it with its chance, else take its alias."""
+    chances, aliases = weights / weights.mean(), np.arange(len(weights))
+    light, heavy = (np.flatnonzero(side).tolist() for side in (chances < 1, chances >= 1))
+    while light and heavy:
+        short, donor = light.pop(), heavy[-1]
+        aliases[short] = donor
+        chances[donor] -= 1 - chances[short]
+        if chances[donor] < 1:
+            light.append(heavy.pop())
+    return chances, aliases
 
 
 class LogBilinear:
@@ -30,6 +45,8 @@ class LogBilinear:
     """
 
     def __init__(self, counts: np.ndarray, boundary: int, context: int, dimensions: int, seed: int):
+        if context < 1 or dimensions < 2 or dimensions % 2:
+            raise ValueError("a model needs some context and an even number of dimensions")
         self.size, self.boundary = len(counts), boundary
         self.context, self.dimensions = context, dimensions
         # Classes hold equal sums of root frequencies, so that frequent tokens get small ones.
@@ -40,7 +57,12 @@ class LogBilinear:
         self.classes = np.repeat(np.arange(len(firsts)), np.diff(self.class_offsets))
         self.unigram = counts / counts.sum()
         self.class_shares = np.add.reduceat(self.unigram, firsts)
-        self.cumulative = np.append(0, np.cumsum(self.unigram))
+        # Noise is drawn among the tokens of one class, or among the classes, which come last.
+        chances, aliases = zip(
+            *map(alias_table, [*np.split(counts, firsts[1:]), self.class_shares])
+        )
+        self.chances = np.concatenate(chances)
+        self.aliases = np.concatenate(list(map(np.add, aliases, self.class_offsets)))
 
         random = np.random.default_rng(seed)
         matrices = [np.eye(dimensions) / distance for distance in range(1, context + 1)]
@@ -72,7 +94,8 @@ class LogBilinear:
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability, normalised over all tokens."""
-        tokens, contexts, outputs = texts.values, self.contexts(texts), self.unpack()[1][self.size :]
+        tokens, contexts = texts.values, self.contexts(texts)
+        outputs = self.unpack()[1][self.size :]
         classes = self.classes[tokens].astype(np.uint16)
         order, result = np.argsort(classes, kind="stable"), np.empty(len(tokens))
         bounds = np.searchsorted(classes[order], np.arange(len(self.class_offsets)))
@@ -81,7 +104,9 @@ class LogBilinear:
             for start in range(bounds[number], bounds[number + 1], step):
                 batch = order[start : min(start + step, bounds[number + 1])]
                 _, predictions = self._predict(contexts.take(batch, axis=0))
-                of_class = _log_softmax(outputs[self.size :], self.class_shares, predictions, number)
+                of_class = _log_softmax(
+                    outputs[self.size :], self.class_shares, predictions, number
+                )
                 result[batch] = of_class + _log_softmax(
                     outputs[low:high], self.unigram[low:high], predictions, tokens[batch] - low
                 )
@@ -89,14 +114,17 @@ class LogBilinear:
 
     def draw_candidates(self, tokens: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Rows of vectors: each token's own and its class's, then those of the noise."""
-        classes, shape = self.classes[tokens], (len(tokens), NOISE_SAMPLES)
-        firsts, lasts = self.class_offsets[classes, None], self.class_offsets[classes + 1, None] - 1
-        draws = self.cumulative[firsts] + random.random(shape) * self.class_shares[classes, None]
-        rivals = (np.searchsorted(self.cumulative, draws, "right") - 1).clip(firsts, lasts)
-        rival_classes = np.searchsorted(self.cumulative[self.class_offsets[1:-1]], random.random(shape))
-        return self.size + np.column_stack(
-            [tokens, self.size + classes, rivals, self.size + rival_classes]
-        )
+
+        def noise(first: np.ndarray | int, count: np.ndarray | int) -> np.ndarray:
+            draws = random.random((NOISE_SAMPLES, len(tokens))) * count
+            whole = draws.astype(np.int64)
+            picked = first + whole
+            return np.where(draws - whole < self.chances[picked], picked, self.aliases[picked])
+
+        classes = self.classes[tokens]
+        rivals = noise(self.class_offsets[classes], np.diff(self.class_offsets)[classes])
+        rival_classes = noise(self.size, len(self.class_shares))
+        return self.size + np.column_stack([tokens, self.size + classes, *rivals, *rival_classes])
 
     def gradients(
         self, contexts: np.ndarray, candidates: np.ndarray
@@ -108,27 +136,31 @@ class LogBilinear:
         margins = np.einsum("bd,bkd->bk", predictions, outputs) - math.log(NOISE_SAMPLES)
         errors = 0.5 + 0.5 * np.tanh(0.5 * margins)
         errors[:, :2] -= 1
-        pull = (errors[:, None, :] @ outputs)[:, 0]
+        pull = np.einsum("bk,bkd->bd", errors, outputs)
         pull[:, -1] = 0
 
         used = np.zeros(len(vectors), bool)
         used[contexts], used[candidates] = True, True
         touched = np.flatnonzero(used)
         slots = np.empty(len(vectors), np.int64)
-        slots[touched] = np.arange(len(touched)) * self.dimensions
-        slopes = np.zeros(len(touched) * self.dimensions, np.float32)
+        slots[touched] = np.arange(len(touched))
+        slopes = np.zeros((len(touched), self.dimensions), np.float32)
+        # Read as complex numbers, the slopes are scattered two at a time.
+        paired = slopes.view(np.complex64)
+        places = np.arange(paired.size).reshape(paired.shape)
         pushes = np.einsum("bk,bd->bkd", errors, predictions)
         for rows, parts in ((contexts, pull @ matrices.T), (candidates, pushes)):
-            places = slots[rows].reshape(-1, 1) + np.arange(self.dimensions)
-            np.add.at(slopes, places.ravel(), parts.ravel())
-        return joined.T @ pull, touched, slopes.reshape(-1, self.dimensions)
+            targets = places.take(slots[rows], axis=0).ravel()
+            np.add.at(paired.ravel(), targets, parts.ravel().view(np.complex64))
+        return joined.T @ pull, touched, slopes
 
 
 def _log_softmax(
     outputs: np.ndarray, shares: np.ndarray, predictions: np.ndarray, targets: np.ndarray | int
 ) -> np.ndarray:
     logits = outputs @ predictions.T
-    logits -= logits.max(axis=0)
+    if np.abs(outputs).sum(axis=1).max() * np.abs(predictions).max() > _SAFE_EXPONENT:
+        logits -= logits.max(axis=0)
     chosen = logits[targets, np.arange(len(predictions))] + np.log(shares[targets])
     return chosen - np.log(shares.astype(np.float32) @ np.exp(logits, out=logits))
 

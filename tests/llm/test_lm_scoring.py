@@ -53,6 +53,16 @@ def test_probabilities_after_any_context_sum_to_one(network):
     assert np.allclose(logs[:, :2], logs[0, :2], atol=1e-5)
 
 
+def test_noise_follows_the_unigram_distribution(network):
+    random = np.random.default_rng(2)
+    tokens = random.choice(60, size=100_000, p=network.unigram)
+    drawn = network.draw_candidates(tokens, random) - 60
+    rivals, rival_classes = drawn[:, 2], drawn[:, -1] - 60
+    assert np.array_equal(network.classes[rivals], network.classes[tokens])
+    assert np.bincount(rivals) / 100_000 == pytest.approx(network.unigram, abs=0.005)
+    assert np.bincount(rival_classes) / 100_000 == pytest.approx(network.class_shares, abs=0.005)
+
+
 def test_gradients_equal_finite_differences(network):
     random = np.random.default_rng(1)
     contexts = random.integers(60, size=(30, 2))
