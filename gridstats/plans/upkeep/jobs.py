@@ -17,7 +17,7 @@ from gridstats.sources.stored_table import StoredTable, key_range_part
 from gridstats.sources.tables import Tables, TableSource, open_tables, schema_of
 from gridstats.streaming import batches, bursts, counts
 from gridstats.streaming.feeds import Feed, replay
-from gridstats.streaming.geocoding import append_located_cards, busy_ids
+from gridstats.streaming.geocoding import append_located_cards
 
 DELIVERIES = 3
 
@@ -157,11 +157,11 @@ def stream_card_geocoding(
     tables = open_tables(spark, data_dir)
     cards = _feed(tables, "cards", "id", "createddatetime", "addresstext")
     geocodes = _feed(tables, "geocodes", "id", "longitude", "latitude")
-    path = output_path(spark, out_dir, "located_cards")
-    busy = busy_ids(tables["geocodes"])
-    job = append_located_cards(cards.stream, geocodes.stream, path, busy, "_metadata.row_index")
-    replay([cards, geocodes], job, _progress(path))
-    return spark.read.parquet(path)
+    table = output_table(spark, out_dir, "located_cards")
+    waiting = StoredTable(spark, f"{table.path}_waiting")
+    job = append_located_cards(cards.stream, geocodes.stream, waiting, table)
+    replay([cards, geocodes], job, _progress(table.path))
+    return _final_rows(table, waiting)
 
 
 def stream_address_bursts(

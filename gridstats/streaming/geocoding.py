@@ -1,41 +1,50 @@
-"""Pairing a stream of cards with a stream of their geocodes."""
+"""Pairing a stream of cards with a stream of their geocodes.
 
-from __future__ import annotations
+Spark's own stream join keeps all rows of an id in one task, and for ever. Here each batch is an
+ordinary join, in which adaptive execution splits an id whenever it turns busy, and a geocode is
+forgotten as soon as it has found its card.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridstats.operators.incidents import make_points
+from gridstats.functions.geometry import POINT
+from gridstats.operators.incidents import geocode_points
+from gridstats.operators.joins import lookup_join
+from gridstats.operators.relational import union_all
+from gridstats.sources.stored_table import StoredTable, key_range_part
+from gridstats.workspace import checkpoint
+
+_IS_CARD = "x IS NULL"
 
-BUSY_SHARE = 0.01
-SALTS = 256
 
+def _join_cards(rows: DataFrame, how: str) -> DataFrame:
+    geocodes = rows.where(f"NOT {_IS_CARD}").select("id", *POINT)
+    return lookup_join(geocodes, rows.where(_IS_CARD).drop(*POINT), ["id"], how)
 
-def busy_ids(geocodes: DataFrame, share: float = BUSY_SHARE) -> list[int]:
-    """At most 1/`share` ids, among them all that have more than that share of past geocodes."""
-    return sorted(geocodes.where("id IS NOT NULL").freqItems(["id"], share).first()[0])
+
+def _still_needed(rows: DataFrame) -> DataFrame:
+    return union_all([rows.where(_IS_CARD), _join_cards(rows, "anti")])
 
 
 def append_located_cards(
-    cards: DataFrame,
-    geocodes: DataFrame,
-    path: str,
-    busy: Sequence[int] = (),
-    spread_by: str = "xxhash64(longitude, latitude)",
+    cards: DataFrame, geocodes: DataFrame, waiting: StoredTable, located: StoredTable
 ) -> DataStreamWriter:
-    """Append each match of a card and a usable geocode to a Parquet table, exactly once.
+    """Add each match of a card and a usable geocode to `located`, exactly once.
 
-    Either side may come first and the other may take any time, so there is no watermark and both
-    sides stay in the state store. The geocodes of `busy` ids are spread over it by the repeatable
-    integer expression `spread_by`, and their cards are copied to match. Keep `busy` the same for as
-    long as the checkpoint lives.
+    Either side may come first and the other may take any time, so `waiting` keeps all cards and the
+    geocodes that have none yet. A batch reads and writes only its own ranges of ids.
     """
-    is_busy = f"id IN ({', '.join(map(str, busy))})" if busy else "false"
-    geocodes = geocodes.selectExpr(
-        "id", "longitude", "latitude", f"IF({is_busy}, int(pmod({spread_by}, {SALTS})), 0) AS salt"
-    )
-    cards = cards.selectExpr("*", f"explode(sequence(0, IF({is_busy}, {SALTS - 1}, 0))) AS salt")
-    located = make_points(geocodes).join(cards, ["id", "salt"]).drop("salt")
-    return located.writeStream.outputMode("append").format("parquet").option("path", path)
+
+    def pair(arrived: DataFrame, batch: int) -> None:
+        arrived = checkpoint(arrived)
+        earlier = [waiting.read_parts_of(arrived)] if waiting.version else []
+        matches = _join_cards(union_all([arrived, *earlier]), "inner")
+        # The matches are stored first, since the second step forgets their geocodes.
+        located.merge(batch, matches, lambda rows: rows, key_range_part("id"))
+        waiting.merge(batch, arrived, _still_needed, key_range_part("id"))
+
+    both = union_all([cards.where("id IS NOT NULL"), geocode_points(geocodes)])
+    return both.writeStream.foreachBatch(pair)
