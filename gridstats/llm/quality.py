@@ -25,7 +25,7 @@ from gridstats.llm.ragged import (
     count_pairs,
     scramble,
 )
-from gridstats.workspace import checkpoint
+from gridstats.workspace import checkpoint_counted
 
 SENTENCE_MARKS = b".!?"
 CLAUSE_MARKS = b",;:'\"()-"
@@ -173,16 +173,20 @@ def _ridge(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The coefficients, and the inverse of the penalised Gram matrix."""
     width = len(features)
+    # The Gram matrix is symmetric, so tasks send only its upper half, with the right-hand side.
+    upper = np.triu(np.ones((width, width + 1), bool))
 
     def normal_equations(batches: Batches) -> np.ndarray:
         total = np.zeros((width, width + 1))
         for statistics, labels in _examples(batches):
             mapped = features(statistics)
             total += mapped.T @ np.column_stack([mapped, labels])
-        return total.ravel()
+        return total[upper]
 
-    summed = sum_over_tasks(examples, normal_equations, width * (width + 1)).reshape(width, -1)
-    inverse = np.linalg.inv(summed[:, :-1] + penalty * np.eye(width))
+    summed = np.zeros(upper.shape)
+    summed[upper] = sum_over_tasks(examples, normal_equations, int(upper.sum()))
+    gram = summed[:, :-1] + np.triu(summed[:, :-1], 1).T
+    inverse = np.linalg.inv(gram + penalty * np.eye(width))
     return inverse @ summed[:, -1], inverse
 
 
@@ -242,8 +246,12 @@ def train_quality(
         offsets = np.arange(len(block) + 1) * len(STATISTICS)
         return [Ragged(document_statistics(block).ravel(), offsets).to_lists()]
 
-    measured = map_texts(labelled, "text", measure, "statistics ARRAY<DOUBLE>", ["id", "label"])
-    examples = checkpoint(measured.repartition(-(-max_examples // EXAMPLES_PER_TASK), "id"))
+    measured = map_texts(labelled, "text", measure, "statistics ARRAY<DOUBLE>", ["label"])
+    # Each task sends a whole system of equations, so it should have many examples behind it.
+    examples, count = checkpoint_counted(
+        measured.repartition(max_examples // EXAMPLES_PER_TASK + 1)
+    )
+    examples = examples.coalesce(count // EXAMPLES_PER_TASK + 1)
     features = FourierFeatures.draw(*_standardisation(examples), frequencies, bandwidth, seed)
     coefficients, inverse = _ridge(examples, features, penalty)
     calibration = _calibration(examples, features, coefficients, inverse)
