@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstats.functions.numbers import double
 from gridstats.llm.frames import (
     Batches,
     bounded_sample,
@@ -41,11 +42,15 @@ from gridstats.llm.ragged import (
     offsets_of,
     scramble,
 )
+from gridstats.operators.relational import summarise
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-# A feature is considered if it is this many standard errors more common in confirmed texts.
+# A feature is considered if it is this many standard errors more common in confirmed texts than in
+# unlabelled ones, and this many times as common as in harmless ones.
 MIN_EXCESS = 2.5
+MIN_LIFT = 4
 TRAINING_STEPS = 400
+TEXTS_PER_STEP = 4096
 # The cost of one unit of weight, in misjudged confirmed texts.
 WEIGHT_COST = 0.1
 # Each step shows the classifier of odds only this share of a confirmed text's features, so that it
@@ -144,18 +149,25 @@ def minimise_risk(
 
     Each row of `present` is a set of features; `confirmed` and `unlabelled` count its texts.
     """
-    toxic_mass = prior * confirmed / confirmed.sum()
-    harmless_mass = unlabelled / unlabelled.sum() - toxic_mass
     share, random = SHOWN_SHARE if adds_odds else 1, np.random.default_rng(seed)
     cost = WEIGHT_COST * share * prior / confirmed.sum()
     model, momentum = _untrained(prior, features, adds_odds), np.zeros(features + 1)
+
+    def drawn(counts: np.ndarray) -> np.ndarray:
+        """Each row's share of one batch of texts."""
+        size = min(counts.sum(), TEXTS_PER_STEP)
+        return random.multivariate_hypergeometric(counts.astype(np.int64), int(size)) / size
+
     for step in range(TRAINING_STEPS):
-        harmless_risk, slopes = model.flagged_mass(present, harmless_mass)
+        toxic_mass, whole_mass = prior * drawn(confirmed), drawn(unlabelled)
+        rows = np.flatnonzero(toxic_mass + whole_mass)
+        batch = present.take(rows)
+        harmless_risk, slopes = model.flagged_mass(batch, (whole_mass - toxic_mass)[rows])
         if harmless_risk < 0:
             slopes = -slopes
         else:
-            shown = present.where(random.random(len(present.values)) < share)
-            slopes -= model.flagged_mass(shown, toxic_mass)[1]
+            shown = batch.where(random.random(len(batch.values)) < share)
+            slopes -= model.flagged_mass(shown, toxic_mass[rows])[1]
         gradient = slopes[:-1] + cost
         gradient[(model.weights == 0) & (gradient > 0)] = 0
         # The sigmoid loss flattens out, so steps are scaled by the steepest slope that is left.
@@ -167,7 +179,7 @@ def minimise_risk(
 
 
 def _telling_features(
-    examples: DataFrame, confirmed: int, unlabelled: int, limit: int
+    examples: DataFrame, confirmed: int, unlabelled: int, prior: float, limit: int
 ) -> np.ndarray:
     """The `limit` features that are most clearly more common in confirmed texts."""
 
@@ -182,17 +194,19 @@ def _telling_features(
             columns = [keys, *np.array(counts, np.int32)]
             yield pa.record_batch(columns, ["feature", "confirmed", "unlabelled"])
 
-    # The difference of two shares on the arcsine scale, where its error depends on the sizes only.
-    excess = (
-        f"2 * (asin(sqrt(sum(confirmed) / {confirmed}))"
-        f" - asin(sqrt(sum(unlabelled) / {unlabelled})))"
-        f" / sqrt(1 / {confirmed} + 1 / {unlabelled})"
-    )
+    # On the arcsine scale, the error of a share depends on the number of texts alone.
+    error = double(math.sqrt(1 / confirmed + 1 / unlabelled) / 2)
     ranked = (
-        map_batches(examples, count, "feature BIGINT, confirmed INT, unlabelled INT")
-        .groupBy("feature")
-        .agg(F.expr(excess).alias("excess"), F.sum("confirmed").alias("support"))
-        .where(f"excess >= {MIN_EXCESS} AND support >= 2")
+        summarise(
+            map_batches(examples, count, "feature BIGINT, confirmed INT, unlabelled INT"),
+            ["feature"],
+            "sum(confirmed) AS support",
+            f"sum(confirmed) / {confirmed} AS of_toxic",
+            f"sum(unlabelled) / {unlabelled} AS of_all",
+        )
+        .withColumn("of_harmless", (F.col("of_all") - prior * F.col("of_toxic")) / (1 - prior))
+        .withColumn("excess", F.expr(f"(asin(sqrt(of_toxic)) - asin(sqrt(of_all))) / {error}"))
+        .where(f"excess >= {MIN_EXCESS} AND of_toxic >= {MIN_LIFT} * of_harmless AND support >= 2")
         .orderBy(F.desc("excess"), "feature")
     )
     return np.sort(ranked.limit(limit).toArrow()["feature"].to_numpy())
@@ -239,7 +253,7 @@ def train_toxicity(
     sizes = examples.selectExpr("sum(confirmed)", "sum(unlabelled)").first()
     if not all(sizes) or prior in (0, 1):
         return constant
-    features = _telling_features(examples, *sizes, max_features)
+    features = _telling_features(examples, *sizes, prior, max_features)
     if not len(features):
         return constant
 
