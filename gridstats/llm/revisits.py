@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.llm.frames import salted_lookup, stored
+from gridstats.llm.frames import stored
+from gridstats.operators.joins import prepare_salting, salted_join
 from gridstats.operators.ordering import running_totals
 from gridstats.operators.relational import union_all
 
@@ -113,6 +114,14 @@ def _matched(captures: DataFrame) -> DataFrame:
     )
 
 
+def _with_bodies(matched: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add the `body` of each revisit's `source`. Only much revisited payloads are copied."""
+    matched, pieces = prepare_salting(matched, ["source"])
+    bodies = captures.where("is_full").selectExpr("row AS source", "struct(headers, payload) body")
+    resolved = salted_join(matched.where("source IS NOT NULL"), bodies, "source", pieces)
+    return union_all([resolved, matched.where("source IS NULL")])
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified record (by its profile, or status 304) among `RECORD_COLUMNS`.
 
@@ -131,10 +140,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     null header lists are empty, and other columns are ignored.
     """
     captures = _captures(records)
-    bodies = captures.where("is_full").selectExpr(
-        "row AS source", "struct(headers, payload) AS body"
-    )
-    revisits = salted_lookup(stored(_matched(captures), "revisits"), bodies, "source", "row")
+    revisits = _with_bodies(_matched(captures), captures)
     named_by_connection = r"""flatten(transform(
         filter(headers, h -> lower(h.name) = 'connection' AND h.value IS NOT NULL),
         h -> split(lower(trim(h.value)), r'\s*,\s*')))"""

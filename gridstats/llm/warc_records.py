@@ -80,9 +80,8 @@ def _computed_once(rows: DataFrame, **values: str) -> DataFrame:
 
 
 def _end_of_head(message: str) -> str:
-    """The number of bytes before the first blank line. In Latin-1, each byte is one character."""
-    found = rf"instr(decode({message}, 'ISO-8859-1'), '\r\n\r\n')"
-    return f"pmod({found} - 1, length({message}) + 1)"
+    """The number of bytes before the first blank line. The search compares bytes, valid or not."""
+    return rf"octet_length(substring_index(string({message}), '\r\n\r\n', 1))"
 
 
 def _head(message: str) -> str:
