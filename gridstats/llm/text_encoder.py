@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import string
 from functools import cached_property
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from gridstats.llm.ragged import Ragged, byte_class, offsets_of
 
@@ -19,23 +21,36 @@ REMEMBERED_BYTES = 8 << 20
 # Bytes that start a white-space character in UTF-8, or may do so.
 _MAY_START_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 _LETTERS = set(string.ascii_letters.encode())
-_CHUNKS_PER_CALL = 512
+# Latin and Cyrillic letters after at most one space, which the byte-level split leaves whole.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = np.array(
+    [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)], "<u2"
+)
+# This byte is in no valid text, so it keeps the words of one call apart.
+_SEPARATOR = 0xFF
+_CHUNKS_PER_CALL = 48
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether a tokenizer is byte-level BPE with the usual split, and no option looks further."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    model_options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
+    model_options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+
+    def is_marker(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        content = token["content"]
+        return content[0] in string.punctuation and " " not in content and not looks_around
+
     return (
         (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings["normalizer"])
         and not any(map(model.get, model_options))
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
+        and model["vocab"].keys() >= set(map(chr, _ALPHABET))
+        and sum(chr(_SEPARATOR) in token for token in model["vocab"]) == 1
+        and all(map(is_marker, settings["added_tokens"]))
     )
 
 
@@ -44,8 +59,7 @@ class TextEncoder:
 
     A plain byte-level tokenizer never merges across the space before a word, nor a letter with the
     mark after it. Texts are cut at those places, and a task encodes only chunks that it has not
-    seen yet. The ids are those of the whole texts, which is what any other kind of tokenizer is
-    given.
+    seen yet. The ids are those of the whole texts, which any other kind of tokenizer is given.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -70,35 +84,45 @@ class TextEncoder:
         return tokenizer
 
     def _forget(self) -> None:
-        self._chunks = self._coded = pa.array([], pa.large_binary())
+        self._chunks = pa.array([], pa.large_binary())
+        self._coded = pa.array([], pa.list_(pa.int32()))
 
-    def _encode(self, parts: list[str]) -> np.ndarray:
+    def _encode(self, parts: list[str]) -> list[int]:
         """The ids of each part by itself, one part after another."""
-        [coded] = self._tokenizer.encode_batch_fast([parts], True, add_special_tokens=False)
-        return np.array(coded.ids, np.int32)
-
-    def _before_words(self, texts: Ragged) -> np.ndarray:
-        """A mask of the spaces that stand directly before a word of the same text."""
-        opens = np.append(texts.is_in(self._word_starts), False)
-        opens[texts.offsets] = False
-        return (texts.values == ord(" ")) & opens[1:]
-
-    def _encode_chunks(self, chunks: Ragged) -> pa.Array:
-        """The bytes of each chunk's ids. Chunks that the library parts by itself go in together."""
-        apart = ~self._before_words(chunks)[chunks.offsets[:-1]]
-        apart[::_CHUNKS_PER_CALL] = True
-        runs = Ragged(chunks.values, chunks.offsets[np.append(apart, True)])
-        texts = runs.to_binary().cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        calls = np.split(texts, (np.cumsum(apart) - 1)[_CHUNKS_PER_CALL::_CHUNKS_PER_CALL])
-        ids = np.concatenate([self._encode(call.tolist()) for call in calls])
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), chunks.offsets)
-        return Ragged(ids.view(np.uint8), 4 * offsets).to_binary()
+        return self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False).ids
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Single words need no splitting, so they go straight to the tokenizer's model."""
+        closed = Ragged.from_texts(words).with_last(_SEPARATOR)
+        spelled = _ALPHABET[closed.values].tobytes().decode("utf-16-le")
+        cuts = [*closed.offsets[:-1:_CHUNKS_PER_CALL].tolist(), len(spelled)]
+        calls = map(self._tokenizer.model.tokenize, (spelled[a:b] for a, b in pairwise(cuts)))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(calls)), np.int32)
+        ends = ids == self._tokenizer.token_to_id(chr(_SEPARATOR))
+        return Ragged(ids, np.append(0, np.flatnonzero(ends) + 1)).where(~ends)
+
+    def _encode_others(self, chunks: pa.Array) -> Ragged:
+        texts = chunks.to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[at : at + _CHUNKS_PER_CALL] for at in range(0, len(texts), _CHUNKS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._encode, calls)), np.int32)
+        bytes_before = offsets_of(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(bytes_before, Ragged.from_texts(chunks).offsets))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        chunks = chunks.cast(pa.large_string())
+        is_word = pc.match_substring_regex(chunks, _ONE_WORD).to_numpy(zero_copy_only=False)
+        others = self._encode_others(chunks.filter(~is_word)).to_lists()
+        words = self._encode_words(chunks.filter(is_word)).to_lists()
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([others, words]).take(places)
 
     def __call__(self, texts: Ragged) -> Ragged:
         if not self._is_plain:
             ids = [self._encode([text.decode()]) for text in texts.to_binary().to_pylist()]
             return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
-        before = self._before_words(texts)
+        opens_word = np.append(texts.is_in(self._word_starts), False)
+        opens_word[texts.offsets] = False
+        before = (texts.values == ord(" ")) & opens_word[1:]
         before[1:] |= texts.is_in(byte_class(_LETTERS))[:-1] & texts.is_in(self._marks)[1:]
         chunks = texts.cut(before)
         if self._chunks.nbytes > REMEMBERED_BYTES:
@@ -106,7 +130,7 @@ class TextEncoder:
         known = len(self._chunks)
         # A dictionary lists values in the order of their first appearance, so new ones come last.
         listed = pa.concat_arrays([self._chunks, chunks.spelling.to_binary()]).dictionary_encode()
-        new = self._encode_chunks(Ragged.from_texts(listed.dictionary[known:]))
+        new = self._encode_chunks(listed.dictionary[known:])
         self._chunks, self._coded = listed.dictionary, pa.concat_arrays([self._coded, new])
-        joined = Ragged.from_texts(self._coded.take(listed.indices[known:]))
-        return Ragged(joined.values.view(np.int32), joined.offsets[chunks.offsets] // 4)
+        joined = Ragged.from_lists(self._coded.take(listed.indices[known:]))
+        return Ragged(joined.values, joined.offsets[chunks.offsets])

@@ -72,6 +72,12 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(library, encoder, texts)
     assert encoder(Ragged.from_texts(texts)).to_lists().to_pylist() == expected
 
 
+def test_every_short_character_is_encoded_as_within_a_whole_text(library, encoder):
+    text = " ".join(f"in{chr(point)}{chr(point)}ing" for point in range(0x800))
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert encoder(Ragged.from_texts([text])).values.tolist() == expected
+
+
 def test_other_tokenizers_get_whole_texts(tokenizer_dir):
     path = str(tokenizer_dir / "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
