@@ -20,10 +20,9 @@ from gridstats.workspace import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# Texts are processed this many bytes at a time, which bounds a task's working arrays.
-BLOCK_BYTES = 2 << 20
+# Texts are processed about this many bytes at a time, which bounds a task's working arrays.
+BLOCK_BYTES = 1 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 << 20
 
 # Vectors are summed in slices of this many numbers, first among this many tasks.
 SLICE_LENGTH = 4096
@@ -53,17 +52,31 @@ def map_batches(
     """`mapInArrow` for wide rows. Unless the session sets a batch size, it is given a small one."""
     settings = rows.sparkSession.conf
     if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+        settings.set(ARROW_BATCH_SETTING, str(BLOCK_BYTES))
     return rows.mapInArrow(task, schema)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], wanted_bytes: int) -> Batches:
+    """Consecutive batches joined until they hold `wanted_bytes`."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= wanted_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
     """The texts of the first column with their rows, in blocks of whole texts of bounded size."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy()
-        starts = run_starts(offsets_of(sizes)[:-1] // block_bytes)
+    for batch in _gathered(batches, block_bytes):
+        offsets = offsets_of(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy())
+        blocks = max(round(offsets[-1] / block_bytes), 1)
+        starts = run_starts(offsets[:-1] * blocks // (offsets[-1] + 1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             rows = batch.slice(start, end - start)
             yield Ragged.from_texts(rows.column(0)), rows

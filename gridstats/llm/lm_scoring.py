@@ -89,7 +89,7 @@ class LanguageModel:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def task(batches: Batches) -> Batches:
-        for block, _ in text_blocks(batches, 4 * BLOCK_BYTES):
+        for block, _ in text_blocks(batches, 8 * BLOCK_BYTES):
             distinct, codes = _words(block).spelling.distinct()
             with_end = Ragged(distinct.values, np.append(distinct.offsets, distinct.offsets[-1]))
             endings = np.append(_endings(distinct), END).astype(np.int32)
@@ -122,7 +122,7 @@ def _train_pass(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed:
     def learn(batches: Batches) -> np.ndarray:
         own, tokens = copy.deepcopy(network), 0
         trainer = Trainer(own, np.random.default_rng([*seed, TaskContext.get().partitionId()]))
-        for block, _ in text_blocks(batches):
+        for block, _ in text_blocks(batches, 2 * BLOCK_BYTES):
             words = _words(block)
             entries = lexicon.entries(words, words.spelling.positions_in(lexicon.words))
             trainer.learn(Ragged(lexicon.tokens[entries.values], entries.offsets))
@@ -209,7 +209,7 @@ def score_documents(
     results = (
         "n_tokens BIGINT, known BIGINT, log_counts DOUBLE, factors DOUBLE, others ARRAY<BINARY>"
     )
-    partial = map_texts(rows, "text", compute, results, ["id"], block_bytes=2 * BLOCK_BYTES)
+    partial = map_texts(rows, "text", compute, results, ["id"], block_bytes=4 * BLOCK_BYTES)
     partial = stored(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     others = partial.select("row", F.explode("others").alias("word"))
     looked_up = (

@@ -19,12 +19,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.llm.frames import Batches, column, map_batches, map_texts
+from gridstats.llm.frames import BLOCK_BYTES, Batches, column, map_batches, map_texts
 from gridstats.llm.ragged import Ragged, offsets_of, scramble
 from gridstats.llm.trie import NO_NODE, ROOT, ByteTrie
 
 SPACE_MARK = "▁"
 SPACE = ord(" ")
+# A lattice takes about a hundred times the memory of its text.
+LATTICE_BYTES = BLOCK_BYTES // 2
 
 
 def _starts_character(values: np.ndarray) -> np.ndarray:
@@ -208,7 +210,7 @@ def sample_pieces(
 
     results = "piece_ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
     row_seed = F.xxhash64(F.lit(seed).cast("bigint"), column(key).cast("string"))
-    return map_texts(documents, text, compute, results, keep, [row_seed])
+    return map_texts(documents, text, compute, results, keep, [row_seed], LATTICE_BYTES)
 
 
 def decode_pieces(

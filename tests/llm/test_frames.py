@@ -41,6 +41,11 @@ def test_blocks_hold_whole_texts_in_order():
     ]
 
 
+def test_small_batches_are_gathered_into_blocks():
+    batches = [pa.record_batch([pa.array(["x" * 1000])], ["t"])] * 7
+    assert [len(block) for block, _ in text_blocks(batches, 3000)] == [3, 3, 1]
+
+
 def test_results_replace_clashing_columns_and_others_pass_through(spark):
     documents = with_clashing_columns(documents_of(spark, ODD_TEXTS))
     mapped = map_texts(
