@@ -51,8 +51,13 @@ MIN_EXCESS = 2.5
 MIN_LIFT = 4
 TRAINING_STEPS = 400
 TEXTS_PER_STEP = 4096
-# The cost of one unit of weight, in misjudged confirmed texts.
+# The cost of one unit of weight, in misjudged confirmed texts. It guards against memorising single
+# texts, so it fades for features that more than a tenth of them, and more than a few, have.
 WEIGHT_COST = 0.1
+FEW_TEXTS = 3
+# With fewer confirmed texts than this, one unlabelled toxic text would outweigh them, so they count
+# for more.
+AMPLE_TEXTS = 200
 # Each step shows the classifier of odds only this share of a confirmed text's features, so that it
 # learns all telling words and not just enough of them to explain the examples.
 SHOWN_SHARE = 0.2
@@ -151,6 +156,10 @@ def minimise_risk(
     """
     share, random = SHOWN_SHARE if adds_odds else 1, np.random.default_rng(seed)
     cost = WEIGHT_COST * share * prior / confirmed.sum()
+    support = np.bincount(present.values, confirmed[present.owners()], features)
+    few = max(FEW_TEXTS, confirmed.sum() / 10)
+    costs = cost * (few / support.clip(few)) ** 2
+    emphasis = np.clip(AMPLE_TEXTS / confirmed.sum(), 1, 1 / share)
     model, momentum = _untrained(prior, features, adds_odds), np.zeros(features + 1)
 
     def drawn(counts: np.ndarray) -> np.ndarray:
@@ -167,8 +176,8 @@ def minimise_risk(
             slopes = -slopes
         else:
             shown = batch.where(random.random(len(batch.values)) < share)
-            slopes -= model.flagged_mass(shown, toxic_mass[rows])[1]
-        gradient = slopes[:-1] + cost
+            slopes -= emphasis * model.flagged_mass(shown, toxic_mass[rows])[1]
+        gradient = slopes[:-1] + costs
         gradient[(model.weights == 0) & (gradient > 0)] = 0
         # The sigmoid loss flattens out, so steps are scaled by the steepest slope that is left.
         direction = gradient / max(np.abs(gradient).max(initial=0), 10 * cost)
