@@ -48,7 +48,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings["normalizer"])
         and not any(map(model.get, model_options))
-        and model["vocab"].keys() >= set(map(chr, _ALPHABET))
+        and model["vocab"].keys() >= set(map(chr, _ALPHABET)) >= set("".join(model["vocab"]))
         and sum(chr(_SEPARATOR) in token for token in model["vocab"]) == 1
         and all(map(is_marker, settings["added_tokens"]))
     )
@@ -74,6 +74,11 @@ class TextEncoder:
         self._token_bytes = np.array([len(spellings.get(n, "")) for n in range(max(spellings) + 1)])
         self._word_starts = byte_class(set(range(256)) - _MAY_START_SPACE - added_starts)
         self._marks = byte_class(set(range(128)) - _LETTERS - in_added)
+        to_bytes = dict(zip(_ALPHABET.tolist(), range(256)))
+        pieces = [text.translate(to_bytes).encode("latin-1") for text in settings["model"]["vocab"]]
+        pairs = {pair for piece in [*pieces, *added.values()] for pair in pairwise(piece)}
+        self._spanned = np.zeros((256, 256), bool)
+        self._spanned[tuple(zip(*pairs))] = True
         self._forget()
 
     @cached_property
@@ -116,15 +121,25 @@ class TextEncoder:
         places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
         return pa.concat_arrays([others, words]).take(places)
 
+    def _cuts(self, texts: Ragged) -> np.ndarray:
+        """A mask of the bytes before which a text can be cut without changing its ids."""
+        values, is_letter = texts.values, texts.is_in(byte_class(_LETTERS))
+        opens_word = np.append(texts.is_in(self._word_starts), False)
+        opens_word[texts.offsets] = False
+        before = (values == ord(" ")) & opens_word[1:]
+        before[1:] |= is_letter[:-1] & texts.is_in(self._marks)[1:]
+        # A word also falls apart beside a letter from À to ÿ, if no token spans that place.
+        accented = np.flatnonzero(values[:-2] == 0xC3)
+        accented = accented[~np.isin(values[accented + 1], list("×÷".encode()))]
+        beside = np.append(accented[is_letter[accented - 1]], accented + 2)
+        before[beside[~self._spanned[values[beside - 1], values[beside]]]] = True
+        return before
+
     def __call__(self, texts: Ragged) -> Ragged:
         if not self._is_plain:
             ids = [self._encode([text.decode()]) for text in texts.to_binary().to_pylist()]
             return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
-        opens_word = np.append(texts.is_in(self._word_starts), False)
-        opens_word[texts.offsets] = False
-        before = (texts.values == ord(" ")) & opens_word[1:]
-        before[1:] |= texts.is_in(byte_class(_LETTERS))[:-1] & texts.is_in(self._marks)[1:]
-        chunks = texts.cut(before)
+        chunks = texts.cut(self._cuts(texts))
         if self._chunks.nbytes > REMEMBERED_BYTES:
             self._forget()
         known = len(self._chunks)

@@ -24,7 +24,7 @@ from tests.llm.corpus import (
 
 numbers = st.integers(0, 63).flatmap(lambda bits: st.integers(-(bits > 60), 2**bits - 1))
 runs = st.lists(st.tuples(st.just(0) | numbers, st.sampled_from([1, 2, 7, 61, 250])), max_size=8)
-fragments = st.sampled_from([*" \n\t  \x85a'sé1<.я", "  ", "<|endoftext|>", "'ll"])
+fragments = st.sampled_from([*" \n\t  \x85a'séñü×1<.я", "  ", "<|endoftext|>", "'ll"])
 
 
 @pytest.fixture(scope="module")
